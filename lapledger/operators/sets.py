@@ -1,0 +1,139 @@
+"""Exact joins between sets, which are given as distinct (``set_id``, ``item``) rows.
+
+No set is ever gathered into one value, and both joins use prefix filtering (Chaudhuri, Ganti and
+Kaushik, 2006) to rule out most pairs without forming them.
+"""
+
+from fractions import Fraction
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lapledger.functions.arithmetic import ceil_div
+from lapledger.operators.columns import stack
+from lapledger.operators.joins import lookup, matching
+from lapledger.operators.ordered import numbered
+from lapledger.operators.ranking import top_per_group
+from lapledger.scratch import materialize
+
+MEMBER = ["set_id", "item"]
+
+
+def frequent_pairs(members: DataFrame, min_shared: int, block_size: int = 128) -> DataFrame:
+    """Items ``item_a`` < ``item_b`` that are together in ``shared`` >= ``min_shared`` sets.
+
+    A pair that qualifies is also together in a set other than either item's ``min_shared - 1``
+    largest. So an item sits those out when candidates are formed, if they exceed ``block_size``, and
+    they are only probed afterwards to complete the counts. A giant set thus forms no pairs at all.
+    """
+    sizes = members.groupBy("set_id").agg(F.count("*").alias("size")).where(F.col("size") > 1)
+    sized = materialize(lookup(members, sizes, ["set_id"]))
+    large = sized.where(F.col("size") > block_size)
+    sat_out = top_per_group(large, ["item"], [F.desc("size"), "set_id"], min_shared - 1).select(*MEMBER)
+    if large.isEmpty():
+        return _count_pairs(sized, block_size).where(F.col("shared") >= min_shared)
+
+    candidates = materialize(_count_pairs(sized.join(sat_out, MEMBER, "left_anti"), block_size))
+    pair = ["item_a", "item_b"]
+    probes = stack(
+        lookup(candidates.select(*pair), sat_out.withColumnRenamed("item", one), [one]).withColumn(
+            "item", F.col(other)
+        )
+        for one, other in (pair, reversed(pair))
+    )
+    found = matching(probes, large, MEMBER).select(*pair, "set_id").distinct()
+    return (
+        stack([candidates, found.select(*pair, F.lit(1).alias("shared"))])
+        .groupBy(*pair)
+        .agg(F.sum("shared").alias("shared"))
+        .where(F.col("shared") >= min_shared)
+    )
+
+
+def _count_pairs(sized: DataFrame, block_size: int) -> DataFrame:
+    """Sets are split into blocks and each two blocks meet under their own key, which bounds a key's work."""
+    blocks = ceil_div(F.col("size"), block_size)
+
+    def side(own: str, other: str) -> DataFrame:
+        return sized.select(
+            "set_id",
+            F.col("item").alias(f"item_{own}"),
+            F.pmod(F.xxhash64("item"), blocks).alias(f"block_{own}"),
+            F.explode(F.sequence(F.lit(0), blocks - 1)).alias(f"block_{other}"),
+        )
+
+    return (
+        side("a", "b")
+        .join(side("b", "a"), ["set_id", "block_a", "block_b"])
+        .where(F.col("item_a") < F.col("item_b"))
+        .groupBy("item_a", "item_b")
+        .agg(F.count("*").alias("shared"))
+    )
+
+
+def similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """All sets ``set_a`` < ``set_b`` whose Jaccard ``similarity`` reaches the threshold, with ``shared``.
+
+    Two such sets must have one of their rarest few items in common, so only those are joined on, and
+    an item that is in every other set proposes nothing. Sizes, positions (Xiao et al., 2008) and a
+    64-bit parity mask then discard most proposals, and the rest are counted exactly.
+    """
+    if not 0 < threshold < 1:
+        raise ValueError("the threshold must lie between 0 and 1")
+    frequencies = members.groupBy("item").agg(F.count("*").alias("frequency"))
+    ranked = numbered(lookup(members, frequencies, ["item"]), ["set_id"], ["frequency", "item"], "rank")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash("item"), F.lit(64)))
+    sets = members.groupBy("set_id").agg(F.count("*").alias("size"), F.bit_xor(bit).alias("mask"))
+    prefixes = materialize(
+        lookup(ranked.where(F.col("frequency") > 1), sets, ["set_id"])
+        .select(*MEMBER, "size", "mask", (F.col("size") - F.col("rank") + 1).alias("remaining"))
+        .where(_at_least(F.col("remaining"), threshold, F.col("size")))
+    )
+    shared, union = F.col("shared"), F.col("sizes") - F.col("shared")
+    return (
+        lookup(members, _proposals(prefixes, threshold), ["set_id"])
+        .join(members.withColumnRenamed("set_id", "larger_id"), ["larger_id", "item"], "left_semi")
+        .groupBy("set_id", "larger_id", "sizes")
+        .agg(F.count("*").alias("shared"))
+        .where(_at_least(shared, threshold, union))
+        .select(
+            F.least("set_id", "larger_id").alias("set_a"),
+            F.greatest("set_id", "larger_id").alias("set_b"),
+            "shared",
+            (shared / union).alias("similarity"),
+        )
+    )
+
+
+def _at_least(part: Column, share: Fraction, whole: Column) -> Column:
+    return part * share.denominator >= whole * share.numerator
+
+
+def _proposals(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
+    """Pairs of a ``set_id`` and a ``larger_id`` that no cheap test rules out, with their summed ``sizes``."""
+    # Qualifying sets share at least this part of their summed sizes.
+    overlap = threshold / (1 + threshold)
+
+    def size_class(size: Column) -> Column:
+        return F.floor(F.log(float(1 / threshold), size))
+
+    size = F.col("size")
+    smallest_partner = ceil_div(size * threshold.numerator, threshold.denominator)
+    smaller = prefixes.where(_at_least(F.col("remaining"), overlap, 2 * size)).select(
+        "item", size_class(size).alias("size_class"), F.struct("*").alias("smaller")
+    )
+    larger = prefixes.select(
+        "item",
+        F.explode(F.sequence(size_class(smallest_partner), size_class(size))).alias("size_class"),
+        F.struct("*").alias("larger"),
+    )
+    sizes = F.col("smaller.size") + F.col("larger.size")
+    differences = F.bit_count(F.col("smaller.mask").bitwiseXOR(F.col("larger.mask")))
+    return (
+        smaller.join(larger, ["item", "size_class"])
+        .where(F.struct("smaller.size", "smaller.set_id") < F.struct("larger.size", "larger.set_id"))
+        .where(_at_least(F.least("smaller.remaining", "larger.remaining"), overlap, sizes))
+        .where(_at_least(sizes - differences, 2 * overlap, sizes))
+        .select(F.col("smaller.set_id").alias("set_id"), F.col("larger.set_id").alias("larger_id"), sizes.alias("sizes"))
+        .distinct()
+    )
