@@ -1,4 +1,4 @@
-"""Jobs that replace tables instead of adding to them."""
+"""Jobs that set tables up or replace them."""
 
 from datetime import datetime
 
@@ -11,7 +11,7 @@ from lapledger.operators.joins import matching, not_matching
 from lapledger.operators.ranking import last_per_key, top_per_group
 from lapledger.plans.budget import requests_for, within_budget
 from lapledger.plans.store import insert_new
-from lapledger.schemas import ACTIVITY, CALL_ORDER, DETAILS, EFFORT, EFFORTS, HISTORY, LEDGER
+from lapledger.schemas import ACTIVITY, CALL_ORDER, DETAILS, EFFORT, EFFORTS, HISTORY, LEDGER, TableSpec
 from lapledger.scratch import materialize
 from lapledger.sources.api import Api
 from lapledger.sources.flatten import effort_rows, first_sightings, latest_details, ledger_rows, with_joint_id
@@ -21,6 +21,20 @@ from lapledger.sources.responses import latest_answers, usable
 from lapledger.sources.tables import Table
 
 
+def import_rows(table: Table, spec: TableSpec, rows: DataFrame, account_id: int | None = None) -> DataFrame:
+    """Take over a table that was kept elsewhere, audit columns included, unless its accounts are here already.
+
+    ``account_id`` names the owner of a single-account table, which has no such column.
+    """
+    if account_id is not None:
+        rows = rows.withColumn("account_id", F.lit(account_id))
+    absent = set(spec.schema.names) - {name.lower() for name in rows.columns}
+    if absent:
+        raise ValueError(f"{spec.name} needs the columns {', '.join(sorted(absent))}")
+    new = not_matching(align(rows, spec.schema), table.read(), ["account_id"])
+    return table.append(new.select(*spec.schema.names))
+
+
 def reconcile(lake: Lake, listings: DataFrame, *, run_at: datetime | None = None) -> DataFrame:
     """Reset each account's ledger to its latest run's listing, and complete the history from it.
 

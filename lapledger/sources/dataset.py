@@ -3,7 +3,9 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
+from lapledger.filesystem import child_names
 from lapledger.schemas import LISTING, STORED_TABLES, Endpoint, TableSpec
 from lapledger.scratch import new_folder
 from lapledger.sources.api import LandedApi
@@ -13,7 +15,7 @@ from lapledger.sources.tables import Table
 
 
 class Dataset:
-    """A folder with one ``<table name>.parquet`` file or directory per table.
+    """A folder of tables: the root that a sync writes to, or an export with ``<table name>.parquet`` entries.
 
     It is never written to. Jobs that change tables get a working copy in a new workspace in the
     shared folder; the copy refers to the original files and holds only what the job writes.
@@ -22,12 +24,15 @@ class Dataset:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._entries = child_names(spark, self.folder)
+        if not self._entries:
+            raise FileNotFoundError(f"no tables in {self.folder}")
 
     def responses(self, endpoint: Endpoint) -> DataFrame:
-        return self.spark.read.schema(endpoint.response_schema).parquet(self._path(endpoint.table))
+        return self._read(endpoint.table, endpoint.response_schema)
 
     def stored(self, spec: TableSpec) -> DataFrame:
-        return self.spark.read.schema(spec.schema).parquet(self._path(spec.name))
+        return self._read(spec.name, spec.schema)
 
     def snapshot(self) -> Snapshot:
         return Snapshot(*map(self.stored, STORED_TABLES))
@@ -56,5 +61,7 @@ class Dataset:
         """A table in the workspace that starts out absent."""
         return Table(self.spark, f"{self.workspace}/{name}")
 
-    def _path(self, table: str) -> str:
-        return f"{self.folder}/{table}.parquet"
+    def _read(self, table: str, schema: T.StructType) -> DataFrame:
+        if f"{table}.parquet" in self._entries:
+            return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}.parquet")
+        return Table(self.spark, f"{self.folder}/{table}", schema).read()

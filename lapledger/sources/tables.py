@@ -72,7 +72,7 @@ class Table:
         """Add rows and return them as written.
 
         Columns match by name and new ones widen the table. A conflicting type is refused before
-        anything is written. Without rows an existing table stays exactly as it is.
+        anything is written. With neither rows nor new columns the table stays exactly as it is.
         """
         batches = self._current_batches()
         stored = self._scan(batches)
@@ -81,7 +81,7 @@ class Table:
         batch = self._new_batch(batches[-1].generation if batches else 0)
         written = self._write(rows, batch)
         # Asking first whether there are rows would run their whole plan twice.
-        if stored is not None and written.isEmpty():
+        if stored is not None and written.columns == stored.columns and written.isEmpty():
             system, own_folder = filesystem.hadoop_path(self.spark, self._folder(batch))
             system.delete(own_folder, True)
             return self._no_rows(written.schema)
