@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lapledger.analytics.views import SEGMENT, on_segments
 from lapledger.functions.identifiers import set_fingerprint
 from lapledger.operators.components import connected_components
-from lapledger.operators.joins import lookup
+from lapledger.operators.joins import lookup, salted_join
 from lapledger.operators.sets import frequent_pairs, similar_sets
 from lapledger.scratch import materialize
 
@@ -29,7 +29,7 @@ def companions(details: DataFrame, min_shared: int = 3) -> DataFrame:
     covered = materialize(coverage(details))
     activities = covered.select("returned_activity").distinct().count()
     segments = with_segment_numbers(covered.groupBy(*SEGMENT).count().where(F.col("count") >= min_shared), "item")
-    members = lookup(covered, segments, SEGMENT).select(F.col("returned_activity").alias("set_id"), "item")
+    members = salted_join(covered, segments, SEGMENT).select(F.col("returned_activity").alias("set_id"), "item")
 
     pairs = frequent_pairs(members, min_shared)
     for side in ("a", "b"):
@@ -89,7 +89,7 @@ def near_equal_routes(details: DataFrame, threshold: Fraction = Fraction(4, 5),
         .groupBy("route")
         .agg(F.min("set_id").alias("set_id"))
     )
-    members = materialize(lookup(covered, routes, ["set_id"], "left_semi"))
+    members = materialize(salted_join(covered, routes, ["set_id"], "left_semi"))
     return similar_sets(members, threshold).withColumnsRenamed({"set_a": "route_a", "set_b": "route_b"})
 
 
@@ -109,4 +109,4 @@ def networks(details: DataFrame) -> DataFrame:
     summaries = placed.groupBy("component").agg(
         F.min("first_effort").alias("network_id"), F.count("*").alias("network_size")
     )
-    return lookup(placed, summaries, ["component"]).select(*SEGMENT, "network_id", "network_size")
+    return salted_join(placed, summaries, ["component"]).select(*SEGMENT, "network_id", "network_size")

@@ -68,7 +68,6 @@ def purge(
     for spec, table in reversed(lake.items()):
         if removed[_REMOVED_ROWS[spec]]:
             ids = deleted.withColumnRenamed("activity_id", spec.activity_column)
-            remaining = not_matching(before[spec], ids, ["account_id", spec.activity_column])
-            table.overwrite(remaining.select(*before[spec].columns))
+            table.overwrite(not_matching(before[spec], ids, ["account_id", spec.activity_column]))
         after_write(spec)
     return deleted

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.functions.dates import utc_now
-from lapledger.operators.joins import lookup
+from lapledger.operators.joins import lookup, salted_join
 from lapledger.operators.ordered import highest, in_order, total
 from lapledger.operators.ranking import first_ingested, last_per_key
 from lapledger.schemas import ACTIVITY_FIELDS, CALL_ORDER, EFFORT, HISTORY, SIGHTING_ORDER
@@ -113,6 +113,6 @@ def refresh_records(details: Table, effort_responses: DataFrame) -> DataFrame:
             "segment_pr_date": F.when(unchanged, F.col("segment_pr_date")).otherwise(F.col("new_pr_date")),
             "segment_pr_time": F.coalesce("new_pr_time", "segment_pr_time"),
         }
-        matched = lookup(stored, updates.select(*row, "new_pr_date", "new_pr_time"), row, "left")
+        matched = salted_join(stored, updates.select(*row, "new_pr_date", "new_pr_time"), row, "left")
         details.overwrite(matched.withColumns(new_values).select(*stored.columns))
     return updates.drop("ingested_at")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lapledger.functions.dates import read_day, read_instant
 from lapledger.operators.columns import stack, stamp, tally
-from lapledger.operators.joins import lookup
+from lapledger.operators.joins import salted_join
 from lapledger.operators.ranking import first_ingested
 from lapledger.plans.budget import requests_for
 from lapledger.schemas import ACTIVITY, EFFORTS
@@ -46,7 +46,7 @@ def resolve_placeholders(efforts: Table, api: Api, *, run_at: datetime | None =
     outdated = report.where(F.col("action") != "kept").select(*key, "action")
     if not outdated.isEmpty():
         stays = F.col("segment_id").isNotNull() | F.col("action").isNull()
-        remaining = lookup(stored, outdated, key, "left").where(stays).select(*stored.columns)
+        remaining = salted_join(stored, outdated, key, "left").where(stays).select(*stored.columns)
         efforts.overwrite(stack([remaining, stamp(with_joint_id(found), EFFORTS, run_at)]))
     return report
 

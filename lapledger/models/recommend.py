@@ -29,14 +29,13 @@ def suggestions(
     have covered the two in a row. Popularity breaks ties and fills the places that are left.
     """
     past = on_segments(details).where(read_instant("activity_start_date") < before)
+    passes = past.groupBy("account_id", "returned_activity", *SEGMENT).agg(
+        F.min("returned_segment").alias("first_effort")
+    )
     users = past.groupBy(*SEGMENT).agg(F.count_distinct("account_id").alias("accounts"))
     # From here on a segment goes by its rank in popularity.
     segments = materialize(numbered(users, [], [F.desc("accounts"), *SEGMENT], "segment"))
-    visits = materialize(
-        lookup(past, segments, SEGMENT)
-        .groupBy("account_id", "returned_activity", "segment")
-        .agg(F.min("returned_segment").alias("first_effort"))
-    )
+    visits = materialize(lookup(passes, segments, SEGMENT).drop(*SEGMENT, "accounts"))
     tried = visits.select("account_id", "segment").distinct()
 
     votes = lookup(tried, _neighbours(visits, segments, min_confidence), ["segment"]).select(

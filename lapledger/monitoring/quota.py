@@ -11,27 +11,17 @@ from lapledger.schemas import CALL_ORDER, ENDPOINTS, REQUEST
 from lapledger.sources.responses import rate_limited, succeeded
 
 
-def _left_of(allowed: int, used: Column) -> Column:
+def left_of(allowed: int, used: Column) -> Column:
     return F.greatest(allowed - used, F.lit(0))
 
 
 def window_counts(calls: DataFrame, quota: Quota = DEFAULT_QUOTA) -> DataFrame:
-    """Calls and failures per account and quota window. Works on tables and on streams."""
-    return (
-        calls.groupBy("account_id", F.window("fetched_at", quota.window))
-        .agg(
-            F.count("*").alias("calls"),
-            F.count_if(~succeeded()).alias("failed_calls"),
-            F.count_if(rate_limited()).alias("rate_limited"),
-        )
-        .select(
-            "account_id",
-            F.col("window.start").alias("window_start"),
-            "calls",
-            "failed_calls",
-            "rate_limited",
-            _left_of(quota.per_window, F.col("calls")).alias("window_left"),
-        )
+    """Calls and failures per account and quota window."""
+    window_start = F.window("fetched_at", quota.window)["start"].alias("window_start")
+    return calls.groupBy("account_id", window_start).agg(
+        F.count("*").alias("calls"),
+        F.count_if(~succeeded()).alias("failed_calls"),
+        F.count_if(rate_limited()).alias("rate_limited"),
     )
 
 
@@ -41,7 +31,8 @@ def usage(calls: DataFrame, quota: Quota = DEFAULT_QUOTA) -> DataFrame:
     return (
         window_counts(calls, quota)
         .withColumn("day_calls", F.sum("calls").over(day_so_far))
-        .withColumn("day_left", _left_of(quota.per_day, F.col("day_calls")))
+        .withColumn("window_left", left_of(quota.per_window, F.col("calls")))
+        .withColumn("day_left", left_of(quota.per_day, F.col("day_calls")))
         .select(
             "account_id",
             "window_start",

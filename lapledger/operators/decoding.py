@@ -1,10 +1,11 @@
 """Strict JSON decoding with ``from_json``.
 
-On its own ``from_json`` is forgiving in ways that would let a broken answer pass as data: it stops
-at the end of the first value and ignores the rest, reads a lone object as an array of one, and
-turns any value into text where a string is declared. Here the text is parsed inside a small
-envelope that only closes properly around exactly one value, and strings are read as variants so
-that their JSON type can be checked. That still takes a single parse per row, in the JVM.
+On its own ``from_json`` is forgiving in ways that would let a broken answer pass as data:
+
+- It stops at the end of the first value, and reads a lone object as an array of one. So the text is
+  parsed inside a small envelope that only closes properly around exactly one value.
+- It turns any value into text where a string is declared. So the rare row with a string such as
+  ``5`` or ``true`` is parsed a second time, into variants, which tell whether it stood in quotes.
 """
 
 from collections.abc import Callable
@@ -23,12 +24,21 @@ _OPTIONS = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
+# How an array, object, boolean or number looks once it has been turned into text.
+_LIKE_OTHER_JSON = r"\A(?:[\[{]|(?:true|false|-?[\d.]++(?:[eE][+-]?\d+)?)\z)"
+
+Check = Callable[[Column], Column]
+
 
 def _parse_enveloped(text: Column, schema: T.DataType) -> Column:
     envelope = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
     return F.from_json(envelope, struct_of(values=T.ArrayType(schema), closed=FLAG, corrupt=TEXT), _OPTIONS)
 
 
+def _content(envelope: Column) -> Column:
+    return F.get(envelope["values"], 0)
+
+
 def _holds_one_value(envelope: Column) -> Column:
     closed = envelope["corrupt"].isNull() & envelope["closed"].isNotNull()
     return closed & (F.size(envelope["values"]) == 1)
@@ -42,16 +52,28 @@ def _strings_as_variants(schema: T.DataType) -> T.DataType:
     return T.VariantType() if schema == TEXT else schema
 
 
-def _strings_are_strings(value: Column, schema: T.DataType) -> Column:
-    if _strings_as_variants(schema) == schema:
-        return F.lit(True)
+def _has_strings(schema: T.DataType) -> bool:
+    return _strings_as_variants(schema) != schema
+
+
+def _all_strings(value: Column, schema: T.DataType, check: Check) -> Column:
+    """Whether the check holds wherever the schema, which has strings, declares one that isn't null."""
     if isinstance(schema, T.StructType):
-        check = reduce(and_, [_strings_are_strings(value[field.name], field.dataType) for field in schema])
+        fields = [field for field in schema if _has_strings(field.dataType)]
+        holds = reduce(and_, [_all_strings(value[field.name], field.dataType, check) for field in fields])
     elif isinstance(schema, T.ArrayType):
-        check = F.forall(value, lambda element: _strings_are_strings(element, schema.elementType))
+        holds = F.forall(value, lambda element: _all_strings(element, schema.elementType, check))
     else:
-        check = F.schema_of_variant(value).isin("STRING", "VOID")
-    return value.isNull() | check
+        holds = check(value)
+    return value.isNull() | holds
+
+
+def _strings_are_quoted(text: Column, schema: T.DataType) -> Column:
+    def quoted(variant: Column) -> Column:
+        return F.schema_of_variant(variant).isin("STRING", "VOID")
+
+    parsed = F.array(_parse_enveloped(text, _strings_as_variants(schema)))
+    return F.exists(parsed, lambda envelope: _all_strings(_content(envelope), schema, quoted))
 
 
 def _evaluated_once(value: Column) -> Column:
@@ -60,22 +82,22 @@ def _evaluated_once(value: Column) -> Column:
 
 
 def decode_json(
-    rows: DataFrame,
-    text: Column,
-    schema: T.DataType,
-    into: str,
-    accept: Callable[[Column], Column] = lambda value: F.lit(True),
+    rows: DataFrame, text: Column, schema: T.DataType, into: str, accept: Check = lambda value: F.lit(True)
 ) -> DataFrame:
     """Add column ``into``: the decoded text, or null unless all of it is one value of this schema.
 
-    Absent fields decode to null and undeclared ones are ignored. ``accept`` may reject further
-    values by their fields that aren't text.
+    Absent fields decode to null and undeclared ones are ignored. ``accept`` may reject further values.
     """
     envelope = F.col(into)
-    value = F.get(envelope["values"], 0)
-    valid = _holds_one_value(envelope) & _strings_are_strings(value, schema) & accept(value)
-    parsed = rows.withColumn(into, _evaluated_once(_parse_enveloped(text, _strings_as_variants(schema))))
-    return parsed.withColumn(into, _evaluated_once(F.when(valid, value.cast(schema))))
+    valid = _holds_one_value(envelope) & accept(_content(envelope))
+    if _has_strings(schema):
+        beyond_doubt = _all_strings(_content(envelope), schema, lambda string: ~string.rlike(_LIKE_OTHER_JSON))
+        valid &= beyond_doubt | _strings_are_quoted(text, schema)
+    return (
+        rows.withColumn(into, _evaluated_once(_parse_enveloped(text, schema)))
+        .withColumn(into, F.when(valid, _content(envelope)))
+        .withColumn(into, _evaluated_once(F.col(into)))
+    )
 
 
 def is_json(text: Column) -> Column:

@@ -2,11 +2,22 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.operators.columns import tally
 
+# At most this many keys are treated as hot, and each is spread over at most this many tasks.
+_MAX_SALTS = 1_000
+
+# The search for hot keys merges one summary per task, so their number is limited too.
+_MAX_SUMMARIES = 4_000
+
+
+def _key_hash(rows: DataFrame, on: Sequence[str]) -> Column:
+    """A hash of the key in the types of ``rows``, so that it is the same on the other side of a join."""
+    return F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in on])
+
 
 def lookup(rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, where one key may be very frequent, to a frame with few rows per key.
@@ -16,24 +27,44 @@ def lookup(rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str = "i
     or after it, which is just what joining a summary back looks like. Joining on the key's hash as
     well gives the join a shuffle of its own, so the split is always open.
     """
-    route = F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in on])
-    joined = rows.withColumn("_route", route).join(per_key.withColumn("_route", route), [*on, "_route"], how)
-    return joined.drop("_route")
+    left, right = (side.withColumn("_key_hash", _key_hash(rows, on)) for side in (rows, per_key))
+    return left.join(right, [*on, "_key_hash"], how).drop("_key_hash")
+
+
+def salted_join(rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """``lookup`` for rows that come straight from storage, and so may hold masses of exact copies.
+
+    Those compress so well that Spark's check for oversized partitions misses them. A pass over the key
+    columns finds the keys with more than one partition's share of the rows. Their rows stay as spread
+    out as they were read, and only their partners are replicated.
+    """
+    salts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SALTS)
+    key_hash = _key_hash(rows, on)
+    commonest = F.call_function("approx_top_k", key_hash, F.lit(salts), F.lit(10 * salts))
+    candidates, size = rows.coalesce(_MAX_SUMMARIES).agg(commonest, F.count("*")).first()
+    hot = [candidate["item"] for candidate in candidates if candidate["count"] * salts > size]
+    if not hot:
+        return lookup(rows, per_key, on, how)
+
+    ways = F.when(key_hash.isin(hot), salts).otherwise(1)
+    spread = rows.withColumn("_salt", F.spark_partition_id() % ways)
+    replicated = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    return spread.join(replicated, [*on, "_salt"], how).drop("_salt")
 
 
 def matching(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows, repeats included, whose key occurs in ``others``."""
-    return lookup(rows, others.select(*on).distinct(), on, "left_semi")
+    """The stored rows, repeats included, whose key occurs in ``others``."""
+    return salted_join(rows, others.select(*on).distinct(), on, "left_semi").select(*rows.columns)
 
 
 def not_matching(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows, repeats included, whose key doesn't occur in ``others``. Null matches nothing."""
-    return lookup(rows, others.select(*on).distinct(), on, "left_anti")
+    """The stored rows, repeats included, whose key doesn't occur in ``others``. Null matches nothing."""
+    return salted_join(rows, others.select(*on).distinct(), on, "left_anti").select(*rows.columns)
 
 
 def unstored(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """``not_matching`` for rows that are unique per key, reusing the shuffle that made them so."""
-    return rows.join(stored.select(*key).distinct(), list(key), "left_anti")
+    return rows.join(stored.select(*key).distinct(), list(key), "left_anti").select(*rows.columns)
 
 
 def missing_keys(wanted: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -31,8 +31,7 @@ def import_rows(table: Table, spec: TableSpec, rows: DataFrame, account_id: int
     absent = set(spec.schema.names) - {name.lower() for name in rows.columns}
     if absent:
         raise ValueError(f"{spec.name} needs the columns {', '.join(sorted(absent))}")
-    new = not_matching(align(rows, spec.schema), table.read(), ["account_id"])
-    return table.append(new.select(*spec.schema.names))
+    return table.append(not_matching(align(rows, spec.schema), table.read(), ["account_id"]))
 
 
 def reconcile(lake: Lake, listings: DataFrame, *, run_at: datetime | None = None) -> DataFrame:

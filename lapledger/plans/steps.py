@@ -15,6 +15,7 @@ from lapledger.plans import rebuild
 from lapledger.plans.budget import pending_activities, pending_efforts, requests_for, within_budget
 from lapledger.plans.queries import BACKFILL_START, OFFLINE_URL
 from lapledger.schemas import ACTIVITY, ACTIVITY_FIELDS, DETAILS, EFFORT, EFFORTS, HISTORY, LEDGER, REQUEST
+from lapledger.scratch import materialize
 from lapledger.sources import flatten
 from lapledger.sources.dataset import Dataset
 from lapledger.sources.responses import latest_answers, usable, with_payload
@@ -58,10 +59,9 @@ def stamp_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def semi_join_new_rows(spark: SparkSession, folder: str) -> DataFrame:
     """All sightings of the activities that the ledger lacks."""
-    sightings = flatten_activities(spark, folder)
+    sightings = materialize(flatten_activities(spark, folder))
     new = missing_keys(flatten.ledger_rows(sightings), Dataset(spark, folder).stored(LEDGER), LEDGER.account_key)
-    found = matching(sightings, new.withColumnRenamed("activity_id", "activity_ids"), HISTORY.account_key)
-    return found.select(*sightings.columns)
+    return matching(sightings, new.withColumnRenamed("activity_id", "activity_ids"), HISTORY.account_key)
 
 
 def limit_sample(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 
 from lapledger.operators.columns import stack
-from lapledger.operators.joins import lookup
+from lapledger.operators.joins import salted_join
 from lapledger.schemas import ENDPOINTS, LISTING, REQUEST, Endpoint
 from lapledger.sources.responses import Responses
 
@@ -40,4 +40,4 @@ class LandedApi:
         return self._responses(LISTING)
 
     def fetch(self, endpoint: Endpoint, calls: DataFrame) -> DataFrame:
-        return lookup(self._responses(endpoint), calls.select(*REQUEST), REQUEST, "left_semi")
+        return salted_join(self._responses(endpoint), calls.select(*REQUEST), REQUEST, "left_semi")

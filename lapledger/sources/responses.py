@@ -88,10 +88,12 @@ def outcomes(calls: DataFrame, responses: DataFrame, endpoint: Endpoint) -> Data
     return calls.join(first_per_key(decoded, REQUEST, best_first), list(REQUEST), "left")
 
 
-def call_log(responses: Responses) -> DataFrame:
-    """One row per call to any endpoint, without bodies. A row that landed twice counts once.
-
-    ``endpoint_no`` is the endpoint's place in ``ENDPOINTS``. Works on tables and on streams.
-    """
+def landed_calls(responses: Responses) -> DataFrame:
+    """The landed rows of all endpoints without their bodies. ``endpoint_no`` is the place in ``ENDPOINTS``."""
     calls = {no: responses(endpoint).drop("body", "error") for no, endpoint in enumerate(ENDPOINTS)}
-    return stack_labelled("endpoint_no", calls).dropDuplicates(["endpoint_no", "response_id"])
+    return stack_labelled("endpoint_no", calls)
+
+
+def call_log(responses: Responses) -> DataFrame:
+    """``landed_calls`` with one row per call: a row that landed twice counts once."""
+    return landed_calls(responses).dropDuplicates(["endpoint_no", "response_id"])

@@ -46,7 +46,7 @@ class DetailWaits:
         return self.waits.read()
 
     def _update(self, events: DataFrame, batch_id: int) -> None:
-        arrived = self._events.append(events)
+        arrived = self._events.append(events.distinct())
         known = matching(self._events.read(), arrived, self.EFFORT_KEY).distinct()
         is_fetch, at = F.col("response_id").isNull(), F.col("fetched_at")
         newest_first = in_order(known, self.EFFORT_KEY, [at.desc(), F.asc_nulls_first("response_id")])

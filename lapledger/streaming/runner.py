@@ -28,6 +28,21 @@ def response_streams(spark: SparkSession, root: str, max_files: int | None = Non
     return stream
 
 
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the micro-batch in which it first arrives. Needs output mode "update".
+
+    A streaming ``dropDuplicates`` sends every copy of a row to the same task. An aggregation combines
+    them before the shuffle, and a row is new if it has been seen under only one batch's timestamp.
+    """
+    return (
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_new"))
+        .where("_new")
+        .drop("_new")
+    )
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A stream together with what to do with each of its micro-batches."""

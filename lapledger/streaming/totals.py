@@ -7,31 +7,45 @@ from lapledger.analytics.views import sport
 from lapledger.functions.arithmetic import sum_or_zero
 from lapledger.functions.dates import read_instant, utc_week
 from lapledger.limits import DEFAULT_QUOTA, Quota
-from lapledger.monitoring.quota import window_counts
+from lapledger.monitoring.quota import left_of, window_counts
 from lapledger.operators.columns import stack
 from lapledger.operators.joins import matching
 from lapledger.operators.ranking import last_per_key
 from lapledger.schemas import HISTORY, LISTING, SIGHTING_ORDER
+from lapledger.scratch import materialize
 from lapledger.sources.flatten import latest_sightings
-from lapledger.sources.responses import Responses, call_log, usable
+from lapledger.sources.responses import Responses, landed_calls, usable
 from lapledger.sources.tables import Table
-from lapledger.streaming.runner import StreamJob
+from lapledger.streaming.runner import StreamJob, first_arrivals
 from lapledger.streaming.upserts import UpsertTable
 
 
 class QuotaWindows:
-    """Calls and failures per account and quota window. Seen calls and counts live in Spark's state store."""
+    """Calls and failures per account and quota window. Spark's state store remembers the calls counted."""
+
+    GROUP = ("account_id", "window_start")
 
     def __init__(self, counts: Table, quota: Quota = DEFAULT_QUOTA) -> None:
-        self.counts = UpsertTable(counts, ["account_id", "window_start"])
+        self.counts = UpsertTable(counts, self.GROUP)
         self._quota = quota
 
     def job(self, responses: Responses) -> StreamJob:
-        return StreamJob(window_counts(call_log(responses), self._quota), self.counts.upsert, "update")
+        calls = landed_calls(responses).select("endpoint_no", "response_id", "account_id", "fetched_at", "status")
+        return StreamJob(first_arrivals(calls), self._update, "update")
 
     def read(self) -> DataFrame:
         return self.counts.read()
 
+    def _update(self, new_calls: DataFrame, batch_id: int) -> None:
+        added = materialize(window_counts(new_calls, self._quota))
+        counts = (
+            stack([added, self.counts.before_batch(batch_id, added)])
+            .groupBy(*self.GROUP)
+            .agg(*[F.sum(name).alias(name) for name in added.drop(*self.GROUP).columns])
+            .withColumn("window_left", left_of(self._quota.per_window, F.col("calls")))
+        )
+        self.counts.upsert(counts, batch_id)
+
 
 class WeeklyTotals:
     """Totals per account, week and sport, in which every activity counts as it was last seen.

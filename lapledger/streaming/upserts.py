@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapledger.operators.joins import matching
 from lapledger.operators.ranking import last_per_key
 from lapledger.sources.tables import Table
 
@@ -25,11 +26,18 @@ class UpsertTable:
         self.log.append(rows.withColumn("batch_id", F.lit(batch_id).cast("long")))
 
     def read(self) -> DataFrame:
-        return self._newest().drop("batch_id")
+        return last_per_key(self.log.read(), self.key, ["batch_id"]).drop("batch_id")
 
-    def compact(self) -> None:
-        """Drop the rows that were superseded. Run it while the stream is stopped."""
-        self.log.overwrite(self._newest())
+    def before_batch(self, batch_id: int, keys: DataFrame) -> DataFrame:
+        """The rows for some keys as earlier batches left them, ignoring a first attempt at this batch."""
+        if not self.log.exists():
+            return keys.limit(0)
+        earlier = matching(self.log.read().where(F.col("batch_id") < batch_id), keys, self.key)
+        return last_per_key(earlier, self.key, ["batch_id"]).drop("batch_id")
 
-    def _newest(self) -> DataFrame:
-        return last_per_key(self.log.read(), self.key, ["batch_id"])
+    def compact(self) -> None:
+        """Drop superseded rows, except what the last batch needs to be run again. Stop the stream first."""
+        log = self.log.read()
+        in_last_batch = F.col("batch_id") == log.agg(F.max("batch_id")).first()[0]
+        kept = last_per_key(log.withColumn("_last", in_last_batch), [*self.key, "_last"], ["batch_id"])
+        self.log.overwrite(kept.drop("_last"))

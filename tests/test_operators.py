@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lapledger.operators.columns import tally
 from lapledger.operators.components import connected_components
-from lapledger.operators.joins import lookup, matching, missing_keys, not_matching
+from lapledger.operators.joins import lookup, matching, missing_keys, not_matching, salted_join
 from lapledger.operators.ordered import SLICE, highest, in_order, lowest, total
 from lapledger.operators.quantiles import medians, percentile_rank, values_at_ranks
 from lapledger.operators.ranking import top_per_group
@@ -93,6 +93,18 @@ def test_key_comparisons_and_their_nulls(spark):
     assert rows_of(tally(["key"], wanted=wanted, stored=stored)) == [(None, 1, 1), (1, 2, 2), (2, 2, 0), (3, 0, 1)]
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_spreads_identical_rows_and_changes_no_result(spark, configure, how):
+    configure({"spark.sql.shuffle.partitions": "16"})
+    number = F.col("id")
+    rows = spark.range(0, 30_000, 1, 16).select(F.when(number % 3 == 0, -1).when(number % 3 == 1, number).alias("key"))
+    partners = spark.range(-1, 30_000, 2).select(number.alias("key"), (number * 2).alias("value"))
+    joined = salted_join(rows, partners, ["key"], how)
+    assert rows_of(joined) == rows_of(rows.join(partners, "key", how))
+    per_task = [size for _, size in rows_of(joined.select(F.spark_partition_id().alias("task")).groupBy("task").count())]
+    assert max(per_task) < sum(per_task) / 4
+
+
 def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark, configure):
     configure(
         {

@@ -80,10 +80,11 @@ def test_a_running_stream_moves_an_edited_activity_to_its_new_sport(spark, tmp_p
         running.stop()
 
 
-def test_compacting_an_upsert_table_keeps_what_it_reads_as(spark, tmp_path):
+def test_compacting_an_upsert_table_keeps_its_rows_now_and_before_the_last_batch(spark, tmp_path):
     table = UpsertTable(Table(spark, str(tmp_path)), ["key"])
-    for batch_id, rows in enumerate([[(1, "a"), (2, "b")], [(1, "c")]]):
+    for batch_id, rows in enumerate([[(1, "a"), (2, "b")], [(1, "c"), (2, "d")], [(1, "e")]]):
         table.upsert(frame(spark, "key int, value string", rows), batch_id)
     table.compact()
-    assert table.log.read().count() == 2
-    assert rows_of(table.read()) == [(1, "c"), (2, "b")]
+    assert table.log.read().count() == 3
+    assert rows_of(table.read()) == [(1, "e"), (2, "d")]
+    assert rows_of(table.before_batch(2, table.read())) == [(1, "c"), (2, "d")]
