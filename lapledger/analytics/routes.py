@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from lapledger.analytics.views import SEGMENT, on_segments
 from lapledger.functions.identifiers import set_fingerprint
 from lapledger.operators.components import connected_components
+from lapledger.operators.cooccurrence import frequent_pairs
 from lapledger.operators.joins import lookup, salted_join
-from lapledger.operators.sets import frequent_pairs, similar_sets
+from lapledger.operators.similarity import similar_sets
 from lapledger.scratch import materialize
 
 

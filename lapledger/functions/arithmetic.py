@@ -1,4 +1,4 @@
-"""Sums that are never null, and exact integer division."""
+"""Sums that are never null, exact integer division, and bits picked by a hash."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,3 +15,8 @@ def floor_div(dividend: Column, divisor: Column | int) -> Column:
 
 def ceil_div(dividend: Column, divisor: Column | int) -> Column:
     return floor_div(dividend + divisor - 1, divisor)
+
+
+def single_bit(hashed: Column) -> Column:
+    """A 64-bit word with the one bit set that the value's lowest six bits pick."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))

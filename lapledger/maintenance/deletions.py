@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lapledger.limits import PAGE_SIZE
 from lapledger.operators.columns import tally
 from lapledger.operators.joins import lookup, not_matching
-from lapledger.plans.sync import AfterWrite
+from lapledger.plans.store import AfterWrite
 from lapledger.schemas import DETAILS, EFFORTS, HISTORY, LEDGER
 from lapledger.scratch import materialize
 from lapledger.sources.lake import Lake

@@ -10,6 +10,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapledger.functions.arithmetic import single_bit
+
 _WORDS = ("word_0", "word_1", "word_2", "word_3")
 
 # A block takes 40 bytes with its number, so this is under 3 bytes per key, for about 0.1% false hits.
@@ -22,13 +24,9 @@ def _block(key: str, blocks: int) -> Column:
 
 def _masks(key: str) -> list[Column]:
     """Two bits in each word, each picked by six bits of a second hash."""
-    bits = F.xxhash64(F.lit("bits"), key)
-
-    def bit(number: int) -> Column:
-        position = F.shiftrightunsigned(bits, 6 * number).bitwiseAND(63).cast("int")
-        return F.call_function("shiftleft", F.lit(1).cast("long"), position)
-
-    return [bit(2 * word).bitwiseOR(bit(2 * word + 1)) for word in range(len(_WORDS))]
+    hashed = F.xxhash64(F.lit("bits"), key)
+    bits = [single_bit(F.shiftrightunsigned(hashed, 6 * number)) for number in range(2 * len(_WORDS))]
+    return [first.bitwiseOR(second) for first, second in zip(bits[::2], bits[1::2])]
 
 
 def build_filter(rows: DataFrame, key: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.operators.columns import stack_labelled, tally, without_run_time
-from lapledger.plans import backfill, budget, rebuild, sync
+from lapledger.plans import backfill, budget, rebuild, store, sync
 from lapledger.schemas import ACTIVITY, DETAILS, EFFORT, EFFORTS, HISTORY, LEDGER, TableSpec
 from lapledger.sources.dataset import Dataset
 from lapledger.sources.flatten import first_sightings
@@ -28,7 +28,7 @@ def sync_all(spark: SparkSession, folder: str) -> DataFrame:
 def sync_activities(spark: SparkSession, folder: str) -> DataFrame:
     """The first stage alone: the listed activities that it appends to the history."""
     data = Dataset(spark, folder)
-    added = sync.store_activities(data.working_lake(), first_sightings(data.listings()))
+    added = store.insert_new_activities(data.working_lake(), first_sightings(data.listings()))
     return without_run_time(added.history)
 
 
@@ -67,7 +67,7 @@ class RunStopped(Exception):
     """Ends a run on purpose, between two of its writes."""
 
 
-def stop_after(table: TableSpec) -> sync.AfterWrite:
+def stop_after(table: TableSpec) -> store.AfterWrite:
     def after_write(written: TableSpec) -> None:
         if written == table:
             raise RunStopped(f"stopped after writing {table.name}")

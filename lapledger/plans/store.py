@@ -1,26 +1,67 @@
 """Insert-only writes that are safe to repeat.
 
-Each checks the rows against the keys of the very table it writes to. That is what lets a stopped
-run, a retried task or a replayed micro-batch add nothing twice. Each returns the rows it appended.
+Rows are checked against the keys of the very table that they go to. That is what lets a stopped run
+add nothing twice. A table with nothing new isn't written to. Each function returns what it appended.
 """
 
+from collections.abc import Callable
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from lapledger.functions.dates import utc_now
 from lapledger.operators.columns import stamp
-from lapledger.operators.joins import missing_keys
-from lapledger.schemas import EFFORTS, TableSpec
-from lapledger.sources.flatten import with_joint_id
+from lapledger.operators.joins import missing_keys, unstored
+from lapledger.schemas import EFFORTS, HISTORY, LEDGER, TableSpec
+from lapledger.scratch import materialize
+from lapledger.sources.flatten import ledger_rows, with_joint_id
+from lapledger.sources.lake import Lake
 from lapledger.sources.tables import Table
 
+AfterWrite = Callable[[TableSpec], None]
+"""Called once a table is up to date, for progress reports. If it raises, the job stops there."""
+
+
+class NewActivities(NamedTuple):
+    history: DataFrame
+    ledger: DataFrame
+
 
 def insert_new(table: Table, spec: TableSpec, rows: DataFrame, run_at: datetime | None = None) -> DataFrame:
     """Append the rows, unique per key, whose key the table lacks."""
-    return table.append_missing(stamp(rows, spec, run_at), spec.account_key)
+    new = unstored(rows, table.read(), spec.account_key)
+    return table.append_if_any(materialize(stamp(new, spec, run_at)))
 
 
 def insert_new_efforts(table: Table, efforts: DataFrame, run_at: datetime | None = None) -> DataFrame:
     """Append, once each, the efforts and placeholders that the table lacks."""
-    new = missing_keys(efforts, table.read(), EFFORTS.account_key)
-    return table.append(stamp(with_joint_id(new), EFFORTS, run_at))
+    new = materialize(missing_keys(efforts, table.read(), EFFORTS.account_key))
+    return table.append_if_any(stamp(with_joint_id(new), EFFORTS, run_at))
+
+
+def insert_new_activities(
+    lake: Lake, listed: DataFrame, run_at: datetime | None = None, after_write: AfterWrite = lambda spec: None
+) -> NewActivities:
+    """Append listed activities, one row each, to the history and then to the ledger, wherever missing.
+
+    Both checks share one shuffle of the listing, and only activities that either table lacks are kept.
+    """
+    run_at = run_at or utc_now()
+
+    def stored_ids(table: Table, spec: TableSpec, flag: str) -> DataFrame:
+        ids = table.read().select("account_id", F.col(spec.activity_column).alias("activity_ids"))
+        return ids.distinct().withColumn(flag, F.lit(True))
+
+    for_history, for_ledger = F.col("in_history").isNull(), F.col("in_ledger").isNull()
+    new = materialize(
+        listed.join(stored_ids(lake.history, HISTORY, "in_history"), list(HISTORY.account_key), "left")
+        .join(stored_ids(lake.ledger, LEDGER, "in_ledger"), list(HISTORY.account_key), "left")
+        .where(for_history | for_ledger)
+    )
+    history = lake.history.append_if_any(stamp(new.where(for_history), HISTORY, run_at))
+    after_write(HISTORY)
+    ledger = lake.ledger.append_if_any(stamp(ledger_rows(new.where(for_ledger)), LEDGER, run_at))
+    after_write(LEDGER)
+    return NewActivities(history, ledger)

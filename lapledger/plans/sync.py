@@ -5,7 +5,6 @@
 A key whose call fails adds no row, so it is still pending for the next run.
 """
 
-from collections.abc import Callable
 from datetime import datetime
 from typing import NamedTuple
 
@@ -17,40 +16,14 @@ from lapledger.limits import RUN_BUDGET
 from lapledger.operators.columns import stack, tally
 from lapledger.operators.joins import unstored
 from lapledger.plans.budget import pending_activities, pending_efforts, within_budget
-from lapledger.plans.store import insert_new, insert_new_efforts
-from lapledger.schemas import (
-    ACTIVITY,
-    DETAILS,
-    EFFORT,
-    EFFORTS,
-    HISTORY,
-    LEDGER,
-    LISTING,
-    REQUEST,
-    Endpoint,
-    TableSpec,
-)
+from lapledger.plans.store import AfterWrite, insert_new, insert_new_activities, insert_new_efforts
+from lapledger.schemas import ACTIVITY, DETAILS, EFFORT, EFFORTS, LISTING, REQUEST, Endpoint
 from lapledger.scratch import materialize
 from lapledger.sources.api import Api
-from lapledger.sources.flatten import (
-    effort_rows,
-    first_sightings,
-    latest_details,
-    ledger_rows,
-    placeholders,
-    real_efforts,
-)
+from lapledger.sources.flatten import effort_rows, first_sightings, latest_details, placeholders, real_efforts
 from lapledger.sources.lake import Lake
 from lapledger.sources.responses import latest_answers, usable
 
-AfterWrite = Callable[[TableSpec], None]
-"""Called once a table is up to date, for progress reports. If it raises, the run stops there."""
-
-
-class NewActivities(NamedTuple):
-    history: DataFrame
-    ledger: DataFrame
-
 
 class Stage(NamedTuple):
     """The keys that a stage called and the rows that it appended."""
@@ -59,23 +32,6 @@ class Stage(NamedTuple):
     added: DataFrame
 
 
-def store_activities(
-    lake: Lake,
-    listed: DataFrame,
-    *,
-    run_at: datetime | None = None,
-    after_write: AfterWrite = lambda spec: None,
-) -> NewActivities:
-    """Insert listed activities, one row each, into the history and the ledger wherever missing."""
-    run_at = run_at or utc_now()
-    listed = materialize(listed)
-    history = insert_new(lake.history, HISTORY, listed, run_at)
-    after_write(HISTORY)
-    ledger = insert_new(lake.ledger, LEDGER, ledger_rows(listed), run_at)
-    after_write(LEDGER)
-    return NewActivities(history, ledger)
-
-
 def expand_activities(
     lake: Lake,
     api: Api,
@@ -127,7 +83,7 @@ def run_sync(
     before = lake.snapshot()
 
     listed = first_sightings(usable(api.listings(), LISTING))
-    activities = store_activities(lake, listed, run_at=run_at, after_write=after_write)
+    activities = insert_new_activities(lake, listed, run_at, after_write)
     efforts = expand_activities(lake, api, lake.ledger.read(), budget=budget, parked=parked, run_at=run_at)
     after_write(EFFORTS)
     details = fetch_details(lake, api, budget=budget, spent=efforts.calls, parked=parked, run_at=run_at)

@@ -1,4 +1,4 @@
-"""Parquet tables that can be appended to and replaced without ever being half written.
+"""File tables that can be appended to and replaced without ever being half written.
 
 Plain ``mode("overwrite")`` empties the folder before it writes, so it loses the table if the job
 fails or reads that same table. Plain ``mode("append")`` accepts conflicting types that break every
@@ -18,7 +18,8 @@ from pyspark.sql import types as T
 
 from lapledger import filesystem
 from lapledger.operators.columns import align, stack, widen
-from lapledger.operators.joins import unstored
+from lapledger.operators.joins import keys_named_by, unstored
+from lapledger.scratch import materialize
 
 _BATCH_FOLDER = re.compile(r"/generation=(\d+)/batch=(\d+)(?:/_SUCCESS)?$")
 
@@ -29,11 +30,11 @@ class _Batch(NamedTuple):
 
 
 class Table:
-    """A table at a location.
+    """A table of Parquet or ORC files at a location.
 
-    ``schema`` is what it reads as before it exists. Ordinary Parquet files already lying at the
-    location are its starting rows. ``seed`` supplies starting rows from elsewhere instead, which
-    makes a writable copy of a table without copying any data.
+    ``schema`` is what it reads as before it exists. Ordinary files already lying at the location are
+    its starting rows. ``seed`` supplies starting rows from elsewhere instead, which makes a writable
+    copy of a table without copying any data.
     """
 
     def __init__(
@@ -42,11 +43,13 @@ class Table:
         location: str,
         schema: T.StructType | None = None,
         seed: DataFrame | None = None,
+        file_format: str = "parquet",
     ) -> None:
         self.spark = spark
         self.location = location.rstrip("/")
         self._declared = schema
         self._seed = seed
+        self._format = file_format
         self._known_schema: tuple[_Batch, T.StructType] | None = None
 
     def exists(self) -> bool:
@@ -60,7 +63,7 @@ class Table:
             return rows
         if self._declared is None:
             raise FileNotFoundError(f"no table at {self.location}")
-        return self._no_rows(self._declared)
+        return align(self.spark.range(0).drop("id"), self._declared).limit(0)
 
     def read_or_create(self, starting_rows: DataFrame) -> DataFrame:
         """The table, created from ``starting_rows`` first if there is none."""
@@ -72,34 +75,29 @@ class Table:
         """Add rows and return them as written.
 
         Columns match by name and new ones widen the table. A conflicting type is refused before
-        anything is written. With neither rows nor new columns the table stays exactly as it is.
+        anything is written.
         """
         batches = self._current_batches()
         stored = self._scan(batches)
         if stored is not None:
             rows = align(rows, widen(stored.schema, rows.schema))
-        batch = self._new_batch(batches[-1].generation if batches else 0)
-        written = self._write(rows, batch)
-        # Asking first whether there are rows would run their whole plan twice.
-        if stored is not None and written.columns == stored.columns and written.isEmpty():
-            system, own_folder = filesystem.hadoop_path(self.spark, self._folder(batch))
-            system.delete(own_folder, True)
-            return self._no_rows(written.schema)
-        self._known_schema = (batch, written.schema)
-        return written
+        return self._write(rows, batches[-1].generation if batches else 0)
+
+    def append_if_any(self, rows: DataFrame) -> DataFrame:
+        """Like ``append``, but without rows an existing table isn't written to. Pass materialized rows."""
+        return rows if rows.isEmpty() and self.exists() else self.append(rows)
 
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Append those of the rows, unique per key, whose key isn't stored. Doing it again adds nothing."""
+        """Append those of the materialized rows, unique per key, whose key isn't stored yet."""
         stored = self._scan(self._current_batches())
-        return self.append(rows if stored is None else unstored(rows, stored, key))
+        if stored is None:
+            return self.append(rows)
+        return self.append_if_any(materialize(unstored(rows, keys_named_by(rows, stored, key), key)))
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Replace rows and schema, and return the new table. ``rows`` may come from this table."""
         batches = self._current_batches()
-        batch = self._new_batch(batches[-1].generation + 1 if batches else 1)
-        written = self._write(rows, batch)
-        self._known_schema = (batch, written.schema)
-        return written
+        return self._write(rows, batches[-1].generation + 1 if batches else 1)
 
     def unused_folders(self) -> list[str]:
         """Batches that were replaced or never finished, for the owner's retention policy to expire."""
@@ -116,23 +114,20 @@ class Table:
         finished = self._batches("/_SUCCESS")
         return [batch for batch in finished if batch.generation == finished[-1].generation]
 
-    def _new_batch(self, generation: int) -> _Batch:
-        return _Batch(generation, max((batch.number for batch in self._batches()), default=0) + 1)
-
-    def _write(self, rows: DataFrame, batch: _Batch) -> DataFrame:
-        folder = self._folder(batch)
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
-        return self.spark.read.schema(rows.schema).parquet(folder)
+    def _write(self, rows: DataFrame, generation: int) -> DataFrame:
+        batch = _Batch(generation, max((batch.number for batch in self._batches()), default=0) + 1)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.save(self._folder(batch), self._format)
+        written = self.spark.read.load(self._folder(batch), self._format, rows.schema)
+        self._known_schema = (batch, written.schema)
+        return written
 
     def _scan(self, batches: list[_Batch]) -> DataFrame | None:
         starting_rows = None if batches and batches[-1].generation > 0 else self._starting_rows()
         if not batches:
             return starting_rows
-        if self._known_schema and self._known_schema[0] == batches[-1]:
-            reader = self.spark.read.schema(self._known_schema[1])
-        else:
-            reader = self.spark.read.option("mergeSchema", "true")
-        written = reader.parquet(*map(self._folder, batches))
+        known = self._known_schema[1] if self._known_schema and self._known_schema[0] == batches[-1] else None
+        written = self.spark.read.load([*map(self._folder, batches)], self._format, known, mergeSchema=True)
         self._known_schema = (batches[-1], written.schema)
         return written if starting_rows is None else stack([starting_rows, written])
 
@@ -145,7 +140,4 @@ class Table:
         plain = [f"{self.location}/{name}" for name in names if not name.startswith(("_", ".", "generation="))]
         if not plain:
             return None
-        return self.spark.read.options(mergeSchema="true", basePath=self.location).parquet(*plain)
-
-    def _no_rows(self, schema: T.StructType) -> DataFrame:
-        return align(self.spark.range(0).drop("id"), schema).limit(0)
+        return self.spark.read.load(plain, self._format, mergeSchema=True, basePath=self.location)

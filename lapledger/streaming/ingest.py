@@ -9,14 +9,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapledger.operators.columns import stack
-from lapledger.operators.joins import unstored
+from lapledger.functions.dates import utc_now
+from lapledger.operators.columns import stack, stamp
+from lapledger.operators.joins import keys_named_by, missing_keys, unstored
 from lapledger.operators.ranking import first_per_key
-from lapledger.plans.store import insert_new, insert_new_efforts
-from lapledger.plans.sync import store_activities
-from lapledger.schemas import ACTIVITY, DETAILS, EFFORT, LEDGER, LISTING
+from lapledger.schemas import ACTIVITY, DETAILS, EFFORT, EFFORTS, HISTORY, LEDGER, LISTING
 from lapledger.scratch import materialize
-from lapledger.sources.flatten import detail_rows, effort_rows, first_sightings, real_efforts
+from lapledger.sources import flatten
 from lapledger.sources.lake import Lake
 from lapledger.sources.responses import accepted, classified, rejected, usable
 from lapledger.sources.tables import Table
@@ -24,10 +23,13 @@ from lapledger.streaming.runner import StreamJob
 
 
 def ingest_activities(responses: DataFrame, lake: Lake, run_at: datetime | None = None) -> StreamJob:
-    """Append each newly listed activity to the history and the ledger."""
+    """Append each newly listed activity to the history and the ledger, wherever it is missing."""
 
     def store(listings: DataFrame, batch_id: int) -> None:
-        store_activities(lake, first_sightings(listings, ["response_id", "position"]), run_at=run_at)
+        now = run_at or utc_now()
+        listed = materialize(flatten.first_sightings(listings, ["response_id", "position"]))
+        lake.history.append_missing(stamp(listed, HISTORY, now), HISTORY.account_key)
+        lake.ledger.append_missing(stamp(flatten.ledger_rows(listed), LEDGER, now), LEDGER.account_key)
 
     return StreamJob(usable(responses, LISTING), store)
 
@@ -37,12 +39,15 @@ def ingest_efforts(responses: DataFrame, efforts: Table, run_at: datetime | None
     activity = LEDGER.account_key
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        rows = materialize(batch.select(*activity, "segment_id", "response_id"))
-        first_word = rows.groupBy(*activity).agg(F.min_by(F.col("segment_id").isNull(), "response_id").alias("none"))
-        effortless = unstored(first_word.where(F.col("none")), efforts.read(), activity).select(*activity)
-        insert_new_efforts(efforts, stack([real_efforts(rows), effortless]), run_at)
+        rows = materialize(batch)
+        stored = materialize(keys_named_by(rows, efforts.read(), activity, also=["segment_id"]))
+        first_word = rows.groupBy(*activity).agg(F.min_by("segment_id", "response_id").alias("segment_id"))
+        effortless = unstored(flatten.placeholders(first_word), stored, activity)
+        new = materialize(missing_keys(stack([flatten.real_efforts(rows), effortless]), stored, EFFORTS.account_key))
+        efforts.append_if_any(stamp(flatten.with_joint_id(new), EFFORTS, run_at))
 
-    return StreamJob(effort_rows(usable(responses, ACTIVITY)), store)
+    yielded = flatten.effort_rows(usable(responses, ACTIVITY))
+    return StreamJob(yielded.select(*EFFORTS.account_key, "response_id"), store)
 
 
 def ingest_details(
@@ -53,7 +58,7 @@ def ingest_details(
     def store(batch: DataFrame, batch_id: int) -> None:
         batch = materialize(batch)
         quarantine.append_missing(rejected(batch), ["response_id"])
-        first = first_per_key(detail_rows(accepted(batch)), DETAILS.account_key, ["response_id"])
-        insert_new(details, DETAILS, first, run_at)
+        first = first_per_key(flatten.detail_rows(accepted(batch)), DETAILS.account_key, ["response_id"])
+        details.append_missing(stamp(first, DETAILS, run_at), DETAILS.account_key)
 
     return StreamJob(classified(responses, EFFORT), store)

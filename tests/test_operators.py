@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from lapledger.operators.columns import tally
 from lapledger.operators.components import connected_components
+from lapledger.operators.cooccurrence import frequent_pairs
 from lapledger.operators.joins import lookup, matching, missing_keys, not_matching, salted_join
 from lapledger.operators.ordered import SLICE, highest, in_order, lowest, total
 from lapledger.operators.quantiles import medians, percentile_rank, values_at_ranks
 from lapledger.operators.ranking import top_per_group
-from lapledger.operators.sets import frequent_pairs, similar_sets
+from lapledger.operators.similarity import similar_sets
 from lapledger.operators.smoothing import exponential_averages
 from tests.builders import frame
 from tests.comparing import rows_of
@@ -166,8 +167,10 @@ def test_giant_sets_count_without_forming_their_billions_of_pairs(spark):
     assert rows_of(frequent_pairs(members_of(spark, sets), 3)) == [(5, 6, 3)]
 
 
-@pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(1, 2), Fraction(19, 20)], ids=str)
-def test_similar_sets_misses_no_pair(spark, threshold):
+@pytest.mark.parametrize(
+    ("threshold", "bucket_size"), [(Fraction(4, 5), 1_000), (Fraction(4, 5), 3), (Fraction(1, 2), 25)], ids=str
+)
+def test_similar_sets_misses_no_pair(spark, threshold, bucket_size):
     random = Random(2)
     cores = [random.sample(range(1, 200), size) for size in (0, 1, 3, 4, 7, 8, 9, 14, 20, 30, 45, 130)]
     sets = {
@@ -180,4 +183,4 @@ def test_similar_sets_misses_no_pair(spark, threshold):
         for a, b in combinations(sets, 2)
         if len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])
     ]
-    assert rows_of(similar_sets(members_of(spark, sets), threshold)) == expected
+    assert rows_of(similar_sets(members_of(spark, sets), threshold, bucket_size)) == expected

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from lapledger.analytics.queries import weekly_totals
 from lapledger.catalog import all_queries
+from lapledger.operators.joins import keys_named_by
 from lapledger.plans.steps import anti_join_pending, budget_take, explode_efforts
+from lapledger.scratch import materialize
 
 # Joins without a key, and Python code that runs per row or group.
 UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas|InArrow")
@@ -24,13 +26,13 @@ def whole_plans(configure):
 
 @pytest.mark.parametrize("name", ["sync_all", "segment_pairs", "similar_routes", "recommend_segments"])
 def test_every_step_runs_in_the_jvm_and_joins_on_keys(spark, tangled_dir, monkeypatch, name):
-    plans, write = [], DataFrameWriter.parquet
+    plans, open_writer = [], DataFrameWriter.__init__
 
-    def record_and_write(writer, *arguments, **options):
-        plans.append(plan_of(writer._df))
-        write(writer, *arguments, **options)
+    def record_plan(writer, rows):
+        plans.append(plan_of(rows))
+        open_writer(writer, rows)
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    monkeypatch.setattr(DataFrameWriter, "__init__", record_plan)
     plans.append(plan_of(all_queries()[name](spark, tangled_dir)))
     assert len(plans) > 1
     assert not UNSCALABLE.search("".join(plans))
@@ -46,6 +48,11 @@ def test_the_budget_trims_each_account_before_the_shuffle(spark, tangled_dir):
     assert re.search(r"WindowGroupLimit .*99, Partial", plan_of(budget_take(spark, tangled_dir)))
 
 
+def test_a_small_batch_filters_a_large_table_before_its_shuffle(spark):
+    plan = plan_of(keys_named_by(materialize(spark.range(10)), spark.range(10**12).selectExpr("id % 77 AS id"), ["id"]))
+    assert plan.index("Exchange hashpartitioning") < plan.index("BroadcastHashJoin") < plan.index("Range")
+
+
 def test_failed_calls_are_skipped_by_the_scan_and_bodies_are_parsed_once(spark, tangled_dir):
     plan = plan_of(explode_efforts(spark, tangled_dir))
     assert "EqualTo(status,200)" in plan

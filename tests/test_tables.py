@@ -57,7 +57,7 @@ def test_a_conflicting_type_is_refused_before_writing(spark, table, tmp_path):
     assert files_in(tmp_path) == old_files
 
 
-def test_an_empty_batch_leaves_no_trace_unless_it_brings_a_column(spark, table, tmp_path):
+def test_nothing_new_means_no_write_but_an_empty_append_still_brings_its_columns(spark, table, tmp_path):
     old_files = files_in(tmp_path)
     assert table.append_missing(table.read(), ["id"]).count() == 0
     assert files_in(tmp_path) == old_files
@@ -97,6 +97,13 @@ def test_ordinary_parquet_files_are_taken_over_in_place(spark, tmp_path):
     assert reopened(old) == [(2, 2024)]
 
 
+def test_tables_can_be_kept_as_orc(spark, tmp_path):
+    for schema, row in [("id long", (1,)), ("id long, name string", (2, "b"))]:
+        Table(spark, str(tmp_path), file_format="orc").append(frame(spark, schema, [row]))
+    assert rows_of(Table(spark, str(tmp_path), file_format="orc").read()) == [(1, None), (2, "b")]
+    assert any(tmp_path.rglob("*.orc"))
+
+
 def test_read_or_create_writes_only_where_no_table_exists(spark, tmp_path):
     new = Table(spark, str(tmp_path))
     assert rows_of(new.read_or_create(spark.range(1))) == [(0,)]
