@@ -50,7 +50,7 @@ def versions(listings: DataFrame) -> DataFrame:
     An edit that is undone starts a third version. ``valid_to`` is null for the current one.
     """
     key = HISTORY.account_key
-    seen = sightings(listings).select(*key, *SIGHTING_ORDER, *ACTIVITY_FIELDS).distinct()
+    seen = sightings(listings.dropDuplicates(["response_id"])).select(*key, *SIGHTING_ORDER, *ACTIVITY_FIELDS)
     fields = F.struct(*ACTIVITY_FIELDS)
     starts = ~F.col("previous.fields").eqNullSafe(fields)
     numbered = (

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapledger.functions.arithmetic import sum_or_zero
 from lapledger.functions.dates import read_day, read_instant
 from lapledger.operators.columns import stack, stamp, tally
 from lapledger.operators.joins import salted_join
@@ -14,7 +15,7 @@ from lapledger.schemas import ACTIVITY, EFFORTS
 from lapledger.scratch import materialize
 from lapledger.sources.api import Api
 from lapledger.sources.flatten import effort_rows, placeholders, real_efforts, with_joint_id
-from lapledger.sources.lake import ROW_KEY, Lake, Snapshot
+from lapledger.sources.lake import ROW_KEY, Lake
 from lapledger.sources.responses import latest_answers
 from lapledger.sources.tables import Table
 
@@ -58,29 +59,18 @@ def compact(lake: Lake) -> DataFrame:
     small batches of the scheduled runs into one.
     """
     before = lake.snapshot()
-    after = Snapshot(
-        *[table.overwrite(first_ingested(rows, spec.account_key)) for table, (spec, rows) in zip(lake, before.items())]
-    )
+    for table, (spec, rows) in zip(lake, before.items()):
+        table.overwrite(first_ingested(rows, spec.account_key))
+
     group = ["table_name", "account_id"]
-    per_key = (
-        before.stacked_keys()
-        .groupBy(*group, *ROW_KEY, "ingested_at")
-        .count()
-        .groupBy(*group, *ROW_KEY)
-        .agg(F.sum("count").alias("rows"), F.min_by("count", "ingested_at").alias("first_rows"))
-    )
-    dropped = per_key.groupBy(*group).agg(
-        F.sum("rows").alias("rows_before"),
-        F.sum(F.col("first_rows") - 1).alias("copies_dropped"),
-        F.sum(F.col("rows") - F.col("first_rows")).alias("rewrites_dropped"),
-    )
-    kept = (
-        after.stacked_keys()
-        .groupBy(*group)
-        .agg(F.count("*").alias("rows_after"), F.max("ingested_at").alias("newest_kept_at"))
-    )
-    return dropped.join(kept, group).select(
-        *group, "rows_before", "rows_after", "copies_dropped", "rewrites_dropped", "newest_kept_at"
+    writes = tally([*group, *ROW_KEY, "ingested_at"], old=before.stacked_keys(), new=lake.snapshot().stacked_keys())
+    kept, dropped = F.col("new") > 0, F.col("old") - F.col("new")
+    return writes.groupBy(*group).agg(
+        F.sum("old").alias("rows_before"),
+        F.sum("new").alias("rows_after"),
+        sum_or_zero(F.when(kept, dropped)).alias("copies_dropped"),
+        sum_or_zero(F.when(~kept, dropped)).alias("rewrites_dropped"),
+        F.max(F.when(kept, F.col("ingested_at"))).alias("newest_kept_at"),
     )
 
 

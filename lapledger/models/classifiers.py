@@ -1,34 +1,27 @@
-"""Decision trees over an activity's measurements: which sport it is, and whether it has efforts."""
+"""Random forests over an activity's measurements: which sport it is, and whether it has efforts."""
 
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.analytics.views import dated_activities
-from lapledger.models.features import (
-    TEST_FROM,
-    common_sports,
-    measurements,
-    sport_indicators,
-    training_rows,
-    with_split,
-)
+from lapledger.models.features import TEST_FROM, common_sports, measurements, sport_number, training_rows, with_split
 
-_ROWS_PER_TASK = 100_000
+_ROWS_PER_TASK = 500_000
+_MIN_TASKS = 8
 
 
 def predict_sports(history: DataFrame, test_from: datetime = TEST_FROM) -> DataFrame:
     """The ``predicted_sport`` of every dated activity, to suggest missing sports and question wrong ones."""
     rows = with_split(dated_activities(history), F.col("sport_type").isNotNull(), test_from)
     sports = common_sports(training_rows(rows))
-    names = F.lit(sports).cast("array<string>")
-    label = F.nullif(F.array_position(names, F.col("sport_type")), F.lit(0)) - 1
+    label = F.nullifzero(sport_number(sports)) - 1
     scored = _fit_and_score(rows, measurements(), label, classes=len(sports), depth=10, min_leaf=5)
-    predicted = F.get(names, F.col("prediction").cast("int"))
+    predicted = F.get(F.lit(sports).cast("array<string>"), F.col("prediction").cast("int"))
     return scored.select("activity_ids", "split", "sport_type", predicted.alias("predicted_sport"))
 
 
@@ -39,7 +32,8 @@ def predict_no_efforts(history: DataFrame, efforts: DataFrame, test_from: dateti
     )
     activities = dated_activities(history).join(outcomes, "activity_ids", "left")
     rows = with_split(activities, F.col("effortless").isNotNull(), test_from)
-    features = [*measurements(), *sport_indicators(common_sports(training_rows(rows)))]
+    is_sport = [F.col("sport_type").eqNullSafe(sport).cast("double") for sport in common_sports(training_rows(rows))]
+    features = [*measurements(), *is_sport]
     scored = _fit_and_score(rows, features, F.col("effortless"), classes=2, depth=6, min_leaf=30)
     return scored.select("activity_ids", "split", "effortless", F.col("chances")[1].alias("probability"))
 
@@ -47,7 +41,7 @@ def predict_no_efforts(history: DataFrame, efforts: DataFrame, test_from: dateti
 def _fit_and_score(
     rows: DataFrame, features: Sequence[Column], label: Column, classes: int, depth: int, min_leaf: int
 ) -> DataFrame:
-    """Add the ``prediction`` and the ``chances`` of each class, from a tree fitted to the train rows."""
+    """Add the ``prediction`` and the ``chances`` of each class, from a forest fitted to the train rows."""
     classes = max(classes, 2)
     label = label.cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": classes}})
     vector = array_to_vector(F.array(*features)).alias("features")
@@ -56,9 +50,11 @@ def _fit_and_score(
     if size == 0:
         return rows.withColumns({"prediction": F.lit(0.0), "chances": F.lit([1 / classes] * classes)})
 
-    # Split points come from a sample by partition. A layout that depends on the train rows alone gives
-    # the same tree whatever the other rows are, and also after tasks were retried.
-    train = train.repartition(size // _ROWS_PER_TASK + 2, "activity_ids").sortWithinPartitions("activity_ids")
-    tree = DecisionTreeClassifier(maxDepth=depth, maxBins=64, minInstancesPerNode=min_leaf, seed=1).fit(train)
-    scored = tree.transform(rows.select("*", vector))
+    # Split points and each tree's rows are drawn by partition. A layout that depends on the train rows
+    # alone gives the same forest whatever the other rows are, and also after tasks were retried.
+    train = train.repartition(size // _ROWS_PER_TASK + _MIN_TASKS, "activity_ids").sortWithinPartitions("activity_ids")
+    forest = RandomForestClassifier(
+        numTrees=12, featureSubsetStrategy="0.5", maxDepth=depth, maxBins=64, minInstancesPerNode=min_leaf, seed=1
+    )
+    scored = forest.fit(train).transform(rows.select("*", vector))
     return scored.select(*rows.columns, "prediction", vector_to_array(F.col("probability")).alias("chances"))

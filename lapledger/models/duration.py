@@ -3,13 +3,14 @@
 import math
 from datetime import datetime
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.analytics.views import dated_activities, sport
-from lapledger.models.features import TEST_FROM, clamp, common_sports, sport_indicators, training_rows, with_split
+from lapledger.models.features import TEST_FROM, clamp, common_sports, sport_number, training_rows, with_split
 from lapledger.operators.joins import lookup
 
 # A pace that is off by more than this factor is taken for a recording fault or a wrong sport.
@@ -29,40 +30,45 @@ def predict_durations(history: DataFrame, test_from: datetime = TEST_FROM) -> Da
     fitted again without the rows that look like faults. An account's habit of being faster or slower
     in a sport is then added by a join, since accounts are too many to be features.
     """
-    measured = dated_activities(history).where(F.col("distance") > 0)
-    rows = with_split(measured, F.col("moving_time") > 0, test_from)
-    if training_rows(rows).isEmpty():
+    rows = with_split(dated_activities(history).where(F.col("distance") > 0), F.col("moving_time") > 0, test_from)
+    train = training_rows(rows)
+    if train.isEmpty():
         return _report(rows, F.col("distance") / _DEFAULT_METRES_PER_SECOND)
 
-    terms = [
-        F.lit(1.0),
-        F.log(clamp(F.col("distance"), 100.0, 300_000.0) / 10_000),
-        clamp(F.zeroifnull("total_elevation_gain") / F.col("distance"), 0.0, 0.3),
-    ]
-    per_sport = [is_sport * term for is_sport in sport_indicators(common_sports(training_rows(rows))) for term in terms]
-    rows = rows.select(
-        "*",
-        sport(),
-        array_to_vector(F.array(*terms[1:], *per_sport)).alias("features"),
-        (F.log("moving_time") - F.log("distance")).alias("label"),
-    )
-
-    regression = LinearRegression(solver="normal", regParam=1e-3)
-    residual = F.col("label") - F.col("prediction")
-    plausible = F.abs(residual) < math.log(_FAULT_FACTOR)
-    train = training_rows(rows)
+    def plausible(usual_pace: Column) -> Column:
+        return F.abs(_pace() - usual_pace) < math.log(_FAULT_FACTOR)
+
+    sports = common_sports(train)
+    rough = _fit_pace(train, sports, weight=F.lit(1.0))
     # Faults keep a trace of weight, so that the second fit has rows even if all of them look like faults.
-    weighted = regression.fit(train).transform(train).withColumn("weight", F.when(plausible, 1.0).otherwise(1e-3))
-    scored = regression.setWeightCol("weight").fit(weighted.drop("prediction")).transform(rows)
-
-    habits = (
-        training_rows(scored)
-        .where(plausible)
-        .groupBy("account_id", "sport")
-        .agg((F.sum(residual) / (F.count("*") + _PRIOR_ACTIVITIES)).alias("habit"))
-    )
-    seconds = F.col("distance") * F.exp(F.col("prediction") + F.zeroifnull("habit"))
-    return _report(lookup(scored, habits, ["account_id", "sport"], "left"), seconds)
+    usual = _fit_pace(train, sports, weight=F.when(plausible(rough), 1.0).otherwise(1e-3))
+
+    habit = F.sum(_pace() - usual) / (F.count("*") + _PRIOR_ACTIVITIES)
+    habits = train.where(plausible(usual)).groupBy("account_id", sport()).agg(habit.alias("habit"))
+    with_habits = lookup(rows.select("*", sport()), habits, ["account_id", "sport"], "left")
+    return _report(with_habits, F.col("distance") * F.exp(usual + F.zeroifnull("habit")))
+
+
+def _pace() -> Column:
+    return F.log("moving_time") - F.log("distance")
+
+
+def _fit_pace(train: DataFrame, sports: list[str], weight: Column) -> Column:
+    """The least-squares pace as a plain expression: common terms, plus a correction for each sport."""
+    length = F.log(clamp(F.col("distance"), 100.0, 300_000.0) / 10_000)
+    steepness = clamp(F.zeroifnull("total_elevation_gain") / F.col("distance"), 0.0, 0.3)
+    terms, number = [F.lit(1.0), length, steepness], sport_number(sports)
+
+    def zeros(blocks: Column) -> Column:
+        return F.array_repeat(F.lit(0.0), blocks * len(terms))
+
+    features = F.concat(F.array(*terms[1:]), zeros(number), F.array(*terms), zeros(len(sports) - number))
+    examples = train.select(array_to_vector(features), _pace(), weight).toDF("features", "label", "weight")
+    model = LinearRegression(solver="normal", regParam=1e-3, weightCol="weight").fit(examples)
+
+    common, *corrections = np.append(model.intercept, model.coefficients.toArray()).reshape(-1, len(terms))
+    factors = (common + corrections).T.tolist()
+    return sum(term * F.get(F.lit(by_sport), number) for term, by_sport in zip(terms, factors))
 
 
 def _report(rows: DataFrame, seconds: Column) -> DataFrame:

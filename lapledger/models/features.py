@@ -35,8 +35,10 @@ def common_sports(train: DataFrame) -> list[str]:
     return [row["sport_type"] for row in counts.orderBy(F.desc("count"), "sport_type").take(MAX_SPORTS)]
 
 
-def sport_indicators(sports: Sequence[str]) -> list[Column]:
-    return [F.col("sport_type").eqNullSafe(sport).cast("double") for sport in sports]
+def sport_number(sports: Sequence[str]) -> Column:
+    """The row's sport by its place in the list from 1, and 0 for any other or none."""
+    place = F.array_position(F.lit(list(sports)).cast("array<string>"), F.col("sport_type"))
+    return F.zeroifnull(place).cast("int")
 
 
 def clamp(value: Column, low: float, high: float) -> Column:

@@ -24,11 +24,11 @@ def lookup(rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str = "i
 
     Spark broadcasts ``per_key`` if it measures it as small, and otherwise splits the oversized
     partitions of ``rows``. It won't split a join that shares its shuffle with an aggregation before
-    or after it, which is just what joining a summary back looks like. Joining on the key's hash as
-    well gives the join a shuffle of its own, so the split is always open.
+    or after it, which is just what joining a summary back looks like. Joining on a bit of the key's
+    hash as well gives the join a shuffle of its own, so the split is always open.
     """
-    left, right = (side.withColumn("_key_hash", _key_hash(rows, on)) for side in (rows, per_key))
-    return left.join(right, [*on, "_key_hash"], how).drop("_key_hash")
+    left, right = (side.withColumn("_hash_bit", _key_hash(rows, on) < 0) for side in (rows, per_key))
+    return left.join(right, [*on, "_hash_bit"], how).drop("_hash_bit")
 
 
 def salted_join(rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

@@ -48,7 +48,8 @@ def expand_from_history(
 def land_pending(stored: Snapshot, api: Api, landing: Table, base_url: str) -> DataFrame:
     """Request every pending activity and effort once and land the raw answer, whatever it is."""
 
-    def answers(endpoint: Endpoint, calls: DataFrame) -> DataFrame:
+    def answers(endpoint: Endpoint, pending: DataFrame) -> DataFrame:
+        calls = materialize(pending)
         newest = last_per_key(api.fetch(endpoint, calls), REQUEST, CALL_ORDER)
         return calls.join(newest, list(REQUEST), "left").select(
             "account_id",
@@ -132,7 +133,9 @@ def drain(lake: Lake, api: Api, *, budget: int = RUN_BUDGET, run_at: datetime |
     )
 
 
-def _call(api: Api, endpoint: Endpoint, calls: DataFrame) -> DataFrame:
+def _call(api: Api, endpoint: Endpoint, queue: DataFrame) -> DataFrame:
+    """Every queued call with its outcome, and whether it ``fetched`` a usable answer."""
+    calls = materialize(queue)
     called = outcomes(calls, api.fetch(endpoint, calls), endpoint)
     return materialize(called.withColumn("fetched", F.col("payload").isNotNull()))
 

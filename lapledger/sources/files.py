@@ -40,7 +40,6 @@ def load_listings(spark: SparkSession, folder: str, target: Table, quarantine: T
     """
     responses = materialize(classified(read_response_files(spark, folder, LISTING), LISTING))
     quarantine.overwrite(rejected(responses))
-    flat = sightings(accepted(responses)).select(
-        "response_id", "position", "fetched_at", "account_id", "activity_ids", *ACTIVITY_FIELDS
-    )
-    return target.overwrite(flat.dropDuplicates(["response_id", "position"]))
+    flat = sightings(accepted(responses).dropDuplicates(["response_id"]))
+    columns = ["response_id", "position", "fetched_at", "account_id", "activity_ids", *ACTIVITY_FIELDS]
+    return target.overwrite(flat.select(*columns))
