@@ -106,7 +106,8 @@ def networks(details: DataFrame) -> DataFrame:
     hubs = visits.groupBy("returned_activity").agg(F.min("a").alias("b"))
     components = connected_components(lookup(visits, hubs, ["returned_activity"]))
 
-    placed = materialize(segments.join(components, "node", "left").withColumn("component", F.coalesce("component", "node")))
+    linked_or_alone = F.coalesce("component", "node")
+    placed = materialize(segments.join(components, "node", "left").withColumn("component", linked_or_alone))
     summaries = placed.groupBy("component").agg(
         F.min("first_effort").alias("network_id"), F.count("*").alias("network_size")
     )

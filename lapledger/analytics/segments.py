@@ -90,13 +90,14 @@ def heavy_hitters(details: DataFrame, min_share: float = 0.002) -> DataFrame:
     """
     tracked = math.ceil(24 / min_share)
     item = F.to_json(F.struct("segment_name", (F.col("segment_distance") + 0.0).alias("segment_distance")))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("item"), F.lit(tracked))
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
     top = F.call_function("approx_top_k_estimate", merged, F.lit(math.ceil(2 / min_share)))
     return (
         on_segments(details)
         .select((F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"), item.alias("item"))
         .groupBy("merge_group")
-        .agg(F.call_function("approx_top_k_accumulate", F.col("item"), F.lit(tracked)).alias("sketch"), F.count("*").alias("rows"))
+        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
         # Grouping by a constant gives no row for an empty table, where there would be no sketch to merge.
         .groupBy(F.lit("all"))
         .agg(top.alias("top"), F.sum("rows").alias("total_rows"))

@@ -1,5 +1,6 @@
 SELECT returned_segment, account_id, returned_activity, activity_max_speed,
-       CASE WHEN segment_distance > 0 AND segment_pr_time > 0 THEN segment_distance / segment_pr_time END AS record_speed,
+       CASE WHEN segment_distance > 0 AND segment_pr_time > 0
+            THEN segment_distance / segment_pr_time END AS record_speed,
        CASE WHEN activity_max_speed > 0 THEN record_speed / activity_max_speed END AS share_of_max,
        CASE WHEN activity_day = pr_day AND share_of_max > 1 THEN 'inconsistent'
             WHEN activity_day = pr_day AND share_of_max >= 0.8 THEN 'likely'

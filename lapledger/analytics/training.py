@@ -77,7 +77,7 @@ def load_ratios(history: DataFrame) -> DataFrame:
 
 def form_curves(history: DataFrame, fitness_days: int = 42, fatigue_days: int = 7) -> DataFrame:
     """Fitness and fatigue after each training day: a slow and a fast average of the minutes trained."""
-    days = _training_days(history).select("account_id", "activity_day", (F.col("day_seconds") / 60).alias("load_minutes"))
+    days = _training_days(history).withColumn("load_minutes", F.col("day_seconds") / 60).drop("day_seconds")
     return exponential_averages(
         days, ["account_id"], "activity_day", "load_minutes", fitness=fitness_days, fatigue=fatigue_days
     )

@@ -9,22 +9,30 @@ from lapledger.limits import SECONDS_PER_DAY
 
 # Spark's casts also accept partial dates, blanks and zone names; these patterns don't.
 _DAY = r"(?!0000)\d{4}-\d{2}-\d{2}"
-_INSTANT = _DAY + r"T\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}:\d{2})"
+_HOURS_MINUTES = r"(?:[01]\d|2[0-3]):[0-5]\d"
+_INSTANT = rf"{_DAY}T{_HOURS_MINUTES}:[0-5]\d(?:Z|[+-]{_HOURS_MINUTES})"
 
 
-def _cast_if_exactly(text: Column | str, pattern: str, kind: str) -> Column:
-    text = F.col(text) if isinstance(text, str) else text
-    return F.when(text.rlike(rf"\A{pattern}\z"), text.try_cast(kind))
+def read_instant(column: str) -> Column:
+    """``YYYY-MM-DDThh:mm:ss`` with ``Z`` or an offset as a timestamp; null for anything else."""
+    text = F.col(column)
 
+    def two_digits(position: int) -> Column:
+        return text.substr(position, 2).try_cast("long")
 
-def read_instant(text: Column | str) -> Column:
-    """``YYYY-MM-DDThh:mm:ss`` with ``Z`` or an offset as a timestamp; null for anything else."""
-    return _cast_if_exactly(text, _INSTANT, "timestamp_ltz")
+    def clock_seconds(position: int) -> Column:
+        return two_digits(position) * 3_600 + two_digits(position + 3) * 60
+
+    midnight = F.unix_date(text.substr(1, 10).try_cast("date")).cast("long") * SECONDS_PER_DAY
+    zone = text.substr(20, 1)
+    offset = F.when(zone == "Z", 0).otherwise(F.when(zone == "-", -1).otherwise(1) * clock_seconds(21))
+    seconds = midnight + clock_seconds(12) + two_digits(18) - offset
+    return F.when(text.rlike(rf"\A{_INSTANT}\z"), F.timestamp_seconds(seconds))
 
 
-def read_day(text: Column | str) -> Column:
+def read_day(column: str) -> Column:
     """``YYYY-MM-DD`` as a date; null for anything else, impossible days included."""
-    return _cast_if_exactly(text, _DAY, "date")
+    return F.when(F.col(column).rlike(rf"\A{_DAY}\z"), F.col(column).try_cast("date"))
 
 
 def utc_day(instant: Column | str) -> Column:

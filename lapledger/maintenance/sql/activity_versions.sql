@@ -1,5 +1,6 @@
 WITH seen AS (
-    SELECT *, struct_pack(start_date, activity_name, distance, moving_time, elapsed_time, sport_type, total_elevation_gain) AS fields
+    SELECT *, struct_pack(start_date, activity_name, distance, moving_time, elapsed_time,
+                          sport_type, total_elevation_gain) AS fields
     FROM sightings
 ), compared AS (
     SELECT *, row_number() OVER w AS sighting_no, count(*) OVER (PARTITION BY account_id, activity_ids) AS total,

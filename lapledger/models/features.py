@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lapledger.scratch import materialize
 
-# By default models learn from what started before this time, and can be judged on the rest.
+# By default models learn from what started before this time, and can be scored on the rest.
 TEST_FROM = datetime(2024, 5, 1, tzinfo=timezone.utc)
 
 # The sport is free text. Models tell this many of the commonest apart and treat the rest as one.

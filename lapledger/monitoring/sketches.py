@@ -24,6 +24,7 @@ def monthly_estimates(sketches: DataFrame) -> DataFrame:
     months = sketches.groupBy("month_start").agg(
         F.sum("row_count").alias("row_count"), *[F.hll_union_agg(name).alias(name) for name in _SKETCHED]
     )
+    # One row per month is left here, so a single partition is enough.
     to_date = Window.orderBy("month_start")
     return months.select(
         "month_start",

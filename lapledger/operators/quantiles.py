@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lapledger.functions.arithmetic import ceil_div, floor_div
 from lapledger.operators.ordered import SLICE, in_order
+from lapledger.scratch import materialize
 
 Rank = Callable[[Column], Column]
 
@@ -32,7 +33,7 @@ def values_at_ranks(rows: DataFrame, by: Sequence[str], value: str, **ranks: Ran
         return rank(F.col("items")).between(F.col("_through") - F.col("_count") + 1, F.col("_through"))
 
     group = Window.partitionBy(*by)
-    wanted_slices = (
+    wanted_slices = materialize(
         sliced.groupBy(*by, SLICE)
         .agg(F.sum("_count").alias("_count"))
         .withColumn("items", F.sum("_count").over(group))

@@ -9,7 +9,7 @@ from lapledger.functions.arithmetic import ceil_div
 from lapledger.functions.dates import utc_now
 from lapledger.functions.identifiers import request_url
 from lapledger.limits import DEFAULT_QUOTA, RUN_BUDGET, Quota
-from lapledger.operators.columns import stack, stack_labelled, tally
+from lapledger.operators.columns import stack, tally
 from lapledger.operators.joins import lookup
 from lapledger.operators.ranking import last_per_key
 from lapledger.plans.budget import pending_activities, pending_efforts
@@ -78,6 +78,7 @@ def fetch_all_details(
     """Fetch every missing detail, each in the earliest quota window from ``start`` on that is free.
 
     Details are stored, keys without a usable answer go to ``errors``, and every call is reported.
+    A live source needs a ``max_wait`` that reaches the last window, or the later keys go unanswered.
     """
     pending = pending_efforts(lake.efforts.read(), lake.details.read())
     called = _call(api, EFFORT, schedule(pending, quota, start or utc_now()))

@@ -77,7 +77,10 @@ def load_trial_sample(
 def refetch_detail_sample(
     lake: Lake, api: Api, *, sample_size: int = 15, run_at: datetime | None = None
 ) -> DataFrame:
-    """Replace the detail table by fresh details of each account's newest efforts."""
+    """Replace the detail table by the details of each account's newest efforts.
+
+    For answers that are really new, a live source must be set to ``refetch``.
+    """
     efforts = requests_for(lake.efforts.read(), "segment_id").distinct()
     calls = materialize(within_budget(efforts, sample_size))
     details = latest_details(latest_answers(api.fetch(EFFORT, calls), EFFORT))

@@ -5,7 +5,8 @@ WITH latest_runs AS (
     SELECT DISTINCT account_id, activity_ids FROM sightings JOIN latest_runs USING (account_id, run_id)
 ), counted AS (
     SELECT account_id, activity_id, 'ledger before' AS kind FROM activity_ledger
-    UNION ALL SELECT account_id, activity_id, 'ledger after' FROM activity_ledger ANTI JOIN latest_runs USING (account_id)
+    UNION ALL SELECT account_id, activity_id, 'ledger after'
+    FROM activity_ledger ANTI JOIN latest_runs USING (account_id)
     UNION ALL SELECT *, 'ledger after' FROM listed
     UNION ALL SELECT account_id, activity_ids, 'history before' FROM activities
     UNION ALL SELECT *, 'history added' FROM listed ANTI JOIN activities USING (account_id, activity_ids)

@@ -22,7 +22,8 @@ usable_listings AS (
         WHERE NOT (
             list_has_all(['NULL', 'OBJECT'], [json_type(e)])
             AND list_has_all(['NULL', 'BIGINT', 'UBIGINT'], json_type(e, ['id', 'moving_time', 'elapsed_time']))
-            AND list_has_all(['NULL', 'BIGINT', 'UBIGINT', 'DOUBLE'], json_type(e, ['distance', 'total_elevation_gain']))
+            AND list_has_all(['NULL', 'BIGINT', 'UBIGINT', 'DOUBLE'],
+                    json_type(e, ['distance', 'total_elevation_gain']))
             AND list_has_all(['NULL', 'VARCHAR'], json_type(e, ['start_date', 'name', 'sport_type']))
         )
     )
@@ -134,7 +135,7 @@ stored_rows AS (
     UNION ALL SELECT 'segment_efforts', account_id, [segment_id, activity_id], ingested_at FROM segment_efforts
     UNION ALL SELECT 'segment_details', account_id, [returned_segment], ingested_at FROM segment_details
 ),
--- The stored tables with their date text read. Times without zone are UTC.
+-- The stored tables with their date text read.
 typed_activities AS (
     SELECT *,
            CASE WHEN regexp_full_match(start_date, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(Z|[+-]\d\d:\d\d)')

@@ -163,7 +163,9 @@ def tangled_tables(seed: int) -> dict[str, list[dict]]:
     make = _Tangle(seed)
     ledger = [ledger_row(make.activity_id(), account_id=make.account()) for _ in range(250)]
     history = [
-        history_row(make.activity_id(), account_id=make.account(), activity_name=make.pick(NAMES), **make.measurements())
+        history_row(
+            make.activity_id(), account_id=make.account(), activity_name=make.pick(NAMES), **make.measurements()
+        )
         for _ in range(500)
     ]
     efforts = [

@@ -70,8 +70,8 @@ def check_popular(found: list[tuple], counts: dict[tuple, int], total: int) -> N
 
 
 def test_popular_segments(spark, folder):
-    exact = rows_of(run_sql(folder, "SELECT segment_name, segement_distance, count(*) FROM segment_details GROUP BY ALL"))
-    counts = {row[:2]: row[2] for row in exact if None not in row}
+    exact = run_sql(folder, "SELECT segment_name, segement_distance, count(*) FROM segment_details GROUP BY ALL")
+    counts = {row[:2]: row[2] for row in rows_of(exact) if None not in row}
     check_popular(rows_of(approx_popular_segments(spark, folder)), counts, sum(counts.values()))
 
 

@@ -21,6 +21,8 @@ def test_instants_must_be_exact_and_real(spark, like_a_cluster, configure, ansi)
         "2024-02-29T23:59:59Z": utc(2024, 2, 29, 23, 59, 59),
         "2024-01-01T01:00:00+05:30": utc(2023, 12, 31, 19, 30),
         "2024-01-01T20:00:00-08:00": utc(2024, 1, 2, 4),
+        "2024-01-01T00:00:00-00:30": utc(2024, 1, 1, 0, 30),
+        "2024-01-02T00:00:00+23:59": utc(2024, 1, 1, 0, 1),
         "1970-01-01T00:00:00Z": utc(1970, 1, 1),
     }
     unreadable = [
@@ -55,7 +57,8 @@ def test_whole_seconds_are_floored(spark):
 def test_joint_ids_and_urls_keep_every_digit(spark):
     ids = frame(spark, "effort long, activity long", [(3000000000000000001, 9000000001), (None, 9000000002)])
     texts = ids.select(
-        joint_id(F.col("effort"), F.col("activity")), request_url("https://api.example.invalid/", EFFORT, F.col("effort"))
+        joint_id(F.col("effort"), F.col("activity")),
+        request_url("https://api.example.invalid/", EFFORT, F.col("effort")),
     )
     assert dict(rows_of(texts)) == {
         "30000000000000000019000000001": (

@@ -39,7 +39,9 @@ def upstream(activities: int):
         if kind == "athlete":
             size, page = (int(parse_qs(address.query)[name][0]) for name in ("per_page", "page"))
             return 200, json.dumps([{"id": key} for key in range(1, activities + 1)][(page - 1) * size : page * size])
-        return 200, json.dumps(activity_body(int(key), [int(key) + 2**62]) if kind == "activities" else {"id": int(key)})
+        if kind == "activities":
+            return 200, json.dumps(activity_body(int(key), [int(key) + 2**62]))
+        return 200, json.dumps({"id": int(key)})
 
     return transport
 

@@ -56,13 +56,17 @@ def test_effortless_activities_rank_above_the_others(spark, data):
 
 @pytest.mark.parametrize(
     ("predict", "label", "other_value", "prediction"),
-    [(predict_durations, "moving_time", 77, "predicted_seconds"), (predict_sports, "sport_type", "X", "predicted_sport")],
+    [
+        (predict_durations, "moving_time", 77, "predicted_seconds"),
+        (predict_sports, "sport_type", "Other", "predicted_sport"),
+    ],
 )
 def test_held_out_labels_change_no_prediction(spark, data, predict, label, other_value, prediction):
     history = data.stored(HISTORY)
     changed = F.when(read_instant("start_date") >= TEST_FROM, other_value).otherwise(F.col(label))
     relabelled = history.withColumn(label, changed).repartition(3)
-    assert rows_of(predict(relabelled), "activity_ids", prediction) == rows_of(predict(history), "activity_ids", prediction)
+    before, after = (rows_of(predict(rows), "activity_ids", prediction) for rows in (history, relabelled))
+    assert after == before
 
 
 def test_models_answer_for_every_tangled_row(spark, tangled_dir):

@@ -102,8 +102,8 @@ def test_a_salted_join_spreads_identical_rows_and_changes_no_result(spark, confi
     partners = spark.range(-1, 30_000, 2).select(number.alias("key"), (number * 2).alias("value"))
     joined = salted_join(rows, partners, ["key"], how)
     assert rows_of(joined) == rows_of(rows.join(partners, "key", how))
-    per_task = [size for _, size in rows_of(joined.select(F.spark_partition_id().alias("task")).groupBy("task").count())]
-    assert max(per_task) < sum(per_task) / 4
+    per_task = Counter(rows_of(joined.select(F.spark_partition_id())))
+    assert max(per_task.values()) < per_task.total() / 4
 
 
 def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark, configure):
@@ -128,8 +128,9 @@ def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark, co
 def test_exponential_averages_equal_the_daily_recurrence_over_decades(spark):
     random = Random(0)
     loads = {day: random.uniform(1, 300) for day in [-3, 0, *random.sample(range(19_000, 20_000), 300)]}
-    days = [(1, date(1970, 1, 1) + timedelta(days=day), load) for day, load in loads.items()]
-    found = exponential_averages(frame(spark, "key int, day date, load double", days), ["key"], "day", "load", a=42, b=2)
+    rows = [(1, date(1970, 1, 1) + timedelta(days=day), load) for day, load in loads.items()]
+    days = frame(spark, "key int, day date, load double", rows)
+    found = exponential_averages(days, ["key"], "day", "load", a=42, b=2)
 
     expected, slow, fast = [], 0.0, 0.0
     for day in range(min(loads), max(loads) + 1):

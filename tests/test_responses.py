@@ -1,5 +1,8 @@
 """Decoding, flattening and paging. The damaged bodies are made up for these tests."""
 
+import json
+from random import Random
+
 import pytest
 
 from lapledger.schemas import ACTIVITY, EFFORT, LISTING, listing_endpoint
@@ -28,9 +31,22 @@ BODIES_BY_REASON = {
         ],
     },
     EFFORT: {
-        None: ['{"id":1}', '{"id":1,"name":"","activity":null}', '{"id":1,"corrupt":"x","closed":false}'],
+        None: [
+            '{"id":1}',
+            '{"id":1,"name":"","activity":null}',
+            '{"id":1,"name":"5","activity":{"name":"[draft]","type":"true"}}',
+            '{"id":1,"corrupt":"x","closed":false}',
+        ],
         "empty": [None, ""],
-        "malformed": [" ", '{"id":1} x', "{'id':1}", '{"id":01}', '{"id":1,"x":NaN}', '{"id":1,"x":"\t"}', '{"id":1}]}'],
+        "malformed": [
+            " ",
+            '{"id":1} x',
+            '{"id":1}]}',
+            "{'id':1}",
+            '{"id":01}',
+            '{"id":1,"x":NaN}',
+            '{"id":1,"x":"\t"}',
+        ],
         "wrong_shape": ["{}", "7", '"{\\"id\\":1}"', '{"id":99999999999999999999}', '{"id":1,"activity":{"type":[]}}'],
     },
 }
@@ -44,6 +60,26 @@ def test_only_a_whole_body_of_the_right_shape_is_usable(spark, endpoint):
     assert [(cases[number][0], reason) for number, reason in found] == cases
 
 
+def test_well_formed_means_what_it_means_to_a_strict_parser(spark):
+    def strictly_valid(text: str) -> bool:
+        try:
+            json.loads(text)
+        except ValueError:
+            return False
+        return True
+
+    random = Random(0)
+    whole = json.dumps({"id": 10, "name": 'é "x" \\', "activity": {"id": -2, "laps": [1.5e30, True, None, {}, []]}})
+    bodies = []
+    for _ in range(3_000):
+        start = random.randrange(len(whole) + 1)
+        patch = "".join(random.choices('{}[]",:\\ \n\x0001e.-/u', k=random.randrange(3)))
+        bodies.append(whole[:start] + patch + whole[start + random.choice([0, 1, 2, 9, 999]) :] or " ")
+    rows = frame(spark, EFFORT.response_schema, [response(body, response_id=no) for no, body in enumerate(bodies)])
+    reasons = rows_of(classified(rows, EFFORT), "response_id", "reason")
+    assert [bodies[no] for no, reason in reasons if (reason == "malformed") == strictly_valid(bodies[no])] == []
+
+
 def test_the_status_counts_before_the_body(spark):
     rows = [response({"id": 1}, status=status) for status in (None, 200, 429, 503)]
     found = rows_of(classified(frame(spark, EFFORT.response_schema, rows), EFFORT), "status", "reason")
