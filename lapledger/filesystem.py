@@ -23,3 +23,9 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     """Paths that match a glob pattern."""
     system, handle = hadoop_path(spark, pattern)
     return [status.getPath().toString() for status in system.globStatus(handle) or ()]
+
+
+def is_small_file(spark: SparkSession, path: str, max_bytes: int) -> bool:
+    """Whether the path is one file, not a folder, of at most this size."""
+    system, handle = hadoop_path(spark, path)
+    return system.isFile(handle) and system.getFileStatus(handle).getLen() <= max_bytes

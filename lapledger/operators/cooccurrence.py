@@ -22,18 +22,18 @@ def frequent_pairs(members: DataFrame, min_shared: int, block_size: int = 128) -
     sizes = members.groupBy("set_id").agg(F.count("*").alias("size")).where(F.col("size") > 1)
     sized = materialize(lookup(members, sizes, ["set_id"]))
     large = sized.where(F.col("size") > block_size)
-    sat_out = top_per_group(large, ["item"], [F.desc("size"), "set_id"], min_shared - 1).select(*MEMBER)
     if large.isEmpty():
         return _count_pairs(sized, block_size).where(F.col("shared") >= min_shared)
 
+    sat_out = top_per_group(large, ["item"], [F.desc("size"), "set_id"], min_shared - 1).select(*MEMBER)
     candidates = materialize(_count_pairs(sized.join(sat_out, MEMBER, "left_anti"), block_size))
     pair = ["item_a", "item_b"]
-    probes = stack(
-        lookup(candidates.select(*pair), sat_out.withColumnRenamed("item", one), [one]).withColumn(
-            "item", F.col(other)
-        )
-        for one, other in (pair, reversed(pair))
-    )
+
+    def sets_sat_out_by(one: str, other: str) -> DataFrame:
+        skipped = lookup(candidates.select(*pair), sat_out.withColumnRenamed("item", one), [one])
+        return skipped.withColumn("item", F.col(other))
+
+    probes = stack([sets_sat_out_by("item_a", "item_b"), sets_sat_out_by("item_b", "item_a")])
     found = lookup(probes, large, MEMBER, "left_semi").select(*pair, "set_id").distinct()
     return (
         stack([candidates, found.select(*pair, F.lit(1).alias("shared"))])

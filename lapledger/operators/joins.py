@@ -67,12 +67,12 @@ def unstored(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFram
     return rows.join(stored.select(*key).distinct(), list(key), "left_anti").select(*rows.columns)
 
 
-def keys_named_by(batch: DataFrame, stored: DataFrame, key: Sequence[str], also: Sequence[str] = ()) -> DataFrame:
-    """The distinct stored keys, with columns ``also``, that occur in a materialized batch.
+def keys_named_by(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The distinct stored keys that occur in a materialized batch.
 
     If the batch is small enough to broadcast, Spark applies it in the scan and the table isn't shuffled.
     """
-    return stored.select(*key, *also).distinct().join(batch.select(*key).distinct(), list(key), "left_semi")
+    return stored.select(*key).distinct().join(batch.select(*key).distinct(), list(key), "left_semi")
 
 
 def missing_keys(wanted: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:

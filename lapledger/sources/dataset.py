@@ -5,7 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from lapledger.filesystem import child_names
+from lapledger.filesystem import child_names, is_small_file
 from lapledger.schemas import LISTING, STORED_TABLES, Endpoint, TableSpec
 from lapledger.scratch import new_folder
 from lapledger.sources.api import LandedApi
@@ -13,6 +13,8 @@ from lapledger.sources.lake import Lake, Snapshot
 from lapledger.sources.responses import usable
 from lapledger.sources.tables import Table
 
+_ROW_GROUP_BYTES = 128 * 2**20
+
 
 class Dataset:
     """A folder of tables: the root that a sync writes to, or an export with ``<table name>.parquet`` entries.
@@ -29,7 +31,11 @@ class Dataset:
             raise FileNotFoundError(f"no tables in {self.folder}")
 
     def responses(self, endpoint: Endpoint) -> DataFrame:
-        return self._read(endpoint.table, endpoint.response_schema)
+        rows = self._read(endpoint.table, endpoint.response_schema)
+        # A lone file can be a single row group, which would leave all those long pages to one task to decode.
+        if endpoint == LISTING and is_small_file(self.spark, self._export(endpoint.table), _ROW_GROUP_BYTES):
+            return rows.repartition(self.spark.sparkContext.defaultParallelism)
+        return rows
 
     def stored(self, spec: TableSpec) -> DataFrame:
         return self._read(spec.name, spec.schema)
@@ -61,7 +67,10 @@ class Dataset:
         """A table in the workspace that starts out absent."""
         return Table(self.spark, f"{self.workspace}/{name}")
 
+    def _export(self, table: str) -> str:
+        return f"{self.folder}/{table}.parquet"
+
     def _read(self, table: str, schema: T.StructType) -> DataFrame:
         if f"{table}.parquet" in self._entries:
-            return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}.parquet")
+            return self.spark.read.schema(schema).parquet(self._export(table))
         return Table(self.spark, f"{self.folder}/{table}", schema).read()

@@ -55,20 +55,23 @@ class Client:
 
     def call(self, account_id: int, url: str) -> list[dict]:
         """All attempts at one request. Only a missing answer or a server error is tried again."""
-        attempts = [self._attempt(account_id, url)]
+        try:
+            token = self.token_for(account_id)
+        except LookupError:
+            return [{**self._new_row(account_id), "error": "no credential for this account"}]
+        attempts = [self._attempt(account_id, url, token)]
         for retry in range(self.retries):
             if attempts[-1]["status"] is not None and attempts[-1]["status"] < 500:
                 break
             self.sleep(self.backoff_seconds * 2**retry)
-            attempts.append(self._attempt(account_id, url))
+            attempts.append(self._attempt(account_id, url, token))
         return attempts
 
-    def _attempt(self, account_id: int, url: str) -> dict:
-        row = {"account_id": account_id, "status": None, "fetched_at": int(self.clock() * 1_000_000)}
-        try:
-            token = self.token_for(account_id)
-        except LookupError:
-            return {**row, "error": "no credential for this account"}
+    def _new_row(self, account_id: int) -> dict:
+        return {"account_id": account_id, "status": None, "fetched_at": int(self.clock() * 1_000_000)}
+
+    def _attempt(self, account_id: int, url: str, token: str) -> dict:
+        row = self._new_row(account_id)
         try:
             status, body = self.transport(url, {"Authorization": f"Bearer {token}"}, self.timeout_seconds)
         except (OSError, HTTPException) as failure:

@@ -64,7 +64,7 @@ class LiveApi:
         refetch: bool = False,
         tasks: int | None = None,
     ) -> None:
-        self._accounts = accounts.select("account_id").distinct()
+        self._accounts = accounts.select(F.col("account_id").cast("long")).distinct()
         self._client = client
         self._landing = landing
         self._quota = quota

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lapledger.functions.dates import utc_now
 from lapledger.operators.columns import stack, stamp
-from lapledger.operators.joins import keys_named_by, missing_keys, unstored
+from lapledger.operators.joins import lookup, missing_keys, unstored
 from lapledger.operators.ranking import first_per_key
 from lapledger.schemas import ACTIVITY, DETAILS, EFFORT, EFFORTS, HISTORY, LEDGER, LISTING
 from lapledger.scratch import materialize
@@ -40,7 +40,8 @@ def ingest_efforts(responses: DataFrame, efforts: Table, run_at: datetime | None
 
     def store(batch: DataFrame, batch_id: int) -> None:
         rows = materialize(batch)
-        stored = materialize(keys_named_by(rows, efforts.read(), activity, also=["segment_id"]))
+        all_stored = efforts.read().select(*EFFORTS.account_key).distinct()
+        stored = materialize(lookup(all_stored, rows.select(*activity).distinct(), activity, "left_semi"))
         first_word = rows.groupBy(*activity).agg(F.min_by("segment_id", "response_id").alias("segment_id"))
         effortless = unstored(flatten.placeholders(first_word), stored, activity)
         new = materialize(missing_keys(stack([flatten.real_efforts(rows), effortless]), stored, EFFORTS.account_key))

@@ -16,7 +16,7 @@ class UpsertTable:
     """Each micro-batch appends only the rows it changes, and reading takes the newest row per key.
 
     An update thus costs as much as the batch and not as much as the table, and a batch that is
-    written twice reads the same.
+    written twice reads the same. Batch ids order the rows, so the table belongs to one checkpoint.
     """
 
     log: Table

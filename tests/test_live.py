@@ -135,9 +135,9 @@ def test_a_rate_limit_ends_only_that_accounts_window_and_later_windows_are_await
     assert waits == [600]
 
 
-def test_an_account_without_a_token_fails_alone():
+def test_an_account_without_a_token_fails_once_and_alone():
     attempts = client_with(upstream(1)).call(99, "url")
-    assert {(row["status"], row["error"]) for row in attempts} == {(None, "no credential for this account")}
+    assert [(row["status"], row["error"]) for row in attempts] == [(None, "no credential for this account")]
 
 
 def test_the_default_transport_returns_error_statuses_and_keeps_the_token_from_redirects(monkeypatch):
