@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lapledger.analytics.views import SEGMENT, on_segments
 from lapledger.functions.identifiers import set_fingerprint
 from lapledger.operators.components import connected_components
-from lapledger.operators.cooccurrence import frequent_pairs
+from lapledger.operators.cooccurrence import distinct_sets, frequent_pairs
 from lapledger.operators.joins import lookup, salted_join
 from lapledger.operators.similarity import similar_sets
 from lapledger.scratch import materialize
@@ -83,14 +83,7 @@ def near_equal_routes(details: DataFrame, threshold: Fraction = Fraction(4, 5),
     covered = materialize(
         coverage(details).select(F.col("returned_activity").alias("set_id"), F.struct(*SEGMENT).alias("item"))
     )
-    routes = (
-        covered.groupBy("set_id")
-        .agg(set_fingerprint("item").alias("route"), F.count("*").alias("size"))
-        .where(F.col("size") >= min_segments)
-        .groupBy("route")
-        .agg(F.min("set_id").alias("set_id"))
-    )
-    members = materialize(salted_join(covered, routes, ["set_id"], "left_semi"))
+    members = distinct_sets(covered, min_segments).select("set_id", "item")
     return similar_sets(members, threshold).withColumnsRenamed({"set_a": "route_a", "set_b": "route_b"})
 
 

@@ -1,64 +1,87 @@
-"""Items that occur together often, in sets that are given as distinct (``set_id``, ``item``) rows."""
+"""Items that occur together often, in sets that are given as distinct (``set_id``, ``item``) rows.
 
-from pyspark.sql import DataFrame
+Three exact reductions keep the candidate pairs near the size of the answer:
+
+- Equal sets are looked at once, with their number as a weight.
+- A pair that needs ``k`` sets is also together outside any ``k - 1`` of them. So each item sits out
+  its largest sets when candidates are formed, and those are only probed afterwards to complete the
+  counts. A giant set thus forms no pairs at all.
+- A large set that remains is cut into blocks, and each two blocks meet under a key of their own.
+"""
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapledger.functions.arithmetic import ceil_div
+from lapledger.functions.identifiers import set_fingerprint
 from lapledger.operators.columns import stack
 from lapledger.operators.joins import lookup
 from lapledger.operators.ranking import top_per_group
 from lapledger.scratch import materialize
 
-MEMBER = ["set_id", "item"]
+_MEMBER = ["set_id", "item"]
+_PAIR = ["item_a", "item_b"]
+
+
+def distinct_sets(members: DataFrame, min_size: int) -> DataFrame:
+    """The members of each different set, under its lowest ``set_id``, with its ``size`` and ``copies``."""
+    representatives = (
+        members.groupBy("set_id")
+        .agg(set_fingerprint("item").alias("fingerprint"), F.count("*").alias("size"))
+        .where(F.col("size") >= min_size)
+        .groupBy("fingerprint", "size")
+        .agg(F.min("set_id").alias("set_id"), F.count("*").alias("copies"))
+    )
+    return materialize(lookup(members, representatives.drop("fingerprint"), ["set_id"]))
 
 
 def frequent_pairs(members: DataFrame, min_shared: int, block_size: int = 128) -> DataFrame:
-    """Items ``item_a`` < ``item_b`` that are together in ``shared`` >= ``min_shared`` sets.
-
-    A pair that qualifies is also together in a set other than either item's ``min_shared - 1``
-    largest. So an item sits those out when candidates are formed, if they exceed ``block_size``, and
-    they are only probed afterwards to complete the counts. A giant set thus forms no pairs at all.
-    """
-    sizes = members.groupBy("set_id").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    sized = materialize(lookup(members, sizes, ["set_id"]))
-    large = sized.where(F.col("size") > block_size)
+    """Items ``item_a`` < ``item_b`` that are together in ``shared`` >= ``min_shared`` sets."""
+    sets = distinct_sets(members, min_size=2)
+    large = sets.where(F.col("size") > block_size)
     if large.isEmpty():
-        return _count_pairs(sized, block_size).where(F.col("shared") >= min_shared)
+        return _count_pairs(sets, block_size).where(F.col("shared") >= min_shared)
 
-    sat_out = top_per_group(large, ["item"], [F.desc("size"), "set_id"], min_shared - 1).select(*MEMBER)
-    candidates = materialize(_count_pairs(sized.join(sat_out, MEMBER, "left_anti"), block_size))
-    pair = ["item_a", "item_b"]
+    sat_out = (
+        top_per_group(large.where(F.col("copies") < min_shared), ["item"], [F.desc("size"), "set_id"], min_shared - 1)
+        .withColumn("skipped", F.sum("copies").over(Window.partitionBy("item").orderBy("rank")))
+        .where(F.col("skipped") < min_shared)
+        .select(*_MEMBER, "copies")
+    )
+    playing = sets.join(sat_out, _MEMBER, "left_anti").drop("size")
+    resized = lookup(playing, playing.groupBy("set_id").agg(F.count("*").alias("size")), ["set_id"])
+    candidates = materialize(_count_pairs(materialize(resized), block_size))
 
     def sets_sat_out_by(one: str, other: str) -> DataFrame:
-        skipped = lookup(candidates.select(*pair), sat_out.withColumnRenamed("item", one), [one])
+        skipped = lookup(candidates.select(*_PAIR), sat_out.withColumnRenamed("item", one), [one])
         return skipped.withColumn("item", F.col(other))
 
     probes = stack([sets_sat_out_by("item_a", "item_b"), sets_sat_out_by("item_b", "item_a")])
-    found = lookup(probes, large, MEMBER, "left_semi").select(*pair, "set_id").distinct()
+    found = lookup(probes, large, _MEMBER, "left_semi").drop("item").distinct()
     return (
-        stack([candidates, found.select(*pair, F.lit(1).alias("shared"))])
-        .groupBy(*pair)
+        stack([candidates, found.select(*_PAIR, F.col("copies").alias("shared"))])
+        .groupBy(*_PAIR)
         .agg(F.sum("shared").alias("shared"))
         .where(F.col("shared") >= min_shared)
     )
 
 
-def _count_pairs(sized: DataFrame, block_size: int) -> DataFrame:
-    """Sets are split into blocks and each two blocks meet under their own key, which bounds a key's work."""
+def _count_pairs(sets: DataFrame, block_size: int) -> DataFrame:
     blocks = ceil_div(F.col("size"), block_size)
 
-    def side(own: str, other: str) -> DataFrame:
-        return sized.select(
+    def side(own: str, other: str, *extra: str) -> DataFrame:
+        return sets.select(
             "set_id",
+            *extra,
             F.col("item").alias(f"item_{own}"),
             F.pmod(F.xxhash64("item"), blocks).alias(f"block_{own}"),
             F.explode(F.sequence(F.lit(0), blocks - 1)).alias(f"block_{other}"),
         )
 
     return (
-        side("a", "b")
+        side("a", "b", "copies")
         .join(side("b", "a"), ["set_id", "block_a", "block_b"])
         .where(F.col("item_a") < F.col("item_b"))
-        .groupBy("item_a", "item_b")
-        .agg(F.count("*").alias("shared"))
+        .groupBy(*_PAIR)
+        .agg(F.sum("copies").alias("shared"))
     )

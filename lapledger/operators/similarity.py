@@ -8,6 +8,7 @@ lost on the way, and no set is ever gathered into one value.
 """
 
 from fractions import Fraction
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,9 +19,6 @@ from lapledger.operators.joins import lookup
 from lapledger.operators.ordered import numbered
 from lapledger.scratch import materialize
 
-# Sets that agree in this many rare items mostly do qualify, so splitting further would only copy them.
-_MAX_BUCKET_ITEMS = 4
-
 
 def similar_sets(members: DataFrame, threshold: Fraction, bucket_size: int = 1_000) -> DataFrame:
     """All sets ``set_a`` < ``set_b`` whose ``similarity`` reaches the threshold, with the items ``shared``."""
@@ -66,43 +64,64 @@ def _buckets(items: DataFrame, threshold: Fraction, bucket_size: int) -> DataFra
     """Sets in buckets, such that any two that qualify meet in one.
 
     A bucket stands for the size class of the smaller set and for the first items that the two share.
-    ``reach`` is how many items a set can share at most with a partner that it meets there.
     """
 
     def size_class(size: Column) -> Column:
         return F.floor(F.log(float(1 / threshold), size))
 
-    def within_reach(entries: DataFrame, matched: int) -> DataFrame:
-        reaching = entries.withColumn("reach", F.col("after") + matched)
-        return reaching.where(_at_least(F.col("reach"), threshold, F.col("size"))).drop("item")
-
     smallest_partner = ceil_div(F.col("size") * threshold.numerator, threshold.denominator)
     entries = (
         items.withColumn("class", F.explode(F.sequence(size_class(smallest_partner), size_class(F.col("size")))))
         .withColumn("bucket", F.xxhash64("class", "item"))
         .withColumn("own_class", F.col("class") == size_class(F.col("size")))
-        .drop("class")
-        .transform(within_reach, 1)
+        .drop("class", "item")
+        .transform(_within_reach, threshold, 1)
     )
 
     settled = []
-    for matched in range(1, _MAX_BUCKET_ITEMS):
-        must_share_more = ~_at_least(F.lit(matched), threshold, F.min("size"))
-        loads = entries.groupBy("bucket").agg(((F.count("*") > bucket_size) & must_share_more).alias("crowded"))
-        crowded = materialize(loads.where("crowded"))
+    for matched in count(1):
+        loads = entries.groupBy("bucket").agg(F.count("*").alias("load"), F.min("size").alias("smallest"))
+        must_share_more = ~_at_least(F.lit(matched), threshold, F.col("smallest"))
+        crowded = materialize(loads.where((F.col("load") > bucket_size) & must_share_more).drop("smallest"))
         if crowded.isEmpty():
-            break
-        settled.append(lookup(entries, crowded, ["bucket"], "left_anti"))
-        entries = materialize(
-            lookup(entries, crowded, ["bucket"], "left_semi")
-            .withColumnRenamed("after", "after_last")
-            .join(items.select("set_id", "item", "after"), "set_id")
-            .where(F.col("after") < F.col("after_last"))
-            .withColumn("bucket", F.xxhash64("bucket", "item"))
-            .drop("after_last")
-            .transform(within_reach, matched + 1)
-        )
-    return stack([*settled, entries])
+            return stack([*settled, entries])
+        staying, entries = _split(entries, crowded, items, threshold, matched + 1)
+        settled.append(staying)
+
+
+def _within_reach(entries: DataFrame, threshold: Fraction, matched: int) -> DataFrame:
+    """Add ``reach``, the most items that a set can share with a partner in this bucket, and keep what suffices."""
+    reaching = entries.withColumn("reach", F.col("after") + matched)
+    return reaching.where(_at_least(F.col("reach"), threshold, F.col("size")))
+
+
+def _split(
+    entries: DataFrame, crowded: DataFrame, items: DataFrame, threshold: Fraction, matched: int
+) -> tuple[DataFrame, DataFrame]:
+    """The entries that stay where they are, and those that move from a crowded bucket to narrower ones.
+
+    Sets that really are alike would just meet again in several of the narrower buckets. So a bucket
+    is split only if that at least halves its comparisons.
+    """
+    narrower = materialize(
+        lookup(entries, crowded, ["bucket"])
+        .withColumnsRenamed({"bucket": "parent", "after": "after_last"})
+        .join(items.select("set_id", "item", "after"), "set_id")
+        .where(F.col("after") < F.col("after_last"))
+        .withColumn("bucket", F.xxhash64("parent", "item"))
+        .transform(_within_reach, threshold, matched)
+        .select("parent", "load", *entries.columns)
+    )
+    futile = materialize(
+        narrower.groupBy("parent", "load", "bucket")
+        .count()
+        .groupBy("parent", "load")
+        .agg(F.sum(F.col("count") ** 2).alias("comparisons"))
+        .where(2 * F.col("comparisons") > F.col("load") ** 2)
+    )
+    replaced = crowded.join(futile.withColumnRenamed("parent", "bucket"), "bucket", "left_anti")
+    staying = lookup(entries, replaced, ["bucket"], "left_anti")
+    return staying, lookup(narrower, futile, ["parent"], "left_anti").select(*entries.columns)
 
 
 def _proposals(entries: DataFrame, threshold: Fraction) -> DataFrame:

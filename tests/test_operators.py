@@ -154,10 +154,11 @@ def test_components_of_a_long_chain_a_hub_and_many_islands(spark):
     ]
 
 
-@pytest.mark.parametrize(("min_shared", "block_size"), [(3, 128), (3, 4), (2, 1), (1, 6)])
+@pytest.mark.parametrize(("min_shared", "block_size"), [(3, 128), (3, 4), (6, 1), (1, 6)])
 def test_frequent_pairs_are_exact_whatever_sits_out(spark, min_shared, block_size):
     random = Random(1)
     sets = {key: set(random.sample(range(40), random.choice([1, 2, 3, 5, 9, 35]))) for key in range(20)}
+    sets |= {key: sets[random.randrange(20)] for key in range(20, 32)}
     counts = Counter(pair for items in sets.values() for pair in combinations(sorted(items), 2))
     expected = sorted((*pair, shared) for pair, shared in counts.items() if shared >= min_shared)
     assert rows_of(frequent_pairs(members_of(spark, sets), min_shared, block_size)) == expected
@@ -171,7 +172,7 @@ def test_giant_sets_count_without_forming_their_billions_of_pairs(spark):
 @pytest.mark.parametrize(
     ("threshold", "bucket_size"), [(Fraction(4, 5), 1_000), (Fraction(4, 5), 3), (Fraction(1, 2), 25)], ids=str
 )
-def test_similar_sets_misses_no_pair(spark, threshold, bucket_size):
+def test_similar_sets_misses_no_pair_among_near_copies_or_in_crowded_buckets(spark, threshold, bucket_size):
     random = Random(2)
     cores = [random.sample(range(1, 200), size) for size in (0, 1, 3, 4, 7, 8, 9, 14, 20, 30, 45, 130)]
     sets = {
@@ -179,6 +180,7 @@ def test_similar_sets_misses_no_pair(spark, threshold, bucket_size):
         | set(random.sample(range(200), random.choice([0, 0, 1, 2])))
         for key in range(200)
     }
+    sets |= {key: set(random.sample(range(300, 316), random.randint(2, 7))) for key in range(200, 700)}
     expected = [
         (a, b, len(sets[a] & sets[b]), len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
         for a, b in combinations(sets, 2)
