@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from pkgutil import resolve_name
 
@@ -10,16 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from lapledger.catalog import all_queries
 from lapledger.limits import RUN_BUDGET
 from lapledger.maintenance import deletions, edits, repairs
-from lapledger.monitoring import failures
+from lapledger.monitoring import consistency, failures
 from lapledger.plans.rebuild import import_rows
 from lapledger.plans.sync import run_sync
-from lapledger.schemas import EFFORT, STORED_TABLES
+from lapledger.schemas import ACTIVITY, EFFORT, LISTING, STORED_TABLES
 from lapledger.session import build_session
 from lapledger.sources.dataset import Dataset
 from lapledger.sources.http import Client
 from lapledger.sources.lake import Lake
 from lapledger.sources.live import Landing, LiveApi
 from lapledger.sources.tables import Table
+from lapledger.streaming import ingest
+from lapledger.streaming.runner import response_streams
 
 
 def _parked_keys(spark: SparkSession, root: str) -> Table:
@@ -49,6 +52,18 @@ def _sync(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return run_sync(Lake.under(spark, options.root), api, budget=options.budget, parked=skipped)
 
 
+def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    lake, streams = Lake.under(spark, options.root), response_streams(spark, options.responses or options.root)
+    if options.stage == "activities":
+        job = ingest.ingest_activities(streams(LISTING), lake)
+    elif options.stage == "efforts":
+        job = ingest.ingest_efforts(streams(ACTIVITY), lake.efforts)
+    else:
+        job = ingest.ingest_details(streams(EFFORT), lake.details, Table(spark, f"{options.root}/quarantine"))
+    job.start(f"{options.root}/checkpoints/{options.stage}", options.every).awaitTermination()
+    return consistency.all_key_counts(lake.snapshot())
+
+
 def _maintain(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     landed = Dataset(spark, options.responses or options.root)
     return MAINTENANCE_JOBS[options.job](Lake.under(spark, options.root), landed, _parked_keys(spark, options.root))
@@ -83,9 +98,13 @@ def _parser() -> argparse.ArgumentParser:
     sync.add_argument("--tokens", metavar="MODULE:FUNCTION", help="gives the bearer token for an account id")
     sync.add_argument("--max-pages", type=int, help="listing pages per account; all by default")
 
+    stream = command("stream", _stream, "store landed responses with a stream that resumes where it stopped")
+    stream.add_argument("stage", choices=["activities", "efforts", "details"])
+    stream.add_argument("--every", metavar="INTERVAL", help="keep running, as in '1 minute'; else stop when caught up")
+
     maintain = command("maintain", _maintain, "change the stored tables with a maintenance job")
     maintain.add_argument("job", choices=MAINTENANCE_JOBS)
-    for reader in (sync, maintain):
+    for reader in (sync, stream, maintain):
         reader.add_argument("--responses", help="the folder with the landed responses, if not the root")
 
     importer = command("import", _import, "take over a table that was kept elsewhere")
@@ -109,6 +128,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.command == "sync" and options.api_url and not (options.accounts and options.tokens):
         parser.error("--api-url needs --accounts and --tokens")
 
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("lapledger").setLevel(logging.INFO)
     result = options.run(build_session(), options)
     if options.output:
         result.write.parquet(options.output)

@@ -31,14 +31,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/lapledger/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and return them as read back from Parquet.
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once and return them as read back from Parquet, in their own session or ``spark``.
 
     This cuts the lineage like a checkpoint, but later steps read only the columns they need and
     Spark knows the true size when it picks a join strategy. The files go when the enclosing
     ``scratch_scope`` ends, or else with the application.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     folder = new_folder(spark, "step")
     rows.write.parquet(folder)
     system, handle = hadoop_path(spark, folder)

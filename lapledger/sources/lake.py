@@ -46,14 +46,14 @@ class Lake(NamedTuple):
     details: Table
 
     @classmethod
-    def at(cls, spark: SparkSession, locations: Mapping[str, str]) -> Lake:
+    def at(cls, spark: SparkSession, locations: Mapping[str, str], table_type: type[Table] = Table) -> Lake:
         """Tables at a location each, given by table name."""
-        return cls(*[Table(spark, locations[spec.name], spec.schema) for spec in STORED_TABLES])
+        return cls(*[table_type(spark, locations[spec.name], spec.schema) for spec in STORED_TABLES])
 
     @classmethod
-    def under(cls, spark: SparkSession, root: str) -> Lake:
+    def under(cls, spark: SparkSession, root: str, table_type: type[Table] = Table) -> Lake:
         """Tables in folders of their own name under ``root``."""
-        return cls.at(spark, {spec.name: f"{root}/{spec.name}" for spec in STORED_TABLES})
+        return cls.at(spark, {spec.name: f"{root}/{spec.name}" for spec in STORED_TABLES}, table_type)
 
     def items(self) -> list[tuple[TableSpec, Table]]:
         return list(zip(STORED_TABLES, self))

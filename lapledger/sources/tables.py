@@ -9,6 +9,7 @@ Stored files are never moved or removed, so a DataFrame keeps showing the table
 read. A table has one writer at a time.
 """
 
+import logging
 import re
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -21,6 +22,8 @@ from lapledger.operators.columns import align, stack, widen
 from lapledger.operators.joins import keys_named_by, unstored
 from lapledger.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 _BATCH_FOLDER = re.compile(r"/generation=(\d+)/batch=(\d+)(?:/_SUCCESS)?$")
 
 
@@ -54,11 +57,11 @@ class Table:
 
     def exists(self) -> bool:
         """False only for a missing or empty location. One that can't be read raises an error."""
-        return self._scan(self._current_batches()) is not None
+        return self._stored() is not None
 
     def read(self) -> DataFrame:
         """All rows, with every column that any batch has; no rows if the table doesn't exist yet."""
-        rows = self._scan(self._current_batches())
+        rows = self._stored()
         if rows is not None:
             return rows
         if self._declared is None:
@@ -77,11 +80,10 @@ class Table:
         Columns match by name and new ones widen the table. A conflicting type is refused before
         anything is written.
         """
-        batches = self._current_batches()
-        stored = self._scan(batches)
+        stored = self._stored()
         if stored is not None:
             rows = align(rows, widen(stored.schema, rows.schema))
-        return self._write(rows, batches[-1].generation if batches else 0)
+        return self._write(rows, replace=False)
 
     def append_if_any(self, rows: DataFrame) -> DataFrame:
         """Like ``append``, but without rows an existing table isn't written to. Pass materialized rows."""
@@ -89,15 +91,14 @@ class Table:
 
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Append those of the materialized rows, unique per key, whose key isn't stored yet."""
-        stored = self._scan(self._current_batches())
+        stored = self._stored()
         if stored is None:
             return self.append(rows)
         return self.append_if_any(materialize(unstored(rows, keys_named_by(rows, stored, key), key)))
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Replace rows and schema, and return the new table. ``rows`` may come from this table."""
-        batches = self._current_batches()
-        return self._write(rows, batches[-1].generation + 1 if batches else 1)
+        return self._write(rows, replace=True)
 
     def unused_folders(self) -> list[str]:
         """Batches that were replaced or never finished, for the owner's retention policy to expire."""
@@ -114,15 +115,18 @@ class Table:
         finished = self._batches("/_SUCCESS")
         return [batch for batch in finished if batch.generation == finished[-1].generation]
 
-    def _write(self, rows: DataFrame, generation: int) -> DataFrame:
+    def _write(self, rows: DataFrame, replace: bool) -> DataFrame:
+        generation = max((batch.generation for batch in self._current_batches()), default=0) + int(replace)
         batch = _Batch(generation, max((batch.number for batch in self._batches()), default=0) + 1)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.save(self._folder(batch), self._format)
+        logger.info("wrote %s", self._folder(batch))
         written = self.spark.read.load(self._folder(batch), self._format, rows.schema)
         self._known_schema = (batch, written.schema)
         return written
 
-    def _scan(self, batches: list[_Batch]) -> DataFrame | None:
+    def _stored(self) -> DataFrame | None:
+        batches = self._current_batches()
         starting_rows = None if batches and batches[-1].generation > 0 else self._starting_rows()
         if not batches:
             return starting_rows
@@ -136,7 +140,7 @@ class Table:
             return self._seed
         names = filesystem.child_names(self.spark, self.location)
         if "_delta_log" in names:
-            raise ValueError(f"{self.location} holds a Delta table; import it to a new location first")
+            raise ValueError(f"{self.location} holds a Delta table; open it as a DeltaTable or import it")
         plain = [f"{self.location}/{name}" for name in names if not name.startswith(("_", ".", "generation="))]
         if not plain:
             return None

@@ -10,6 +10,7 @@ from lapledger.operators.columns import stack
 from lapledger.operators.joins import lookup, matching
 from lapledger.operators.ordered import in_order, lowest
 from lapledger.schemas import ACTIVITY, EFFORT
+from lapledger.scratch import materialize
 from lapledger.sources.flatten import detail_rows
 from lapledger.sources.responses import Responses, usable
 from lapledger.sources.tables import Table
@@ -40,7 +41,7 @@ class DetailWaits:
         fetches = usable(responses(EFFORT), EFFORT).select(
             "account_id", F.col("request_key").alias("effort_id"), "fetched_at"
         )
-        return StreamJob(stack([announcements, fetches]), self._update)
+        return StreamJob(stack([announcements, fetches]), self._update, compact=self._compact)
 
     def read(self) -> DataFrame:
         return self.waits.read()
@@ -63,6 +64,10 @@ class DetailWaits:
         )
         self.waits.upsert(waits, batch_id)
 
+    def _compact(self) -> None:
+        self.waits.compact()
+        self._events.overwrite(self._events.read().distinct())
+
 
 class RecordAlerts:
     """Appends an alert when a response reports a better record than any known for that account and segment.
@@ -75,14 +80,15 @@ class RecordAlerts:
 
     def __init__(self, alerts: Table, marks: Table, details: DataFrame) -> None:
         self._alerts = alerts
-        self._marks = marks
+        self._marks = UpsertTable(marks, self.RECORD)
         self._details = details
 
     def job(self, responses: Responses) -> StreamJob:
-        stored = self._timed(self._details).groupBy(*self.RECORD).agg(F.min("pr_time").alias("pr_time"))
-        self._marks.read_or_create(stored.withColumn("batch_id", F.lit(-1).cast("long")))
+        if not self._marks.log.exists():
+            self._marks.upsert(self._best(self._timed(self._details)), batch_id=-1)
         reports = self._timed(detail_rows(usable(responses(EFFORT), EFFORT)))
-        return StreamJob(reports.select("response_id", *self.RECORD, "pr_time"), self._update)
+        reports = reports.select("response_id", *self.RECORD, "pr_time")
+        return StreamJob(reports, self._update, compact=self._marks.compact)
 
     def read(self) -> DataFrame:
         return self._alerts.read()
@@ -91,19 +97,17 @@ class RecordAlerts:
     def _timed(details: DataFrame) -> DataFrame:
         return on_segments(details).withColumnRenamed("segment_pr_time", "pr_time").where(F.col("pr_time") > 0)
 
+    def _best(self, timed: DataFrame) -> DataFrame:
+        return timed.groupBy(*self.RECORD).agg(F.min("pr_time").alias("pr_time"))
+
     def _update(self, reports: DataFrame, batch_id: int) -> None:
         ordered = in_order(reports.distinct(), self.RECORD, ["response_id"])
-        # A batch that is run again must not compete with the marks of its own first attempt.
-        earlier_marks = self._marks.read().where(F.col("batch_id") < batch_id)
-        to_beat = (
-            matching(earlier_marks, ordered.rows, self.RECORD).groupBy(*self.RECORD).agg(F.min("pr_time").alias("mark"))
-        )
+        to_beat = self._marks.before_batch(batch_id, ordered.rows).withColumnRenamed("pr_time", "mark")
         best = F.col("previous_best")
-        new_marks = self._marks.append(
+        improvements = materialize(
             lookup(ordered.with_earlier(batch_best=lowest("pr_time")).rows, to_beat, self.RECORD, "left")
             .select(*reports.columns, F.least("mark", "batch_best").alias("previous_best"))
             .where(best.isNull() | (F.col("pr_time") < best))
-            .withColumn("batch_id", F.lit(batch_id).cast("long"))
         )
-        alerts = new_marks.where(best.isNotNull()).select(*reports.columns, "previous_best")
-        self._alerts.append_missing(alerts, ["response_id"])
+        self._marks.upsert(self._best(improvements), batch_id)
+        self._alerts.append_missing(improvements.where(best.isNotNull()), ["response_id"])

@@ -50,6 +50,9 @@ class StreamJob:
     rows: DataFrame
     handle_batch: Callable[[DataFrame, int], None]
     output_mode: str = "append"
+    compact: Callable[[], None] | None = None
+    """Shrinks the job's logs. It runs after every ``compact_every`` batches, so that they don't slow down."""
+    compact_every: int = 50
 
     def start(self, checkpoint: str, every: str | None = None) -> StreamingQuery:
         """Resume from the checkpoint. Runs at an interval, or without one until it has caught up."""
@@ -57,6 +60,8 @@ class StreamJob:
         def handle(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope():
                 self.handle_batch(batch, batch_id)
+                if self.compact and (batch_id + 1) % self.compact_every == 0:
+                    self.compact()
 
         writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(handle)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

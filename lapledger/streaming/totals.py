@@ -31,13 +31,14 @@ class QuotaWindows:
 
     def job(self, responses: Responses) -> StreamJob:
         calls = landed_calls(responses).select("endpoint_no", "response_id", "account_id", "fetched_at", "status")
-        return StreamJob(first_arrivals(calls), self._update, "update")
+        return StreamJob(first_arrivals(calls), self._update, "update", self.counts.compact)
 
     def read(self) -> DataFrame:
         return self.counts.read()
 
     def _update(self, new_calls: DataFrame, batch_id: int) -> None:
-        added = materialize(window_counts(new_calls, self._quota))
+        # A stateful stream's own session has adaptive execution turned off, so the rest runs in the table's.
+        added = materialize(window_counts(new_calls, self._quota), self.counts.log.spark)
         counts = (
             stack([added, self.counts.before_batch(batch_id, added)])
             .groupBy(*self.GROUP)
@@ -51,7 +52,8 @@ class WeeklyTotals:
     """Totals per account, week and sport, in which every activity counts as it was last seen.
 
     An edit can move an activity to another week or sport, which a streaming aggregation can't take
-    back. So sightings are logged, and a batch sums the accounts that it touches afresh.
+    back. So sightings are logged, and a batch sums the accounts that it touches afresh and writes the
+    totals that have changed.
     """
 
     GROUP = ("account_id", "week_start", "sport")
@@ -61,7 +63,7 @@ class WeeklyTotals:
         self._sightings = sightings
 
     def job(self, responses: Responses) -> StreamJob:
-        return StreamJob(usable(responses(LISTING), LISTING), self._update)
+        return StreamJob(usable(responses(LISTING), LISTING), self._update, compact=self._compact)
 
     def read(self) -> DataFrame:
         return self.totals.read().where(F.col("activity_count") > 0)
@@ -74,16 +76,26 @@ class WeeklyTotals:
             )
         )
         known = matching(self._sightings.read(), arrived, ["account_id"])
-        current = last_per_key(known, HISTORY.account_key, SIGHTING_ORDER)
-        # Every group that an activity was ever in takes part, so that an emptied one is set to zero.
-        totals = (
-            stack([current, known.select(*self.GROUP)])
-            .where(F.col("week_start").isNotNull())
+        fresh = materialize(
+            last_per_key(known, HISTORY.account_key, SIGHTING_ORDER)
             .groupBy(*self.GROUP)
             .agg(
-                F.count("activity_ids").alias("activity_count"),
+                F.count("*").alias("activity_count"),
                 sum_or_zero("distance").alias("total_distance"),
                 sum_or_zero("moving_time").alias("total_moving_time"),
             )
         )
-        self.totals.upsert(totals, batch_id)
+        sums = fresh.drop(*self.GROUP).columns
+        before = self.totals.before_batch(batch_id, fresh, ["account_id"])
+        # A group that has lost its last activity is written with zeros, which hides it from readers.
+        changed = (
+            fresh.where(F.col("week_start").isNotNull())
+            .join(before.select(*self.GROUP, F.struct(*sums).alias("before")), list(self.GROUP), "full")
+            .fillna(0, sums)
+            .where(~F.struct(*sums).eqNullSafe(F.col("before")))
+        )
+        self.totals.upsert(changed.drop("before"), batch_id)
+
+    def _compact(self) -> None:
+        self.totals.compact()
+        self._sightings.overwrite(last_per_key(self._sightings.read(), HISTORY.account_key, SIGHTING_ORDER))

@@ -28,15 +28,19 @@ class UpsertTable:
     def read(self) -> DataFrame:
         return last_per_key(self.log.read(), self.key, ["batch_id"]).drop("batch_id")
 
-    def before_batch(self, batch_id: int, keys: DataFrame) -> DataFrame:
-        """The rows for some keys as earlier batches left them, ignoring a first attempt at this batch."""
+    def before_batch(self, batch_id: int, touched: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
+        """The rows as earlier batches left them, ignoring a first attempt at this batch.
+
+        Only those are read that match a row of ``touched``, which has the table's columns, in the key or
+        in the part of it named by ``on``.
+        """
         if not self.log.exists():
-            return keys.limit(0)
-        earlier = matching(self.log.read().where(F.col("batch_id") < batch_id), keys, self.key)
+            return touched.limit(0)
+        earlier = matching(self.log.read().where(F.col("batch_id") < batch_id), touched, on or self.key)
         return last_per_key(earlier, self.key, ["batch_id"]).drop("batch_id")
 
     def compact(self) -> None:
-        """Drop superseded rows, except what the last batch needs to be run again. Stop the stream first."""
+        """Drop superseded rows, except what the last batch needs to be run again."""
         log = self.log.read()
         in_last_batch = F.col("batch_id") == log.agg(F.max("batch_id")).first()[0]
         kept = last_per_key(log.withColumn("_last", in_last_batch), [*self.key, "_last"], ["batch_id"])

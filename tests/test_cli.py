@@ -2,8 +2,9 @@ import pytest
 
 from lapledger.catalog import all_queries
 from lapledger.cli import MAINTENANCE_JOBS, main
-from lapledger.schemas import LEDGER
+from lapledger.schemas import ENDPOINTS, LEDGER
 from lapledger.sources.lake import Lake
+from lapledger.sources.live import Landing
 from tests.builders import activity_answer, effort_answer, frame, ledger_row, listing, write_dataset
 from tests.comparing import rows_of
 
@@ -36,3 +37,12 @@ def test_import_sync_maintain_and_report(spark, tmp_path):
         main(["maintain", job, "--root", root, "--responses", responses])
     main(["query", "table_counts", "--root", root, "--output", report])
     assert rows_of(spark.read.parquet(report), "row_count") == [(1,)] * 6
+
+
+def test_streams_fill_the_lake_from_its_landing_tables(spark, tmp_path):
+    landing = Landing(spark, str(tmp_path))
+    rows = {"activities": listing([1]), "efforts": activity_answer(1, [11]), "details": effort_answer(11)}
+    for endpoint, (stage, row) in zip(ENDPOINTS, rows.items()):
+        landing.table(endpoint).append(frame(spark, endpoint.response_schema, [row]))
+        main(["stream", stage, "--root", str(tmp_path)])
+    assert [rows.count() for rows in Lake.under(spark, str(tmp_path)).snapshot()] == [1, 1, 1, 1]

@@ -23,14 +23,15 @@ ORDER_FREE = [queries.stream_quota_windows, queries.stream_weekly_totals, querie
 
 
 def crash_and_resume(job: StreamJob, checkpoint: str) -> None:
-    """Fail after a batch's writes but before Spark records it, so that the restart runs it again."""
+    """Fail after a batch's writes and a compaction but before Spark records it, so that it is run again."""
 
-    def write_and_crash(batch, batch_id):
-        job.handle_batch(batch, batch_id)
+    def compact_and_crash():
+        if job.compact:
+            job.compact()
         raise RuntimeError("lost before the commit")
 
     with pytest.raises(StreamingQueryException, match="lost before the commit"):
-        replace(job, handle_batch=write_and_crash).start(checkpoint).awaitTermination()
+        replace(job, compact=compact_and_crash, compact_every=1).start(checkpoint).awaitTermination()
     job.start(checkpoint).awaitTermination()
 
 
@@ -78,6 +79,7 @@ def test_a_running_stream_moves_an_edited_activity_to_its_new_sport(spark, tmp_p
             assert rows_of(totals.read(), "sport", "activity_count") == [(current, 1)]
     finally:
         running.stop()
+    assert rows_of(totals.totals.log.read(), "sport", "activity_count") == [("Ride", 1), ("Run", 0), ("Run", 1)]
 
 
 def test_compacting_an_upsert_table_keeps_its_rows_now_and_before_the_last_batch(spark, tmp_path):

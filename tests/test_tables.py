@@ -5,11 +5,13 @@ from urllib.parse import urlsplit
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 
 from lapledger.operators.columns import SchemaConflict
 from lapledger.scratch import materialize, scratch_scope, shared_folder
 from lapledger.sources.dataset import Dataset
+from lapledger.sources.delta import DeltaTable
 from lapledger.sources.tables import Table
 from tests.builders import frame
 from tests.comparing import rows_of
@@ -124,6 +126,27 @@ def test_a_delta_table_is_not_misread_as_parquet(spark, tmp_path):
         Table(spark, str(tmp_path)).read()
 
 
+def test_a_delta_table_leaves_commits_and_schema_changes_to_the_format(spark, tmp_path, monkeypatch):
+    """The Delta package isn't a dependency, so Parquet stands in for it and the calls are checked."""
+    saves = []
+
+    def save(writer, path, format, mode, **options):
+        saves.append((format, mode, options))
+        writer.parquet(path, mode)
+        Path(path, "_delta_log").mkdir(exist_ok=True)
+
+    monkeypatch.setattr(DataFrameWriter, "save", save)
+    monkeypatch.setattr(DataFrameReader, "load", lambda reader, path, format, versionAsOf: reader.parquet(path))
+    monkeypatch.setattr(spark, "sql", lambda history: frame(spark, "version long", [(len(saves) - 1,)]))
+    delta = DeltaTable(spark, str(tmp_path / "delta"))
+    assert not delta.exists()
+    delta.append(spark.range(1))
+    assert rows_of(delta.append_missing(spark.range(2), ["id"])) == [(1,)]
+    assert rows_of(delta.overwrite(spark.range(5, 6))) == [(5,)]
+    assert saves[:2] == [("delta", "append", {"mergeSchema": True})] * 2
+    assert saves[2:] == [("delta", "overwrite", {"overwriteSchema": True})]
+
+
 def test_a_mistyped_dataset_folder_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Dataset(spark, str(tmp_path / "missing"))
