@@ -1,6 +1,8 @@
 """Single activities that stand out: bests, double recordings and implausible speeds."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +40,7 @@ def record_setters(history: DataFrame, metrics: Sequence[str] = METRICS) -> Data
         for metric in metrics
     ]
     return (
-        lookup(compared.where(F.lit(True).isin(*beats.values())), overall, by)
+        lookup(compared.where(reduce(or_, beats.values())), overall, by)
         .select(*by, *order, F.inline(F.array(*results)))
         .where("is_best")
         .select("activity_ids", "metric", *by, "started_at", "best_value", "previous_best", "still_stands")

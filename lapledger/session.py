@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A body can be 60 kB, so the default of 4,096 rows could take 250 MB per task.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # Repeated keys are well-formed JSON, so they shouldn't hide a record from the field profile.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Streams accept rows however late, so their state grows and belongs on disk.

@@ -1,14 +1,17 @@
 import os
+import re
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql.classic.dataframe import DataFrame
 
 from lapledger.scratch import scratch_scope
 from lapledger.session import build_session
 from lapledger.sources.lake import Lake
 from tests.builders import write_dataset
+from tests.comparing import plan_of
 from tests.tangled import tangled_tables
 
 
@@ -59,6 +62,22 @@ def like_a_cluster(configure) -> None:
     )
 
 
+@pytest.fixture
+def scalable_plans(monkeypatch) -> None:
+    """Fails on any plan that is written or fetched and that joins without a key or runs Python on its rows."""
+    unscalable = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas|InArrow")
+
+    def checked(use: Callable) -> Callable:
+        def check_and_use(rows):
+            assert not unscalable.search(plan_of(rows))
+            return use(rows)
+
+        return check_and_use
+
+    monkeypatch.setattr(DataFrame, "write", property(checked(DataFrame.write.fget)))
+    monkeypatch.setattr(DataFrame, "toArrow", checked(DataFrame.toArrow))
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

@@ -16,6 +16,8 @@ from lapledger.sources.tables import Table
 from tests.builders import effort_row, frame
 from tests.comparing import rows_of, run_sql
 
+pytestmark = pytest.mark.usefixtures("scalable_plans")
+
 
 @pytest.fixture(params=["realistic", "tangled"])
 def folder(request, data_dir, tangled_dir) -> str:

@@ -20,6 +20,8 @@ from lapledger.sources.dataset import Dataset
 from tests.builders import detail_row, effort_row, frame, history_row
 from tests.comparing import rows_of
 
+pytestmark = pytest.mark.usefixtures("scalable_plans")
+
 PAST, LATER = "2024-01-01T00:00:00Z", "2024-06-01T00:00:00Z"
 
 

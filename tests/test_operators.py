@@ -21,7 +21,7 @@ from lapledger.operators.ranking import top_per_group
 from lapledger.operators.similarity import similar_sets
 from lapledger.operators.smoothing import exponential_averages
 from tests.builders import frame
-from tests.comparing import rows_of
+from tests.comparing import plan_of, rows_of
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -119,7 +119,7 @@ def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark, co
     def is_split(joined) -> bool:
         result = joined.groupBy("key").agg(F.sum(F.col("last") - F.col("id")))
         result.collect()
-        return "skew=true" in result._jdf.queryExecution().executedPlan().toString()
+        return "skew=true" in plan_of(result)
 
     assert is_split(lookup(rows, summary, ["key"]))
     assert not is_split(rows.join(summary, "key"))

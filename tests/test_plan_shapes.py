@@ -3,20 +3,12 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter
 
 from lapledger.analytics.queries import weekly_totals
-from lapledger.catalog import all_queries
 from lapledger.operators.joins import keys_named_by
 from lapledger.plans.steps import anti_join_pending, budget_take, explode_efforts
 from lapledger.scratch import materialize
-
-# Joins without a key, and Python code that runs per row or group.
-UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas|InArrow")
-
-
-def plan_of(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
+from tests.comparing import plan_of
 
 
 @pytest.fixture(autouse=True)
@@ -24,20 +16,6 @@ def whole_plans(configure):
     configure({"spark.sql.maxMetadataStringLength": "10000"})
 
 
-@pytest.mark.parametrize("name", ["sync_all", "segment_pairs", "similar_routes", "recommend_segments"])
-def test_every_step_runs_in_the_jvm_and_joins_on_keys(spark, tangled_dir, monkeypatch, name):
-    plans, open_writer = [], DataFrameWriter.__init__
-
-    def record_plan(writer, rows):
-        plans.append(plan_of(rows))
-        open_writer(writer, rows)
-
-    monkeypatch.setattr(DataFrameWriter, "__init__", record_plan)
-    plans.append(plan_of(all_queries()[name](spark, tangled_dir)))
-    assert len(plans) > 1
-    assert not UNSCALABLE.search("".join(plans))
-
-
 def test_pending_keys_take_one_shuffle_and_read_only_key_columns(spark, tangled_dir):
     plan = plan_of(anti_join_pending(spark, tangled_dir))
     assert plan.count("Exchange") == 1

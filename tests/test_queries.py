@@ -10,7 +10,7 @@ EXACT = [name for name, query in QUERIES.items() if expected_sql(query)]
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_realistic_data(spark, data_dir, name):
+def test_realistic_data(spark, scalable_plans, data_dir, name):
     folder = str(data_dir / "sf0.01")
     assert_same_rows(QUERIES[name](spark, folder), run_sql(folder, expected_sql(QUERIES[name])))
 
