@@ -8,17 +8,28 @@ from lapledger.sources.dataset import Dataset
 
 
 def weekly_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Training totals per account, week and sport, beside the week before."""
+    """Training totals per account, week and sport, beside the week before.
+
+    Weeks start on Monday in UTC. As in all reports by date, an activity counts once, as first stored,
+    and only if its start can be read.
+    """
     return training.weekly_volume(Dataset(spark, folder).stored(HISTORY))
 
 
 def sport_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """Totals by year and sport, with subtotals and a grand total."""
+    """Totals by year and sport, with subtotals and a grand total.
+
+    A subtotal has -1 for its year or "all" for its sport. ``mean_speed`` uses the activities that have
+    both a distance and a time.
+    """
     return training.yearly_volume(Dataset(spark, folder).stored(HISTORY))
 
 
 def rolling_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Moving time of the last 7 days against that of the last 28."""
+    """Moving time of the last 7 days against that of the last 28.
+
+    A ``load_ratio`` of 1 is steady training, and 4 means that all of it fell into the last week.
+    """
     return training.load_ratios(Dataset(spark, folder).stored(HISTORY))
 
 
@@ -33,17 +44,28 @@ def activity_streaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def personal_bests(spark: SparkSession, folder: str) -> DataFrame:
-    """Activities that set a personal best for distance, moving time or climbing."""
+    """Activities that set a personal best for distance, moving time or climbing.
+
+    Bests are per account and sport, and matching one isn't enough. ``still_stands`` marks the current
+    ones.
+    """
     return activities.record_setters(Dataset(spark, folder).stored(HISTORY))
 
 
 def overlapping_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    """Groups of activities that overlap in time, and the one to keep of each."""
+    """Groups of activities that overlap in time, and the one to keep of each.
+
+    This is what two devices recording one outing leave behind. A group is named by its lowest id.
+    """
     return activities.overlap_groups(Dataset(spark, folder).stored(HISTORY))
 
 
 def flag_speed_outliers(spark: SparkSession, folder: str) -> DataFrame:
-    """Activities whose speed is implausible for their sport."""
+    """Activities whose speed is implausible for their sport.
+
+    They point to a signal fault or a wrong sport. Medians keep the faults themselves from shifting the
+    yardstick.
+    """
     return activities.speed_outliers(Dataset(spark, folder).stored(HISTORY))
 
 
@@ -53,13 +75,19 @@ def approx_speed_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def effort_facts(spark: SparkSession, folder: str) -> DataFrame:
-    """Write one typed table of activities, efforts and details."""
+    """Write one typed table of activities, efforts and details.
+
+    ``state`` is complete, pending while the details are missing, or no_efforts for a placeholder.
+    """
     data = Dataset(spark, folder)
     return data.output("effort_facts").overwrite(efforts.fact_table(data.snapshot()))
 
 
 def pr_on_activity_date(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each effort's personal record was set on the day of its activity."""
+    """Whether each effort's personal record was set on the day of its activity.
+
+    Only days are known, so every lap of that day is flagged. An unreadable date gives false.
+    """
     return efforts.record_day_flags(Dataset(spark, folder).stored(DETAILS))
 
 
@@ -75,12 +103,19 @@ def segment_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def segment_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
-    """The top ten places on each segment."""
+    """The top ten places on each segment.
+
+    ``gap_seconds`` is the distance to first place, and ``field_size`` counts everyone with a time
+    there.
+    """
     return segments.leaderboard(Dataset(spark, folder).stored(DETAILS))
 
 
 def pr_progression(spark: SparkSession, folder: str) -> DataFrame:
-    """How each account's record on each segment improved."""
+    """How each account's record on each segment improved.
+
+    There is a row per day that brought a better time, with the gain and the wait since the one before.
+    """
     return segments.record_progress(Dataset(spark, folder).stored(DETAILS))
 
 
@@ -90,7 +125,10 @@ def approx_popular_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def segment_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """Segments that are often covered in the same activity."""
+    """Segments that are often covered in the same activity.
+
+    A ``lift`` above 1 means that they go together more often than their popularity alone would explain.
+    """
     return routes.companions(Dataset(spark, folder).stored(DETAILS))
 
 
@@ -100,7 +138,10 @@ def repeated_routes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def similar_routes(spark: SparkSession, folder: str) -> DataFrame:
-    """Pairs of nearly equal routes across all accounts."""
+    """Pairs of nearly equal routes across all accounts.
+
+    Each route goes by the lowest activity id that took it.
+    """
     return routes.near_equal_routes(Dataset(spark, folder).stored(DETAILS))
 
 

@@ -122,8 +122,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(arguments)
     if options.command == "list":
-        for name, query in all_queries().items():
-            print(f"{name:26}{inspect.getdoc(query).splitlines()[0]}")
+        print("\n".join(f"{name:26}{inspect.getdoc(query).splitlines()[0]}" for name, query in all_queries().items()))
         return
     if options.command == "sync" and options.api_url and not (options.accounts and options.tokens):
         parser.error("--api-url needs --accounts and --tokens")

@@ -8,25 +8,37 @@ from lapledger.sources.dataset import Dataset
 
 
 def upsert_activity_edits(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the listings into the history, so that upstream edits arrive too."""
+    """Merge the listings into the history, so that upstream edits arrive too.
+
+    The result is the merged history, with the ``action`` taken for each activity.
+    """
     data = Dataset(spark, folder)
     return edits.merge_listings(data.working_table(HISTORY), data.listings())
 
 
 def activity_versions(spark: SparkSession, folder: str) -> DataFrame:
-    """Write a table with one dated version of each activity per edit."""
+    """Write a table with one dated version of each activity per edit.
+
+    A version is valid from its first sighting until the first sighting of the next.
+    """
     data = Dataset(spark, folder)
     return data.output("activity_versions").overwrite(edits.versions(data.listings()))
 
 
 def refresh_pr_fields(spark: SparkSession, folder: str) -> DataFrame:
-    """Update the personal records of stored details from newer responses."""
+    """Update the personal records of stored details from newer responses.
+
+    The sync freezes a record as it stood at fetch time. The result lists the efforts that changed.
+    """
     data = Dataset(spark, folder)
     return edits.refresh_records(data.working_table(DETAILS), data.responses(EFFORT))
 
 
 def purge_deleted_activities(spark: SparkSession, folder: str) -> DataFrame:
-    """Remove activities that have vanished from the listing from all four tables."""
+    """Remove activities that have vanished from the listing from all four tables.
+
+    The result has a row per removed activity, with the number of rows that each table lost.
+    """
     data = Dataset(spark, folder)
     return deletions.purge(data.working_lake(), data.listings())
 
@@ -38,11 +50,17 @@ def repair_placeholders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def compact_stored_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Rewrite the four tables without repeated keys."""
+    """Rewrite the four tables without repeated keys.
+
+    The first row stored for a key survives. The result counts what was dropped per table and account.
+    """
     return repairs.compact(Dataset(spark, folder).working_lake())
 
 
 def overwrite_typed_details(spark: SparkSession, folder: str) -> DataFrame:
-    """Replace the detail table, from its own rows, by a version with real dates."""
+    """Replace the detail table, from its own rows, by a version with real dates.
+
+    Every row stays. Date text that can't be read becomes null.
+    """
     typed = repairs.retype_details(Dataset(spark, folder).working_table(DETAILS))
     return typed.select("account_id", *typed.drop("account_id").columns)

@@ -8,12 +8,20 @@ from lapledger.sources.dataset import Dataset
 
 
 def predict_moving_time(spark: SparkSession, folder: str) -> DataFrame:
-    """A predicted moving time for every activity with a distance, also where the real one is missing."""
+    """A predicted moving time for every activity with a distance, also where the real one is missing.
+
+    ``split`` tells the rows that the model learned from, those held out to score it, and those without
+    a label.
+    """
     return duration.predict_durations(Dataset(spark, folder).stored(HISTORY))
 
 
 def classify_sport(spark: SparkSession, folder: str) -> DataFrame:
-    """The sport that each activity's measurements suggest."""
+    """The sport that each activity's measurements suggest.
+
+    Names are never used, so a prediction that differs from ``sport_type`` is independent evidence
+    against it.
+    """
     return classifiers.predict_sports(Dataset(spark, folder).stored(HISTORY))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.analytics.views import SEGMENT, grade, on_segments
+from lapledger.models.features import clamp
 from lapledger.scratch import materialize
 
 
@@ -16,7 +17,8 @@ def terrain_kinds(details: DataFrame, kinds: int = 4, starts: int = 3) -> DataFr
     optimum, so the best of several ``starts`` is kept.
     """
     segments = materialize(on_segments(details).groupBy(*SEGMENT).agg(grade()).where(F.col("grade").isNotNull()))
-    axes = [F.log("segment_distance"), F.col("grade")]
+    # A length near zero gives a grade whose square would overflow.
+    axes = [F.log("segment_distance"), clamp(F.col("grade"), -1e100, 1e100)]
     scales = segments.agg(*[F.struct(F.mean(axis), F.stddev_pop(axis)) for axis in axes]).first()
     if not any(spread for _, spread in scales):
         return segments.withColumn("cluster_no", F.lit(0))

@@ -10,22 +10,36 @@ from lapledger.sources.responses import call_log
 
 
 def quota_usage(spark: SparkSession, folder: str) -> DataFrame:
-    """Calls used and left under the 15-minute and the daily quota."""
+    """Calls used and left under the 15-minute and the daily quota.
+
+    There is a row per account and window with calls. Failed calls count too, and ``calls_left`` is the
+    tighter of the two remainders.
+    """
     return quota.usage(call_log(Dataset(spark, folder).responses))
 
 
 def rolling_quota_peaks(spark: SparkSession, folder: str) -> DataFrame:
-    """Each account's peak call rates over sliding 15 minutes and 24 hours."""
+    """Each account's peak call rates over sliding 15 minutes and 24 hours.
+
+    ``calls_over`` shows how exposed the account would be if the API stopped resetting its quotas by the
+    clock.
+    """
     return quota.sliding_peaks(call_log(Dataset(spark, folder).responses))
 
 
 def run_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Size, duration, failures and wasted calls of every sync run."""
+    """Size, duration, failures and wasted calls of every sync run.
+
+    ``repeat_calls`` asked for a key that had already got status 200, in this run or an earlier one.
+    """
     return quota.run_summaries(call_log(Dataset(spark, folder).responses))
 
 
 def failure_streaks(spark: SparkSession, folder: str) -> DataFrame:
-    """Series of three or more failed calls, and when each account recovered."""
+    """Series of three or more failed calls, and when each account recovered.
+
+    A series runs on across endpoints and runs. ``recovered_at`` is null while it still lasts.
+    """
     return failures.streaks(call_log(Dataset(spark, folder).responses))
 
 
@@ -36,7 +50,10 @@ def park_failed_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_responses(spark: SparkSession, folder: str) -> DataFrame:
-    """Split the responses into a clean and a quarantine table, and say why each bad one is bad."""
+    """Split the responses into a clean and a quarantine table, and say why each bad one is bad.
+
+    The ``reason`` is no_answer, rate_limited, http_error, empty, malformed or wrong_shape.
+    """
     data = Dataset(spark, folder)
     unusable = failures.split_responses(data.responses, data.output("clean"), data.output("quarantine"))
     return unusable.select("endpoint", "response_id", "account_id", "status", "fetched_at", "reason")
@@ -58,7 +75,10 @@ def latest_activities(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Where the four tables contradict each other."""
+    """Where the four tables contradict each other.
+
+    ``subject_id`` is the activity's id, or the effort's for a detail row whose effort isn't stored.
+    """
     return consistency.contradictions(Dataset(spark, folder).snapshot())
 
 
@@ -68,7 +88,11 @@ def joint_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sync_backlog(spark: SparkSession, folder: str) -> DataFrame:
-    """How far each account is behind, in keys, runs and days of quota."""
+    """How far each account is behind, in keys, runs and days of quota.
+
+    Activities that are listed but not stored yet count as pending. Efforts that expansion has still to
+    reveal can't, so the estimate is a lower bound.
+    """
     data = Dataset(spark, folder)
     return progress.backlog(data.snapshot(), data.responses(LISTING))
 
@@ -79,7 +103,10 @@ def table_growth(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_lag(spark: SparkSession, folder: str) -> DataFrame:
-    """How long data waited at each stage, by month."""
+    """How long data waited at each stage, by month.
+
+    An id arrives in a table with its first row there. Clocks can disagree, so a lag may be negative.
+    """
     return progress.stage_lags(Dataset(spark, folder).snapshot())
 
 
@@ -91,7 +118,10 @@ def approx_distinct_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_stored_filter(spark: SparkSession, folder: str) -> DataFrame:
-    """Store a Bloom filter of the efforts that have details, and screen every requested effort with it."""
+    """Store a Bloom filter of the efforts that have details, and screen every requested effort with it.
+
+    A false ``maybe_stored`` is certain, so only the true ones need the exact comparison.
+    """
     data = Dataset(spark, folder)
     summary = data.output("stored_efforts").overwrite(build_filter(data.stored(DETAILS), "returned_segment"))
     requested = data.responses(EFFORT).select("request_key").distinct()

@@ -20,20 +20,31 @@ BACKFILL_START = datetime(2024, 7, 1, tzinfo=timezone.utc)
 
 
 def sync_all(spark: SparkSession, folder: str) -> DataFrame:
-    """One scheduled run, with what it called and added per account."""
+    """One scheduled run, with what it called and added per account.
+
+    New activities are stored first. An account's 99 calls then go to its newest unexpanded activities,
+    and what remains to its newest efforts without details. Accounts with nothing to do show zeros.
+    """
     data = Dataset(spark, folder)
     return sync.run_sync(data.working_lake(), data.api)
 
 
 def sync_activities(spark: SparkSession, folder: str) -> DataFrame:
-    """The first stage alone: the listed activities that it appends to the history."""
+    """The first stage alone: the listed activities that it appends to the history.
+
+    An activity is stored as it looked when first listed. The ledger is filled in the same go.
+    """
     data = Dataset(spark, folder)
     added = store.insert_new_activities(data.working_lake(), first_sightings(data.listings()))
     return without_run_time(added.history)
 
 
 def sync_efforts(spark: SparkSession, folder: str) -> DataFrame:
-    """The second stage alone: the efforts and placeholders that it appends."""
+    """The second stage alone: the efforts and placeholders that it appends.
+
+    A placeholder has a null ``segment_id``, and keeps an activity without efforts from being fetched
+    again.
+    """
     data = Dataset(spark, folder)
     return without_run_time(sync.expand_activities(data.working_lake(), data.api, data.stored(LEDGER)).added)
 
@@ -46,7 +57,10 @@ def sync_details(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sync_first_run(spark: SparkSession, folder: str) -> DataFrame:
-    """A scheduled run that finds no tables, with the ids of every row that it stores."""
+    """A scheduled run that finds no tables, with the ids of every row that it stores.
+
+    ``effort_id`` is null in the two activity tables and for placeholders.
+    """
     data = Dataset(spark, folder)
     lake = Lake.under(spark, data.workspace)
     sync.run_sync(lake, data.api)
@@ -94,37 +108,59 @@ def sync_resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def budget_cascade(spark: SparkSession, folder: str) -> DataFrame:
-    """How the next run will share each account's calls between efforts and details."""
+    """How the next run will share each account's calls between efforts and details.
+
+    Each account has a row per stage. ``lowest_granted_key`` shows how far down its ids the run will
+    get.
+    """
     return budget.plan_next_run(Dataset(spark, folder).snapshot())
 
 
 def expand_history_efforts(spark: SparkSession, folder: str) -> DataFrame:
-    """Backfill efforts from the history instead of the ledger, with row counts around the write."""
+    """Backfill efforts from the history instead of the ledger, with row counts around the write.
+
+    In a sound load ``rows_after`` exceeds ``rows_before`` by just the efforts and placeholders added.
+    """
     data = Dataset(spark, folder)
     return backfill.expand_from_history(data.working_lake(), data.api)
 
 
 def fetch_by_key(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw answer, or the failure, for every pending activity and effort."""
+    """The raw answer, or the failure, for every pending activity and effort.
+
+    No budget applies and nothing is validated. A key that the source knows nothing of has the error "no
+    response".
+    """
     data = Dataset(spark, folder)
     return backfill.land_pending(data.snapshot(), data.api, data.output("answers"), OFFLINE_URL)
 
 
 def fetch_throttled(spark: SparkSession, folder: str) -> DataFrame:
-    """Fetch all missing details under the rate limit, with each call's quota window and outcome."""
+    """Fetch all missing details under the rate limit, with each call's quota window and outcome.
+
+    The clock starts at ``BACKFILL_START`` with both quotas unused. A failed call uses up its slot like
+    any other.
+    """
     data = Dataset(spark, folder)
     errors = data.output("failed_efforts")
     return backfill.fetch_all_details(data.working_lake(), data.api, errors, start=BACKFILL_START)
 
 
 def drain_backlog(spark: SparkSession, folder: str) -> DataFrame:
-    """Fetch everything that is pending, with what each run of one budget would add."""
+    """Fetch everything that is pending, with what each run of one budget would add.
+
+    Activities are called before efforts, each key once. A row is credited to the first run that brings
+    it in.
+    """
     data = Dataset(spark, folder)
     return backfill.drain(data.working_lake(), data.api)
 
 
 def reconcile_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Reset the ledger to the current listing and complete the history, with rows per activity."""
+    """Reset the ledger to the current listing and complete the history, with rows per activity.
+
+    Comparing the counts before and after shows which ids left the ledger and which the history gained.
+    """
     data = Dataset(spark, folder)
     return rebuild.reconcile(data.working_lake(), data.listings())
 
@@ -142,12 +178,18 @@ def rebuild_details(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def replay_efforts(spark: SparkSession, folder: str) -> DataFrame:
-    """A new effort table from all landed activity responses."""
+    """A new effort table from all landed activity responses.
+
+    This recovers a lost or damaged table without spending any quota.
+    """
     data = Dataset(spark, folder)
     return without_run_time(rebuild.efforts_from_responses(data.responses(ACTIVITY), data.output(EFFORTS.name)))
 
 
 def replay_details(spark: SparkSession, folder: str) -> DataFrame:
-    """A new detail table from all landed effort responses."""
+    """A new detail table from all landed effort responses.
+
+    Each row comes from one response, the newest usable one, and is never patched with older values.
+    """
     data = Dataset(spark, folder)
     return without_run_time(rebuild.details_from_responses(data.responses(EFFORT), data.output(DETAILS.name)))

@@ -79,7 +79,7 @@ def refetch_detail_sample(
 ) -> DataFrame:
     """Replace the detail table by the details of each account's newest efforts.
 
-    For answers that are really new, a live source must be set to ``refetch``.
+    For answers that are really new, give a live source a ``reuse_for`` of zero.
     """
     efforts = requests_for(lake.efforts.read(), "segment_id").distinct()
     calls = materialize(within_budget(efforts, sample_size))

@@ -19,6 +19,7 @@ from lapledger.limits import DEFAULT_QUOTA, PAGE_SIZE, Quota
 from lapledger.operators.columns import stack
 from lapledger.operators.joins import matching, unstored
 from lapledger.schemas import ENDPOINTS, LISTING, REQUEST, Endpoint
+from lapledger.scratch import materialize
 from lapledger.sources import http
 from lapledger.sources.pacing import quota_used, schedule
 from lapledger.sources.responses import usable
@@ -47,8 +48,8 @@ class LiveApi:
     """One run's calls for the given accounts, within what each account has left of its quota.
 
     A call whose quota window begins more than ``max_wait`` from now isn't made, and its key stays
-    pending. A key that already has a usable landed response is answered from there unless
-    ``refetch`` is set, so a run that stopped after fetching costs no quota when it is restarted.
+    pending. A key with a usable response from within ``reuse_for`` is answered by that, so a run that
+    stopped after fetching costs no quota when it is restarted. Older bodies aren't read at all.
     """
 
     def __init__(
@@ -61,7 +62,7 @@ class LiveApi:
         page_size: int = PAGE_SIZE,
         max_pages: int | None = None,
         max_wait: timedelta = timedelta(0),
-        refetch: bool = False,
+        reuse_for: timedelta = timedelta(days=1),
         tasks: int | None = None,
     ) -> None:
         self._accounts = accounts.select(F.col("account_id").cast("long")).distinct()
@@ -71,7 +72,7 @@ class LiveApi:
         self._page_size = page_size
         self._max_pages = max_pages
         self._max_wait = max_wait
-        self._refetch = refetch
+        self._reuse_for = reuse_for
         self._tasks = min(tasks or accounts.sparkSession.sparkContext.defaultParallelism, http.MAX_TASKS)
         self.run_id = int(client.clock() * 1_000_000)
 
@@ -93,9 +94,8 @@ class LiveApi:
         return self._land(LISTING, accounts, partial(http.fetch_pages, self._client, url, self._page_size))
 
     def fetch(self, endpoint: Endpoint, calls: DataFrame) -> DataFrame:
-        if self._refetch:
-            return self._call(endpoint, calls)
-        earlier = matching(self._landing.responses(endpoint), calls, REQUEST)
+        recent = self._landing.responses(endpoint).where(F.col("fetched_at") > self._now() - self._reuse_for)
+        earlier = materialize(matching(recent, calls, REQUEST))
         return stack([earlier, self._call(endpoint, unstored(calls, usable(earlier, endpoint), REQUEST))])
 
     def _call(self, endpoint: Endpoint, calls: DataFrame) -> DataFrame:

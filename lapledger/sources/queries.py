@@ -12,7 +12,11 @@ from lapledger.sources.responses import usable
 
 
 def source_paged(spark: SparkSession, folder: str) -> DataFrame:
-    """Every run's listing, read page by page until the first short or missing one."""
+    """Every run's listing, read page by page until the first short or missing one.
+
+    There is a row per listed id with its page and position. ``complete`` says that the listing reached
+    a short page.
+    """
     return paging.read_paged(Dataset(spark, folder).listings())
 
 
@@ -25,7 +29,10 @@ def load_listing_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def append_new_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """Store new activities with heart rate and commute flag, and return the widened history."""
+    """Store new activities with heart rate and commute flag, and return the widened history.
+
+    Old rows aren't rewritten, and read as null in both columns.
+    """
     data = Dataset(spark, folder)
     extra = {"average_heartrate": DOUBLE, "commute": FLAG}
     listed = first_sightings(usable(data.responses(LISTING), listing_endpoint(*extra)))
@@ -36,7 +43,10 @@ def append_new_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_or_init(spark: SparkSession, folder: str) -> DataFrame:
-    """Read or create the history where it exists, where it doesn't, and where it was just created."""
+    """Read or create the history where it exists, where it doesn't, and where it was just created.
+
+    Only the second call writes. ``call_no`` tells the rows of the three apart.
+    """
     data = Dataset(spark, folder)
     listed = stamp(first_sightings(data.listings()), HISTORY)
     new_location = data.output("new_history")

@@ -35,7 +35,11 @@ def stream_ingest_activities(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_ingest_efforts(spark: SparkSession, folder: str) -> DataFrame:
-    """The efforts and placeholders that streaming in the activity responses appends."""
+    """The efforts and placeholders that streaming in the activity responses appends.
+
+    Every usable response contributes, not only the newest. Nothing is taken back, so a placeholder
+    stays when efforts turn up later.
+    """
     data, run_at = Dataset(spark, folder), utc_now()
     efforts = data.working_table(EFFORTS)
     _replay(data, [ACTIVITY], lambda streams: ingest.ingest_efforts(streams(ACTIVITY), efforts, run_at))
@@ -43,7 +47,10 @@ def stream_ingest_efforts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_ingest_details(spark: SparkSession, folder: str) -> DataFrame:
-    """The details that streaming in the effort responses appends."""
+    """The details that streaming in the effort responses appends.
+
+    Unusable responses go to a quarantine table, and don't block a later good one.
+    """
     data, run_at = Dataset(spark, folder), utc_now()
     details, quarantine = data.working_table(DETAILS), data.output("quarantine")
     _replay(data, [EFFORT], lambda streams: ingest.ingest_details(streams(EFFORT), details, quarantine, run_at))
@@ -51,7 +58,10 @@ def stream_ingest_details(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_quota_windows(spark: SparkSession, folder: str) -> DataFrame:
-    """Live counts of calls and failures per account and quota window."""
+    """Live counts of calls and failures per account and quota window.
+
+    A call counts once, in the window in which it was made, however late or often it lands.
+    """
     data = Dataset(spark, folder)
     windows = QuotaWindows(data.output("quota_windows"))
     _replay(data, ENDPOINTS, windows.job)
@@ -75,7 +85,10 @@ def stream_detail_wait(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_pr_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """An alert for every response that reports a better personal record than any before."""
+    """An alert for every response that reports a better personal record than any before.
+
+    The first time reported for a segment only sets the mark to beat.
+    """
     data = Dataset(spark, folder)
     alerts = RecordAlerts(data.output("alerts"), data.output("marks"), data.stored(DETAILS))
     _replay(data, [EFFORT], alerts.job)

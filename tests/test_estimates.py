@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from lapledger.analytics.activities import speed_percentiles
 from lapledger.analytics.queries import approx_popular_segments, approx_speed_quantiles
 from lapledger.analytics.segments import heavy_hitters
 from lapledger.monitoring.queries import approx_distinct_keys, approx_stored_filter
@@ -13,7 +14,7 @@ from lapledger.monitoring.sketches import monthly_estimates, monthly_sketches
 from lapledger.operators.bloom import build_filter, probe_filter
 from lapledger.schemas import EFFORTS
 from lapledger.sources.tables import Table
-from tests.builders import effort_row, frame
+from tests.builders import at, effort_row, frame
 from tests.comparing import rows_of, run_sql
 
 pytestmark = pytest.mark.usefixtures("scalable_plans")
@@ -41,9 +42,10 @@ def test_distinct_counts(spark, folder):
 
 def test_sketches_of_separate_loads_merge(spark, tmp_path):
     sketches = Table(spark, str(tmp_path))
-    for load in ([effort_row(None, 1)], [effort_row(21, 2), effort_row(22, 2)], [effort_row(21, 2)]):
+    next_month = effort_row(None, 3, account_id=2, ingested_at=at(60 * 24 * 30))
+    for load in ([effort_row(None, 1)], [effort_row(21, 2), effort_row(22, 2)], [effort_row(21, 2), next_month]):
         sketches.append(monthly_sketches(frame(spark, EFFORTS.schema, load)))
-    assert rows_of(monthly_estimates(sketches.read()).drop("month_start")) == [(4, 1, 2, 2, 1)]
+    assert [row[1:] for row in rows_of(monthly_estimates(sketches.read()))] == [(4, 1, 2, 2, 1), (1, 1, 1, 0, 2)]
 
 
 def test_speed_percentiles(spark, folder):
@@ -63,6 +65,15 @@ def test_speed_percentiles(spark, folder):
         assert speeds[sport][low - 1] <= speed <= speeds[sport][high - 1]
 
 
+def test_speed_percentiles_of_small_groups_hit_the_exact_rank(spark):
+    sizes = spark.range(1, 150).select(F.col("id").cast("string").alias("sport_type"), F.col("id").alias("size"))
+    history = sizes.withColumn("distance", F.explode(F.sequence(F.lit(1), "size"))).selectExpr(
+        "*", "size * 1000 + distance AS activity_ids", "1 AS moving_time", "1 AS account_id", "1 AS ingested_at"
+    )
+    for _, pct, count, speed in rows_of(speed_percentiles(history)):
+        assert speed == math.ceil(count * pct / 100)
+
+
 def check_popular(found: list[tuple], counts: dict[tuple, int], total: int) -> None:
     assert {row[:2] for row in found} >= {segment for segment, rows in counts.items() if rows >= 0.002 * total}
     for name, distance, estimate, total_rows in found:

@@ -90,7 +90,7 @@ def test_the_quota_holds_across_runs_and_answered_keys_cost_nothing(spark, live,
 
     assert fetch(1) == fetch(14) == [7, 8, 9]
     assert fetch(15) == fetch(600) == [5, 6, 7, 8, 9]
-    assert fetch(24 * 60, refetch=True) == [7, 8, 9]
+    assert fetch(24 * 60, reuse_for=timedelta(0)) == [7, 8, 9]
     assert landing.responses(EFFORT).count() == 8
 
 

@@ -101,10 +101,10 @@ def test_four_kinds_of_terrain_explain_most_of_the_spread(spark, data):
     assert within <= 0.4 * (points**2).to_numpy().sum()
 
 
-@pytest.mark.parametrize("distances", [[500.0, 500.0], [500.0, 500.0, 900.0]])
+@pytest.mark.parametrize("distances", [[500.0, 500.0], [500.0, 500.0, 900.0], [500.0, 1e-320]])
 def test_fewer_different_segments_than_kinds(spark, distances):
-    level = {"segment_elevation_high": 5.0, "segment_elevation_low": 5.0}
-    rows = [detail_row(no, segment_name=str(no), segement_distance=size, **level) for no, size in enumerate(distances)]
+    rise = {"segment_elevation_high": 9.0, "segment_elevation_low": 5.0}
+    rows = [detail_row(no, segment_name=str(no), segement_distance=size, **rise) for no, size in enumerate(distances)]
     found = rows_of(terrain_kinds(frame(spark, DETAILS.schema, rows)), "segment_distance", "cluster_no")
     assert len(found) == len(distances)
     assert len(set(found)) == len({cluster for _, cluster in found}) == len(set(distances))
