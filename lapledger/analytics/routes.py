@@ -95,9 +95,12 @@ def networks(details: DataFrame) -> DataFrame:
     """
     first_efforts = on_segments(details).groupBy(*SEGMENT).agg(F.min("returned_segment").alias("first_effort"))
     segments = with_segment_numbers(first_efforts, "node")
-    visits = lookup(coverage(details), segments, SEGMENT).select("returned_activity", F.col("node").alias("a"))
+    located = on_segments(details).where(F.col("returned_activity").isNotNull())
+    visits = materialize(
+        salted_join(located, segments, SEGMENT).select("returned_activity", F.col("node").alias("a")).distinct()
+    )
     hubs = visits.groupBy("returned_activity").agg(F.min("a").alias("b"))
-    components = connected_components(lookup(visits, hubs, ["returned_activity"]))
+    components = connected_components(salted_join(visits, hubs, ["returned_activity"]))
 
     linked_or_alone = F.coalesce("component", "node")
     placed = materialize(segments.join(components, "node", "left").withColumn("component", linked_or_alone))

@@ -13,7 +13,7 @@ from lapledger.operators.columns import stack, tally
 from lapledger.operators.joins import lookup
 from lapledger.operators.ranking import last_per_key
 from lapledger.plans.budget import pending_activities, pending_efforts
-from lapledger.plans.store import insert_new, insert_new_efforts
+from lapledger.plans.store import insert_new_details, insert_new_efforts
 from lapledger.plans.sync import expand_activities
 from lapledger.schemas import ACTIVITY, CALL_ORDER, DETAILS, EFFORT, EFFORTS, REQUEST, Endpoint, TableSpec
 from lapledger.scratch import materialize
@@ -82,7 +82,7 @@ def fetch_all_details(
     """
     pending = pending_efforts(lake.efforts.read(), lake.details.read())
     called = _call(api, EFFORT, schedule(pending, quota, start or utc_now()))
-    insert_new(lake.details, DETAILS, flatten.latest_details(called.where("fetched")), run_at)
+    insert_new_details(lake.details, called.where("fetched"), run_at)
     errors.append(called.where(~F.col("fetched")).select(*REQUEST, "window_start", "status", "error"))
     return called.select(
         "account_id",
@@ -109,19 +109,19 @@ def drain(lake: Lake, api: Api, *, budget: int = RUN_BUDGET, run_at: datetime |
 
     queue = in_call_order(pending_activities(stored.ledger, stored.efforts))
     activity_calls = _call(api, ACTIVITY, queue).withColumn("run_no", run_no)
-    efforts = flatten.effort_rows(activity_calls.where("fetched"))
-    efforts_added = insert_new_efforts(lake.efforts, efforts, run_at)
+    efforts_added = insert_new_efforts(lake.efforts, activity_calls.where("fetched"), run_at)
 
     queue = in_call_order(pending_efforts(lake.efforts.read(), stored.details))
     called = _call(api, EFFORT, queue)
-    details_added = insert_new(lake.details, DETAILS, flatten.latest_details(called.where("fetched")), run_at)
+    details_added = insert_new_details(lake.details, called.where("fetched"), run_at)
     effort_calls = (
         lookup(called, activity_calls.groupBy("account_id").count(), ["account_id"], "left")
         .withColumn("call_no", F.col("call_no") + F.zeroifnull("count"))
         .withColumn("run_no", run_no)
     )
-    details = flatten.detail_rows(effort_calls.where("fetched"))
 
+    efforts = flatten.effort_rows(activity_calls.where("fetched"))
+    details = flatten.detail_rows(effort_calls.where("fetched"))
     run = ["account_id", "run_no"]
     all_calls = stack(calls.select(*run, "fetched") for calls in (activity_calls, effort_calls))
     return tally(

@@ -6,6 +6,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapledger.monitoring.failures import park
 from lapledger.operators.columns import stack_labelled, tally, without_run_time
 from lapledger.plans import backfill, budget, rebuild, store, sync
 from lapledger.schemas import ACTIVITY, DETAILS, EFFORT, EFFORTS, HISTORY, LEDGER, TableSpec
@@ -29,6 +30,14 @@ def sync_all(spark: SparkSession, folder: str) -> DataFrame:
     return sync.run_sync(data.working_lake(), data.api)
 
 
+def sync_skip_parked(spark: SparkSession, folder: str) -> DataFrame:
+    """The same run after parking the keys that have failed three times, so that their calls go to others."""
+    data = Dataset(spark, folder)
+    parked = data.output("parked_keys")
+    park(data.responses, parked)
+    return sync.run_sync(data.working_lake(), data.api, parked=parked.read())
+
+
 def sync_activities(spark: SparkSession, folder: str) -> DataFrame:
     """The first stage alone: the listed activities that it appends to the history.
 

@@ -10,7 +10,6 @@ from lapledger.operators.columns import align, stack, stamp, tally
 from lapledger.operators.joins import matching, not_matching
 from lapledger.operators.ranking import last_per_key, top_per_group
 from lapledger.plans.budget import requests_for, within_budget
-from lapledger.plans.store import insert_new
 from lapledger.schemas import ACTIVITY, CALL_ORDER, DETAILS, EFFORT, EFFORTS, HISTORY, LEDGER, TableSpec
 from lapledger.scratch import materialize
 from lapledger.sources.api import Api
@@ -49,7 +48,7 @@ def reconcile(lake: Lake, listings: DataFrame, *, run_at: datetime | None = None
 
     untouched = align(not_matching(ledger_before, listings, ["account_id"]), LEDGER.schema)
     ledger_after = lake.ledger.overwrite(stack([untouched, stamp(ledger_rows(listed), LEDGER, run_at)]))
-    insert_new(lake.history, HISTORY, listed, run_at)
+    lake.history.append_missing(stamp(listed, HISTORY, run_at), HISTORY.account_key)
     return tally(
         LEDGER.account_key,
         ledger_rows_before=ledger_before,

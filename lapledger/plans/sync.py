@@ -16,11 +16,11 @@ from lapledger.limits import RUN_BUDGET
 from lapledger.operators.columns import stack, tally
 from lapledger.operators.joins import unstored
 from lapledger.plans.budget import pending_activities, pending_efforts, within_budget
-from lapledger.plans.store import AfterWrite, insert_new, insert_new_activities, insert_new_efforts
+from lapledger.plans.store import AfterWrite, insert_new_activities, insert_new_details, insert_new_efforts
 from lapledger.schemas import ACTIVITY, DETAILS, EFFORT, EFFORTS, LISTING, REQUEST, Endpoint
 from lapledger.scratch import materialize
 from lapledger.sources.api import Api
-from lapledger.sources.flatten import effort_rows, first_sightings, latest_details, placeholders, real_efforts
+from lapledger.sources.flatten import first_sightings, placeholders, real_efforts
 from lapledger.sources.lake import Lake
 from lapledger.sources.responses import latest_answers, usable
 
@@ -45,7 +45,7 @@ def expand_activities(
     pending = _not_parked(pending_activities(known, lake.efforts.read()), parked, ACTIVITY)
     calls = materialize(within_budget(pending, budget))
     answers = latest_answers(api.fetch(ACTIVITY, calls), ACTIVITY)
-    return Stage(calls, insert_new_efforts(lake.efforts, effort_rows(answers), run_at))
+    return Stage(calls, insert_new_efforts(lake.efforts, answers, run_at))
 
 
 def fetch_details(
@@ -61,7 +61,7 @@ def fetch_details(
     pending = _not_parked(pending_efforts(lake.efforts.read(), lake.details.read()), parked, EFFORT)
     calls = materialize(within_budget(pending, budget, spent))
     answers = latest_answers(api.fetch(EFFORT, calls), EFFORT)
-    return Stage(calls, insert_new(lake.details, DETAILS, latest_details(answers), run_at))
+    return Stage(calls, insert_new_details(lake.details, answers, run_at))
 
 
 def run_sync(

@@ -9,11 +9,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapledger.functions.dates import utc_now
 from lapledger.operators.columns import stack, stamp
 from lapledger.operators.joins import lookup, missing_keys, unstored
 from lapledger.operators.ranking import first_per_key
-from lapledger.schemas import ACTIVITY, DETAILS, EFFORT, EFFORTS, HISTORY, LEDGER, LISTING
+from lapledger.plans.store import insert_new_activities
+from lapledger.schemas import ACTIVITY, DETAILS, EFFORT, EFFORTS, LEDGER, LISTING
 from lapledger.scratch import materialize
 from lapledger.sources import flatten
 from lapledger.sources.lake import Lake
@@ -26,10 +26,8 @@ def ingest_activities(responses: DataFrame, lake: Lake, run_at: datetime | None
     """Append each newly listed activity to the history and the ledger, wherever it is missing."""
 
     def store(listings: DataFrame, batch_id: int) -> None:
-        now = run_at or utc_now()
-        listed = materialize(flatten.first_sightings(listings, ["response_id", "position"]))
-        lake.history.append_missing(stamp(listed, HISTORY, now), HISTORY.account_key)
-        lake.ledger.append_missing(stamp(flatten.ledger_rows(listed), LEDGER, now), LEDGER.account_key)
+        listed = flatten.first_sightings(listings, ["response_id", "position"])
+        insert_new_activities(lake, listed, run_at, small_batch=True)
 
     return StreamJob(usable(responses, LISTING), store)
 

@@ -16,6 +16,7 @@ from lapledger.sources.tables import Table
 from tests.builders import (
     START,
     activity_answer,
+    activity_body,
     api_with,
     at,
     detail_row,
@@ -90,6 +91,16 @@ def test_a_failed_call_stays_pending_and_never_becomes_a_placeholder(spark, lake
     assert keys(lake) == SYNCED
 
 
+def test_an_answer_about_other_keys_adds_only_what_is_not_stored(spark, lake):
+    fill(lake, ledger_row(1), effort_row(21, 2), detail_row(21))
+    answers = {
+        "activity": [response(activity_body(2, [21, 22, 23]), request_key=1)],
+        "effort": [response({"id": 21}, request_key=22), response({"id": 24}, request_key=23)],
+    }
+    run_sync(lake, api_with(spark, **answers))
+    assert keys(lake)[2:] == [[(None, 1), (21, 2), (22, 2), (23, 2)], [(21,), (24,)]]
+
+
 def test_parked_keys_stop_using_the_budget(spark, lake, api, tmp_path):
     parked = Table(spark, str(tmp_path / "parked"))
     failures = [activity_answer(key, status=status) for key, status in [(3, 404), (2, 429)] * 3]
