@@ -24,6 +24,9 @@ from lapledger.sources.tables import Table
 from lapledger.streaming import ingest
 from lapledger.streaming.runner import response_streams
 
+# Every retry lands as an attempt, and one outage shouldn't park a key: it takes three failed runs.
+PARK_AFTER_ATTEMPTS = 3 * (1 + Client.retries)
+
 
 def _parked_keys(spark: SparkSession, root: str) -> Table:
     return Table(spark, f"{root}/parked_keys")
@@ -33,7 +36,7 @@ def _parked_keys(spark: SparkSession, root: str) -> Table:
 MAINTENANCE_JOBS = {
     "compact": lambda lake, landed, parked: repairs.compact(lake),
     "merge-edits": lambda lake, landed, parked: edits.merge_listings(lake.history, landed.listings()),
-    "park-keys": lambda lake, landed, parked: failures.park(landed.responses, parked),
+    "park-keys": lambda lake, landed, parked: failures.park(landed.responses, parked, PARK_AFTER_ATTEMPTS),
     "purge-deleted": lambda lake, landed, parked: deletions.purge(lake, landed.listings()),
     "refresh-records": lambda lake, landed, parked: edits.refresh_records(lake.details, landed.responses(EFFORT)),
     "repair-placeholders": lambda lake, landed, parked: repairs.resolve_placeholders(lake.efforts, landed.api),

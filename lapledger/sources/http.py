@@ -45,7 +45,7 @@ class Client:
     """How to reach the API. ``token_for`` runs on the executors, so no token is ever in a column."""
 
     base_url: str
-    token_for: Callable[[int], str]
+    token_for: Callable[[int], str | None]
     transport: Transport = http_get
     timeout_seconds: float = 30.0
     retries: int = 2
@@ -55,9 +55,8 @@ class Client:
 
     def call(self, account_id: int, url: str) -> list[dict]:
         """All attempts at one request. Only a missing answer or a server error is tried again."""
-        try:
-            token = self.token_for(account_id)
-        except LookupError:
+        token = self._token(account_id)
+        if not token:
             return [{**self._new_row(account_id), "error": "no credential for this account"}]
         attempts = [self._attempt(account_id, url, token)]
         for retry in range(self.retries):
@@ -67,6 +66,13 @@ class Client:
             attempts.append(self._attempt(account_id, url, token))
         return attempts
 
+    def _token(self, account_id: int) -> str:
+        """A line break left on a token would be refused with an error that spells the token out."""
+        try:
+            return (self.token_for(account_id) or "").strip()
+        except LookupError:
+            return ""
+
     def _new_row(self, account_id: int) -> dict:
         return {"account_id": account_id, "status": None, "fetched_at": int(self.clock() * 1_000_000)}
 

@@ -48,7 +48,8 @@ def upstream(activities: int):
 
 def client_with(transport, **options) -> Client:
     options = {"clock": lambda: NOW, "sleep": lambda seconds: None, **options}
-    return Client("https://api.example.invalid", {1: "made-up-1", 2: "made-up-2"}.__getitem__, transport, **options)
+    tokens = {1: "made-up-1\n", 2: "made-up-2", 3: None}
+    return Client("https://api.example.invalid", tokens.__getitem__, transport, **options)
 
 
 @pytest.fixture
@@ -135,8 +136,9 @@ def test_a_rate_limit_ends_only_that_accounts_window_and_later_windows_are_await
     assert waits == [600]
 
 
-def test_an_account_without_a_token_fails_once_and_alone():
-    attempts = client_with(upstream(1)).call(99, "url")
+@pytest.mark.parametrize("account_id", [3, 99])
+def test_an_account_without_a_token_fails_once_and_alone(account_id):
+    attempts = client_with(upstream(1)).call(account_id, "url")
     assert [(row["status"], row["error"]) for row in attempts] == [(None, "no credential for this account")]
 
 
