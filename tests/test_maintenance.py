@@ -12,6 +12,7 @@ from lapledger.sources.responses import call_log, usable
 from lapledger.sources.tables import Table
 from tests.builders import (
     activity_answer,
+    activity_body,
     api_with,
     at,
     detail_row,
@@ -22,6 +23,7 @@ from tests.builders import (
     history_row,
     ledger_row,
     listing,
+    response,
 )
 from tests.comparing import rows_of
 
@@ -73,7 +75,8 @@ def test_an_incomplete_listing_deletes_nothing(spark, lake):
 
 def test_placeholders_stay_only_where_there_are_no_efforts(spark, lake):
     fill(lake, effort_row(None, 1), effort_row(11, 1), effort_row(None, 2), effort_row(None, 2), effort_row(None, 3))
-    api = api_with(spark, activity=[activity_answer(1, [12]), activity_answer(2, [21, 21]), activity_answer(3)])
+    about_another = response(activity_body(2, [22]), request_key=3)
+    api = api_with(spark, activity=[activity_answer(1, [12]), activity_answer(2, [21, 21]), about_another])
     repairs.resolve_placeholders(lake.efforts, api, run_at=at(5))
     expected = [effort_row(11, 1), effort_row(21, 2, ingested_at=at(5)), effort_row(None, 3)]
     assert rows_of(lake.efforts.read()) == rows_of(frame(spark, EFFORTS.schema, expected))

@@ -9,7 +9,7 @@ from lapledger.monitoring.failures import park
 from lapledger.plans import backfill, rebuild
 from lapledger.plans.queries import RunStopped, stop_after
 from lapledger.plans.sync import run_sync
-from lapledger.schemas import EFFORTS, LISTING, STORED_TABLES
+from lapledger.schemas import EFFORTS, ENDPOINTS, LISTING, STORED_TABLES
 from lapledger.sources.lake import Lake
 from lapledger.sources.responses import usable
 from lapledger.sources.tables import Table
@@ -67,6 +67,12 @@ def test_tables_are_created_with_their_full_schemas_even_without_rows(spark, lak
     assert [Table(spark, table.location).read().schema for table in lake] == [spec.schema for spec in STORED_TABLES]
 
 
+def test_the_report_has_a_row_for_an_account_that_occurs_anywhere(spark, lake):
+    fill(lake, ledger_row(1), history_row(2, account_id=2), effort_row(3, 3, account_id=3), detail_row(4, account_id=4))
+    failures = {each.name: [response(None, account_id=no, status=None)] for no, each in enumerate(ENDPOINTS, 5)}
+    assert rows_of(run_sync(lake, api_with(spark, **failures)), "account_id") == [(no,) for no in range(1, 8)]
+
+
 def test_small_budgets_add_up_to_one_large_one(lake, api):
     calls = [rows_of(run_sync(lake, api, budget=2), "activity_calls", "effort_calls") for _ in range(3)]
     assert calls == [[(2, 0)], [(1, 1)], [(0, 2)]]
