@@ -61,3 +61,18 @@ def scratch_scope() -> Iterator[None]:
         _scope.reset(token)
         for system, handle in made:
             system.delete(handle, True)
+
+
+@contextmanager
+def shuffle_files_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each job's shuffle files as soon as it ends, and not at some later garbage collection.
+
+    That suits a chain of ``materialize`` steps, which never go back to an earlier shuffle.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
