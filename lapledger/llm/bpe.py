@@ -3,21 +3,23 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from lapledger.llm.pieces import TOKENIZER_SLICE_BYTES, PieceCache, stay_whole
 from lapledger.llm.ragged import bounded_runs, offsets_of
 from lapledger.llm.texts import Texts, text_column
 
 # Merges never cross these words: contractions, letters, digits, other marks, and white space.
-_WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+_WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 _NO_SYMBOL = -1
 
@@ -36,7 +38,7 @@ def _check_supported(spec: dict) -> None:
     if splitter.get("type") != "ByteLevel" or splitter.get("add_prefix_space") or not splitter.get("use_regex", True):
         raise ValueError("only the byte-level pre-tokenizer without a prefix space is supported")
     if not stay_whole(spec["added_tokens"]):
-        raise ValueError("added tokens must not hold or strip white space or sentence punctuation")
+        raise ValueError("only added tokens like <this>, without white space or sentence punctuation, are supported")
 
 
 class BytePairCodec:
@@ -52,7 +54,9 @@ class BytePairCodec:
         self._merges = [(vocabulary[left], vocabulary[right], vocabulary[left + right]) for left, right in merges]
         self._added = {token["content"]: token["id"] for token in spec["added_tokens"]}
         longest_first = sorted(self._added, key=len, reverse=True)
-        self._added_pattern = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
+        self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        # Which characters are letters depends on the Unicode version, so the library's regex engine finds the words.
+        self._words = Split(Regex(_WORD), "isolated")
 
         byte_of = {character: byte for byte, character in enumerate(alphabet)}
         spellings = {
@@ -102,7 +106,7 @@ class BytePairCodec:
             if part in self._added:
                 ids.append(self._added[part])
             else:
-                for word in _WORD.findall(part):
+                for word, _ in self._words.pre_tokenize_str(part):
                     ids += self._merge(word.encode())
         return ids
 

@@ -18,8 +18,8 @@ _STOPS = ".,;:!?"
 _IS_STOP = byte_class(_STOPS)
 _IS_LETTER = byte_class(string.ascii_letters)
 
-# ASCII white space, and the lead bytes of all other white space in Unicode.
-_MAY_BE_SPACE = bytes(WHITESPACE[byte] or byte in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256))
+# Letters, digits, and all lead bytes but the four with which Unicode's white space can begin.
+_STARTS_WORD = bytes(chr(byte).isalnum() if byte < 128 else byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256))
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -30,7 +30,9 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
 def stay_whole(added_tokens: Iterable[dict]) -> bool:
     """Whether a tokenizer's added tokens are found in pieces exactly as they are in whole texts."""
     return not any(
-        token["single_word"] or token["lstrip"] or token["rstrip"] or set(token["content"]) & set(_STOPS + string.whitespace)
+        any(token[flag] for flag in ("single_word", "lstrip", "rstrip"))
+        or token["content"][0] not in string.punctuation
+        or set(token["content"]) & set(_STOPS + string.whitespace)
         for token in added_tokens
     )
 
@@ -38,7 +40,7 @@ def stay_whole(added_tokens: Iterable[dict]) -> bool:
 def _cut(texts: Texts) -> tuple[pa.Array, np.ndarray]:
     """The pieces of all texts, and the offsets of each text's pieces."""
     begins = np.zeros(len(texts.raw) + 1, bool)
-    begins[:-2] = texts.mask(WHITESPACE)[:-1] & ~texts.mask(_MAY_BE_SPACE)[1:]
+    begins[:-2] = texts.mask(WHITESPACE)[:-1] & texts.mask(_STARTS_WORD)[1:]
     begins[texts.offsets[1:] - 1] = False
     begins[1:-1] |= texts.mask(_IS_LETTER)[:-1] & texts.mask(_IS_STOP)[1:]
     begins[texts.offsets] = True

@@ -100,9 +100,9 @@ def _segments(routes: DataFrame, column: str) -> DataFrame:
     return routes.select("*", F.posexplode(F.split(column, "/")).alias("depth", "segment"))
 
 
-def _reassembled(segments: DataFrame, literal: Column) -> DataFrame:
-    """Each route's counts and its ``template``, with ``*`` for every segment that isn't empty or ``literal``."""
-    segment = F.when(literal | (F.col("segment") == ""), F.col("segment")).otherwise("*")
+def _reassembled(segments: DataFrame, replacement: Column) -> DataFrame:
+    """Each route's counts and its ``template``, in which every segment that isn't empty has been replaced."""
+    segment = F.when(F.col("segment") == "", "").otherwise(replacement)
     in_order = F.sort_array(F.collect_list(F.struct("depth", segment.alias("segment"))))
     return segments.groupBy("route_id", "host", "labelled", "bad").agg(
         F.array_join(in_order["segment"], "/").alias("template")
@@ -113,25 +113,36 @@ def _generalised(routes: DataFrame, settings: TreeSettings) -> DataFrame:
     """Turn segments that few pages share, such as names and titles, into wildcards."""
     segments, place = _segments(routes, "route").drop("route"), ["host", "depth", "segment"]
     support = segments.groupBy(*place).agg(*_totals("pages", prefix="all_"))
-    return _reassembled(lookup(segments, support, place), F.col("all_pages") >= settings.min_pages)
+    literal = F.when(F.col("all_pages") >= settings.min_pages, F.col("segment")).otherwise("*")
+    return _reassembled(lookup(segments, support, place), literal)
+
+
+def _compared(branches: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Set ``alike``: whether a two-proportion z-test can't tell a branch from the other siblings in its ``pool``."""
+    pool = ["host", "parent", "pool"]
+    own, everyone = F.col("labelled").cast("double"), F.col("all_labelled")
+    pooled = F.col("all_bad") / everyone
+    z = F.try_divide(F.abs(F.col("bad") - pooled * own), F.sqrt(pooled * (1 - pooled) * own * (1 - own / everyone)))
+    tested = lookup(branches, branches.groupBy(*pool).agg(*_totals("labelled", "bad", prefix="all_")), pool)
+    alike = (own < everyone) & (F.zeroifnull(z) < settings.min_z)
+    return tested.withColumn("alike", alike).drop("all_labelled", "all_bad")
 
 
 def _merged(routes: DataFrame, settings: TreeSettings) -> DataFrame:
-    """Merge the children of each node, except those that a two-proportion z-test tells from the rest."""
+    """Merge each node's children that are like their siblings into ``*``.
+
+    The others merge with those like themselves, as ``*0``, ``*25`` and so on by their percentage of bad
+    pages. A branch without labels can't be shown to be like any other, and stays apart.
+    """
     parent = F.call_function("substring_index", F.col("template"), F.lit("/"), F.col("depth"))
     segments = _segments(routes, "template").withColumn("parent", F.xxhash64("depth", parent)).drop("template")
-    branches = segments.groupBy("host", "parent", "segment").agg(*_totals("labelled", "bad"))
-    parents = branches.groupBy("host", "parent").agg(
-        *_totals("labelled", "bad", prefix="all_"), F.count("*").alias("children")
-    )
-    own, everyone = F.col("labelled").cast("double"), F.col("all_labelled")
-    pooled = F.try_divide("all_bad", everyone)
-    variance = pooled * (1 - pooled) * own * F.try_divide(everyone - own, everyone)
-    z = F.try_divide(F.abs(F.col("bad") - pooled * own), F.sqrt(variance))
-    # Without labels on both sides nothing shows that they are alike, so they stay apart.
-    apart = (F.col("children") == 1) | (own == 0) | (own == everyone) | (z >= settings.min_z)
-    tested = lookup(branches, parents, ["host", "parent"]).select("host", "parent", "segment", apart.alias("apart"))
-    return _reassembled(lookup(segments, tested, ["host", "parent", "segment"]), F.col("apart"))
+    branch = ["host", "parent", "segment"]
+    branches = segments.groupBy(*branch).agg(*_totals("labelled", "bad")).where(F.col("labelled") > 0)
+    siblings = _compared(branches.withColumn("pool", F.lit("*")), settings)
+    band = F.concat(F.lit("*"), 25 * F.round(4 * F.col("bad") / F.col("labelled")).cast("int"))
+    pools = _compared(materialize(siblings.withColumn("pool", F.when(F.col("alike"), "*").otherwise(band))), settings)
+    merges = pools.where("alike").select(*branch, "pool")
+    return _reassembled(lookup(segments, merges, branch, "left"), F.coalesce("pool", "segment"))
 
 
 def _purities(routes: DataFrame, settings: TreeSettings) -> DataFrame:
