@@ -9,13 +9,15 @@ Three steps keep this far from quadratic, and none of them loses a link:
 * Equal sets are joined once, whatever the number of copies.
 * A set whose prefix is filled by shingles that no other document has is set aside early.
 * Each group is first compared with a few central groups. That connects most of a large family of near
-  copies, and the full join then skips all pairs that are already known to be connected.
+  copies, and the full join then skips all pairs that are already known to be connected. It expands a huge
+  group in growing steps, so that a set stops being compared with its members once it has joined them.
 
 Shingles are compared by 64-bit hashes, and sets by 128-bit ones.
 """
 
 from fractions import Fraction
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapledger.functions.arithmetic import single_bit
 from lapledger.llm.frames import join_by_id
 from lapledger.llm.ragged import changes, to_lists
 from lapledger.llm.texts import Texts, gram_hashes, spaced_words, text_column
@@ -33,8 +36,13 @@ from lapledger.scratch import materialize, shuffle_files_released
 
 _PIVOTS_TRIED = 2
 
-# The groups under one shingle are spread over join keys of about this many.
-_BLOCK_GROUPS = 256
+# The groups under one shingle, and the members of one group, are spread over join keys of about this many.
+_BLOCK_ROWS = 256
+
+# A group is first expanded to about this many members, then 32 times as many, and so on until it is whole.
+_FIRST_EXPANSION = 1_024
+
+_BITMAP_WORDS = 8
 
 
 def _shingle_sets(words_each: int, share: Fraction, strings: pa.Array) -> pa.Array:
@@ -105,7 +113,10 @@ def _records(sets: DataFrame, threshold: Fraction) -> DataFrame:
     ordered = (
         lookup(held, frequencies, ["shingle"])
         .groupBy("doc_id", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("holders", "shingle")))["shingle"].alias("shared"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("holders", "shingle")))["shingle"].alias("shared"),
+            F.sum("holders").alias("company"),
+        )
         .withColumn("n_shared", F.array_size("shared").cast("long"))
     )
     length = (F.col("n_shared") - _least_overlap(threshold) + 1).cast("int")
@@ -126,86 +137,143 @@ def _may_link(threshold: Fraction) -> Column:
 
 
 def _likely_pairs(records: DataFrame, threshold: Fraction) -> DataFrame:
-    """A few pairs per set: with its group's leader, and for leaders with the groups that lead their shingles."""
-    groups = records.groupBy("group", "size", "n_shared", "prefix").agg(F.min("doc_id").alias("leader"))
+    """A few pairs per set ``a``, each with a more central set ``b``: one whose shingles more others hold.
+
+    A member is paired with its group's leader, and a leader with those that lead most of its prefix.
+    """
+    centrality = F.struct((F.col("company") / F.col("size")).alias("mean_holders"), "doc_id")
+    groups = records.groupBy("group", "size", "n_shared", "prefix").agg(F.max(centrality).alias("leader"))
     postings = _postings(groups, "leader")
-    centrality = F.struct(F.col("own.left") / F.col("own.size"), "own.leader")
-    pivots = postings.groupBy("shingle").agg(F.max_by("own", centrality).alias("other"))
     votes = (
-        lookup(postings, pivots, ["shingle"])
+        lookup(postings, postings.groupBy("shingle").agg(F.max("own").alias("other")), ["shingle"])
         .where(_may_link(threshold) & (F.col("own.leader") != F.col("other.leader")))
-        .groupBy(F.col("own.leader").alias("a"), F.col("other.leader").alias("b"))
+        .groupBy(F.col("own.leader.doc_id").alias("a"), F.col("other.leader").alias("leader"))
         .count()
     )
-    between = top_per_group(votes, ["a"], [F.desc("count"), "b"], _PIVOTS_TRIED).select("a", "b")
+    between = top_per_group(votes, ["a"], [F.desc("count"), F.desc("leader")], _PIVOTS_TRIED).select("a", "leader")
     within = lookup(records.select("group", "doc_id"), groups.select("group", "leader"), ["group"])
-    pairs = between.union(within.select("doc_id", "leader")).where(F.col("a") != F.col("b"))
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    pairs = between.union(within.select("doc_id", "leader")).withColumn("b", F.col("leader.doc_id"))
+    return pairs.where(F.col("a") != F.col("b"))
 
 
-def _remaining_pairs(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """All pairs of sets that pass the filters and aren't in one ``component`` yet."""
-    groups = members.select("group", "component", "size", "n_shared", "prefix").distinct()
-    postings = _postings(groups, "group", "component")
-    contested = (
-        postings.groupBy("shingle", F.col("own.component").alias("component"))
-        .count()
-        .groupBy("shingle")
-        .agg(
-            F.max_by("component", F.struct("count", "component")).alias("largest"),
-            F.ceil(F.sum("count") / _BLOCK_GROUPS).alias("blocks"),
-            F.count("*").alias("components"),
-        )
-        .where(F.col("components") > 1)
+def _verified(pairs: DataFrame, records: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs (``a``, ``b``) whose sets really link."""
+    for side in "ab":
+        sets = records.select(F.col("doc_id").alias(side), F.struct("size", "shared").alias(f"set_{side}"))
+        pairs = lookup(pairs, sets, [side])
+    overlap = F.array_size(F.array_intersect("set_a.shared", "set_b.shared")).cast("long")
+    sizes = F.col("set_a.size") + F.col("set_b.size")
+    return pairs.where(_suffices(overlap, sizes, threshold)).drop("set_a", "set_b")
+
+
+def _first_components(records: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each set's ``group``, and as its ``component`` the set that two steps along likely links lead to."""
+    links = _verified(_likely_pairs(records, threshold), records, threshold)
+    steps = materialize(links.groupBy(F.col("a").alias("component")).agg(F.max_by("b", "leader").alias("next")))
+    members = records.select("doc_id", "group", F.col("doc_id").alias("component"))
+    return materialize(_renamed(_renamed(members, steps), steps))
+
+
+def _renamed(members: DataFrame, steps: DataFrame) -> DataFrame:
+    """The members with each ``component`` replaced by its ``next`` one, if it has any."""
+    stepped = lookup(members, steps, ["component"], "left")
+    return stepped.withColumn("component", F.coalesce("next", "component")).drop("next")
+
+
+def _largest_component(rows: DataFrame, key: str, component: str) -> DataFrame:
+    """Per key: the ``largest`` component among its ``rows``, and how many of those are ``in_largest``."""
+    counts = rows.groupBy(key, F.col(component).alias("component")).count()
+    known = F.when(F.col("component").isNotNull(), F.struct("count", "component"))
+    return counts.groupBy(key).agg(
+        F.max(known)["component"].alias("largest"),
+        F.zeroifnull(F.max(known)["count"]).alias("in_largest"),
+        F.sum("count").alias("rows"),
     )
+
+
+def _halved(members: DataFrame) -> DataFrame:
+    """Put each member in a ``half`` of its group: the largest component, which is ``settled``, or the mixed rest."""
+    settled = F.col("component") == F.col("largest")
+    return lookup(members, _largest_component(members, "group", "component"), ["group"]).select(
+        "doc_id",
+        "component",
+        F.struct("group", settled.alias("is_settled")).alias("half"),
+        F.when(settled, F.col("component")).alias("settled"),
+        F.when(settled, F.col("in_largest")).otherwise(F.col("rows") - F.col("in_largest")).alias("members"),
+    )
+
+
+def _blocks(rows: str) -> Column:
+    return F.ceil(F.col(rows) / _BLOCK_ROWS)
+
+
+def _every_block(rows: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), _blocks(rows) - 1)).alias("block")
+
+
+def _group_pairs(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """The ``own`` and ``other`` halves of groups that pass the filters and aren't settled in one component."""
+    described = ("half", "settled", "members")
+    postings = _postings(members.select(*described, "size", "n_shared", "prefix").distinct(), *described)
+    contested = _largest_component(postings, "shingle", "own.settled").where(F.col("in_largest") < F.col("rows"))
     postings = materialize(lookup(postings, contested, ["shingle"]))
 
     # The largest component under a shingle is never on the probing side, so it never meets itself.
-    indexed = postings.select("shingle", "own", F.pmod("own.group", "blocks").alias("block"))
-    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    probing = postings.where(F.col("own.component") != F.col("largest")).select(
-        "shingle", "largest", F.col("own").alias("other"), every_block.alias("block")
-    )
-    once = (F.col("own.component") == F.col("largest")) | (F.col("own.component") < F.col("other.component"))
-    pairs = (
+    in_largest = F.coalesce(F.col("own.settled") == F.col("largest"), F.lit(False))
+    indexed = postings.select("shingle", "own", "largest", F.pmod("own.half.group", _blocks("rows")).alias("block"))
+    probing = postings.where(~in_largest).select("shingle", F.col("own").alias("other"), _every_block("rows"))
+    once = in_largest | (F.struct("own.members", "own.half") >= F.struct("other.members", "other.half"))
+    apart = F.coalesce(F.col("own.settled") != F.col("other.settled"), F.lit(True))
+    return (
         indexed.join(probing, ["shingle", "block"])
-        .where(once & _may_link(threshold))
-        .select(F.array("own.group", "own.component").alias("a"), F.array("other.group", "other.component").alias("b"))
+        .where(_may_link(threshold) & apart & once)
+        .select(F.col("own.half").alias("own"), "own.members", F.col("other.half").alias("other"))
         .distinct()
     )
-    for side in "ab":
-        expansion = members.select(F.array("group", "component").alias(side), "doc_id")
-        pairs = pairs.join(expansion, side).drop(side).withColumnRenamed("doc_id", side)
-    return pairs
 
 
-def _verified(pairs: DataFrame, records: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs (``a``, ``b``) whose sets really link."""
-    for side in "ab":
-        sets = records.select(F.col("doc_id").alias(side), F.struct("size", "shared").alias(f"set_{side}"))
-        pairs = lookup(pairs, sets, [side])
-    overlap = F.array_size(F.array_intersect("set_a.shared", "set_b.shared")).cast("long")
-    sizes = F.col("set_a.size") + F.col("set_b.size")
-    return pairs.where(_suffices(overlap, sizes, threshold)).select("a", "b")
+def _bitmap() -> Column:
+    """Each shared shingle flips one bit, so two bitmaps differ in no more bits than their sets in shingles."""
+
+    def word(number: Column) -> Column:
+        own = F.filter("shared", lambda shingle: F.pmod(F.shiftright(shingle, 6), _BITMAP_WORDS) == number)
+        return F.aggregate(own, F.lit(0).cast("long"), lambda bits, shingle: bits.bitwiseXOR(single_bit(shingle)))
 
+    return F.transform(F.sequence(F.lit(0), F.lit(_BITMAP_WORDS - 1)), word)
 
-def _merged(members: DataFrame, links: DataFrame) -> DataFrame:
-    """The members once the components that ``links`` (``a``, ``b``) name have been united."""
-    united = connected_components(links).toDF("component", "united")
-    relabelled = lookup(members, united, ["component"], "left")
-    return materialize(relabelled.withColumn("component", F.coalesce("united", "component")).drop("united"))
+
+def _expanded(group_pairs: DataFrame, members: DataFrame, threshold: Fraction, limit: int) -> DataFrame:
+    """The pairs of members, of about ``limit`` on the ``own`` side, that aren't connected and that bitmaps allow."""
+    involved = group_pairs.select(F.explode(F.array("own", "other")).alias("half")).distinct()
+    summary = F.struct("doc_id", "component", "size", "n_shared", _bitmap().alias("bitmap")).alias("summary")
+    members = materialize(lookup(members, involved, ["half"]).select("half", "members", summary))
+    lot = F.pmod(F.xxhash64("summary.doc_id"), "members")
+    own = members.where(lot < limit).select("half", "summary", lot % _blocks("members")).toDF("own", "a", "block")
+    other = members.select("half", "summary").toDF("other", "b").join(group_pairs, "other")
+
+    flipped = sum(F.bit_count(F.col("a.bitmap")[at].bitwiseXOR(F.col("b.bitmap")[at])) for at in range(_BITMAP_WORDS))
+    most_overlap = F.floor((F.col("a.n_shared") + F.col("b.n_shared") - flipped) / 2)
+    return (
+        own.join(other.select("own", "other", "b", _every_block("members")), ["own", "block"])
+        .where(F.col("a.component") != F.col("b.component"))
+        .where((F.col("own") != F.col("other")) | (F.col("a.doc_id") < F.col("b.doc_id")))
+        .where(_suffices(most_overlap, F.col("a.size") + F.col("b.size"), threshold))
+        .select("a.doc_id", "b.doc_id", "a.component", "b.component")
+        .toDF("a", "b", "component_a", "component_b")
+    )
 
 
 def _components(records: DataFrame, threshold: Fraction) -> DataFrame:
     """Each set's ``doc_id`` with the smallest one that it is connected to, as ``component_id``."""
-    members = records.drop("shared").withColumn("component", F.col("doc_id"))
-    members = _merged(members, _verified(_likely_pairs(records, threshold), records, threshold))
-
-    links = _verified(_remaining_pairs(members, threshold), records, threshold)
-    members = members.select("doc_id", "component")
-    for side in "ab":
-        links = lookup(links, members.toDF(side, "component"), [side]).drop(side).withColumnRenamed("component", side)
-    members = _merged(members, links)
+    members = _first_components(records, threshold)
+    for limit in (_FIRST_EXPANSION * 32**step for step in count()):
+        halves = materialize(_halved(members)).join(records, "doc_id")
+        group_pairs = materialize(_group_pairs(halves, threshold))
+        links = _verified(_expanded(group_pairs, halves, threshold, limit), records, threshold)
+        united = connected_components(links.select("component_a", "component_b").toDF("a", "b"))
+        members = materialize(_renamed(members, united.toDF("component", "next")))
+        if group_pairs.where(F.col("members") > limit).isEmpty():
+            break
     smallest = members.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return lookup(members, smallest, ["component"]).select("doc_id", "component_id")
 

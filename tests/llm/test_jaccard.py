@@ -44,7 +44,8 @@ def families(seed: int) -> list[str]:
 @pytest.mark.parametrize(("size", "threshold", "pivots"), [(4, "0.85", 2), (2, "0.5", 2), (5, "0.8", 0)])
 def test_components_equal_comparing_all_pairs(spark, monkeypatch, size, threshold, pivots):
     monkeypatch.setattr(jaccard, "_PIVOTS_TRIED", pivots)
-    monkeypatch.setattr(jaccard, "_BLOCK_GROUPS", 4)
+    monkeypatch.setattr(jaccard, "_BLOCK_ROWS", 3)
+    monkeypatch.setattr(jaccard, "_FIRST_EXPANSION", 1 + 30 * pivots)
     long = text_of(77, 60_000)
     texts = [*families(size), *ODD_TEXTS, *ODD_TEXTS, "Aa É", "aA\tÉ ", "aa é", long, f"{long} and more"]
     found = jaccard_components(documents(spark, enumerate(texts)), size, float(threshold))
