@@ -1,4 +1,7 @@
-"""Random forests over an activity's measurements: which sport it is, and whether it has efforts."""
+"""Two classifiers over an activity's measurements: which sport it is, and whether it has efforts.
+
+The sport is free text, so there can be any number of them. What is learned about each stays in a DataFrame.
+"""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -8,53 +11,108 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapledger.analytics.views import dated_activities
-from lapledger.models.features import TEST_FROM, common_sports, measurements, sport_number, training_rows, with_split
+from lapledger.analytics.views import dated_activities, sport
+from lapledger.models.features import TEST_FROM, measurements, training_rows, with_split
+from lapledger.operators.joins import lookup
+
+# Each view is a few measurements that a grid is laid over. The empty one is a single cell for all activities.
+_VIEWS = (
+    ("speed", "distance", "steepness"),
+    ("speed", "steepness", "moving_share"),
+    ("speed", "steepness"),
+    ("speed", "distance", "steepness", "moving_share"),
+    ("overall_speed", "elapsed_time", "climb"),
+    ("distance", "moving_time"),
+    (),
+)
+
+# The grids' cell widths, from coarse to fine, as differences of logarithms.
+_CELL_WIDTHS = [0.5, 0.25, 0.1, 0.02, 0.002]
+
+# Measurements that vary much within a sport get cells that are this many times as wide.
+_WIDER = {"distance": 4, "moving_time": 4, "elapsed_time": 4, "steepness": 6, "climb": 6}
+
+# Votes are whole millionths, so their sums and ties don't depend on the order of adding.
+_VOTE_UNIT = 1_000_000
+
+# A sport's own share of effortless activities is weighed against this many at the overall share.
+_PRIOR_ACTIVITIES = 10
 
 _ROWS_PER_TASK = 500_000
 _MIN_TASKS = 8
 
 
 def predict_sports(history: DataFrame, test_from: datetime = TEST_FROM) -> DataFrame:
-    """The ``predicted_sport`` of every dated activity, to suggest missing sports and question wrong ones."""
+    """The ``predicted_sport`` of every dated activity, to suggest missing sports and question wrong ones.
+
+    An activity falls into one cell of each of many grids. A cell votes for its commonest train sport, the
+    more strongly the purer it is. A rare sport needs only a small corner of its own to win there.
+    """
     rows = with_split(dated_activities(history), F.col("sport_type").isNotNull(), test_from)
-    sports = common_sports(training_rows(rows))
-    label = F.nullifzero(sport_number(sports)) - 1
-    scored = _fit_and_score(rows, measurements(), label, classes=len(sports), depth=10, min_leaf=5)
-    predicted = F.get(F.lit(sports).cast("array<string>"), F.col("prediction").cast("int"))
-    return scored.select("activity_ids", "split", "sport_type", predicted.alias("predicted_sport"))
+    purity = F.max("count") / (F.sum("count") + 1)
+    cells = (
+        _in_cells(training_rows(rows), "sport_type")
+        .groupBy("cell", "sport_type")
+        .count()
+        .groupBy("cell")
+        .agg(_leader("sport_type", "count").alias("choice"), F.ceil(_VOTE_UNIT * purity**3).alias("votes"))
+    )
+    predicted = (
+        lookup(_in_cells(rows, "activity_ids"), cells, ["cell"])
+        .groupBy("activity_ids", "choice")
+        .agg(F.sum("votes").alias("votes"))
+        .groupBy("activity_ids")
+        .agg(_leader("choice", "votes").alias("predicted_sport"))
+    )
+    return rows.join(predicted, "activity_ids", "left").select("activity_ids", "split", "sport_type", "predicted_sport")
+
+
+def _leader(name: str, score: str) -> Column:
+    """Aggregate: the name with the highest score, the first in code point order on a tie."""
+    return F.min(F.struct(-F.col(score), name))[name]
+
+
+def _in_cells(rows: DataFrame, carried: str) -> DataFrame:
+    """A row per activity and grid. Zero and missing measurements have cells of their own."""
+    values = measurements()
+    scaled = [F.coalesce(F.log(value) / _WIDER.get(name, 1), value - 1_000).alias(name) for name, value in values.items()]
+    per_width = rows.select(carried, *scaled).select("*", F.posexplode(F.lit(_CELL_WIDTHS)).alias("level", "width"))
+
+    def cell(number: int, view: Sequence[str]) -> Column:
+        # Shifting every grid by another part of a cell keeps their borders apart.
+        shift = (F.col("level") * len(_VIEWS) + number + 1) * 0.618
+        return F.xxhash64(F.lit(number), "level", *[F.floor(F.col(name) / F.col("width") + shift) for name in view])
+
+    return per_width.select(carried, F.explode(F.array(*[cell(*grid) for grid in enumerate(_VIEWS)])).alias("cell"))
 
 
 def predict_no_efforts(history: DataFrame, efforts: DataFrame, test_from: datetime = TEST_FROM) -> DataFrame:
-    """The ``probability`` that expanding an activity only yields a placeholder, so others can go first."""
+    """The ``probability`` that expanding an activity only yields a placeholder, so others can go first.
+
+    A random forest sees the measurements and the share of effortless train rows in the activity's sport.
+    """
     outcomes = efforts.groupBy(F.col("activity_id").alias("activity_ids")).agg(
         (F.count("segment_id") == 0).alias("effortless")
     )
-    activities = dated_activities(history).join(outcomes, "activity_ids", "left")
+    activities = dated_activities(history).join(outcomes, "activity_ids", "left").select("*", sport())
     rows = with_split(activities, F.col("effortless").isNotNull(), test_from)
-    is_sport = [F.col("sport_type").eqNullSafe(sport).cast("double") for sport in common_sports(training_rows(rows))]
-    features = [*measurements(), *is_sport]
-    scored = _fit_and_score(rows, features, F.col("effortless"), classes=2, depth=6, min_leaf=30)
-    return scored.select("activity_ids", "split", "effortless", F.col("chances")[1].alias("probability"))
-
-
-def _fit_and_score(
-    rows: DataFrame, features: Sequence[Column], label: Column, classes: int, depth: int, min_leaf: int
-) -> DataFrame:
-    """Add the ``prediction`` and the ``chances`` of each class, from a forest fitted to the train rows."""
-    classes = max(classes, 2)
-    label = label.cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": classes}})
-    vector = array_to_vector(F.array(*features)).alias("features")
-    train = training_rows(rows).select("activity_ids", vector, label).where(F.col("label").isNotNull())
-    size = train.count()
+    reported = ["activity_ids", "split", "effortless"]
+    size, effortless = training_rows(rows).agg(F.count("*"), F.count_if("effortless")).first()
     if size == 0:
-        return rows.withColumns({"prediction": F.lit(0.0), "chances": F.lit([1 / classes] * classes)})
+        return rows.select(*reported, F.lit(0.5).alias("probability"))
+
+    overall = effortless / size
+    share = (F.count_if("effortless") + _PRIOR_ACTIVITIES * overall) / (F.count("*") + _PRIOR_ACTIVITIES)
+    rows = lookup(rows, training_rows(rows).groupBy("sport").agg(share.alias("share")), ["sport"], "left")
+    features = array_to_vector(F.array(*measurements().values(), F.coalesce("share", F.lit(overall)))).alias("features")
+    label = F.col("effortless").cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
 
     # Split points and each tree's rows are drawn by partition. A layout that depends on the train rows
     # alone gives the same forest whatever the other rows are, and also after tasks were retried.
+    train = training_rows(rows).select("activity_ids", features, label)
     train = train.repartition(size // _ROWS_PER_TASK + _MIN_TASKS, "activity_ids").sortWithinPartitions("activity_ids")
     forest = RandomForestClassifier(
-        numTrees=12, featureSubsetStrategy="0.5", maxDepth=depth, maxBins=64, minInstancesPerNode=min_leaf, seed=1
+        numTrees=12, featureSubsetStrategy="0.5", maxDepth=6, maxBins=64, minInstancesPerNode=30, seed=1
     )
-    scored = forest.fit(train).transform(rows.select("*", vector))
-    return scored.select(*rows.columns, "prediction", vector_to_array(F.col("probability")).alias("chances"))
+    scored = forest.fit(train).transform(rows.select(*reported, features))
+    return scored.select(*reported, vector_to_array(F.col("probability"))[1].alias("probability"))

@@ -2,16 +2,15 @@
 
 import math
 from datetime import datetime
+from itertools import combinations_with_replacement
 
-import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.analytics.views import dated_activities, sport
-from lapledger.models.features import TEST_FROM, clamp, common_sports, sport_number, training_rows, with_split
+from lapledger.models.features import TEST_FROM, clamp, training_rows, with_split
 from lapledger.operators.joins import lookup
+from lapledger.scratch import materialize
 
 # A pace that is off by more than this factor is taken for a recording fault or a wrong sport.
 _FAULT_FACTOR = 2.0
@@ -19,6 +18,9 @@ _FAULT_FACTOR = 2.0
 # An account's own pace is weighed against this many activities at the sport's usual pace.
 _PRIOR_ACTIVITIES = 2
 
+# How firmly the constant, length and steepness terms are held to their starting values, in activities' worth.
+_RIDGE = (0.01, 1.0, 0.01)
+
 # Used only if there is nothing to learn from.
 _DEFAULT_METRES_PER_SECOND = 3.0
 
@@ -26,26 +28,23 @@ _DEFAULT_METRES_PER_SECOND = 3.0
 def predict_durations(history: DataFrame, test_from: datetime = TEST_FROM) -> DataFrame:
     """``predicted_seconds`` for every dated activity with a distance.
 
-    The logarithm of the pace is regressed on length and steepness, with terms for each sport, and
+    The logarithm of the pace is regressed on length and steepness, for each sport by itself, and
     fitted again without the rows that look like faults. An account's habit of being faster or slower
-    in a sport is then added by a join, since accounts are too many to be features.
+    in a sport is then added. Sports and accounts can be many, so their terms are joined, not collected.
     """
     rows = with_split(dated_activities(history).where(F.col("distance") > 0), F.col("moving_time") > 0, test_from)
-    train = training_rows(rows)
-    if train.isEmpty():
+    if training_rows(rows).isEmpty():
         return _report(rows, F.col("distance") / _DEFAULT_METRES_PER_SECOND)
 
-    def plausible(usual_pace: Column) -> Column:
-        return F.abs(_pace() - usual_pace) < math.log(_FAULT_FACTOR)
-
-    sports = common_sports(train)
-    rough = _fit_pace(train, sports, weight=F.lit(1.0))
+    usual = F.col("usual_pace")
+    plausible = F.abs(_pace() - usual) < math.log(_FAULT_FACTOR)
+    rough = _with_usual_pace(rows.select("*", sport()), weight=F.lit(1.0))
     # Faults keep a trace of weight, so that the second fit has rows even if all of them look like faults.
-    usual = _fit_pace(train, sports, weight=F.when(plausible(rough), 1.0).otherwise(1e-3))
+    rows = _with_usual_pace(rough, weight=F.when(plausible, 1.0).otherwise(1e-3))
 
     habit = F.sum(_pace() - usual) / (F.count("*") + _PRIOR_ACTIVITIES)
-    habits = train.where(plausible(usual)).groupBy("account_id", sport()).agg(habit.alias("habit"))
-    with_habits = lookup(rows.select("*", sport()), habits, ["account_id", "sport"], "left")
+    habits = training_rows(rows).where(plausible).groupBy("account_id", "sport").agg(habit.alias("habit"))
+    with_habits = lookup(rows, habits, ["account_id", "sport"], "left")
     return _report(with_habits, F.col("distance") * F.exp(usual + F.zeroifnull("habit")))
 
 
@@ -53,22 +52,41 @@ def _pace() -> Column:
     return F.log("moving_time") - F.log("distance")
 
 
-def _fit_pace(train: DataFrame, sports: list[str], weight: Column) -> Column:
-    """The least-squares pace as a plain expression: common terms, plus a correction for each sport."""
+def _terms() -> list[Column]:
     length = F.log(clamp(F.col("distance"), 100.0, 300_000.0) / 10_000)
-    steepness = clamp(F.zeroifnull("total_elevation_gain") / F.col("distance"), 0.0, 0.3)
-    terms, number = [F.lit(1.0), length, steepness], sport_number(sports)
-
-    def zeros(blocks: Column) -> Column:
-        return F.array_repeat(F.lit(0.0), blocks * len(terms))
-
-    features = F.concat(F.array(*terms[1:]), zeros(number), F.array(*terms), zeros(len(sports) - number))
-    examples = train.select(array_to_vector(features), _pace(), weight).toDF("features", "label", "weight")
-    model = LinearRegression(solver="normal", regParam=1e-3, weightCol="weight").fit(examples)
-
-    common, *corrections = np.append(model.intercept, model.coefficients.toArray()).reshape(-1, len(terms))
-    factors = (common + corrections).T.tolist()
-    return sum(term * F.get(F.lit(by_sport), number) for term, by_sport in zip(terms, factors))
+    return [F.lit(1.0), length, clamp(F.zeroifnull("total_elevation_gain") / F.col("distance"), 0.0, 0.3)]
+
+
+def _with_usual_pace(rows: DataFrame, weight: Column) -> DataFrame:
+    """Set ``usual_pace`` by weighted least squares. A sport starts from the fit over all, which serves unseen ones."""
+    terms = _terms()
+    values = [*terms, _pace()]
+    products = {f"sum_{i}_{j}": values[i] * values[j] for i, j in combinations_with_replacement(range(len(values)), 2)}
+    sums = materialize(
+        training_rows(rows).groupBy("sport").agg(*[F.sum(weight * value).alias(name) for name, value in products.items()])
+    )
+    overall = sums.agg(*[F.sum(name).alias(name) for name in products])
+    common = overall.select(_factors([-math.log(_DEFAULT_METRES_PER_SECOND), 0.0, 0.0])).first()[0]
+    # Faster sports go further, so the common effect of length says nothing about that within one sport.
+    per_sport = sums.select("sport", _factors([common[0], 0.0, common[2]]).alias("factors"))
+    fitted = lookup(rows, materialize(per_sport), ["sport"], "left")
+    factors = F.coalesce("factors", F.lit(common))
+    return fitted.withColumn("usual_pace", sum(term * factors[i] for i, term in enumerate(terms))).drop("factors")
+
+
+def _factors(start: list[float]) -> Column:
+    """Solve the three normal equations of a ridge regression, by Cramer's rule."""
+
+    def entry(i: int, j: int) -> Column:
+        return F.col(f"sum_{min(i, j)}_{max(i, j)}")
+
+    def determinant(a: list[Column], b: list[Column], c: list[Column]) -> Column:
+        return sum(a[i] * (b[i - 2] * c[i - 1] - b[i - 1] * c[i - 2]) for i in range(3))
+
+    columns = [[entry(i, j) + _RIDGE[i] * (i == j) for i in range(3)] for j in range(3)]
+    targets = [entry(i, 3) + _RIDGE[i] * start[i] for i in range(3)]
+    whole = determinant(*columns)
+    return F.array(*[determinant(*columns[:j], targets, *columns[j + 1 :]) / whole for j in range(3)])
 
 
 def _report(rows: DataFrame, seconds: Column) -> DataFrame:

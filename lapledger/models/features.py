@@ -1,6 +1,5 @@
 """Inputs and the train/test split that the activity models share."""
 
-from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame
@@ -11,9 +10,6 @@ from lapledger.scratch import materialize
 # By default models learn from what started before this time, and can be scored on the rest.
 TEST_FROM = datetime(2024, 5, 1, tzinfo=timezone.utc)
 
-# The sport is free text. Models tell this many of the commonest apart and treat the rest as one.
-MAX_SPORTS = 64
-
 # Stands for a missing measurement. Real ones aren't negative, so a tree can split it off.
 _MISSING = -1.0
 
@@ -29,32 +25,20 @@ def training_rows(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("split") == "train")
 
 
-def common_sports(train: DataFrame) -> list[str]:
-    """Up to ``MAX_SPORTS`` sports, the commonest first."""
-    counts = train.where(F.col("sport_type").isNotNull()).groupBy("sport_type").count()
-    return [row["sport_type"] for row in counts.orderBy(F.desc("count"), "sport_type").take(MAX_SPORTS)]
-
-
-def sport_number(sports: Sequence[str]) -> Column:
-    """The row's sport by its place in the list from 1, and 0 for any other or none."""
-    place = F.array_position(F.lit(list(sports)).cast("array<string>"), F.col("sport_type"))
-    return F.zeroifnull(place).cast("int")
-
-
 def clamp(value: Column, low: float, high: float) -> Column:
     return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
-def measurements() -> list[Column]:
-    """An activity's four measurements, and the speeds, steepness and share of pauses that follow from them."""
-    values = [
-        F.col("distance"),
-        F.col("moving_time"),
-        F.col("elapsed_time"),
-        F.col("total_elevation_gain"),
-        F.try_divide("distance", "moving_time"),
-        F.try_divide("distance", "elapsed_time"),
-        F.try_divide("total_elevation_gain", "distance"),
-        F.try_divide("moving_time", "elapsed_time"),
-    ]
-    return [F.coalesce(clamp(value.cast("double"), 0.0, 1e9), F.lit(_MISSING)) for value in values]
+def measurements() -> dict[str, Column]:
+    """An activity's four measurements, and the speeds, steepness and share of moving time that follow from them."""
+    values = {
+        "distance": F.col("distance"),
+        "moving_time": F.col("moving_time"),
+        "elapsed_time": F.col("elapsed_time"),
+        "climb": F.col("total_elevation_gain"),
+        "speed": F.try_divide("distance", "moving_time"),
+        "overall_speed": F.try_divide("distance", "elapsed_time"),
+        "steepness": F.try_divide("total_elevation_gain", "distance"),
+        "moving_share": F.try_divide("moving_time", "elapsed_time"),
+    }
+    return {name: F.coalesce(clamp(value.cast("double"), 0.0, 1e9), F.lit(_MISSING)) for name, value in values.items()}

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.analytics.views import SEGMENT, on_segments
+from lapledger.functions.arithmetic import ceil_div
 from lapledger.functions.dates import read_instant
 from lapledger.models.features import TEST_FROM
 from lapledger.operators.columns import stack
@@ -18,11 +19,10 @@ from lapledger.scratch import materialize
 _SCORE_UNIT = 1_000_000
 
 _RANKS_PER_ROW = 10_000
+_ACCOUNTS_PER_BLOCK = 256
 
 
-def suggestions(
-    details: DataFrame, count: int = 10, before: datetime = TEST_FROM, min_confidence: float = 0.02
-) -> DataFrame:
+def suggestions(details: DataFrame, count: int = 10, before: datetime = TEST_FROM) -> DataFrame:
     """``count`` untried segments per account, best first, learned from activities that began ``before``.
 
     Every segment that an account knows votes for its neighbours, by the share of its accounts that
@@ -38,9 +38,7 @@ def suggestions(
     visits = materialize(lookup(passes, segments, SEGMENT).drop(*SEGMENT, "accounts"))
     tried = visits.select("account_id", "segment").distinct()
 
-    votes = lookup(tried, _neighbours(visits, segments, min_confidence), ["segment"]).select(
-        "account_id", F.col("neighbour").alias("segment"), "score"
-    )
+    votes = _votes(lookup(tried, segments.drop(*SEGMENT), ["segment"]), _neighbours(visits, segments))
     untried = (
         stack([votes, _most_popular(tried, count), tried.withColumn("tried", F.lit(True))])
         .groupBy("account_id", "segment")
@@ -51,7 +49,21 @@ def suggestions(
     return lookup(best, segments, ["segment"]).select("account_id", "position", *SEGMENT)
 
 
-def _neighbours(visits: DataFrame, segments: DataFrame, min_confidence: float) -> DataFrame:
+def _votes(tried: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """Every account's votes for the neighbours of its segments.
+
+    A popular segment's accounts are split into blocks, each of which meets a copy of its neighbours. A
+    block is few bytes and gives many rows, so its partition is fixed and not merged by size.
+    """
+    blocks = ceil_div(F.col("accounts"), _ACCOUNTS_PER_BLOCK)
+    voters = tried.withColumn("block", F.pmod(F.xxhash64("account_id"), blocks))
+    offers = neighbours.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    tasks, key = int(tried.sparkSession.conf.get("spark.sql.shuffle.partitions")), ["segment", "block"]
+    joined = voters.repartition(tasks, *key).join(offers.repartition(tasks, *key), key)
+    return joined.select("account_id", F.col("neighbour").alias("segment"), "score")
+
+
+def _neighbours(visits: DataFrame, segments: DataFrame) -> DataFrame:
     """Rules "who covers ``segment`` goes on to ``neighbour`` or comes from it", scored by confidence.
 
     Only consecutive efforts are related, so an activity gives as many links as it has segments.
@@ -67,12 +79,8 @@ def _neighbours(visits: DataFrame, segments: DataFrame, min_confidence: float) -
         .groupBy("segment", "neighbour")
         .agg(F.count_distinct("account_id").alias("linking"))
     )
-    confidence = F.col("linking") / F.col("accounts")
-    return (
-        lookup(links, segments, ["segment"])
-        .where(confidence >= min_confidence)
-        .select("segment", "neighbour", F.ceil(confidence * _SCORE_UNIT).alias("score"))
-    )
+    score = F.ceil(F.col("linking") / F.col("accounts") * _SCORE_UNIT)
+    return lookup(links, segments, ["segment"]).select("segment", "accounts", "neighbour", score.alias("score"))
 
 
 def _most_popular(tried: DataFrame, count: int) -> DataFrame:

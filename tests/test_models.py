@@ -71,6 +71,22 @@ def test_held_out_labels_change_no_prediction(spark, data, predict, label, other
     assert after == before
 
 
+def test_the_rarest_of_many_sports_are_learned_too(spark):
+    def activity(sport: int, number: int, start: str) -> dict:
+        seconds = 1_800 + 400 * number
+        measured = {"distance": seconds * 1.03**sport, "moving_time": seconds}
+        return history_row(100 * sport + number, start_date=start, sport_type=f"Sport {sport}", **measured)
+
+    rows = [activity(sport, number, PAST) for sport in range(100) for number in range(1, 9 if sport < 64 else 4)]
+    history = frame(spark, HISTORY.schema, rows + [activity(sport, 0, LATER) for sport in range(100)])
+    assert predict_sports(history).where("split = 'test' AND predicted_sport = sport_type").count() == 100
+    assert predict_durations(history).where("abs(predicted_seconds / moving_time - 1) > 0.25").isEmpty()
+
+    efforts = [effort_row(row["activity_ids"] // 100 % 2 or None, row["activity_ids"]) for row in rows]
+    chances = predict_no_efforts(history, frame(spark, EFFORTS.schema, efforts))
+    assert chances.where("(probability > 0.5) != (activity_ids div 100 % 2 = 0)").isEmpty()
+
+
 def test_models_answer_for_every_tangled_row(spark, tangled_dir):
     assert all(0 < seconds < math.inf for *_, seconds in rows_of(queries.predict_moving_time(spark, tangled_dir)))
     assert all(0 <= chance <= 1 for *_, chance in rows_of(queries.predict_effortless(spark, tangled_dir)))
@@ -145,3 +161,13 @@ def test_later_rows_change_no_suggestion(spark, tangled_dir):
     details = Dataset(spark, tangled_dir).stored(DETAILS)
     past = details.where(read_instant("activity_start_date") < TEST_FROM)
     assert rows_of(suggestions(details)) == rows_of(suggestions(past))
+
+
+def test_even_the_faintest_link_of_a_popular_segment_counts(spark):
+    def passing(effort: int, account: int, segment: str) -> dict:
+        return detail_row(effort, account, account_id=account, segment_name=segment, activity_start_date=PAST)
+
+    rows = [passing(account, account, "Main") for account in range(600)] + [passing(1_000, 0, "Side")]
+    rows += [passing(account, account, "Elsewhere") for account in range(600, 650)]
+    first = suggestions(frame(spark, DETAILS.schema, rows), count=1).where("account_id BETWEEN 1 AND 599")
+    assert rows_of(first, "segment_name") == [("Side",)] * 599
