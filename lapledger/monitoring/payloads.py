@@ -5,30 +5,30 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lapledger.operators.columns import stack_labelled
-from lapledger.operators.decoding import decode_json
-from lapledger.schemas import ENDPOINTS, Endpoint
+from lapledger.operators.decoding import STRING_MARK, decode_json, mark_strings
+from lapledger.schemas import ENDPOINTS, TEXT, Endpoint
 from lapledger.sources.responses import Responses
 
-_FIELDS = T.MapType(T.StringType(), T.VariantType())
-
-# JSON's name for each kind of variant that isn't a number.
-_JSON_TYPES = {"VOID": "null", "BOOLEAN": "boolean", "STRING": "string", "ARRAY": "array", "OBJECT": "object"}
+# JSON's name for each kind of value that isn't a number, by its first character once strings are marked.
+_JSON_TYPES = {STRING_MARK: "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
 
 
 def _json_type(value: Column) -> Column:
     names = F.create_map(*[F.lit(word) for pair in _JSON_TYPES.items() for word in pair])
-    kind = F.substring_index(F.schema_of_variant(value), "<", 1)
-    return F.coalesce(F.try_element_at(names, kind), F.when(value.isNull(), "null").otherwise("number"))
+    named = F.try_element_at(names, F.substring(value, 1, 1))
+    return F.coalesce(named, F.when(value.isNull(), "null").otherwise("number"))
 
 
 def _records(responses: DataFrame, endpoint: Endpoint) -> DataFrame:
-    """Each object that the endpoint sent, as a map from field name to value."""
-    answered = responses.where(F.col("status") == 200)
-    if not isinstance(endpoint.payload, T.ArrayType):
-        return decode_json(answered, F.col("body"), _FIELDS, "record").withColumn("position", F.lit(0))
-    pages = decode_json(answered, F.col("body"), T.ArrayType(T.VariantType()), "page")
-    elements = pages.select("*", F.posexplode("page").alias("position", "element"))
-    return elements.withColumn("record", F.col("element").try_cast(_FIELDS))
+    """Each object that the endpoint sent, as a map from marked field name to the marked text of its value."""
+    answered, body = responses.where(F.col("status") == 200), mark_strings(F.col("body"))
+    if isinstance(endpoint.payload, T.ArrayType):
+        pages = decode_json(answered, body, T.ArrayType(TEXT), "page", raw_strings=True)
+        elements = pages.select("*", F.posexplode("page").alias("position", "element"))
+    else:
+        elements = decode_json(answered, body, TEXT, "element", raw_strings=True).withColumn("position", F.lit(0))
+    objects = elements.where(F.col("element").startswith("{"))
+    return objects.withColumn("record", F.from_json("element", T.MapType(TEXT, TEXT)))
 
 
 def field_profile(responses: Responses) -> DataFrame:
@@ -50,7 +50,7 @@ def field_profile(responses: Responses) -> DataFrame:
         .distinct()
         .groupBy("endpoint", "layout")
         .agg(F.count("*").alias("records"), F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last"))
-        .select("*", F.inline(fields).alias("field_name", "json_type"))
-        .groupBy("endpoint", "field_name", "json_type")
+        .select("*", F.inline(fields).alias("marked_name", "json_type"))
+        .groupBy("endpoint", F.substr("marked_name", F.lit(2)).alias("field_name"), "json_type")
         .agg(F.sum("records").alias("records"), F.min("first").alias("first_seen"), F.max("last").alias("last_seen"))
     )

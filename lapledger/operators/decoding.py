@@ -3,20 +3,28 @@
 On its own ``from_json`` is forgiving in ways that would let a broken answer pass as data:
 
 - It stops at the end of the first value, and reads a lone object as an array of one. So the text is
-  parsed inside a small envelope that only closes properly around exactly one value.
+  parsed as the first of two elements of an array. The second, and the array's name, hold a secret number.
+  A text that leaves its own brackets loses that element, and can't forge another.
 - It turns any value into text where a string is declared. So the rare row with a string such as
-  ``5`` or ``true`` is parsed a second time, into variants, which tell whether it stood in quotes.
+  ``5`` or ``true`` is parsed a second time, with a mark on all that stood in quotes.
 """
 
+import secrets
 from collections.abc import Callable
 from functools import reduce
+from json import dumps
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lapledger.schemas import FLAG, TEXT, struct_of
+from lapledger.schemas import TEXT, struct_of
+
+STRING_MARK = "s"
+
+_SECRET = secrets.randbits(52)
+_VALUES = f"values_{_SECRET}"
 
 _OPTIONS = {
     "allowSingleQuotes": "false",
@@ -30,30 +38,48 @@ _LIKE_OTHER_JSON = r"\A(?:[\[{]|(?:true|false|-?[\d.]++(?:[eE][+-]?\d+)?)\z)"
 Check = Callable[[Column], Column]
 
 
+def mark_strings(text: Column) -> Column:
+    """The JSON text with ``STRING_MARK`` at the start of every key and string. Malformed text stays malformed."""
+    return F.regexp_replace(text, r'(?s)"((?:[^"\\]++|\\.)*+"?)', f'"{STRING_MARK}$1')
+
+
+def _seal(schema: T.DataType) -> tuple[object, list[str | int]]:
+    """A value of the schema with the secret in its first field, and the way to that field."""
+    if isinstance(schema, T.ArrayType):
+        value, way = _seal(schema.elementType)
+        return [value], [0, *way]
+    if isinstance(schema, T.StructType):
+        value, way = _seal(schema[0].dataType)
+        return {schema[0].name: value}, [schema[0].name, *way]
+    return _SECRET, []
+
+
 def _parse_enveloped(text: Column, schema: T.DataType) -> Column:
-    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    return F.from_json(envelope, struct_of(values=T.ArrayType(schema), closed=FLAG, corrupt=TEXT), _OPTIONS)
+    envelope = F.concat(F.lit(f'{{"{_VALUES}":['), text, F.lit(f",{dumps(_seal(schema)[0])}]}}"))
+    return F.from_json(envelope, struct_of(**{_VALUES: T.ArrayType(schema)}, corrupt=TEXT), _OPTIONS)
 
 
 def _content(envelope: Column) -> Column:
-    return F.get(envelope["values"], 0)
+    return F.get(envelope[_VALUES], 0)
 
 
-def _holds_one_value(envelope: Column) -> Column:
-    closed = envelope["corrupt"].isNull() & envelope["closed"].isNotNull()
-    return closed & (F.size(envelope["values"]) == 1)
+def _holds_one_value(envelope: Column, schema: T.DataType) -> Column:
+    found = envelope[_VALUES]
+    for step in [1, *_seal(schema)[1]]:
+        found = F.get(found, step) if isinstance(step, int) else found[step]
+    return envelope["corrupt"].isNull() & found.try_cast("long").eqNullSafe(_SECRET)
 
 
-def _strings_as_variants(schema: T.DataType) -> T.DataType:
+def _with_marked_names(schema: T.DataType) -> T.DataType:
     if isinstance(schema, T.StructType):
-        return struct_of(**{field.name: _strings_as_variants(field.dataType) for field in schema})
-    if isinstance(schema, T.ArrayType):
-        return T.ArrayType(_strings_as_variants(schema.elementType))
-    return T.VariantType() if schema == TEXT else schema
+        return struct_of(**{STRING_MARK + field.name: _with_marked_names(field.dataType) for field in schema})
+    return T.ArrayType(_with_marked_names(schema.elementType)) if isinstance(schema, T.ArrayType) else schema
 
 
 def _has_strings(schema: T.DataType) -> bool:
-    return _strings_as_variants(schema) != schema
+    if isinstance(schema, T.StructType):
+        return any(_has_strings(field.dataType) for field in schema)
+    return _has_strings(schema.elementType) if isinstance(schema, T.ArrayType) else schema == TEXT
 
 
 def _all_strings(value: Column, schema: T.DataType, check: Check) -> Column:
@@ -69,11 +95,12 @@ def _all_strings(value: Column, schema: T.DataType, check: Check) -> Column:
 
 
 def _strings_are_quoted(text: Column, schema: T.DataType) -> Column:
-    def quoted(variant: Column) -> Column:
-        return F.schema_of_variant(variant).isin("STRING", "VOID")
+    def quoted(string: Column) -> Column:
+        return string.startswith(STRING_MARK)
 
-    parsed = F.array(_parse_enveloped(text, _strings_as_variants(schema)))
-    return F.exists(parsed, lambda envelope: _all_strings(_content(envelope), schema, quoted))
+    marked = _with_marked_names(schema)
+    parsed = F.array(_parse_enveloped(mark_strings(text), marked))
+    return F.exists(parsed, lambda envelope: _all_strings(_content(envelope), marked, quoted))
 
 
 def _evaluated_once(value: Column) -> Column:
@@ -82,15 +109,21 @@ def _evaluated_once(value: Column) -> Column:
 
 
 def decode_json(
-    rows: DataFrame, text: Column, schema: T.DataType, into: str, accept: Check = lambda value: F.lit(True)
+    rows: DataFrame,
+    text: Column,
+    schema: T.DataType,
+    into: str,
+    accept: Check = lambda value: F.lit(True),
+    raw_strings: bool = False,
 ) -> DataFrame:
     """Add column ``into``: the decoded text, or null unless all of it is one value of this schema.
 
     Absent fields decode to null and undeclared ones are ignored. ``accept`` may reject further values.
+    With ``raw_strings``, a declared string takes any value as its JSON text.
     """
     envelope = F.col(into)
-    valid = _holds_one_value(envelope) & accept(_content(envelope))
-    if _has_strings(schema):
+    valid = _holds_one_value(envelope, schema) & accept(_content(envelope))
+    if _has_strings(schema) and not raw_strings:
         beyond_doubt = _all_strings(_content(envelope), schema, lambda string: ~string.rlike(_LIKE_OTHER_JSON))
         valid &= beyond_doubt | _strings_are_quoted(text, schema)
     return (
@@ -102,4 +135,4 @@ def decode_json(
 
 def is_json(text: Column) -> Column:
     """Whether the whole text is one well-formed JSON value, of whatever shape."""
-    return F.exists(F.array(_parse_enveloped(text, TEXT)), _holds_one_value)
+    return F.exists(F.array(_parse_enveloped(text, TEXT)), lambda envelope: _holds_one_value(envelope, TEXT))

@@ -16,7 +16,7 @@ from tests.comparing import assert_same_rows, rows_of
 BODIES_BY_REASON = {
     LISTING: {
         None: ["[]", ' [{"id":1}]\n', "[null,{}]", '[{"id":1,"distance":5,"new":{"a":[1]}}]'],
-        "malformed": ["[", '[{"id":1}', '[{"id":1},]', '[{"id":1}]]', "[][]", "[],[]"],
+        "malformed": ["[", '[{"id":1}', '[{"id":1},]', '[{"id":1}]]', "[][]", "[],[]", '[]],"x":[', '[],[]],"x":[[]'],
         "wrong_shape": ['{"id":1}', "null", "[7]", '[{"id":"1"}]', '[{"id":1,"name":5}]', '[{"moving_time":1.5}]'],
     },
     ACTIVITY: {
@@ -42,6 +42,10 @@ BODIES_BY_REASON = {
             " ",
             '{"id":1} x',
             '{"id":1}]}',
+            '{"id":1}],"x":[1',
+            '{"id":2}],"closed":true}<html>',
+            '{"id":1},{"id":2}]}',
+            '1],"values":[{"id":1}',
             "{'id':1}",
             '{"id":01}',
             '{"id":1,"x":NaN}',
