@@ -15,12 +15,12 @@ from lapledger.operators.ordered import numbered
 def top_per_group(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], limit: int, into: str = "rank"
 ) -> DataFrame:
-    """Each group's first ``limit`` rows, numbered from 1 in column ``into``."""
+    """Each group's first ``limit`` rows, numbered from 1 in the int column ``into``."""
     if limit <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         ranked = rows.withColumn(into, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
     else:
         ranked = numbered(rows, by, order, into)
-    return ranked.where(F.col(into) <= limit)
+    return ranked.where(F.col(into) <= limit).withColumn(into, F.col(into).cast("int"))
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

@@ -3,8 +3,9 @@
 With each set's items ordered from rare to common, two similar sets have their first shared item near
 the front (prefix filtering; Chaudhuri, Ganti and Kaushik, 2006). So a set goes only into the buckets
 of its first few items, and an item that is in every other set proposes nothing. Their second shared
-item follows soon after, so a bucket that is still crowded is split by that one, and so on. No pair is
-lost on the way, and no set is ever gathered into one value.
+item follows soon after, so a bucket that is still crowded is split by that one, and so on. One that is
+full of sets that really are alike is cut into blocks, and each two blocks meet under a key of their own.
+No pair is lost on the way, and no set is ever gathered into one value.
 """
 
 from fractions import Fraction
@@ -19,13 +20,15 @@ from lapledger.operators.joins import lookup
 from lapledger.operators.ordered import numbered
 from lapledger.scratch import materialize
 
+_BLOCK_PAIR = ["bucket", "smaller_block", "larger_block"]
+
 
 def similar_sets(members: DataFrame, threshold: Fraction, bucket_size: int = 1_000) -> DataFrame:
     """All sets ``set_a`` < ``set_b`` whose ``similarity`` reaches the threshold, with the items ``shared``."""
     if not 0 < threshold < 1:
         raise ValueError("the threshold must lie between 0 and 1")
     items = _shared_items(members)
-    proposals = _proposals(_buckets(items, threshold, bucket_size), threshold)
+    proposals = _proposals(_in_blocks(_buckets(items, threshold, bucket_size), bucket_size), threshold)
     shared, union = F.col("shared"), F.col("sizes") - F.col("shared")
     in_smaller = lookup(items.select("set_id", "item"), proposals, ["set_id"])
     return (
@@ -124,17 +127,35 @@ def _split(
     return staying, lookup(narrower, futile, ["parent"], "left_anti").select(*entries.columns)
 
 
+def _in_blocks(entries: DataFrame, bucket_size: int) -> DataFrame:
+    """Add each bucket's number of ``blocks``. They aim at half the limit, as hashing fills them unevenly."""
+    entries, load = materialize(entries), F.count("*")
+    blocks = F.when(load > bucket_size, ceil_div(2 * load, bucket_size)).otherwise(1)
+    return lookup(entries, entries.groupBy("bucket").agg(blocks.alias("blocks")), ["bucket"])
+
+
+def _join_side(entries: DataFrame, own: str, other: str) -> DataFrame:
+    """The entries as column ``own``, each in its own block and once for every block of the other side."""
+    side = entries.select(
+        "bucket",
+        F.struct("size", "set_id", "mask", "reach").alias(own),
+        F.pmod(F.xxhash64("set_id"), "blocks").alias(f"{own}_block"),
+        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias(f"{other}_block"),
+    )
+    # Two blocks are few bytes and much work, so Spark mustn't merge their partitions by size.
+    return side.repartition(int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions")), *_BLOCK_PAIR)
+
+
 def _proposals(entries: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs of a ``set_id`` and a ``larger_id`` that no cheap test rules out, with their summed ``sizes``."""
     # Qualifying sets share at least this part of their summed sizes.
     overlap = threshold / (1 + threshold)
-    entry = F.struct("size", "set_id", "mask", "reach")
     smaller = entries.where(F.col("own_class") & _at_least(F.col("reach"), overlap, 2 * F.col("size")))
     sizes = F.col("smaller.size") + F.col("larger.size")
     differences = F.bit_count(F.col("smaller.mask").bitwiseXOR(F.col("larger.mask")))
     return (
-        smaller.select("bucket", entry.alias("smaller"))
-        .join(entries.select("bucket", entry.alias("larger")), "bucket")
+        _join_side(smaller, "smaller", "larger")
+        .join(_join_side(entries, "larger", "smaller"), _BLOCK_PAIR)
         .where(_at_least(sizes - differences, 2 * overlap, sizes))
         .where(_at_least(F.least("smaller.reach", "larger.reach"), overlap, sizes))
         .where(F.struct("smaller.size", "smaller.set_id") < F.struct("larger.size", "larger.set_id"))

@@ -11,6 +11,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from lapledger.operators import similarity
 from lapledger.operators.columns import tally
 from lapledger.operators.components import connected_components
 from lapledger.operators.cooccurrence import frequent_pairs
@@ -61,6 +62,7 @@ def test_top_rows_per_group(spark, configure, threshold):
     configure({"spark.sql.optimizer.windowGroupLimitThreshold": threshold})
     rows = skewed_rows()
     top = top_per_group(frame(spark, SKEWED, rows), ["key"], [F.desc("place")], 3)
+    assert dict(top.dtypes)["rank"] == "int"
     assert rows_of(top, "key", "rank", "place") == [
         (key, rank, place)
         for key in ("a", "hot", "z")
@@ -96,7 +98,7 @@ def test_key_comparisons_and_their_nulls(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_spreads_identical_rows_and_changes_no_result(spark, configure, how):
-    configure({"spark.sql.shuffle.partitions": "16"})
+    configure({"spark.sql.shuffle.partitions": "16", "spark.sql.autoBroadcastJoinThreshold": "-1"})
     number = F.col("id")
     rows = spark.range(0, 30_000, 1, 16).select(F.when(number % 3 == 0, -1).when(number % 3 == 1, number).alias("key"))
     partners = spark.range(-1, 30_000, 2).select(number.alias("key"), (number * 2).alias("value"))
@@ -187,3 +189,17 @@ def test_similar_sets_misses_no_pair_among_near_copies_or_in_crowded_buckets(spa
         if len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])
     ]
     assert rows_of(similar_sets(members_of(spark, sets), threshold, bucket_size)) == expected
+
+
+def test_nearly_equal_sets_leave_no_join_key_above_the_bucket_size(spark, monkeypatch):
+    join_side, loads = similarity._join_side, []
+
+    def measured(*arguments):
+        side = join_side(*arguments)
+        loads.append(side.groupBy(*similarity._BLOCK_PAIR).count().agg(F.max("count")).first()[0])
+        return side
+
+    monkeypatch.setattr(similarity, "_join_side", measured)
+    sets = {number: {*range(12), 100 + number} for number in range(200)}
+    assert similar_sets(members_of(spark, sets), Fraction(4, 5), bucket_size=40).count() == 200 * 199 // 2
+    assert 0 < max(loads) <= 40
