@@ -1,13 +1,21 @@
 """Facts about single efforts."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from lapledger.analytics.views import SEGMENT, on_segments
 from lapledger.functions.dates import read_day, read_instant, utc_day
 from lapledger.operators.joins import lookup
+from lapledger.operators.ordered import in_order, total
 from lapledger.operators.ranking import first_ingested
-from lapledger.schemas import DETAILS, EFFORTS, HISTORY
+from lapledger.schemas import DETAILS, EFFORT, EFFORTS, HISTORY
+from lapledger.scratch import materialize
+from lapledger.sources.flatten import latest_details
 from lapledger.sources.lake import Snapshot
+from lapledger.sources.responses import usable
 
 
 def fact_table(stored: Snapshot) -> DataFrame:
@@ -56,32 +64,73 @@ def top_speed_evidence(details: DataFrame, likely_share: float = 0.8) -> DataFra
     But a record set on the activity's day gives the mean speed over the segment, ``record_speed``,
     and the peak there was at least that. By its ``share_of_max`` the ``verdict`` is:
 
-    - ``likely``: even the mean over the segment came within ``likely_share`` of the top speed.
+    - ``likely``: even the mean over the segment came within ``likely_share`` of the top speed, and no other
+      segment of the activity came closer. Of equally close ones, the last by name and distance is taken.
+    - ``ambiguous``: the activity has several laps of that segment, and only one of them set the record.
     - ``unlikely``: not even the record is as fast as the activity's overall mean.
     - ``inconsistent``: the record of that day is faster than the top speed, so one of them is wrong.
-    - ``unknown``: anything else, including missing measurements.
+    - ``unknown``: anything else, including missing measurements and a missing activity.
     """
     timed = (F.col("segement_distance") > 0) & (F.col("segment_pr_time") > 0)
-    share, on_the_day = F.col("share_of_max"), F.col("pr_on_date")
-    verdict = (
-        F.when(share.isNull(), "unknown")
-        .when(on_the_day & (share > 1), "inconsistent")
-        .when(on_the_day & (share >= likely_share), "likely")
-        .when(F.col("record_speed") < F.col("activity_avg_speed"), "unlikely")
-        .otherwise("unknown")
-    )
-    top_speed = F.col("activity_max_speed")
-    return (
+    share, on_the_day, top_speed = F.col("share_of_max"), F.col("pr_on_date"), F.col("activity_max_speed")
+    efforts = (
         _with_record_day(details)
+        .withColumn("segment", F.struct("segment_name", "segement_distance"))
         .withColumn("record_speed", F.when(timed, F.col("segement_distance") / F.col("segment_pr_time")))
         .withColumn("share_of_max", F.when(top_speed > 0, F.col("record_speed") / top_speed))
+    )
+    activity = ["account_id", "returned_activity"]
+    closest = (
+        efforts.groupBy(*activity, "segment")
+        .agg(F.max(F.when(on_the_day & share.between(likely_share, 1), share)).alias("best"), F.count("*").alias("laps"))
+        .where(F.col("best").isNotNull())
+        .groupBy(*activity)
+        .agg(F.max(F.struct("best", "segment", "laps")).alias("closest"))
+    )
+    verdict = (
+        F.when(on_the_day & (share > 1), "inconsistent")
+        .when(F.col("segment") == F.col("closest.segment"), F.when(F.col("closest.laps") > 1, "ambiguous").otherwise("likely"))
+        .when(share.isNotNull() & (F.col("record_speed") < F.col("activity_avg_speed")), "unlikely")
+        .otherwise("unknown")
+    )
+    return lookup(efforts, closest, activity, "left").select(
+        "returned_segment", *activity, "activity_max_speed", "record_speed", "share_of_max", verdict.alias("verdict")
+    )
+
+
+def performances(effort_responses: DataFrame) -> DataFrame:
+    """Each effort's own time and speed, beside its account's record and all other efforts on the segment.
+
+    The stored details lack that time, so it comes from the newest usable response about the effort.
+    Efforts without a segment, a length or a whole positive number of seconds are left out. Ranks are running
+    counts over the distinct times, so a segment with a third of all efforts is never sorted in one task.
+    """
+    timed = replace(EFFORT, payload=T.StructType([*EFFORT.payload, T.StructField("elapsed_time", T.VariantType())]))
+    reported = F.col("payload.elapsed_time")
+    seconds = F.when(F.schema_of_variant(reported) == "BIGINT", reported.try_cast("long"))
+    newest = latest_details(usable(effort_responses, timed).withColumn("elapsed_time", seconds))
+    elapsed, record = F.col("elapsed_time"), F.col("segment_pr_time")
+    efforts = materialize(
+        on_segments(newest)
+        .where((F.col("segment_distance") > 0) & (elapsed > 0))
         .select(
-            "returned_segment",
             "account_id",
-            "returned_activity",
-            "activity_max_speed",
-            "record_speed",
-            "share_of_max",
-            verdict.alias("verdict"),
+            F.col("returned_segment").alias("effort_id"),
+            F.col("returned_activity").alias("activity_id"),
+            *SEGMENT,
+            elapsed,
+            (F.col("segment_distance") / elapsed).alias("speed"),
+            F.when(record > 0, elapsed - record).alias("seconds_behind_pr"),
         )
     )
+
+    def standings(*field: str) -> DataFrame:
+        times = efforts.groupBy(*field, elapsed).agg(F.count("*").alias("equal"))
+        return in_order(times, field, ["elapsed_time"]).with_earlier(quicker=total("equal")).rows
+
+    own_time, any_time = ["account_id", *SEGMENT, "elapsed_time"], [*SEGMENT, "elapsed_time"]
+    personal = standings("account_id", *SEGMENT).select(*own_time, (F.col("quicker") + 1).alias("personal_rank"))
+    fields = lookup(standings(*SEGMENT), efforts.groupBy(*SEGMENT).agg(F.count("*").alias("field_size")), SEGMENT)
+    slower = (F.col("field_size") - F.col("quicker") - F.col("equal")) / F.col("field_size")
+    compared = lookup(lookup(efforts, personal, own_time), fields, any_time)
+    return compared.select(*efforts.columns, "personal_rank", "field_size", slower.alias("share_slower"))

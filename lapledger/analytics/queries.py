@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lapledger.analytics import activities, efforts, routes, segments, training
-from lapledger.schemas import DETAILS, HISTORY
+from lapledger.schemas import DETAILS, EFFORT, HISTORY
 from lapledger.sources.dataset import Dataset
 
 
@@ -96,6 +96,14 @@ def max_speed_in_segment(spark: SparkSession, folder: str) -> DataFrame:
     return efforts.top_speed_evidence(Dataset(spark, folder).stored(DETAILS))
 
 
+def effort_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Every effort's own time and speed, compared with its account's record and all efforts on the segment.
+
+    Each lap counts by itself. Equal times share a ``personal_rank``, and don't count as slower.
+    """
+    return efforts.performances(Dataset(spark, folder).responses(EFFORT))
+
+
 def segment_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Write a table with one row per segment."""
     data = Dataset(spark, folder)

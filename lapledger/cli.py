@@ -4,25 +4,27 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from datetime import datetime
 from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lapledger.catalog import all_queries
 from lapledger.limits import RUN_BUDGET
-from lapledger.maintenance import deletions, edits, repairs
+from lapledger.maintenance import deletions, edits, repairs, retention
 from lapledger.monitoring import consistency, failures
-from lapledger.plans.rebuild import import_rows
+from lapledger.plans import backfill, rebuild
 from lapledger.plans.sync import run_sync
 from lapledger.schemas import ACTIVITY, EFFORT, LISTING, STORED_TABLES
 from lapledger.session import build_session
+from lapledger.sources.api import Api
 from lapledger.sources.dataset import Dataset
 from lapledger.sources.http import Client
-from lapledger.sources.lake import Lake
+from lapledger.sources.lake import TABLE_FORMATS, Lake
 from lapledger.sources.live import Landing, LiveApi
 from lapledger.sources.tables import Table
 from lapledger.streaming import ingest
-from lapledger.streaming.runner import response_streams
+from lapledger.streaming.runner import Inbox
 
 # Every retry lands as an attempt, and one outage shouldn't park a key: it takes three failed runs.
 PARK_AFTER_ATTEMPTS = 3 * (1 + Client.retries)
@@ -43,45 +45,78 @@ MAINTENANCE_JOBS = {
 }
 
 
+def _lake(spark: SparkSession, options: argparse.Namespace) -> Lake:
+    return Lake.under(spark, options.root, options.table_format)
+
+
+def _landed(spark: SparkSession, options: argparse.Namespace) -> Dataset:
+    return Dataset(spark, options.responses or options.root)
+
+
+def _api(spark: SparkSession, options: argparse.Namespace, **settings) -> Api:
+    if not options.api_url:
+        return _landed(spark, options).api
+    client = Client(options.api_url, resolve_name(options.tokens))
+    return LiveApi(spark.read.parquet(options.accounts), client, Landing(spark, options.root), **settings)
+
+
 def _sync(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    if options.api_url:
-        client = Client(options.api_url, resolve_name(options.tokens))
-        accounts = spark.read.parquet(options.accounts)
-        api = LiveApi(accounts, client, Landing(spark, options.root), max_pages=options.max_pages)
-    else:
-        api = Dataset(spark, options.responses or options.root).api
-    parked = _parked_keys(spark, options.root)
+    api, parked = _api(spark, options, max_pages=options.max_pages), _parked_keys(spark, options.root)
     skipped = parked.read() if parked.exists() else None
-    return run_sync(Lake.under(spark, options.root), api, budget=options.budget, parked=skipped)
+    return run_sync(_lake(spark, options), api, budget=options.budget, parked=skipped)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    lake, streams = Lake.under(spark, options.root), response_streams(spark, options.responses or options.root)
+    lake, inbox = _lake(spark, options), Inbox(spark, options.responses or options.root)
     if options.stage == "activities":
-        job = ingest.ingest_activities(streams(LISTING), lake)
+        job = ingest.ingest_activities(inbox, lake)
     elif options.stage == "efforts":
-        job = ingest.ingest_efforts(streams(ACTIVITY), lake.efforts)
+        job = ingest.ingest_efforts(inbox, lake.efforts)
     else:
-        job = ingest.ingest_details(streams(EFFORT), lake.details, Table(spark, f"{options.root}/quarantine"))
+        job = ingest.ingest_details(inbox, lake.details, Table(spark, f"{options.root}/quarantine"))
     job.start(f"{options.root}/checkpoints/{options.stage}", options.every).awaitTermination()
     return consistency.all_key_counts(lake.snapshot())
 
 
+def _reconcile(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return rebuild.reconcile(_lake(spark, options), _landed(spark, options).listings())
+
+
+def _backfill(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return backfill.expand_from_history(_lake(spark, options), _api(spark, options), budget=options.budget)
+
+
+def _rebuild(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return rebuild.refetch_detail_sample(_lake(spark, options), _api(spark, options), sample_size=options.sample)
+
+
 def _maintain(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    landed = Dataset(spark, options.responses or options.root)
-    return MAINTENANCE_JOBS[options.job](Lake.under(spark, options.root), landed, _parked_keys(spark, options.root))
+    job = MAINTENANCE_JOBS[options.job]
+    return job(_lake(spark, options), _landed(spark, options), _parked_keys(spark, options.root))
+
+
+def _rollback(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    set_aside = Lake.under(spark, f"{options.root}/rolled_back", options.table_format)
+    return retention.roll_back(_lake(spark, options), set_aside, options.restore_point)
 
 
 def _import(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    spec, table = next(pair for pair in Lake.under(spark, options.root).items() if pair[0].name == options.table)
+    spec, table = next(pair for pair in _lake(spark, options).items() if pair[0].name == options.table)
     rows = spark.read.load(options.source, options.format)
-    return import_rows(table, spec, rows, options.account_id).groupBy("account_id").count()
+    return rebuild.import_rows(table, spec, rows, options.account_id).groupBy("account_id").count()
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return all_queries()[options.name](spark, options.root)
 
 
+def _instant(text: str) -> datetime:
+    instant = datetime.fromisoformat(text.replace("Z", "+00:00"))
+    if instant.tzinfo is None:
+        raise argparse.ArgumentTypeError("the time needs a Z or an offset")
+    return instant
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lapledger", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -90,25 +125,30 @@ def _parser() -> argparse.ArgumentParser:
     def command(name: str, run, purpose: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=purpose, description=purpose)
         added.add_argument("--root", required=True, help="the folder that holds the tables")
-        added.add_argument("--output", help="write the whole result to this new Parquet folder instead of showing it")
-        added.set_defaults(run=run)
+        if run:
+            added.add_argument("--output", help="write the whole result to this new Parquet folder instead of showing it")
+        added.set_defaults(run=run, api_url=None)
         return added
 
     sync = command("sync", _sync, "run one sync, against the API or from landed responses")
     sync.add_argument("--budget", type=int, default=RUN_BUDGET, help="keyed calls per account")
-    sync.add_argument("--api-url", help="base address of the API; without it, landed responses are used")
-    sync.add_argument("--accounts", help="Parquet table with the account_id of each account to call for")
-    sync.add_argument("--tokens", metavar="MODULE:FUNCTION", help="gives the bearer token for an account id")
-    sync.add_argument("--max-pages", type=int, help="listing pages per account; all by default")
+    sync.add_argument("--max-pages", type=int, help="list only this many of each account's newest pages")
 
     stream = command("stream", _stream, "store landed responses with a stream that resumes where it stopped")
     stream.add_argument("stage", choices=["activities", "efforts", "details"])
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, as in '1 minute'; else stop when caught up")
 
+    reconcile = command("reconcile", _reconcile, "reset the ledger to the latest landed listing, and complete the history")
+    backfiller = command("backfill", _backfill, "fetch the efforts of the history's unexpanded activities")
+    backfiller.add_argument("--budget", type=int, help="calls per account; all that are needed by default")
+    rebuilder = command("rebuild", _rebuild, "replace the detail table by the details that can be fetched now")
+    rebuilder.add_argument("--sample", type=int, help="only this many of each account's newest efforts")
+
     maintain = command("maintain", _maintain, "change the stored tables with a maintenance job")
     maintain.add_argument("job", choices=MAINTENANCE_JOBS)
-    for reader in (sync, stream, maintain):
-        reader.add_argument("--responses", help="the folder with the landed responses, if not the root")
+    rollback = command("rollback", _rollback, "move all rows ingested after a time to <root>/rolled_back")
+    rollback.add_argument("restore_point", type=_instant, metavar="TIME", help="as in 2024-06-01T00:00:00Z")
+    unused = command("unused", None, "print the folders of replaced data, which can be deleted while no job writes")
 
     importer = command("import", _import, "take over a table that was kept elsewhere")
     importer.add_argument("table", choices=[spec.name for spec in STORED_TABLES])
@@ -116,8 +156,19 @@ def _parser() -> argparse.ArgumentParser:
     importer.add_argument("--format", default="parquet", help="any format that the session can read")
     importer.add_argument("--account-id", type=int, help="the owner, if the table has no account_id")
 
-    query = command("query", _query, "run a report, or try a job on a working copy of the tables")
+    query = command("query", _query, "run a report, or try a job on a working copy of the Parquet tables")
     query.add_argument("name", choices=all_queries(), metavar="NAME")
+
+    callers = [sync, backfiller, rebuilder]
+    readers = [*callers, stream, reconcile, maintain]
+    for caller in callers:
+        caller.add_argument("--api-url", help="base address of the API; without it, landed responses are used")
+        caller.add_argument("--accounts", help="Parquet table with the account_id of each account to call for")
+        caller.add_argument("--tokens", metavar="MODULE:FUNCTION", help="gives the bearer token for an account id")
+    for reader in readers:
+        reader.add_argument("--responses", help="the folder with the landed responses, if not the root")
+    for keeper in [*readers, rollback, unused, importer]:
+        keeper.add_argument("--table-format", choices=TABLE_FORMATS, default="parquet", help="of the four stored tables")
     return parser
 
 
@@ -127,7 +178,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.command == "list":
         print("\n".join(f"{name:26}{inspect.getdoc(query).splitlines()[0]}" for name, query in all_queries().items()))
         return
-    if options.command == "sync" and options.api_url and not (options.accounts and options.tokens):
+    if options.command == "unused":
+        for table in _lake(build_session(), options):
+            for folder in table.unused_folders():
+                print(folder)
+        return
+    if options.api_url and not (options.accounts and options.tokens):
         parser.error("--api-url needs --accounts and --tokens")
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")

@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers don't offer, on any Hadoop file system."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -25,7 +27,19 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(handle) or ()]
 
 
-def is_small_file(spark: SparkSession, path: str, max_bytes: int) -> bool:
-    """Whether the path is one file, not a folder, of at most this size."""
+def exists(spark: SparkSession, path: str) -> bool:
+    system, handle = hadoop_path(spark, path)
+    return system.exists(handle)
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    system, handle = hadoop_path(spark, path)
+    return system.getContentSummary(handle).getLength()
+
+
+def create_file(spark: SparkSession, path: str, text: str = "") -> None:
+    """Write a small new file. One that exists is an error."""
     system, handle = hadoop_path(spark, path)
-    return system.isFile(handle) and system.getFileStatus(handle).getLen() <= max_bytes
+    with closing(system.create(handle, False)) as file:
+        file.write(bytearray(text.encode()))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.functions.dates import utc_now
-from lapledger.operators.joins import lookup, salted_join
+from lapledger.operators.columns import stack
+from lapledger.operators.joins import lookup, salted_join, unstored
 from lapledger.operators.ordered import highest, in_order, total
 from lapledger.operators.ranking import first_ingested, last_per_key
 from lapledger.schemas import ACTIVITY_FIELDS, CALL_ORDER, EFFORT, HISTORY, SIGHTING_ORDER
@@ -19,29 +20,35 @@ from lapledger.sources.tables import Table
 def merge_listings(history: Table, listings: DataFrame, *, run_at: datetime | None = None) -> DataFrame:
     """Upsert each activity's latest sighting, leaving one row per activity.
 
-    A stored row is updated only by a sighting that is newer and differs. Returns the merged rows
-    with the ``action`` taken: inserted, updated or kept.
+    A stored row is updated only by a sighting that is newer and differs. The table is rewritten only if a
+    row is updated or repeated; mere inserts are appended. Returns the merged rows with the ``action``
+    taken: inserted, updated or kept.
     """
-    stored = first_ingested(history.read(), HISTORY.account_key)
+    key, all_rows = HISTORY.account_key, history.read()
+    stored = first_ingested(all_rows, key)
     fields = F.struct(*ACTIVITY_FIELDS)
-    incoming = latest_sightings(listings).select(*HISTORY.account_key, "fetched_at", fields.alias("incoming"))
+    incoming = latest_sightings(listings).select(*key, "fetched_at", fields.alias("incoming"))
     edited = (F.col("fetched_at") > F.col("ingested_at")) & (F.col("incoming") != fields)
-    action = F.when(F.col("ingested_at").isNull(), "inserted").when(edited, "updated").otherwise("kept")
-
     new_values = {
         **{name: F.col("incoming")[name] for name in ACTIVITY_FIELDS},
         "ingest_file_name": F.lit(HISTORY.label),
         "ingested_at": F.lit(run_at or utc_now()),
     }
-    kept = F.col("action") == "kept"
-    merged = materialize(
-        stored.join(incoming, list(HISTORY.account_key), "full")
-        .withColumn("action", action)
-        .withColumns({name: F.when(kept, F.col(name)).otherwise(new) for name, new in new_values.items()})
+    changes = materialize(
+        incoming.join(stored, list(key), "left")
+        .withColumn("action", F.when(F.col("ingested_at").isNull(), "inserted").when(edited, "updated"))
+        .where(F.col("action").isNotNull())
+        .withColumns(new_values)
         .select(*stored.columns, "action")
     )
-    history.overwrite(merged.drop("action"))
-    return merged.select(*HISTORY.account_key, *ACTIVITY_FIELDS, "action")
+
+    repeats = all_rows.groupBy(*key).count().where(F.col("count") > 1)
+    if changes.where(F.col("action") == "updated").isEmpty() and repeats.isEmpty():
+        history.append_if_any(changes.drop("action"))
+    else:
+        history.overwrite(stack([unstored(stored, changes, key), changes.drop("action")]))
+    merged = history.read().join(changes.select(*key, "action"), list(key), "left")
+    return merged.select(*key, *ACTIVITY_FIELDS, F.coalesce("action", F.lit("kept")).alias("action"))
 
 
 def versions(listings: DataFrame) -> DataFrame:

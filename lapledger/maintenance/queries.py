@@ -1,10 +1,18 @@
 """The maintenance jobs, run on a working copy of a dataset folder."""
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lapledger.maintenance import deletions, edits, repairs
+from lapledger.maintenance import deletions, edits, repairs, retention
+from lapledger.operators.columns import tally
 from lapledger.schemas import DETAILS, EFFORT, EFFORTS, HISTORY
+from lapledger.scratch import materialize
 from lapledger.sources.dataset import Dataset
+from lapledger.sources.lake import Lake, Snapshot
+
+RESTORE_POINT = datetime(2024, 6, 1, tzinfo=timezone.utc)
 
 
 def upsert_activity_edits(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,3 +72,33 @@ def overwrite_typed_details(spark: SparkSession, folder: str) -> DataFrame:
     """
     typed = repairs.retype_details(Dataset(spark, folder).working_table(DETAILS))
     return typed.select("account_id", *typed.drop("account_id").columns)
+
+
+def rollback_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """Take all four tables back to ``RESTORE_POINT``, setting the later rows aside.
+
+    A key that was merely written again after it keeps its older rows, and isn't reopened.
+    """
+    data = Dataset(spark, folder)
+    return retention.roll_back(data.working_lake(), Lake.under(spark, f"{data.workspace}/rolled_back"), RESTORE_POINT)
+
+
+def expire_replaced_data(spark: SparkSession, folder: str) -> DataFrame:
+    """An expiry drill: load, de-duplicate and append to each table, expire, and count with a plain reader.
+
+    ``rows_plain`` equals ``rows_current`` if the expiry removed just the replaced first load.
+    """
+    data, early = Dataset(spark, folder), F.col("ingested_at") < RESTORE_POINT
+    lake, replaced = Lake.under(spark, data.workspace), []
+    for table, rows in zip(lake, data.snapshot()):
+        replaced.append(table.append(rows.where(early)))
+        table.overwrite(table.read().distinct())
+        table.append(rows.where(~early))
+
+    group = ["table_name", "account_id"]
+    first_load, current = Snapshot(*replaced).stacked_keys(), lake.snapshot().stacked_keys()
+    counts = materialize(tally(group, rows_replaced=first_load, rows_current=current))
+    retention.expire(lake)
+    plain = Snapshot(*[spark.read.parquet(table.location) for table in lake]).stacked_keys()
+    found = plain.groupBy(*group).agg(F.count("*").alias("rows_plain"), F.max("ingested_at").alias("newest_ingested_at"))
+    return counts.join(found, group, "left").fillna(0, ["rows_plain"])

@@ -16,7 +16,6 @@ from lapledger.scratch import materialize
 from lapledger.sources.api import Api
 from lapledger.sources.flatten import effort_rows, placeholders, real_efforts, with_joint_id
 from lapledger.sources.lake import ROW_KEY, Lake
-from lapledger.sources.responses import latest_answers
 from lapledger.sources.tables import Table
 
 
@@ -32,7 +31,7 @@ def resolve_placeholders(efforts: Table, api: Api, *, run_at: datetime | None =
     marked = materialize(counts.where(F.col("placeholders") > 0))
 
     calls = requests_for(marked.where(F.col("stored_efforts") == 0), "activity_id")
-    answered = real_efforts(effort_rows(latest_answers(api.fetch(ACTIVITY, calls), ACTIVITY)))
+    answered = real_efforts(effort_rows(api.answer(ACTIVITY, calls).chosen))
     found = materialize(
         answered.where(F.col("activity_id") == F.col("request_key")).select(*EFFORTS.account_key).distinct()
     )

@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,6 +37,11 @@ def align(rows: DataFrame, schema: T.StructType) -> DataFrame:
     return rows.select(*[column(field) for field in schema])
 
 
+def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """An empty frame that the optimizer knows to be empty."""
+    return align(spark.range(0).drop("id"), schema).limit(0)
+
+
 def stamp(
     rows: DataFrame, spec: TableSpec, run_at: datetime | None = None, extra: Sequence[str] = ()
 ) -> DataFrame:

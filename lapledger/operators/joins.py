@@ -19,6 +19,12 @@ def _key_hash(rows: DataFrame, on: Sequence[str]) -> Column:
     return F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in on])
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark knows the rows, from the size of their files, to be few enough to broadcast."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
 def lookup(rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, where one key may be very frequent, to a frame with few rows per key.
 
@@ -36,8 +42,11 @@ def salted_join(rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str
 
     Those compress so well that Spark's check for oversized partitions misses them. A pass over the key
     columns finds the keys with more than one partition's share of the rows. Their rows stay as spread
-    out as they were read, and only their partners are replicated.
+    out as they were read, and only their partners are replicated. Filter ``rows`` beforehand: no later
+    filter is pushed past the salt.
     """
+    if fits_broadcast(per_key):
+        return lookup(rows, per_key, on, how)
     salts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SALTS)
     key_hash = _key_hash(rows, on)
     commonest = F.call_function("approx_top_k", key_hash, F.lit(salts), F.lit(10 * salts))
@@ -67,6 +76,16 @@ def unstored(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFram
     return rows.join(stored.select(*key).distinct(), list(key), "left_anti").select(*rows.columns)
 
 
+def in_range_of(batch: DataFrame, column: str) -> Column:
+    """A filter for the range of values that a materialized batch has in a column.
+
+    It reaches the scan, which then skips the files and row groups that lie outside. As ids grow with time,
+    a batch of recent ones touches little of a large table.
+    """
+    low, high = batch.agg(F.min(column), F.max(column)).toArrow().to_pylist()[0].values()
+    return F.col(column).between(F.lit(low), F.lit(high))
+
+
 def keys_named_by(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The distinct stored keys that occur in a materialized batch.
 

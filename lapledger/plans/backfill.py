@@ -26,11 +26,12 @@ from lapledger.sources.tables import Table
 
 
 def expand_from_history(
-    lake: Lake, api: Api, *, budget: int = RUN_BUDGET, run_at: datetime | None = None
+    lake: Lake, api: Api, *, budget: int | None = RUN_BUDGET, run_at: datetime | None = None
 ) -> DataFrame:
     """Expand activities of the history, which reaches those that the ledger lacks.
 
     Reports each account's effort rows before and after the write, so that the load can be checked.
+    Without a budget, all of them are asked for.
     """
     history, efforts_before = lake.history.read(), lake.efforts.read()
     stage = expand_activities(lake, api, flatten.ledger_rows(history), budget=budget, run_at=run_at)
@@ -49,9 +50,9 @@ def land_pending(stored: Snapshot, api: Api, landing: Table, base_url: str) -> D
     """Request every pending activity and effort once and land the raw answer, whatever it is."""
 
     def answers(endpoint: Endpoint, pending: DataFrame) -> DataFrame:
-        calls = materialize(pending)
-        newest = last_per_key(api.fetch(endpoint, calls), REQUEST, CALL_ORDER)
-        return calls.join(newest, list(REQUEST), "left").select(
+        newest, requests = api.answer(endpoint, materialize(pending), lambda raw, _: last_per_key(raw, REQUEST, CALL_ORDER))
+        attempted = F.col("called") | F.col("response_id").isNotNull()
+        return requests.join(newest, list(REQUEST), "left").where(attempted).select(
             "account_id",
             F.lit(endpoint.name).alias("endpoint"),
             "request_key",
@@ -77,13 +78,14 @@ def fetch_all_details(
 ) -> DataFrame:
     """Fetch every missing detail, each in the earliest quota window from ``start`` on that is free.
 
-    Details are stored, keys without a usable answer go to ``errors``, and every call is reported.
-    A live source needs a ``max_wait`` that reaches the last window, or the later keys go unanswered.
+    Details are stored, and keys whose one call brought no usable answer go to ``errors``. Every key is
+    reported. One whose window lies beyond a live source's ``max_wait`` isn't called, and is ``deferred``.
     """
+    start = start or utc_now()
     pending = pending_efforts(lake.efforts.read(), lake.details.read())
-    called = _call(api, EFFORT, schedule(pending, quota, start or utc_now()))
+    called = _call(api, EFFORT, schedule(pending, quota, start, api.quota_used(quota, start)))
     insert_new_details(lake.details, called.where("fetched"), run_at)
-    errors.append(called.where(~F.col("fetched")).select(*REQUEST, "window_start", "status", "error"))
+    errors.append(called.where("called AND NOT fetched").select(*REQUEST, "window_start", "status", "error"))
     return called.select(
         "account_id",
         F.col("request_key").alias("segment_id"),
@@ -92,6 +94,7 @@ def fetch_all_details(
         "fetched",
         F.col("payload.name").alias("segment_name"),
         F.col("payload.athlete_segment_stats.pr_elapsed_time").alias("segment_pr_time"),
+        (~F.col("called") & ~F.col("fetched")).alias("deferred"),
     )
 
 
@@ -123,11 +126,11 @@ def drain(lake: Lake, api: Api, *, budget: int = RUN_BUDGET, run_at: datetime |
     efforts = flatten.effort_rows(activity_calls.where("fetched"))
     details = flatten.detail_rows(effort_calls.where("fetched"))
     run = ["account_id", "run_no"]
-    all_calls = stack(calls.select(*run, "fetched") for calls in (activity_calls, effort_calls))
+    all_calls = stack(calls.where("called").select(*run, "fetched") for calls in (activity_calls, effort_calls))
     return tally(
         run,
-        activity_calls=activity_calls,
-        effort_calls=effort_calls,
+        activity_calls=activity_calls.where("called"),
+        effort_calls=effort_calls.where("called"),
         failed_calls=all_calls.where(~F.col("fetched")),
         effort_rows_added=_in_first_run(efforts_added, efforts, EFFORTS),
         details_added=_in_first_run(details_added, details, DETAILS),
@@ -135,9 +138,9 @@ def drain(lake: Lake, api: Api, *, budget: int = RUN_BUDGET, run_at: datetime |
 
 
 def _call(api: Api, endpoint: Endpoint, queue: DataFrame) -> DataFrame:
-    """Every queued call with its outcome, and whether it ``fetched`` a usable answer."""
-    calls = materialize(queue)
-    called = outcomes(calls, api.fetch(endpoint, calls), endpoint)
+    """Every queued key with its outcome, whether it was ``called``, and whether it ``fetched`` a usable answer."""
+    chosen, requests = api.answer(endpoint, materialize(queue), outcomes)
+    called = requests.join(chosen, list(REQUEST), "left")
     return materialize(called.withColumn("fetched", F.col("payload").isNotNull()))
 
 

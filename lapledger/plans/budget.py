@@ -31,11 +31,17 @@ def pending_efforts(efforts: DataFrame, details: DataFrame) -> DataFrame:
     return missing_keys(requests_for(efforts, "segment_id"), requests_for(details, "returned_segment"), REQUEST)
 
 
-def within_budget(pending: DataFrame, budget: int, spent: DataFrame | None = None) -> DataFrame:
-    """Each account's highest pending keys: ``budget`` of them, less one per row it has in ``spent``."""
+def within_budget(pending: DataFrame, budget: int | None, spent: DataFrame | None = None) -> DataFrame:
+    """Each account's highest pending keys: ``budget`` of them, less what it has ``spent``. None takes all.
+
+    A row of ``spent`` stands for one call, or for as many as a column ``calls`` says.
+    """
+    if budget is None:
+        return pending.select(*REQUEST)
     chosen = top_per_group(pending, ["account_id"], [F.desc("request_key")], budget, "call_no")
     if spent is not None:
-        used = spent.groupBy("account_id").agg(F.count("*").alias("spent"))
+        calls = F.sum(F.coalesce("calls", F.lit(1))) if "calls" in spent.columns else F.count("*")
+        used = spent.groupBy("account_id").agg(calls.alias("spent"))
         chosen = chosen.join(used, "account_id", "left").where(F.col("call_no") + F.zeroifnull("spent") <= budget)
     return chosen.select(*REQUEST)
 

@@ -6,6 +6,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapledger.functions.dates import utc_now
 from lapledger.monitoring.failures import park
 from lapledger.operators.columns import stack_labelled, tally, without_run_time
 from lapledger.plans import backfill, budget, rebuild, store, sync
@@ -38,6 +39,15 @@ def sync_skip_parked(spark: SparkSession, folder: str) -> DataFrame:
     return sync.run_sync(data.working_lake(), data.api, parked=parked.read())
 
 
+def sync_within_quota(spark: SparkSession, folder: str) -> DataFrame:
+    """The same run with only the calls that each account's landed calls leave of its two quotas.
+
+    An account's clock stands at its latest call. One without ``allowance`` isn't even listed.
+    """
+    data = Dataset(spark, folder)
+    return sync.run_within_quota(data.working_lake(), data.responses)
+
+
 def sync_activities(spark: SparkSession, folder: str) -> DataFrame:
     """The first stage alone: the listed activities that it appends to the history.
 
@@ -152,7 +162,7 @@ def fetch_throttled(spark: SparkSession, folder: str) -> DataFrame:
     """
     data = Dataset(spark, folder)
     errors = data.output("failed_efforts")
-    return backfill.fetch_all_details(data.working_lake(), data.api, errors, start=BACKFILL_START)
+    return backfill.fetch_all_details(data.working_lake(), data.api, errors, start=BACKFILL_START).drop("deferred")
 
 
 def drain_backlog(spark: SparkSession, folder: str) -> DataFrame:
@@ -186,6 +196,25 @@ def rebuild_details(spark: SparkSession, folder: str) -> DataFrame:
     return without_run_time(rebuild.refetch_detail_sample(data.working_lake(), data.api))
 
 
+def manual_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Reconcile, backfill all efforts and rebuild all details, with each table's rows before and after.
+
+    These are the commands ``reconcile``, ``backfill`` and ``rebuild``. Each opens the tables anew, and no
+    budget applies.
+    """
+    data, run_at = Dataset(spark, folder), utc_now()
+    rebuild.reconcile(data.working_lake(), data.listings(), run_at=run_at)
+    backfill.expand_from_history(data.working_lake(), data.api, budget=None, run_at=run_at)
+    rebuild.refetch_detail_sample(data.working_lake(), data.api, sample_size=None, run_at=run_at)
+    after = data.working_lake().snapshot().stacked_keys()
+    return tally(
+        ["table_name", "account_id"],
+        rows_before=data.snapshot().stacked_keys(),
+        rows_after=after,
+        rows_new=after.where(F.col("ingested_at") == run_at),
+    )
+
+
 def replay_efforts(spark: SparkSession, folder: str) -> DataFrame:
     """A new effort table from all landed activity responses.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lapledger.functions.dates import utc_now
 from lapledger.operators.columns import align, stack, stamp, tally
-from lapledger.operators.joins import matching, not_matching
+from lapledger.operators.joins import lookup, not_matching
 from lapledger.operators.ranking import last_per_key, top_per_group
 from lapledger.plans.budget import requests_for, within_budget
 from lapledger.schemas import ACTIVITY, CALL_ORDER, DETAILS, EFFORT, EFFORTS, HISTORY, LEDGER, TableSpec
@@ -42,11 +42,11 @@ def reconcile(lake: Lake, listings: DataFrame, *, run_at: datetime | None = None
     run_at = run_at or utc_now()
     ledger_before, history_before = lake.ledger.read(), lake.history.read()
     listings = materialize(listings)
-    latest_runs = last_per_key(listings.drop("payload"), ["account_id"], CALL_ORDER)
-    current_pages = matching(listings, latest_runs, RUN)
+    latest_runs = last_per_key(listings.drop("payload"), ["account_id"], CALL_ORDER).select(*RUN)
+    current_pages = lookup(listings, latest_runs, RUN)
     listed = materialize(first_sightings(current_pages, ["page_no", "response_id", "position"]))
 
-    untouched = align(not_matching(ledger_before, listings, ["account_id"]), LEDGER.schema)
+    untouched = align(lookup(ledger_before, latest_runs, ["account_id"], "left_anti"), LEDGER.schema)
     ledger_after = lake.ledger.overwrite(stack([untouched, stamp(ledger_rows(listed), LEDGER, run_at)]))
     lake.history.append_missing(stamp(listed, HISTORY, run_at), HISTORY.account_key)
     return tally(
@@ -74,15 +74,15 @@ def load_trial_sample(
 
 
 def refetch_detail_sample(
-    lake: Lake, api: Api, *, sample_size: int = 15, run_at: datetime | None = None
+    lake: Lake, api: Api, *, sample_size: int | None = 15, run_at: datetime | None = None
 ) -> DataFrame:
-    """Replace the detail table by the details of each account's newest efforts.
+    """Replace the detail table by the details of each account's newest efforts, or for None of all.
 
     For answers that are really new, give a live source a ``reuse_for`` of zero.
     """
     efforts = requests_for(lake.efforts.read(), "segment_id").distinct()
     calls = materialize(within_budget(efforts, sample_size))
-    details = latest_details(latest_answers(api.fetch(EFFORT, calls), EFFORT))
+    details = latest_details(api.answer(EFFORT, calls).chosen)
     return lake.details.overwrite(stamp(details, DETAILS, run_at))
 
 

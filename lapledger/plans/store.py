@@ -12,16 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.functions.dates import utc_now
-from lapledger.operators.columns import stack, stamp
-from lapledger.operators.joins import keys_named_by, unstored
+from lapledger.operators.columns import stamp
+from lapledger.operators.joins import in_range_of, keys_named_by, missing_keys, unstored
 from lapledger.schemas import DETAILS, EFFORTS, HISTORY, LEDGER, TableSpec
 from lapledger.scratch import materialize
 from lapledger.sources.flatten import effort_rows, latest_details, ledger_rows, with_joint_id
 from lapledger.sources.lake import Lake
 from lapledger.sources.tables import Table
 
-_MAX_BROADCAST_KEYS = 500_000
-
 AfterWrite = Callable[[TableSpec], None]
 """Called once a table is up to date, for progress reports. If it raises, the job stops there."""
 
@@ -41,14 +39,15 @@ def insert_new_activities(
     """Append listed activities, one row each, to the history and then to the ledger, wherever missing.
 
     Both checks share one shuffle of the listing, and only activities that either table lacks are kept.
-    A ``small_batch`` is materialized first and filters the tables' keys, which spares shuffling them all.
+    A ``small_batch`` is materialized first, so that only its range of ids is read and only its ids are shuffled.
     """
     run_at = run_at or utc_now()
     listed = materialize(listed) if small_batch else listed
+    nearby = in_range_of(listed, "activity_ids") if small_batch else None
 
     def stored_ids(table: Table, spec: TableSpec, flag: str) -> DataFrame:
         ids = table.read().select("account_id", F.col(spec.activity_column).alias("activity_ids"))
-        ids = keys_named_by(listed, ids, HISTORY.account_key) if small_batch else ids.distinct()
+        ids = keys_named_by(listed, ids.where(nearby), HISTORY.account_key) if small_batch else ids.distinct()
         return ids.withColumn(flag, F.lit(True))
 
     for_history, for_ledger = F.col("in_history").isNull(), F.col("in_ledger").isNull()
@@ -56,6 +55,7 @@ def insert_new_activities(
         listed.join(stored_ids(lake.history, HISTORY, "in_history"), list(HISTORY.account_key), "left")
         .join(stored_ids(lake.ledger, LEDGER, "in_ledger"), list(HISTORY.account_key), "left")
         .where(for_history | for_ledger)
+        .sortWithinPartitions("activity_ids")
     )
     history = lake.history.append_if_any(stamp(new.where(for_history), HISTORY, run_at))
     after_write(HISTORY)
@@ -65,26 +65,12 @@ def insert_new_activities(
 
 
 def insert_new_efforts(table: Table, answers: DataFrame, run_at: datetime | None = None) -> DataFrame:
-    """Append, once each, the new efforts and placeholders in the answers for pending activities."""
-    pending = F.bool_or(F.col("activity_id") == F.col("request_key")).alias("pending")
-    efforts = effort_rows(answers).groupBy(*EFFORTS.account_key).agg(pending)
-    return _insert_fetched(table, EFFORTS, with_joint_id(materialize(efforts)), run_at)
+    """Append, once each, the answers' efforts and placeholders that the table lacks."""
+    new = missing_keys(effort_rows(answers), table.read(), EFFORTS.account_key)
+    return table.append_if_any(stamp(with_joint_id(new), EFFORTS, run_at))
 
 
 def insert_new_details(table: Table, answers: DataFrame, run_at: datetime | None = None) -> DataFrame:
-    """Append, once each, the new details in the answers for pending efforts."""
-    details = latest_details(answers).withColumn("pending", F.col("returned_segment") == F.col("request_key"))
-    return _insert_fetched(table, DETAILS, materialize(details), run_at)
-
-
-def _insert_fetched(table: Table, spec: TableSpec, rows: DataFrame, run_at: datetime | None) -> DataFrame:
-    """A key is pending because this table lacks it, so its rows are known to be new.
-
-    Only the few rows that an answer gives for some other key are looked up in the table.
-    """
-    strays = rows.where(~F.col("pending"))
-    if count := strays.count():
-        named = F.broadcast(strays) if count <= _MAX_BROADCAST_KEYS else strays
-        stored = keys_named_by(named, table.read(), spec.account_key)
-        rows = stack([rows.where("pending"), materialize(unstored(strays, stored, spec.account_key))])
-    return table.append_if_any(stamp(rows, spec, run_at))
+    """Append, once each, the answers' details that the table lacks."""
+    new = unstored(latest_details(answers), table.read(), DETAILS.account_key)
+    return table.append_if_any(stamp(new, DETAILS, run_at))

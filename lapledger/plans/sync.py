@@ -12,22 +12,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.functions.dates import utc_now
-from lapledger.limits import RUN_BUDGET
+from lapledger.limits import DEFAULT_QUOTA, RUN_BUDGET, Quota
 from lapledger.operators.columns import stack, tally
-from lapledger.operators.joins import unstored
+from lapledger.operators.joins import lookup, unstored
 from lapledger.plans.budget import pending_activities, pending_efforts, within_budget
 from lapledger.plans.store import AfterWrite, insert_new_activities, insert_new_details, insert_new_efforts
 from lapledger.schemas import ACTIVITY, DETAILS, EFFORT, EFFORTS, LISTING, REQUEST, Endpoint
 from lapledger.scratch import materialize
-from lapledger.sources.api import Api
+from lapledger.sources.api import Api, LandedApi
 from lapledger.sources.flatten import first_sightings, placeholders, real_efforts
 from lapledger.sources.lake import Lake
-from lapledger.sources.responses import latest_answers, usable
+from lapledger.sources.pacing import calls_left, quota_used
+from lapledger.sources.responses import Responses, landed_calls, usable
 
 
 class Stage(NamedTuple):
-    """The keys that a stage called and the rows that it appended."""
+    """The keys that a stage found pending, those that it really called, and the rows that it appended."""
 
+    pending: DataFrame
     calls: DataFrame
     added: DataFrame
 
@@ -37,31 +39,30 @@ def expand_activities(
     api: Api,
     known: DataFrame,
     *,
-    budget: int = RUN_BUDGET,
+    budget: int | None = RUN_BUDGET,
+    spent: DataFrame | None = None,
     parked: DataFrame | None = None,
     run_at: datetime | None = None,
 ) -> Stage:
     """Fetch each account's newest ``known`` activities that aren't expanded, and store their efforts."""
     pending = _not_parked(pending_activities(known, lake.efforts.read()), parked, ACTIVITY)
-    calls = materialize(within_budget(pending, budget))
-    answers = latest_answers(api.fetch(ACTIVITY, calls), ACTIVITY)
-    return Stage(calls, insert_new_efforts(lake.efforts, answers, run_at))
+    answers = api.answer(ACTIVITY, materialize(within_budget(pending, budget, spent)))
+    return Stage(pending, answers.calls, insert_new_efforts(lake.efforts, answers.chosen, run_at))
 
 
 def fetch_details(
     lake: Lake,
     api: Api,
     *,
-    budget: int = RUN_BUDGET,
+    budget: int | None = RUN_BUDGET,
     spent: DataFrame | None = None,
     parked: DataFrame | None = None,
     run_at: datetime | None = None,
 ) -> Stage:
     """Fetch and store each account's newest missing details, with the calls that ``spent`` leaves."""
     pending = _not_parked(pending_efforts(lake.efforts.read(), lake.details.read()), parked, EFFORT)
-    calls = materialize(within_budget(pending, budget, spent))
-    answers = latest_answers(api.fetch(EFFORT, calls), EFFORT)
-    return Stage(calls, insert_new_details(lake.details, answers, run_at))
+    answers = api.answer(EFFORT, materialize(within_budget(pending, budget, spent)))
+    return Stage(pending, answers.calls, insert_new_details(lake.details, answers.chosen, run_at))
 
 
 def run_sync(
@@ -75,31 +76,81 @@ def run_sync(
 ) -> DataFrame:
     """Run all three stages for every account, and report per account what was called and added.
 
-    Each stage sees what the earlier ones wrote, and the two that call by key share ``budget``.
+    Each stage sees what the earlier ones wrote, and the two that call by key share ``budget``. A key
+    counts as called once, however often it was retried, and not if the quota left no room for it.
     Missing tables are created. Keys in ``parked`` (see ``monitoring.failures``) aren't called. The
     run may be stopped anywhere and started again: nothing is lost or stored twice.
     """
-    run_at = run_at or utc_now()
-    before = lake.snapshot()
+    known = _accounts(lake, api)
+    listed = first_sightings(usable(api.listings(), LISTING))
+    counted, _ = _run_stages(lake, api, listed, budget, [], parked, run_at or utc_now(), after_write)
+    return tally(["account_id"], known=known, **counted).drop("known")
+
+
+def run_within_quota(
+    lake: Lake,
+    responses: Responses,
+    *,
+    quota: Quota = DEFAULT_QUOTA,
+    now: datetime | None = None,
+    run_at: datetime | None = None,
+) -> DataFrame:
+    """``run_sync`` from landed responses, with each account's budget set to what they leave of its quota.
+
+    That ``allowance`` is taken at ``now``, or without it at the account's latest call. The listing takes one
+    call of it, and an account without any is left alone. ``deferred`` counts the keys that have to wait.
+    """
+    api = LandedApi(responses)
+    used = quota_used(landed_calls(responses), quota, now)
+    accounts = _accounts(lake, api).distinct().join(used, "account_id", "left")
+    allowances = materialize(accounts.select("account_id", calls_left(quota).alias("allowance")))
 
+    allowance, budget = F.col("allowance"), quota.per_window - 1
     listed = first_sightings(usable(api.listings(), LISTING))
+    listed = lookup(listed, allowances.where(allowance > 0).select("account_id"), ["account_id"])
+    unavailable = allowances.select("account_id", (quota.per_window - allowance).alias("calls"))
+    counted, pending = _run_stages(lake, api, listed, budget, [unavailable], None, run_at or utc_now())
+    return allowances.join(tally(["account_id"], known=allowances, pending=pending, **counted), "account_id").select(
+        "account_id",
+        allowance,
+        F.least(allowance, F.lit(1)).alias("listing_calls"),
+        *counted,
+        (F.col("pending") - F.col("activity_calls") - F.col("effort_calls")).alias("deferred"),
+    )
+
+
+def _accounts(lake: Lake, api: Api) -> DataFrame:
+    """Opens all four tables, so an unreadable one stops the run before anything is called or written."""
+    return stack(rows.select("account_id") for rows in (api.accounts(), *lake.snapshot()))
+
+
+def _run_stages(
+    lake: Lake,
+    api: Api,
+    listed: DataFrame,
+    budget: int,
+    spent: list[DataFrame],
+    parked: DataFrame | None,
+    run_at: datetime,
+    after_write: AfterWrite = lambda spec: None,
+) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Returns the rows that each column of the report counts, and the keys that the stages found pending."""
+    shared = {"budget": budget, "parked": parked, "run_at": run_at}
     activities = insert_new_activities(lake, listed, run_at, after_write)
-    efforts = expand_activities(lake, api, lake.ledger.read(), budget=budget, parked=parked, run_at=run_at)
+    efforts = expand_activities(lake, api, lake.ledger.read(), spent=stack(spent) if spent else None, **shared)
     after_write(EFFORTS)
-    details = fetch_details(lake, api, budget=budget, spent=efforts.calls, parked=parked, run_at=run_at)
+    details = fetch_details(lake, api, spent=stack([*spent, efforts.calls]), **shared)
     after_write(DETAILS)
-
-    return tally(
-        ["account_id"],
-        known=stack(rows.select("account_id") for rows in (api.accounts(), *before)),
-        activities_added=activities.history,
-        ledger_added=activities.ledger,
-        activity_calls=efforts.calls,
-        efforts_added=real_efforts(efforts.added),
-        placeholders_added=placeholders(efforts.added),
-        effort_calls=details.calls,
-        details_added=details.added,
-    ).drop("known")
+    counted = {
+        "activities_added": activities.history,
+        "ledger_added": activities.ledger,
+        "activity_calls": efforts.calls,
+        "efforts_added": real_efforts(efforts.added),
+        "placeholders_added": placeholders(efforts.added),
+        "effort_calls": details.calls,
+        "details_added": details.added,
+    }
+    return counted, stack([efforts.pending, details.pending])
 
 
 def _not_parked(pending: DataFrame, parked: DataFrame | None, endpoint: Endpoint) -> DataFrame:

@@ -12,12 +12,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A body can be 60 kB, so the default of 4,096 rows could take 250 MB per task.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
-    # Repeated keys are well-formed JSON, so they shouldn't hide a record from the field profile.
+    # Repeated keys are well-formed JSON, also inside an optional field that is read as a variant.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # Streams accept rows however late, so their state grows and belongs on disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     # One run or micro-batch generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows down plan building.

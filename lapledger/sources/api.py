@@ -1,13 +1,31 @@
 """What the sync jobs need from the API, and a source that answers from landed responses."""
 
-from typing import Protocol
+from collections.abc import Callable
+from datetime import datetime
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from lapledger.limits import Quota
 from lapledger.operators.columns import stack
-from lapledger.operators.joins import salted_join
+from lapledger.operators.joins import fits_broadcast
 from lapledger.schemas import ENDPOINTS, LISTING, REQUEST, Endpoint
-from lapledger.sources.responses import Responses
+from lapledger.sources.responses import Responses, latest_answers
+
+Choice = Callable[[DataFrame, Endpoint], DataFrame]
+"""Reduces raw responses to at most one row per request, judging each request by its own responses alone."""
+
+
+class Answers(NamedTuple):
+    """The ``chosen`` row of each request that has one, and all ``requests`` with whether they were ``called``."""
+
+    chosen: DataFrame
+    requests: DataFrame
+
+    @property
+    def calls(self) -> DataFrame:
+        return self.requests.where("called").drop("called")
 
 
 class Api(Protocol):
@@ -19,13 +37,15 @@ class Api(Protocol):
     def listings(self) -> DataFrame:
         """The responses for all accounts' activity listings."""
 
-    def fetch(self, endpoint: Endpoint, calls: DataFrame) -> DataFrame:
-        """The responses for distinct (``account_id``, ``request_key``) rows.
+    def answer(self, endpoint: Endpoint, requests: DataFrame, choose: Choice = latest_answers) -> Answers:
+        """Ask for materialized, distinct (``account_id``, ``request_key``) rows, as far as the quota allows.
 
-        A key can have any number of them. If ``calls`` has a ``window_start``, a call isn't made
-        before that time.
+        If they have a ``window_start``, each is called once at most, and not before that time.
         """
 
+    def quota_used(self, quota: Quota, now: datetime) -> DataFrame | None:
+        """What the accounts have spent, as in ``pacing.quota_used``; None if the source has no quota."""
+
 
 class LandedApi:
     """Answers from responses that have already landed: no network, no quota and any volume."""
@@ -39,5 +59,17 @@ class LandedApi:
     def listings(self) -> DataFrame:
         return self._responses(LISTING)
 
-    def fetch(self, endpoint: Endpoint, calls: DataFrame) -> DataFrame:
-        return salted_join(self._responses(endpoint), calls.select(*REQUEST), REQUEST, "left_semi")
+    def answer(self, endpoint: Endpoint, requests: DataFrame, choose: Choice = latest_answers) -> Answers:
+        """Few requests filter the responses in the scan. For many, ``choose`` comes before the join.
+
+        Either way only what it keeps of a response is shuffled, and only one row per request and task.
+        """
+        responses, keys = self._responses(endpoint), requests.select(*REQUEST)
+        if fits_broadcast(keys):
+            chosen = choose(responses.join(F.broadcast(keys), list(REQUEST), "left_semi"), endpoint)
+        else:
+            chosen = choose(responses, endpoint).join(keys, list(REQUEST))
+        return Answers(chosen, requests.withColumn("called", F.lit(True)))
+
+    def quota_used(self, quota: Quota, now: datetime) -> None:
+        return None

@@ -20,10 +20,11 @@ class DeltaTable(Table):
         version = self.spark.sql(f"DESCRIBE HISTORY delta.`{self.location}` LIMIT 1").first()["version"]
         return self.spark.read.load(self.location, "delta", versionAsOf=version)
 
-    def _write(self, rows: DataFrame, replace: bool) -> DataFrame:
+    def _write(self, rows: DataFrame, replace: bool, if_any: bool = False) -> DataFrame:
         if replace:
             rows.write.save(self.location, "delta", "overwrite", overwriteSchema=True)
             return self.read()
         rows = materialize(rows)
-        rows.write.save(self.location, "delta", "append", mergeSchema=True)
+        if not (if_any and rows.isEmpty()):
+            rows.write.save(self.location, "delta", "append", mergeSchema=True)
         return rows

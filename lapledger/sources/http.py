@@ -6,10 +6,11 @@ This module imports nothing else from the package, so it can travel to the execu
 import time
 import urllib.error
 import urllib.request
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from http.client import HTTPException
-from itertools import count, groupby, islice
+from itertools import groupby, islice
 from json import loads
 
 import pyarrow as pa
@@ -23,6 +24,11 @@ _ROWS_PER_BATCH = 200
 # Statuses after which the account's further calls in this window would fail as well.
 _ACCOUNT_BLOCKED = (401, 429)
 
+# The error of the one row that stands for an account that couldn't be called at all.
+NO_CREDENTIAL = "no credential for this account"
+
+Limits = tuple[tuple[int, int], tuple[int, int]]
+
 Transport = Callable[[str, Mapping[str, str], float], tuple[int, str | None]]
 """Takes a URL, headers and a timeout, and returns status and body. Raises OSError if no answer came."""
 
@@ -40,6 +46,30 @@ def http_get(url: str, headers: Mapping[str, str], timeout: float) -> tuple[int,
         return answer.status, answer.read().decode("utf-8", "replace")
 
 
+class Meter:
+    """Charges one account's attempts to the quota window and the day in which they are really made.
+
+    ``limits`` has the length in seconds and the allowance of the window and of the day. ``usage`` says
+    what had been spent of each at ``counted_at``.
+    """
+
+    def __init__(self, limits: Limits, counted_at: float, usage: Mapping[str, int | None]) -> None:
+        self._limits = limits
+        spent = [usage["window_used"] or 0, usage["day_used"] or 0]
+        self._used = Counter(dict(zip(self._periods(counted_at), spent)))
+
+    def _periods(self, moment: float) -> list[tuple[int, int]]:
+        return [(kind, int(moment // seconds)) for kind, (seconds, _) in enumerate(self._limits)]
+
+    def charge(self, moment: float) -> bool:
+        """Count an attempt, unless either allowance is spent."""
+        periods = self._periods(moment)
+        if any(self._used[period] >= allowed for period, (_, allowed) in zip(periods, self._limits)):
+            return False
+        self._used.update(periods)
+        return True
+
+
 @dataclass(frozen=True)
 class Client:
     """How to reach the API. ``token_for`` runs on the executors, so no token is ever in a column."""
@@ -53,17 +83,21 @@ class Client:
     clock: Callable[[], float] = time.time
     sleep: Callable[[float], None] = time.sleep
 
-    def call(self, account_id: int, url: str) -> list[dict]:
-        """All attempts at one request. Only a missing answer or a server error is tried again."""
+    def call(self, account_id: int, url: str, meter: Meter | None = None) -> list[dict]:
+        """All attempts at one request that the meter allows. Only a missing answer or a server error is retried."""
         token = self._token(account_id)
         if not token:
-            return [{**self._new_row(account_id), "error": "no credential for this account"}]
-        attempts = [self._attempt(account_id, url, token)]
-        for retry in range(self.retries):
+            return [{**self._new_row(account_id, self.clock()), "error": NO_CREDENTIAL}]
+        attempts = []
+        while len(attempts) <= self.retries:
+            if attempts:
+                self.sleep(self.backoff_seconds * 2 ** (len(attempts) - 1))
+            now = self.clock()
+            if meter and not meter.charge(now):
+                break
+            attempts.append(self._attempt(self._new_row(account_id, now), url, token))
             if attempts[-1]["status"] is not None and attempts[-1]["status"] < 500:
                 break
-            self.sleep(self.backoff_seconds * 2**retry)
-            attempts.append(self._attempt(account_id, url, token))
         return attempts
 
     def _token(self, account_id: int) -> str:
@@ -73,11 +107,10 @@ class Client:
         except LookupError:
             return ""
 
-    def _new_row(self, account_id: int) -> dict:
-        return {"account_id": account_id, "status": None, "fetched_at": int(self.clock() * 1_000_000)}
+    def _new_row(self, account_id: int, now: float) -> dict:
+        return {"account_id": account_id, "status": None, "fetched_at": int(now * 1_000_000)}
 
-    def _attempt(self, account_id: int, url: str, token: str) -> dict:
-        row = self._new_row(account_id)
+    def _attempt(self, row: dict, url: str, token: str) -> dict:
         try:
             status, body = self.transport(url, {"Authorization": f"Bearer {token}"}, self.timeout_seconds)
         except (OSError, HTTPException) as failure:
@@ -87,25 +120,34 @@ class Client:
         return {**row, "status": status, "body": body}
 
 
-def fetch_keys(client: Client, calls: Iterable[dict]) -> Iterator[dict]:
-    """Request each ``url`` once its window has begun. Calls come sorted by window and account."""
+def fetch_keys(client: Client, new_meter: Callable[[dict], Meter], calls: Iterable[dict]) -> Iterator[dict]:
+    """Request each ``url`` once its window has begun. Calls come sorted by window and account.
+
+    When an account is blocked or its retries have used up the window, its other calls there aren't made.
+    """
+    meters: dict[int, Meter] = {}
     for (not_before, account_id), group in groupby(calls, lambda call: (call["not_before"], call["account_id"])):
         if (wait := not_before - client.clock()) > 0:
             client.sleep(wait)
         for call in group:
-            attempts = client.call(account_id, call["url"])
+            if account_id not in meters:
+                meters[account_id] = new_meter(call)
+            attempts = client.call(account_id, call["url"], meters[account_id])
             yield from ({**attempt, "request_key": call["request_key"]} for attempt in attempts)
-            if attempts[-1]["status"] in _ACCOUNT_BLOCKED:
+            if not attempts or attempts[-1]["status"] in _ACCOUNT_BLOCKED or attempts[-1].get("error") == NO_CREDENTIAL:
                 break
 
 
-def fetch_pages(client: Client, url: str, page_size: int, accounts: Iterable[dict]) -> Iterator[dict]:
-    """Request each account's pages until one is short or fails, or ``max_pages`` is reached."""
+def fetch_pages(
+    client: Client, new_meter: Callable[[dict], Meter], url: str, page_size: int, accounts: Iterable[dict]
+) -> Iterator[dict]:
+    """Request each account's pages from ``first_page`` to ``last_page``, until one is short or fails."""
     for account in accounts:
-        for page_no in islice(count(1), account["max_pages"]):
-            attempts = client.call(account["account_id"], f"{url}?per_page={page_size}&page={page_no}")
+        meter = new_meter(account)
+        for page_no in range(account["first_page"], account["last_page"] + 1):
+            attempts = client.call(account["account_id"], f"{url}?per_page={page_size}&page={page_no}", meter)
             yield from ({**attempt, "page_no": page_no} for attempt in attempts)
-            if _page_length(attempts[-1]) < page_size:
+            if not attempts or _page_length(attempts[-1]) < page_size:
                 break
 
 

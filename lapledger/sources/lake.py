@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 
 from lapledger.operators.columns import stack_labelled
 from lapledger.schemas import STORED_TABLES, TableSpec
+from lapledger.sources.delta import DeltaTable
 from lapledger.sources.tables import Table
 
+TABLE_FORMATS = {"parquet": Table, "orc": Table, "delta": DeltaTable}
+
 # Any table's key under common names. Only the effort table needs the second column.
 ROW_KEY = ("first_id", "second_id")
 
@@ -46,14 +49,15 @@ class Lake(NamedTuple):
     details: Table
 
     @classmethod
-    def at(cls, spark: SparkSession, locations: Mapping[str, str], table_type: type[Table] = Table) -> Lake:
-        """Tables at a location each, given by table name."""
-        return cls(*[table_type(spark, locations[spec.name], spec.schema) for spec in STORED_TABLES])
+    def at(cls, spark: SparkSession, locations: Mapping[str, str], table_format: str = "parquet") -> Lake:
+        """Tables in one of the ``TABLE_FORMATS``, at a location each, given by table name."""
+        kind = TABLE_FORMATS[table_format]
+        return cls(*[kind(spark, locations[spec.name], spec.schema, file_format=table_format) for spec in STORED_TABLES])
 
     @classmethod
-    def under(cls, spark: SparkSession, root: str, table_type: type[Table] = Table) -> Lake:
+    def under(cls, spark: SparkSession, root: str, table_format: str = "parquet") -> Lake:
         """Tables in folders of their own name under ``root``."""
-        return cls.at(spark, {spec.name: f"{root}/{spec.name}" for spec in STORED_TABLES}, table_type)
+        return cls.at(spark, {spec.name: f"{root}/{spec.name}" for spec in STORED_TABLES}, table_format)
 
     def items(self) -> list[tuple[TableSpec, Table]]:
         return list(zip(STORED_TABLES, self))

@@ -6,32 +6,38 @@ was written. A retried task repeats its calls, but only one attempt's rows land.
 """
 
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import datetime, timedelta, timezone
 from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from lapledger.functions.identifiers import request_url
-from lapledger.limits import DEFAULT_QUOTA, PAGE_SIZE, Quota
+from lapledger.limits import DEFAULT_QUOTA, PAGE_SIZE, SECONDS_PER_DAY, Quota
 from lapledger.operators.columns import stack
-from lapledger.operators.joins import matching, unstored
-from lapledger.schemas import ENDPOINTS, LISTING, REQUEST, Endpoint
+from lapledger.operators.joins import lookup, matching, unstored
+from lapledger.schemas import ENDPOINTS, INT, LISTING, LONG, REQUEST, Endpoint, struct_of
 from lapledger.scratch import materialize
 from lapledger.sources import http
-from lapledger.sources.pacing import quota_used, schedule
-from lapledger.sources.responses import usable
+from lapledger.sources.api import Answers, Choice
+from lapledger.sources.pacing import calls_left, quota_used, schedule
+from lapledger.sources.responses import landed_calls, latest_answers, usable
 from lapledger.sources.tables import Table
 
 cloudpickle.register_pickle_by_value(http)
 
 
 class Landing:
-    """The three tables of raw responses. They double as error log, attempt counter and quota log."""
+    """The three tables of raw responses. They double as error log, attempt counter and quota log.
+
+    ``bookmarks`` has the ``next_page`` of each account whose listing was left unfinished.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
+        self.bookmarks = Table(spark, f"{root}/listing_bookmarks", struct_of(account_id=LONG, next_page=INT))
         self._tables = {
             endpoint.name: Table(spark, f"{root}/{endpoint.table}", endpoint.response_schema)
             for endpoint in ENDPOINTS
@@ -47,6 +53,9 @@ class Landing:
 class LiveApi:
     """One run's calls for the given accounts, within what each account has left of its quota.
 
+    Every attempt counts, retries too. The listing gets ``listing_share`` of what is left, so that keyed
+    calls go on beside a long one; the next run continues it. ``max_pages`` limits how deep it ever goes.
+
     A call whose quota window begins more than ``max_wait`` from now isn't made, and its key stays
     pending. A key with a usable response from within ``reuse_for`` is answered by that, so a run that
     stopped after fetching costs no quota when it is restarted. Older bodies aren't read at all.
@@ -61,67 +70,104 @@ class LiveApi:
         quota: Quota = DEFAULT_QUOTA,
         page_size: int = PAGE_SIZE,
         max_pages: int | None = None,
+        listing_share: float = 0.5,
         max_wait: timedelta = timedelta(0),
         reuse_for: timedelta = timedelta(days=1),
         tasks: int | None = None,
     ) -> None:
+        if tasks is not None and not 1 <= tasks <= http.MAX_TASKS:
+            raise ValueError(f"response ids can tell 1 to {http.MAX_TASKS} tasks apart, not {tasks}")
+        if not 0 < listing_share <= 1:
+            raise ValueError("listing_share must be above 0 and at most 1")
         self._accounts = accounts.select(F.col("account_id").cast("long")).distinct()
         self._client = client
         self._landing = landing
         self._quota = quota
         self._page_size = page_size
         self._max_pages = max_pages
+        self._listing_share = listing_share
         self._max_wait = max_wait
         self._reuse_for = reuse_for
-        self._tasks = min(tasks or accounts.sparkSession.sparkContext.defaultParallelism, http.MAX_TASKS)
+        self._tasks = tasks or min(accounts.sparkSession.sparkContext.defaultParallelism, http.MAX_TASKS)
         self.run_id = int(client.clock() * 1_000_000)
 
     def accounts(self) -> DataFrame:
         return self._accounts
 
+    def quota_used(self, quota: Quota, now: datetime) -> DataFrame:
+        return quota_used(landed_calls(self._landing.responses), quota, now)
+
     def listings(self) -> DataFrame:
-        allowed = F.least(
-            F.lit(self._max_pages),
-            self._quota.per_window - F.zeroifnull("window_used"),
-            self._quota.per_day - F.zeroifnull("day_used"),
-        )
+        now, bookmarks = self._now(), self._landing.bookmarks.read()
+        first_page = F.coalesce("next_page", F.lit(1))
+        last_page = F.least(first_page + F.ceil(calls_left(self._quota) * self._listing_share) - 1, F.lit(self._max_pages))
         accounts = (
-            self._accounts.join(self._used(self._now()), "account_id", "left")
-            .select("account_id", F.greatest(allowed, F.lit(0)).alias("max_pages"))
+            self._accounts.join(self.quota_used(self._quota, now), "account_id", "left")
+            .join(bookmarks.where(self._within_max_pages()), "account_id", "left")
+            .withColumns({"first_page": first_page, "last_page": last_page})
             .repartition(self._tasks, "account_id")
         )
         url = f"{self._client.base_url.rstrip('/')}/{LISTING.path}"
-        return self._land(LISTING, accounts, partial(http.fetch_pages, self._client, url, self._page_size))
+        fetch = partial(http.fetch_pages, self._client, self._meters(now), url, self._page_size)
+        pages = self._land(LISTING, accounts, fetch)
+        self._move_bookmarks(bookmarks, pages)
+        return pages
 
-    def fetch(self, endpoint: Endpoint, calls: DataFrame) -> DataFrame:
+    def answer(self, endpoint: Endpoint, requests: DataFrame, choose: Choice = latest_answers) -> Answers:
         recent = self._landing.responses(endpoint).where(F.col("fetched_at") > self._now() - self._reuse_for)
-        earlier = materialize(matching(recent, calls, REQUEST))
-        return stack([earlier, self._call(endpoint, unstored(calls, usable(earlier, endpoint), REQUEST))])
+        earlier = materialize(matching(recent.where(F.col("status") == 200), requests, REQUEST))
+        answered = materialize(usable(earlier, endpoint).select(*REQUEST, "response_id"))
+        landed = self._call(endpoint, unstored(requests, answered, REQUEST))
+
+        sent = landed.where(~F.col("error").eqNullSafe(http.NO_CREDENTIAL))
+        called = sent.select(*REQUEST, F.lit(True).alias("called")).distinct()
+        return Answers(
+            choose(stack([lookup(earlier, answered, ["response_id"], "left_semi"), landed]), endpoint),
+            requests.join(called, list(REQUEST), "left").fillna(False, ["called"]),
+        )
+
+    def _within_max_pages(self) -> Column:
+        return F.lit(True) if self._max_pages is None else F.col("next_page") <= self._max_pages
+
+    def _move_bookmarks(self, bookmarks: DataFrame, pages: DataFrame) -> None:
+        """A listing goes on after its last usable page if that was full. Without any, its bookmark stays."""
+        reached = materialize(
+            usable(pages, LISTING)
+            .groupBy("account_id")
+            .agg((F.max("page_no") + 1).alias("next_page"), F.max_by(F.size("payload"), "page_no").alias("length"))
+        )
+        unfinished = reached.where((F.col("length") >= self._page_size) & self._within_max_pages()).drop("length")
+        if not (unfinished.isEmpty() and bookmarks.isEmpty()):
+            self._landing.bookmarks.overwrite(stack([unstored(bookmarks, reached, ["account_id"]), unfinished]))
 
     def _call(self, endpoint: Endpoint, calls: DataFrame) -> DataFrame:
-        now = self._now()
-        if "window_start" not in calls.columns:
-            calls = schedule(calls.select(*REQUEST), self._quota, now, self._used(now))
-        due = (
-            calls.where(F.col("window_start") <= now + self._max_wait)
-            .select(
-                *REQUEST,
-                F.unix_seconds("window_start").alias("not_before"),
-                request_url(self._client.base_url, endpoint, F.col("request_key")).alias("url"),
-            )
-            .repartition(self._tasks, "account_id", "not_before")
+        now, client = self._now(), self._client
+        used = materialize(self.quota_used(self._quota, now))
+        if "window_start" in calls.columns:
+            # Each slot of a given schedule is taken, so a retry would cost another key its call.
+            client = replace(client, retries=0)
+        else:
+            calls = schedule(calls.select(*REQUEST), self._quota, now, used)
+        due = calls.where(F.col("window_start") <= now + self._max_wait).select(
+            *REQUEST,
+            F.unix_seconds("window_start").alias("not_before"),
+            request_url(client.base_url, endpoint, F.col("request_key")).alias("url"),
+        )
+        by_account = (
+            lookup(due, used, ["account_id"], "left")
+            .repartition(self._tasks, "account_id")
             .sortWithinPartitions("not_before", "account_id", F.desc("request_key"))
         )
-        return self._land(endpoint, due, partial(http.fetch_keys, self._client))
+        return self._land(endpoint, by_account, partial(http.fetch_keys, client, self._meters(now)))
+
+    def _meters(self, counted_at: datetime) -> Callable[[dict], http.Meter]:
+        limits = (self._quota.window_seconds, self._quota.per_window), (SECONDS_PER_DAY, self._quota.per_day)
+        return partial(http.Meter, limits, counted_at.timestamp())
 
     def _land(self, endpoint: Endpoint, work: DataFrame, fetch: Callable) -> DataFrame:
         schema = endpoint.response_schema
         responses = work.mapInArrow(partial(http.land, fetch, self.run_id, to_arrow_schema(schema)), schema)
         return self._landing.table(endpoint).append(responses)
 
-    def _used(self, now: datetime) -> DataFrame:
-        calls = stack(self._landing.responses(each).select("account_id", "fetched_at") for each in ENDPOINTS)
-        return quota_used(calls, self._quota, now)
-
     def _now(self) -> datetime:
         return datetime.fromtimestamp(self._client.clock(), timezone.utc)

@@ -1,11 +1,11 @@
 """Rate limiting as data: every call is given its quota window before any is made.
 
-Executors then need no shared counter. Each only has to wait until a call's window has begun.
+Executors then need no shared counter. One task makes an account's calls, each once its window has begun.
 """
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.functions.arithmetic import floor_div
@@ -19,18 +19,38 @@ def in_call_order(pending: DataFrame) -> DataFrame:
     return numbered(pending, ["account_id"], [F.desc("request_key")], "call_no")
 
 
-def quota_used(calls: DataFrame, quota: Quota, now: datetime) -> DataFrame:
-    """Per account, the calls already made in the current window and on the current day."""
-    second, made_at = int(now.timestamp()), F.col("fetched_at")
-    day_start = F.timestamp_seconds(F.lit(second - second % SECONDS_PER_DAY))
-    window_start = F.timestamp_seconds(F.lit(second - second % quota.window_seconds))
+def quota_used(calls: DataFrame, quota: Quota, now: datetime | None) -> DataFrame:
+    """Per account, the ``landed_calls`` already made in the current window and on the current day.
+
+    Without ``now``, each account's clock stands at its latest call.
+    """
+    made_at = F.unix_seconds("fetched_at")
+    if now is None:
+        latest = calls.groupBy("account_id").agg(F.max(made_at).alias("now"))
+        calls, second = lookup(calls, latest, ["account_id"]), F.col("now")
+    else:
+        second = F.lit(int(now.timestamp()))
+
+    def in_current(seconds: int) -> Column:
+        start = second - F.pmod(second, F.lit(seconds))
+        after_start = F.col("fetched_at") >= F.timestamp_seconds(start)
+        return after_start & (F.col("fetched_at") < F.timestamp_seconds(start + seconds))
+
     return (
-        calls.where(made_at >= day_start)
+        calls.where(in_current(SECONDS_PER_DAY))
+        .select("account_id", "endpoint_no", "response_id", in_current(quota.window_seconds).alias("in_window"))
+        .distinct()
         .groupBy("account_id")
-        .agg(F.count_if(made_at >= window_start).alias("window_used"), F.count("*").alias("day_used"))
+        .agg(F.count_if("in_window").alias("window_used"), F.count("*").alias("day_used"))
     )
 
 
+def calls_left(quota: Quota) -> Column:
+    """What both quotas still allow, given the columns of ``quota_used``. Null there means untouched."""
+    left = F.least(quota.per_window - F.zeroifnull("window_used"), quota.per_day - F.zeroifnull("day_used"))
+    return F.greatest(left, F.lit(0))
+
+
 def schedule(pending: DataFrame, quota: Quota, start: datetime, used: DataFrame | None = None) -> DataFrame:
     """Add ``call_no`` and ``window_start``: the earliest window from ``start`` on that both quotas allow.
 

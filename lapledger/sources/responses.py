@@ -81,11 +81,11 @@ def rejected(classified_responses: DataFrame) -> DataFrame:
     return failures.distinct()
 
 
-def outcomes(calls: DataFrame, responses: DataFrame, endpoint: Endpoint) -> DataFrame:
-    """Every call with its newest usable response, or else its newest failure, or else nulls."""
+def outcomes(responses: DataFrame, endpoint: Endpoint) -> DataFrame:
+    """Per account and requested key, the newest usable response, or else the newest failure."""
     best_first = [F.col("payload").isNull(), *map(F.desc, CALL_ORDER)]
     decoded = with_payload(responses, endpoint).select(*REQUEST, *CALL_ORDER, "status", "error", "payload")
-    return calls.join(first_per_key(decoded, REQUEST, best_first), list(REQUEST), "left")
+    return first_per_key(decoded, REQUEST, best_first)
 
 
 def landed_calls(responses: Responses) -> DataFrame:

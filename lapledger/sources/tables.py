@@ -2,35 +2,47 @@
 
 Plain ``mode("overwrite")`` empties the folder before it writes, so it loses the table if the job
 fails or reads that same table. Plain ``mode("append")`` accepts conflicting types that break every
-later read. Here each write goes to a new folder, ``<location>/generation=G/batch=B``, and counts once
-Spark has put its ``_SUCCESS`` marker there. The table is the batches of the newest generation.
+later read. Here each write goes to a new folder, ``<location>/generation=G/batch=B``, and counts once it
+has a ``_SUCCESS`` marker. The table is the batches of the newest generation, less those that a later
+batch has merged.
 
-Stored files are never moved or removed, so a DataFrame keeps showing the table as it was when it was
-read. A table has one writer at a time.
+Replaced batches stay where they are, so a DataFrame keeps showing the table as it was when it was read.
+A reader that knows only the location sees them too, until they are expired. A table has one writer at a time.
 """
 
 import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from lapledger import filesystem
-from lapledger.operators.columns import align, stack, widen
-from lapledger.operators.joins import keys_named_by, unstored
-from lapledger.scratch import materialize
+from lapledger.operators.columns import align, no_rows, stack, widen
+from lapledger.operators.joins import in_range_of, keys_named_by, unstored
 
 logger = logging.getLogger(__name__)
 
-_BATCH_FOLDER = re.compile(r"/generation=(\d+)/batch=(\d+)(?:/_SUCCESS)?$")
+FINISHED = "_SUCCESS"
+BATCH_FOLDER = re.compile(r"/generation=(\d+)/batch=(\d+)$")
+
+# A marker of this name, followed by a number, says that its batch holds the rows of all batches from that one on.
+_MERGED_FROM = "_MERGED_FROM_"
+
+# The batch folders that this process has written. No other folder is ever removed.
+_written_here: set[str] = set()
 
 
 class _Batch(NamedTuple):
     generation: int
     number: int
 
+    @classmethod
+    def at(cls, folder: str) -> "_Batch":
+        return cls(*map(int, BATCH_FOLDER.search(folder).groups()))
+
 
 class Table:
     """A table of Parquet or ORC files at a location.
@@ -54,6 +66,7 @@ class Table:
         self._seed = seed
         self._format = file_format
         self._known_schema: tuple[_Batch, T.StructType] | None = None
+        self._listed: list[_Batch] = []
 
     def exists(self) -> bool:
         """False only for a missing or empty location. One that can't be read raises an error."""
@@ -66,7 +79,7 @@ class Table:
             return rows
         if self._declared is None:
             raise FileNotFoundError(f"no table at {self.location}")
-        return align(self.spark.range(0).drop("id"), self._declared).limit(0)
+        return no_rows(self.spark, self._declared)
 
     def read_or_create(self, starting_rows: DataFrame) -> DataFrame:
         """The table, created from ``starting_rows`` first if there is none."""
@@ -80,48 +93,104 @@ class Table:
         Columns match by name and new ones widen the table. A conflicting type is refused before
         anything is written.
         """
-        stored = self._stored()
-        if stored is not None:
-            rows = align(rows, widen(stored.schema, rows.schema))
-        return self._write(rows, replace=False)
+        return self._append(rows, self._stored(), if_any=False)
 
     def append_if_any(self, rows: DataFrame) -> DataFrame:
-        """Like ``append``, but without rows an existing table isn't written to. Pass materialized rows."""
-        return rows if rows.isEmpty() and self.exists() else self.append(rows)
+        """Like ``append``, but without rows an existing table stays as it is."""
+        return self._append(rows, self._stored(), if_any=True)
 
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Append those of the materialized rows, unique per key, whose key isn't stored yet."""
+        """Append those of the materialized rows, unique per key, whose key isn't stored yet.
+
+        Only the rows' range of the key's last column is looked up, and they are written in its order.
+        """
         stored = self._stored()
-        if stored is None:
-            return self.append(rows)
-        return self.append_if_any(materialize(unstored(rows, keys_named_by(rows, stored, key), key)))
+        if stored is not None:
+            rows = unstored(rows, keys_named_by(rows, stored.where(in_range_of(rows, key[-1])), key), key)
+        return self._append(rows.sortWithinPartitions(key[-1]), stored, if_any=True)
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Replace rows and schema, and return the new table. ``rows`` may come from this table."""
         return self._write(rows, replace=True)
 
+    def merge_small_batches(self, rewrite: Callable[[DataFrame], DataFrame], small_bytes: int = 128 * 2**20) -> None:
+        """Replace the batches since the last large one by a single one, made from their rows by ``rewrite``."""
+
+        def is_small(batch: _Batch) -> bool:
+            return filesystem.size_of(self.spark, self._folder(batch)) < small_bytes
+
+        small = list(takewhile(is_small, reversed(self._current_batches())))
+        if len(small) > 1:
+            rows = self.spark.read.load([*map(self._folder, small)], self._format, self.read().schema)
+            self._write_batch(rewrite(rows), small[0].generation, [f"{_MERGED_FROM}{small[-1].number}", FINISHED])
+
     def unused_folders(self) -> list[str]:
-        """Batches that were replaced or never finished, for the owner's retention policy to expire."""
-        return [self._folder(batch) for batch in sorted(set(self._batches()) - set(self._current_batches()))]
+        """Batches that were replaced or never finished. The table doesn't need them."""
+        present = map(_Batch.at, filesystem.glob(self.spark, f"{self.location}/generation=*/batch=*"))
+        return [self._folder(batch) for batch in sorted(set(present) - set(self._current_batches()))]
+
+    def expire(self) -> list[str]:
+        """Remove the replaced batches that this process wrote, and return the other unused folders.
+
+        Those are left for their owner to delete. DataFrames read before the replacement stop working.
+        """
+        left = []
+        for folder in self.unused_folders():
+            if folder in _written_here:
+                self._remove_own(folder)
+            else:
+                left.append(folder)
+        return left
+
+    def _remove_own(self, folder: str) -> None:
+        _written_here.remove(folder)
+        system, handle = filesystem.hadoop_path(self.spark, folder)
+        system.delete(handle, True)
 
     def _folder(self, batch: _Batch) -> str:
         return f"{self.location}/generation={batch.generation}/batch={batch.number}"
 
-    def _batches(self, marker: str = "") -> list[_Batch]:
-        paths = filesystem.glob(self.spark, f"{self.location}/generation=*/batch=*{marker}")
-        return sorted(_Batch(*map(int, _BATCH_FOLDER.search(path).groups())) for path in paths)
-
     def _current_batches(self) -> list[_Batch]:
-        finished = self._batches("/_SUCCESS")
-        return [batch for batch in finished if batch.generation == finished[-1].generation]
-
-    def _write(self, rows: DataFrame, replace: bool) -> DataFrame:
-        generation = max((batch.generation for batch in self._current_batches()), default=0) + int(replace)
-        batch = _Batch(generation, max((batch.number for batch in self._batches()), default=0) + 1)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.save(self._folder(batch), self._format)
-        logger.info("wrote %s", self._folder(batch))
-        written = self.spark.read.load(self._folder(batch), self._format, rows.schema)
+        finished, merged_from = [], {}
+        for marker in filesystem.glob(self.spark, f"{self.location}/generation=*/batch=*/_*"):
+            folder, name = marker.rsplit("/", 1)
+            if name == FINISHED:
+                finished.append(_Batch.at(folder))
+            elif name.startswith(_MERGED_FROM):
+                merged_from[_Batch.at(folder)] = int(name.removeprefix(_MERGED_FROM))
+        current: list[_Batch] = []
+        for batch in sorted(finished):
+            first = merged_from.get(batch, batch.number)
+            while current and (current[-1].generation < batch.generation or current[-1].number >= first):
+                current.pop()
+            current.append(batch)
+        self._listed = current
+        return current
+
+    def _append(self, rows: DataFrame, stored: DataFrame | None, if_any: bool) -> DataFrame:
+        if stored is None:
+            return self._write(rows, replace=False)
+        return self._write(align(rows, widen(stored.schema, rows.schema)), replace=False, if_any=if_any)
+
+    def _write(self, rows: DataFrame, replace: bool, if_any: bool = False) -> DataFrame:
+        # An append has only just listed the batches, to learn their schema.
+        current = self._current_batches() if replace else self._listed
+        generation = (current[-1].generation if current else 0) + int(replace)
+        return self._write_batch(rows, generation, [FINISHED], if_any)
+
+    def _write_batch(self, rows: DataFrame, generation: int, markers: list[str], if_any: bool = False) -> DataFrame:
+        batch = _Batch(generation, self._listed[-1].number + 1 if self._listed else 1)
+        while filesystem.exists(self.spark, folder := self._folder(batch)):
+            batch = _Batch(generation, batch.number + 1)
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").save(folder, self._format)
+        _written_here.add(folder)
+        written = self.spark.read.load(folder, self._format, rows.schema)
+        if if_any and written.isEmpty():
+            self._remove_own(folder)
+            return no_rows(self.spark, written.schema)
+        for marker in markers:
+            filesystem.create_file(self.spark, f"{folder}/{marker}")
+        logger.info("wrote %s", folder)
         self._known_schema = (batch, written.schema)
         return written
 

@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from lapledger.analytics.views import SEGMENT, on_segments
 from lapledger.operators.columns import stack
-from lapledger.operators.joins import lookup, matching
+from lapledger.operators.joins import lookup
 from lapledger.operators.ordered import in_order, lowest
 from lapledger.schemas import ACTIVITY, EFFORT
 from lapledger.scratch import materialize
 from lapledger.sources.flatten import detail_rows
 from lapledger.sources.responses import Responses, usable
 from lapledger.sources.tables import Table
-from lapledger.streaming.runner import StreamJob
-from lapledger.streaming.upserts import UpsertTable
+from lapledger.streaming.runner import Inbox, StreamJob
+from lapledger.streaming.upserts import UpsertTable, tidy, touched_rows
 
 
 class DetailWaits:
@@ -34,21 +34,21 @@ class DetailWaits:
         self._events = events
         self._max_wait = max_wait
 
-    def job(self, responses: Responses) -> StreamJob:
+    def job(self, inbox: Inbox) -> StreamJob:
+        return StreamJob(inbox, [ACTIVITY, EFFORT], self._update, self._compact)
+
+    def read(self) -> DataFrame:
+        return self.waits.read()
+
+    def _update(self, responses: Responses, batch_id: int) -> None:
         announcements = usable(responses(ACTIVITY), ACTIVITY).select(
             "account_id", F.explode("payload.segment_efforts.id").alias("effort_id"), "fetched_at", "response_id"
         )
         fetches = usable(responses(EFFORT), EFFORT).select(
             "account_id", F.col("request_key").alias("effort_id"), "fetched_at"
         )
-        return StreamJob(stack([announcements, fetches]), self._update, compact=self._compact)
-
-    def read(self) -> DataFrame:
-        return self.waits.read()
-
-    def _update(self, events: DataFrame, batch_id: int) -> None:
-        arrived = self._events.append(events.distinct())
-        known = matching(self._events.read(), arrived, self.EFFORT_KEY).distinct()
+        arrived = self._events.append(stack([announcements, fetches]).distinct().sortWithinPartitions("effort_id"))
+        known = touched_rows(self._events.read(), arrived, self.EFFORT_KEY).distinct()
         is_fetch, at = F.col("response_id").isNull(), F.col("fetched_at")
         newest_first = in_order(known, self.EFFORT_KEY, [at.desc(), F.asc_nulls_first("response_id")])
         swept = newest_first.with_earlier(next_fetch=lowest(F.when(is_fetch, at))).rows
@@ -66,7 +66,7 @@ class DetailWaits:
 
     def _compact(self) -> None:
         self.waits.compact()
-        self._events.overwrite(self._events.read().distinct())
+        tidy(self._events, "effort_id", lambda events: events.distinct())
 
 
 class RecordAlerts:
@@ -80,15 +80,13 @@ class RecordAlerts:
 
     def __init__(self, alerts: Table, marks: Table, details: DataFrame) -> None:
         self._alerts = alerts
-        self._marks = UpsertTable(marks, self.RECORD)
+        self._marks = UpsertTable(marks, (*SEGMENT, "account_id"))
         self._details = details
 
-    def job(self, responses: Responses) -> StreamJob:
+    def job(self, inbox: Inbox) -> StreamJob:
         if not self._marks.log.exists():
             self._marks.upsert(self._best(self._timed(self._details)), batch_id=-1)
-        reports = self._timed(detail_rows(usable(responses(EFFORT), EFFORT)))
-        reports = reports.select("response_id", *self.RECORD, "pr_time")
-        return StreamJob(reports, self._update, compact=self._marks.compact)
+        return StreamJob(inbox, [EFFORT], self._update, self._compact)
 
     def read(self) -> DataFrame:
         return self._alerts.read()
@@ -100,7 +98,9 @@ class RecordAlerts:
     def _best(self, timed: DataFrame) -> DataFrame:
         return timed.groupBy(*self.RECORD).agg(F.min("pr_time").alias("pr_time"))
 
-    def _update(self, reports: DataFrame, batch_id: int) -> None:
+    def _update(self, responses: Responses, batch_id: int) -> None:
+        reports = self._timed(detail_rows(usable(responses(EFFORT), EFFORT)))
+        reports = reports.select("response_id", *self.RECORD, "pr_time")
         ordered = in_order(reports.distinct(), self.RECORD, ["response_id"])
         to_beat = self._marks.before_batch(batch_id, ordered.rows).withColumnRenamed("pr_time", "mark")
         best = F.col("previous_best")
@@ -111,3 +111,7 @@ class RecordAlerts:
         )
         self._marks.upsert(self._best(improvements), batch_id)
         self._alerts.append_missing(improvements.where(best.isNotNull()), ["response_id"])
+
+    def _compact(self) -> None:
+        self._marks.compact()
+        tidy(self._alerts, "response_id")

@@ -6,58 +6,63 @@ are cut. Rows are stamped with ``run_at``, or without it with the time of their
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.operators.columns import stack, stamp
-from lapledger.operators.joins import lookup, missing_keys, unstored
+from lapledger.operators.joins import missing_keys, unstored
 from lapledger.operators.ranking import first_per_key
 from lapledger.plans.store import insert_new_activities
 from lapledger.schemas import ACTIVITY, DETAILS, EFFORT, EFFORTS, LEDGER, LISTING
 from lapledger.scratch import materialize
 from lapledger.sources import flatten
 from lapledger.sources.lake import Lake
-from lapledger.sources.responses import accepted, classified, rejected, usable
+from lapledger.sources.responses import Responses, accepted, classified, rejected, usable
 from lapledger.sources.tables import Table
-from lapledger.streaming.runner import StreamJob
+from lapledger.streaming.runner import Inbox, StreamJob
+from lapledger.streaming.upserts import tidy, touched_rows
 
 
-def ingest_activities(responses: DataFrame, lake: Lake, run_at: datetime | None = None) -> StreamJob:
+def ingest_activities(inbox: Inbox, lake: Lake, run_at: datetime | None = None) -> StreamJob:
     """Append each newly listed activity to the history and the ledger, wherever it is missing."""
 
-    def store(listings: DataFrame, batch_id: int) -> None:
-        listed = flatten.first_sightings(listings, ["response_id", "position"])
+    def store(responses: Responses, batch_id: int) -> None:
+        listed = flatten.first_sightings(usable(responses(LISTING), LISTING), ["response_id", "position"])
         insert_new_activities(lake, listed, run_at, small_batch=True)
 
-    return StreamJob(usable(responses, LISTING), store)
+    def compact() -> None:
+        tidy(lake.history, "activity_ids")
+        tidy(lake.ledger, "activity_id")
 
+    return StreamJob(inbox, [LISTING], store, compact)
 
-def ingest_efforts(responses: DataFrame, efforts: Table, run_at: datetime | None = None) -> StreamJob:
+
+def ingest_efforts(inbox: Inbox, efforts: Table, run_at: datetime | None = None) -> StreamJob:
     """Append each new effort, and a placeholder where the first word of an activity is that it has none."""
     activity = LEDGER.account_key
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        rows = materialize(batch)
-        all_stored = efforts.read().select(*EFFORTS.account_key).distinct()
-        stored = materialize(lookup(all_stored, rows.select(*activity).distinct(), activity, "left_semi"))
+    def store(responses: Responses, batch_id: int) -> None:
+        yielded = flatten.effort_rows(usable(responses(ACTIVITY), ACTIVITY))
+        rows = materialize(yielded.select(*EFFORTS.account_key, "response_id"))
+        stored = materialize(touched_rows(efforts.read().select(*EFFORTS.account_key).distinct(), rows, activity))
         first_word = rows.groupBy(*activity).agg(F.min_by("segment_id", "response_id").alias("segment_id"))
         effortless = unstored(flatten.placeholders(first_word), stored, activity)
-        new = materialize(missing_keys(stack([flatten.real_efforts(rows), effortless]), stored, EFFORTS.account_key))
-        efforts.append_if_any(stamp(flatten.with_joint_id(new), EFFORTS, run_at))
+        new = missing_keys(stack([flatten.real_efforts(rows), effortless]), stored, EFFORTS.account_key)
+        efforts.append_if_any(stamp(flatten.with_joint_id(new), EFFORTS, run_at).sortWithinPartitions("activity_id"))
 
-    yielded = flatten.effort_rows(usable(responses, ACTIVITY))
-    return StreamJob(yielded.select(*EFFORTS.account_key, "response_id"), store)
+    return StreamJob(inbox, [ACTIVITY], store, lambda: tidy(efforts, "activity_id"))
 
 
-def ingest_details(
-    responses: DataFrame, details: Table, quarantine: Table, run_at: datetime | None = None
-) -> StreamJob:
+def ingest_details(inbox: Inbox, details: Table, quarantine: Table, run_at: datetime | None = None) -> StreamJob:
     """Append each effort's details from its first usable response, and set unusable responses aside."""
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(batch)
+    def store(responses: Responses, batch_id: int) -> None:
+        batch = materialize(classified(responses(EFFORT), EFFORT))
         quarantine.append_missing(rejected(batch), ["response_id"])
         first = first_per_key(flatten.detail_rows(accepted(batch)), DETAILS.account_key, ["response_id"])
         details.append_missing(stamp(first, DETAILS, run_at), DETAILS.account_key)
 
-    return StreamJob(classified(responses, EFFORT), store)
+    def compact() -> None:
+        tidy(details, "returned_segment")
+        tidy(quarantine, "response_id")
+
+    return StreamJob(inbox, [EFFORT], store, compact)

@@ -13,24 +13,23 @@ from lapledger.functions.dates import utc_now
 from lapledger.operators.columns import without_run_time
 from lapledger.schemas import ACTIVITY, DETAILS, EFFORT, EFFORTS, ENDPOINTS, LISTING, Endpoint
 from lapledger.sources.dataset import Dataset
-from lapledger.sources.responses import Responses
 from lapledger.streaming import ingest
 from lapledger.streaming.alerts import DetailWaits, RecordAlerts
-from lapledger.streaming.runner import StreamJob, land_in_waves, response_streams
+from lapledger.streaming.runner import Inbox, StreamJob, land_in_waves
 from lapledger.streaming.totals import QuotaWindows, WeeklyTotals
 
 
-def _replay(data: Dataset, endpoints: Sequence[Endpoint], build: Callable[[Responses], StreamJob]) -> None:
-    inbox = f"{data.workspace}/inbox"
-    for _ in land_in_waves(data.responses, endpoints, inbox):
-        build(response_streams(data.spark, inbox)).catch_up(f"{data.workspace}/checkpoint")
+def _replay(data: Dataset, endpoints: Sequence[Endpoint], build: Callable[[Inbox], StreamJob]) -> None:
+    inbox = Inbox(data.spark, f"{data.workspace}/inbox")
+    for _ in land_in_waves(data.responses, endpoints, inbox.root):
+        build(inbox).catch_up(f"{data.workspace}/checkpoint")
 
 
 def stream_ingest_activities(spark: SparkSession, folder: str) -> DataFrame:
     """The history after streaming in the listings, with the appended rows flagged as ``streamed``."""
     data, run_at = Dataset(spark, folder), utc_now()
     lake = data.working_lake()
-    _replay(data, [LISTING], lambda streams: ingest.ingest_activities(streams(LISTING), lake, run_at))
+    _replay(data, [LISTING], lambda inbox: ingest.ingest_activities(inbox, lake, run_at))
     return without_run_time(lake.history.read().withColumn("streamed", F.col("ingested_at") == run_at))
 
 
@@ -42,7 +41,7 @@ def stream_ingest_efforts(spark: SparkSession, folder: str) -> DataFrame:
     """
     data, run_at = Dataset(spark, folder), utc_now()
     efforts = data.working_table(EFFORTS)
-    _replay(data, [ACTIVITY], lambda streams: ingest.ingest_efforts(streams(ACTIVITY), efforts, run_at))
+    _replay(data, [ACTIVITY], lambda inbox: ingest.ingest_efforts(inbox, efforts, run_at))
     return without_run_time(efforts.read().where(F.col("ingested_at") == run_at))
 
 
@@ -53,7 +52,7 @@ def stream_ingest_details(spark: SparkSession, folder: str) -> DataFrame:
     """
     data, run_at = Dataset(spark, folder), utc_now()
     details, quarantine = data.working_table(DETAILS), data.output("quarantine")
-    _replay(data, [EFFORT], lambda streams: ingest.ingest_details(streams(EFFORT), details, quarantine, run_at))
+    _replay(data, [EFFORT], lambda inbox: ingest.ingest_details(inbox, details, quarantine, run_at))
     return without_run_time(details.read().where(F.col("ingested_at") == run_at))
 
 
@@ -63,7 +62,7 @@ def stream_quota_windows(spark: SparkSession, folder: str) -> DataFrame:
     A call counts once, in the window in which it was made, however late or often it lands.
     """
     data = Dataset(spark, folder)
-    windows = QuotaWindows(data.output("quota_windows"))
+    windows = QuotaWindows(data.output("quota_windows"), data.output("counted_calls"))
     _replay(data, ENDPOINTS, windows.job)
     return windows.read()
 

@@ -1,69 +1,102 @@
-"""Reading landed responses as streams, and running a job over them."""
+"""Running a job over responses as they land."""
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lapledger.operators.columns import stack
+from lapledger import filesystem
+from lapledger.operators.columns import no_rows, stack
 from lapledger.schemas import Endpoint
 from lapledger.scratch import scratch_scope
 from lapledger.sources.responses import Responses
+from lapledger.sources.tables import BATCH_FOLDER, FINISHED
 
+_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_ARRIVAL_SCHEMA = "endpoint string, path string"
 
-def response_streams(spark: SparkSession, root: str, max_files: int | None = None) -> Responses:
-    """Streams of the Parquet files that land anywhere below ``<root>/<endpoint's table>``.
+
+@dataclass(frozen=True)
+class Inbox:
+    """The Parquet files that land anywhere below ``<root>/<endpoint's table>``.
+
+    Spark's file source would read a table's batch while it is still being committed. So the stream
+    carries only the names of new files, and a micro-batch reads those that are ready. The others are noted
+    in a folder that the stream watches too, which offers them again to a later micro-batch.
 
     Without ``max_files`` a micro-batch takes all new files, which keeps the batches in landing order.
     """
 
-    def stream(endpoint: Endpoint) -> DataFrame:
-        reader = spark.readStream.schema(endpoint.response_schema).option("recursiveFileLookup", "true")
-        if max_files is not None:
-            reader = reader.option("maxFilesPerTrigger", max_files)
-        return reader.parquet(f"{root}/{endpoint.table}")
+    spark: SparkSession
+    root: str
+    max_files: int | None = None
 
-    return stream
+    def arrivals(self, endpoints: Sequence[Endpoint], waiting: str) -> DataFrame:
+        """A stream of the ``endpoint`` and ``path`` of new files, and of those noted in ``waiting``."""
 
+        def watch(folder: str, file_format: str, schema: str) -> DataFrame:
+            system, handle = filesystem.hadoop_path(self.spark, folder)
+            system.mkdirs(handle)
+            limit = {} if self.max_files is None else {"maxFilesPerTrigger": self.max_files}
+            return self.spark.readStream.load(folder, file_format, schema, recursiveFileLookup=True, **limit)
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the micro-batch in which it first arrives. Needs output mode "update".
+        landed = [
+            watch(f"{self.root}/{each.table}", "binaryFile", _FILE_SCHEMA).select(F.lit(each.name).alias("endpoint"), "path")
+            for each in endpoints
+        ]
+        return stack([*landed, watch(waiting, "json", _ARRIVAL_SCHEMA)])
 
-    A streaming ``dropDuplicates`` sends every copy of a row to the same task. An aggregation combines
-    them before the shuffle, and a row is new if it has been seen under only one batch's timestamp.
-    """
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_new"))
-        .where("_new")
-        .drop("_new")
-    )
+    def open(self, arrivals: DataFrame, note: str) -> Responses | None:
+        """The responses in a micro-batch's ready files, if it has any. The other files are written to ``note``.
+
+        Spark has listed these names on the driver already. A batch that is run again keeps its first decision.
+        """
+
+        @cache
+        def is_ready(folder: str) -> bool:
+            return not BATCH_FOLDER.search(folder) or filesystem.exists(self.spark, f"{folder}/{FINISHED}")
+
+        files = {file for file in arrivals.collect() if filesystem.exists(self.spark, file.path)}
+        if filesystem.exists(self.spark, f"{note}/{FINISHED}"):
+            unready = set(self.spark.read.json(note, _ARRIVAL_SCHEMA).collect())
+        elif unready := {file for file in files if not is_ready(file.path.rsplit("/", 1)[0])}:
+            arrivals.where(F.col("path").isin([file.path for file in unready])).coalesce(1).write.json(note, "append")
+        ready = sorted(files - unready)
+
+        def responses(endpoint: Endpoint) -> DataFrame:
+            paths = [file.path for file in ready if file.endpoint == endpoint.name]
+            schema = endpoint.response_schema
+            return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
+
+        return responses if ready else None
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream together with what to do with each of its micro-batches."""
+    """The endpoints to follow in an inbox, and what to do with each micro-batch of their responses."""
 
-    rows: DataFrame
-    handle_batch: Callable[[DataFrame, int], None]
-    output_mode: str = "append"
-    compact: Callable[[], None] | None = None
-    """Shrinks the job's logs. It runs after every ``compact_every`` batches, so that they don't slow down."""
+    inbox: Inbox
+    endpoints: Sequence[Endpoint]
+    handle_batch: Callable[[Responses, int], None]
+    compact: Callable[[], None]
+    """Merges the job's small writes. It runs after every ``compact_every`` batches, so that they don't slow down."""
     compact_every: int = 50
 
     def start(self, checkpoint: str, every: str | None = None) -> StreamingQuery:
         """Resume from the checkpoint. Runs at an interval, or without one until it has caught up."""
+        waiting = f"{checkpoint}/waiting"
 
-        def handle(batch: DataFrame, batch_id: int) -> None:
+        def handle(arrivals: DataFrame, batch_id: int) -> None:
             with scratch_scope():
-                self.handle_batch(batch, batch_id)
-                if self.compact and (batch_id + 1) % self.compact_every == 0:
-                    self.compact()
+                if responses := self.inbox.open(arrivals, f"{waiting}/{batch_id}"):
+                    self.handle_batch(responses, batch_id)
+                    if (batch_id + 1) % self.compact_every == 0:
+                        self.compact()
 
-        writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(handle)
+        writer = self.inbox.arrivals(self.endpoints, waiting).writeStream.foreachBatch(handle)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.start(checkpointLocation=checkpoint)
 
@@ -73,7 +106,7 @@ class StreamJob:
 
 
 def land_in_waves(responses: Responses, endpoints: Sequence[Endpoint], root: str, waves: int = 3) -> Iterator[int]:
-    """Feed stored responses to ``response_streams``, unchanged and in ``response_id`` order.
+    """Feed stored responses to an ``Inbox``, unchanged and in ``response_id`` order.
 
     This takes a new stream through the existing history. It yields after each wave has landed.
     """

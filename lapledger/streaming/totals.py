@@ -9,93 +9,115 @@ from lapledger.functions.dates import read_instant, utc_week
 from lapledger.limits import DEFAULT_QUOTA, Quota
 from lapledger.monitoring.quota import left_of, window_counts
 from lapledger.operators.columns import stack
-from lapledger.operators.joins import matching
-from lapledger.operators.ranking import last_per_key
-from lapledger.schemas import HISTORY, LISTING, SIGHTING_ORDER
+from lapledger.operators.joins import unstored
+from lapledger.schemas import ENDPOINTS, HISTORY, LISTING, SIGHTING_ORDER
 from lapledger.scratch import materialize
 from lapledger.sources.flatten import latest_sightings
 from lapledger.sources.responses import Responses, landed_calls, usable
 from lapledger.sources.tables import Table
-from lapledger.streaming.runner import StreamJob, first_arrivals
+from lapledger.streaming.runner import Inbox, StreamJob
 from lapledger.streaming.upserts import UpsertTable
 
 
+def _added_up(totals: UpsertTable, changes: DataFrame, batch_id: int) -> DataFrame:
+    """The totals that a batch changes: what they were before it, plus the changes."""
+    changes = materialize(changes)
+    sums = [sum_or_zero(name).alias(name) for name in changes.drop(*totals.key).columns]
+    added = stack([changes, totals.before_batch(batch_id, changes)]).groupBy(*totals.key).agg(*sums)
+    return added.select(*changes.columns)
+
+
 class QuotaWindows:
-    """Calls and failures per account and quota window. Spark's state store remembers the calls counted."""
+    """Calls and failures per account and quota window.
 
-    GROUP = ("account_id", "window_start")
+    A call may land again however late, so the ids of those counted are kept in the table ``counted``.
+    Ids rise as calls land, so a batch reads little of it.
+    """
 
-    def __init__(self, counts: Table, quota: Quota = DEFAULT_QUOTA) -> None:
-        self.counts = UpsertTable(counts, self.GROUP)
+    def __init__(self, counts: Table, counted: Table, quota: Quota = DEFAULT_QUOTA) -> None:
+        self.counts = UpsertTable(counts, ("account_id", "window_start"))
+        self._counted = UpsertTable(counted, ("endpoint_no", "response_id"))
         self._quota = quota
 
-    def job(self, responses: Responses) -> StreamJob:
-        calls = landed_calls(responses).select("endpoint_no", "response_id", "account_id", "fetched_at", "status")
-        return StreamJob(first_arrivals(calls), self._update, "update", self.counts.compact)
+    def job(self, inbox: Inbox) -> StreamJob:
+        return StreamJob(inbox, ENDPOINTS, self._update, self._compact)
 
     def read(self) -> DataFrame:
         return self.counts.read()
 
-    def _update(self, new_calls: DataFrame, batch_id: int) -> None:
-        # A stateful stream's own session has adaptive execution turned off, so the rest runs in the table's.
-        added = materialize(window_counts(new_calls, self._quota), self.counts.log.spark)
-        counts = (
-            stack([added, self.counts.before_batch(batch_id, added)])
-            .groupBy(*self.GROUP)
-            .agg(*[F.sum(name).alias(name) for name in added.drop(*self.GROUP).columns])
-            .withColumn("window_left", left_of(self._quota.per_window, F.col("calls")))
-        )
-        self.counts.upsert(counts, batch_id)
+    def _update(self, responses: Responses, batch_id: int) -> None:
+        call = self._counted.key
+        calls = materialize(landed_calls(responses).select(*call, "account_id", "fetched_at", "status").distinct())
+        new = unstored(calls, self._counted.before_batch(batch_id, calls.select(*call)), call)
+        counts = _added_up(self.counts, window_counts(new, self._quota), batch_id)
+        self.counts.upsert(counts.withColumn("window_left", left_of(self._quota.per_window, F.col("calls"))), batch_id)
+        self._counted.upsert(new.select(*call), batch_id)
+
+    def _compact(self) -> None:
+        self.counts.compact()
+        self._counted.compact()
 
 
 class WeeklyTotals:
     """Totals per account, week and sport, in which every activity counts as it was last seen.
 
     An edit can move an activity to another week or sport, which a streaming aggregation can't take
-    back. So sightings are logged, and a batch sums the accounts that it touches afresh and writes the
-    totals that have changed.
+    back. So each activity's contribution is kept in ``sightings``. A batch subtracts the old
+    contributions of the activities that it changes and adds their new ones.
     """
 
     GROUP = ("account_id", "week_start", "sport")
 
     def __init__(self, totals: Table, sightings: Table) -> None:
-        self.totals = UpsertTable(totals, self.GROUP)
-        self._sightings = sightings
+        self.totals = UpsertTable(totals, ("account_id", "sport", "week_start"))
+        self._sightings = UpsertTable(sightings, HISTORY.account_key)
 
-    def job(self, responses: Responses) -> StreamJob:
-        return StreamJob(usable(responses(LISTING), LISTING), self._update, compact=self._compact)
+    def job(self, inbox: Inbox) -> StreamJob:
+        return StreamJob(inbox, [LISTING], self._update, self._compact)
 
     def read(self) -> DataFrame:
-        return self.totals.read().where(F.col("activity_count") > 0)
-
-    def _update(self, listings: DataFrame, batch_id: int) -> None:
-        week = utc_week(read_instant("start_date")).alias("week_start")
-        arrived = self._sightings.append(
-            latest_sightings(listings).select(
-                *HISTORY.account_key, *SIGHTING_ORDER, week, sport(), "distance", "moving_time"
+        distance = (F.col("exact_distance").cast("double") + F.col("other_distance")).alias("total_distance")
+        filled = self.totals.read().where(F.col("activity_count") > 0)
+        return filled.select(*self.GROUP, "activity_count", distance, "total_moving_time")
+
+    def _update(self, responses: Responses, batch_id: int) -> None:
+        key, week = HISTORY.account_key, utc_week(read_instant("start_date")).alias("week_start")
+        arrived = materialize(
+            latest_sightings(usable(responses(LISTING), LISTING)).select(
+                *key,
+                F.struct(*SIGHTING_ORDER).alias("seen"),
+                F.struct(week, sport(), "distance", "moving_time").alias("share"),
             )
         )
-        known = matching(self._sightings.read(), arrived, ["account_id"])
-        fresh = materialize(
-            last_per_key(known, HISTORY.account_key, SIGHTING_ORDER)
+        before = self._sightings.before_batch(batch_id, arrived).toDF(*key, "old_seen", "old_share")
+        newer = materialize(
+            arrived.join(before, list(key), "left").where(F.col("old_seen").isNull() | (F.col("seen") > F.col("old_seen")))
+        )
+        self.totals.upsert(_added_up(self.totals, self._differences(newer), batch_id), batch_id)
+        self._sightings.upsert(newer.select(*arrived.columns), batch_id)
+
+    def _differences(self, newer: DataFrame) -> DataFrame:
+        """Distances are summed as decimals, so that taking one back leaves no rounding error behind.
+
+        What a decimal can't hold of one, if anything, is summed beside it.
+        """
+        signed = F.arrays_zip(F.lit([1, -1]), F.array("share", "old_share"))
+        sign, exact = F.col("sign"), F.zeroifnull(F.col("distance").try_cast("decimal(28, 12)"))
+        return (
+            newer.where(~F.col("share").eqNullSafe(F.col("old_share")))
+            .select("account_id", F.inline(signed).alias("sign", "share"))
+            .select("account_id", sign, "share.*")
+            .where(F.col("week_start").isNotNull())
+            .withColumn("distance", sign * F.col("distance"))
             .groupBy(*self.GROUP)
             .agg(
-                F.count("*").alias("activity_count"),
-                sum_or_zero("distance").alias("total_distance"),
-                sum_or_zero("moving_time").alias("total_moving_time"),
+                F.sum(sign).alias("activity_count"),
+                F.sum(exact).alias("exact_distance"),
+                F.sum(F.col("distance") - exact).alias("other_distance"),
+                F.sum(sign * F.col("moving_time")).alias("total_moving_time"),
             )
         )
-        sums = fresh.drop(*self.GROUP).columns
-        before = self.totals.before_batch(batch_id, fresh, ["account_id"])
-        # A group that has lost its last activity is written with zeros, which hides it from readers.
-        changed = (
-            fresh.where(F.col("week_start").isNotNull())
-            .join(before.select(*self.GROUP, F.struct(*sums).alias("before")), list(self.GROUP), "full")
-            .fillna(0, sums)
-            .where(~F.struct(*sums).eqNullSafe(F.col("before")))
-        )
-        self.totals.upsert(changed.drop("before"), batch_id)
 
     def _compact(self) -> None:
         self.totals.compact()
-        self._sightings.overwrite(last_per_key(self._sightings.read(), HISTORY.account_key, SIGHTING_ORDER))
+        self._sightings.compact()

@@ -1,47 +1,67 @@
-"""A result table that a stream updates by key."""
+"""Tables that a stream adds to in small steps."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapledger.operators.joins import matching
+from lapledger.operators.joins import in_range_of, lookup
 from lapledger.operators.ranking import last_per_key
 from lapledger.sources.tables import Table
 
 
+def tidy(table: Table, sorted_by: str, reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+    """Merge a table's recent small batches into a sorted one. The rest of the table isn't read.
+
+    What this process replaced the time before is expired first, which gave its readers time to finish.
+    """
+    table.expire()
+    table.merge_small_batches(lambda rows: reduce(rows).orderBy(sorted_by))
+
+
+def touched_rows(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows with a key of the materialized batch. Only its range of the key's last column is read."""
+    nearby = stored.where(in_range_of(batch, key[-1]))
+    return lookup(nearby, batch.select(*key).distinct(), key, "left_semi").select(*stored.columns)
+
+
 @dataclass(frozen=True)
 class UpsertTable:
     """Each micro-batch appends only the rows it changes, and reading takes the newest row per key.
 
-    An update thus costs as much as the batch and not as much as the table, and a batch that is
-    written twice reads the same. Batch ids order the rows, so the table belongs to one checkpoint.
+    A batch that is written twice reads the same. Batch ids order the rows, so the table belongs to one
+    checkpoint. Rows are stored in the order of the key's last column, and a lookup reads only the range
+    of it that the batch spans; so that should be the column in which a batch's values lie closest.
     """
 
     log: Table
     key: Sequence[str]
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        self.log.append(rows.withColumn("batch_id", F.lit(batch_id).cast("long")))
+    def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Returns the rows as written."""
+        numbered = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        return self.log.append(numbered.sortWithinPartitions(self.key[-1])).drop("batch_id")
 
     def read(self) -> DataFrame:
         return last_per_key(self.log.read(), self.key, ["batch_id"]).drop("batch_id")
 
-    def before_batch(self, batch_id: int, touched: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
+    def before_batch(self, batch_id: int, touched: DataFrame) -> DataFrame:
         """The rows as earlier batches left them, ignoring a first attempt at this batch.
 
-        Only those are read that match a row of ``touched``, which has the table's columns, in the key or
-        in the part of it named by ``on``.
+        Only the keys of ``touched``, which is materialized and has the table's columns, are looked up.
         """
         if not self.log.exists():
             return touched.limit(0)
-        earlier = matching(self.log.read().where(F.col("batch_id") < batch_id), touched, on or self.key)
+        earlier = touched_rows(self.log.read().where(F.col("batch_id") < batch_id), touched, self.key)
         return last_per_key(earlier, self.key, ["batch_id"]).drop("batch_id")
 
     def compact(self) -> None:
-        """Drop superseded rows, except what the last batch needs to be run again."""
-        log = self.log.read()
-        in_last_batch = F.col("batch_id") == log.agg(F.max("batch_id")).first()[0]
-        kept = last_per_key(log.withColumn("_last", in_last_batch), [*self.key, "_last"], ["batch_id"])
-        self.log.overwrite(kept.drop("_last"))
+        """Merge recent batches without their superseded rows, except what the last batch needs to be run again."""
+
+        def current(log: DataFrame) -> DataFrame:
+            in_last_batch = F.col("batch_id") == log.agg(F.max("batch_id")).first()[0]
+            flagged = log.withColumn("_last", in_last_batch)
+            return last_per_key(flagged, [*self.key, "_last"], ["batch_id"]).drop("_last")
+
+        tidy(self.log, self.key[-1], current)

@@ -99,7 +99,7 @@ class _Tangle:
         }
         if self.rarely(0.2):
             body[self.pick(list(body))] = self.pick([None, None, True, []])
-        return body
+        return {**body, "elapsed_time": [60, 60, 75, 90, 0, None, 60.5, "60"][(key + len(str(body))) % 8]}
 
     def text_of(self, body: object) -> str | None:
         text = json.dumps(body, ensure_ascii=self.rarely(0.5), indent=self.pick([None, None, 1]))

@@ -46,3 +46,23 @@ def test_streams_fill_the_lake_from_its_landing_tables(spark, tmp_path):
         landing.table(endpoint).append(frame(spark, endpoint.response_schema, [row]))
         main(["stream", stage, "--root", str(tmp_path)])
     assert [rows.count() for rows in Lake.under(spark, str(tmp_path)).snapshot()] == [1, 1, 1, 1]
+
+
+def test_the_manual_jobs_change_real_tables_in_the_chosen_format(spark, tmp_path, capsys):
+    responses = write_dataset(
+        tmp_path / "landed",
+        listing_responses=[listing([1, 2])],
+        activity_responses=[activity_answer(1, [11, 12, 13])],
+        effort_responses=[effort_answer(key) for key in (11, 12)],
+    )
+    tables = ["--root", str(tmp_path / "root"), "--table-format", "orc"]
+    lake = Lake.under(spark, tables[1], "orc")
+    for job in ("reconcile", "backfill", "rebuild"):
+        main([job, *tables, "--responses", responses])
+    assert [spark.read.orc(table.location).count() for table in lake] == [2, 2, 3, 2]
+
+    main(["rollback", "2024-06-01T00:00:00Z", *tables])
+    assert [rows.count() for rows in lake.snapshot()] == [0, 0, 0, 0]
+    capsys.readouterr()
+    main(["unused", *tables])
+    assert len(capsys.readouterr().out.splitlines()) == 4

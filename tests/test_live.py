@@ -13,14 +13,17 @@ import pytest
 from pyspark import TaskContext, cloudpickle
 
 from lapledger.limits import Quota
+from lapledger.monitoring.quota import window_counts
+from lapledger.plans.backfill import fetch_all_details
 from lapledger.plans.sync import run_sync
 from lapledger.schemas import ACTIVITY, EFFORT, ENDPOINTS, LISTING
 from lapledger.sources.flatten import sightings
-from lapledger.sources.http import Client, fetch_keys, http_get
+from lapledger.sources.http import Client, Meter, fetch_keys, http_get
 from lapledger.sources.live import Landing, LiveApi
 from lapledger.sources.pacing import schedule
 from lapledger.sources.responses import call_log, usable
-from tests.builders import activity_body, at, frame
+from lapledger.sources.tables import Table
+from tests.builders import activity_body, at, effort_row, fill, frame
 from tests.comparing import rows_of
 
 for module in (__name__, "tests.builders"):
@@ -84,10 +87,45 @@ def test_a_live_sync_lands_every_call_once_and_no_token(live, lake, landing):
     assert "made-up" not in str([rows_of(landing.responses(endpoint)) for endpoint in ENDPOINTS])
 
 
+def test_a_long_listing_is_continued_by_later_runs_while_keyed_calls_go_on(live, lake, landing):
+    runs = [run_sync(lake, live(upstream(20_500), at(15 * run).timestamp())) for run in range(3)]
+    assert [rows_of(report, "ledger_added", "activity_calls") for report in runs] == [[(10_000, 50)]] * 2 + [[(500, 97)]]
+    assert rows_of(window_counts(call_log(landing.responses)), "calls") == [(100,)] * 3
+    assert landing.bookmarks.read().isEmpty()
+
+
+def test_retries_use_up_the_quota_and_only_keys_really_called_are_reported(live, lake, landing):
+    listed = upstream(450)
+    report = run_sync(lake, live(lambda url, *rest: listed(url, *rest) if "page=" in url else (503, "busy")))
+    assert call_log(landing.responses).count() == 100
+    assert landing.responses(ACTIVITY).select("request_key").distinct().count() == 33
+    assert rows_of(report, "activity_calls", "effort_calls") == [(33, 0)]
+
+
+def test_a_throttled_fetch_does_not_retry_and_defers_what_it_cannot_call(spark, live, lake, landing, tmp_path):
+    fill(lake, *[effort_row(key, 1) for key in range(250)])
+    live(upstream(450)).listings()
+    errors = Table(spark, str(tmp_path / "errors"))
+    report = fetch_all_details(lake, live(lambda *request: (503, "busy")), errors, start=at(5))
+    called = [(key,) for key in range(153, 250)]
+    assert rows_of(errors.read(), "request_key") == rows_of(landing.responses(EFFORT), "request_key") == called
+    assert rows_of(report.where("deferred"), "segment_id") == [(key,) for key in range(153)]
+
+
+def test_an_attempt_is_charged_to_the_window_and_day_in_which_it_is_made():
+    meter = Meter(((10, 2), (100, 4)), 5, {"window_used": 1, "day_used": 1})
+    assert [meter.charge(second) for second in (6, 9, 10, 11, 12, 20, 100)] == [True, False, True, True, False, False, True]
+
+
+def test_more_tasks_than_response_ids_can_tell_apart_are_refused(spark, landing):
+    with pytest.raises(ValueError, match="1024"):
+        LiveApi(frame(spark, "account_id long", []), client_with(upstream(1)), landing, tasks=1_025)
+
+
 def test_the_quota_holds_across_runs_and_answered_keys_cost_nothing(spark, live, landing):
     def fetch(minute: int, **options) -> list[int]:
         api = live(upstream(9), at(minute).timestamp(), quota=Quota(per_window=3, per_day=5), **options)
-        return [key for key, in rows_of(api.fetch(EFFORT, requests(spark, *range(1, 10))), "request_key")]
+        return [key for key, in rows_of(api.answer(EFFORT, requests(spark, *range(1, 10))).chosen, "request_key")]
 
     assert fetch(1) == fetch(14) == [7, 8, 9]
     assert fetch(15) == fetch(600) == [5, 6, 7, 8, 9]
@@ -95,7 +133,7 @@ def test_the_quota_holds_across_runs_and_answered_keys_cost_nothing(spark, live,
     assert landing.responses(EFFORT).count() == 8
 
 
-def test_a_lost_task_lands_its_calls_once(spark, live):
+def test_a_lost_task_lands_its_calls_once(spark, live, landing):
     answer = upstream(3)
 
     def flaky(url, headers, timeout):
@@ -103,8 +141,8 @@ def test_a_lost_task_lands_its_calls_once(spark, live):
             raise RuntimeError("the executor is gone")
         return answer(url, headers, timeout)
 
-    responses = live(flaky).fetch(ACTIVITY, requests(spark, 1, 2, 3))
-    assert rows_of(responses, "request_key", "status") == [(1, 200), (2, 200), (3, 200)]
+    live(flaky).answer(ACTIVITY, requests(spark, 1, 2, 3))
+    assert rows_of(landing.responses(ACTIVITY), "request_key", "status") == [(1, 200), (2, 200), (3, 200)]
 
 
 def test_only_server_errors_and_timeouts_are_retried():
@@ -132,7 +170,7 @@ def test_a_rate_limit_ends_only_that_accounts_window_and_later_windows_are_await
         {"not_before": start, "account_id": account, "url": url, "request_key": key}
         for key, (start, account, url) in enumerate(plan)
     ]
-    assert [row["request_key"] for row in fetch_keys(client, calls)] == [0, 2, 3]
+    assert [row["request_key"] for row in fetch_keys(client, lambda call: None, calls)] == [0, 2, 3]
     assert waits == [600]
 
 

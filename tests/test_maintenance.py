@@ -3,11 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from lapledger.maintenance import deletions, edits, repairs
+from lapledger.maintenance import deletions, edits, repairs, retention
 from lapledger.monitoring.failures import split_responses
 from lapledger.plans.queries import RunStopped, stop_after
 from lapledger.schemas import EFFORT, EFFORTS, LISTING
 from lapledger.sources.dataset import Dataset
+from lapledger.sources.lake import Lake
 from lapledger.sources.responses import call_log, usable
 from lapledger.sources.tables import Table
 from tests.builders import (
@@ -42,6 +43,35 @@ def test_a_merge_stamps_what_it_changes_and_a_second_changes_nothing(spark, lake
         assert rows_of(lake.history.read(), "activity_ids", "activity_name", "ingested_at") == expected
 
 
+def test_a_merge_rewrites_the_table_only_for_updates_or_repeats(spark, lake):
+    fill(lake, history_row(1))
+    for _ in range(2):
+        edits.merge_listings(lake.history, listings(spark, listing([1, 2])))
+    assert rows_of(lake.history.read(), "activity_ids") == [(1,), (2,)]
+    assert lake.history.unused_folders() == []
+
+
+def test_a_body_that_only_looks_like_an_empty_listing_deletes_nothing(spark, lake):
+    fill(lake, ledger_row(9))
+    # Deliberately malformed, made up for the test.
+    assert deletions.purge(lake, listings(spark, response('[]],"x":[', page_no=1))).count() == 0
+
+
+def test_a_rollback_that_stops_anywhere_is_finished_by_the_next(spark, lake, tmp_path, monkeypatch):
+    late = {"ingested_at": at(1)}
+    fill(lake, ledger_row(1, ingested_at=at(0)), ledger_row(1, **late), *[ledger_row(2, **late)] * 2, effort_row(None, 1, **late))
+    aside = Lake.under(spark, str(tmp_path / "aside"))
+    with monkeypatch.context() as patch, pytest.raises(RunStopped):
+        patch.setattr(Table, "overwrite", lambda table, rows: stop_after(EFFORTS)(EFFORTS))
+        retention.roll_back(lake, aside, at(0))
+
+    report = rows_of(retention.roll_back(lake, aside, at(0)))
+    assert report == [("activity_ledger", 1, 4, 3, 1, 1, at(0)), ("segment_efforts", 1, 1, 1, 0, 1, None)]
+    assert rows_of(retention.roll_back(lake, aside, at(0)), "rows_removed") == [(0,)]
+    assert rows_of(aside.ledger.read(), "activity_id") == [(1,), (2,), (2,)]
+    assert rows_of(aside.efforts.read()) == rows_of(frame(spark, EFFORTS.schema, [effort_row(None, 1, **late)]))
+
+
 def test_refreshing_records_changes_only_the_two_record_columns(spark, lake):
     record = {"segment_pr_date": "2024-01-01", "segment_pr_time": 60}
     fill(lake, detail_row(1, **record), detail_row(1, **record), detail_row(2, segment_name="Flat", **record))

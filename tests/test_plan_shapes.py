@@ -6,8 +6,11 @@ import pytest
 
 from lapledger.analytics.queries import weekly_totals
 from lapledger.operators.joins import keys_named_by
+from lapledger.plans.queries import sync_all
 from lapledger.plans.steps import anti_join_pending, budget_take, explode_efforts
+from lapledger.schemas import EFFORT, REQUEST
 from lapledger.scratch import materialize
+from lapledger.sources.dataset import Dataset
 from tests.comparing import plan_of
 
 
@@ -39,3 +42,22 @@ def test_failed_calls_are_skipped_by_the_scan_and_bodies_are_parsed_once(spark,
 
 def test_reports_do_not_read_long_names_that_they_do_not_show(spark, tangled_dir):
     assert "activity_name" not in plan_of(weekly_totals(spark, tangled_dir))
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_a_keyed_fetch_shuffles_no_raw_body(spark, configure, tangled_dir, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    data = Dataset(spark, tangled_dir)
+    answers = data.api.answer(EFFORT, materialize(data.responses(EFFORT).select(*REQUEST).distinct())).chosen
+    plan = spark._jvm.PythonSQLUtils.explainString(answers._jdf.queryExecution(), "formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert shuffled and "body" not in str(shuffled)
+    assert "EqualTo(status,200)" in plan
+    assert ("Broadcast" in plan) == (broadcast_limit != "-1")
+
+
+def test_a_scheduled_run_starts_few_jobs(spark, data_dir):
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    before = scheduler.numTotalJobs()
+    sync_all(spark, str(data_dir / "sf0.01")).toArrow()
+    assert scheduler.numTotalJobs() - before <= 33

@@ -12,11 +12,11 @@ from lapledger.sources.live import Landing
 from lapledger.sources.tables import Table
 from lapledger.streaming import queries
 from lapledger.streaming.ingest import ingest_details
-from lapledger.streaming.runner import StreamJob, land_in_waves, response_streams
+from lapledger.streaming.runner import Inbox, StreamJob, land_in_waves
 from lapledger.streaming.totals import WeeklyTotals
 from lapledger.streaming.upserts import UpsertTable
-from tests.builders import at, effort_answer, frame, listing
-from tests.comparing import assert_same_rows, rows_of, run_sql
+from tests.builders import at, effort_answer, frame, landed, listing
+from tests.comparing import assert_same_rows, plan_of, rows_of, run_sql
 
 STREAMS = [query for query in all_queries().values() if query.__module__ == queries.__name__]
 ORDER_FREE = [queries.stream_quota_windows, queries.stream_weekly_totals, queries.stream_detail_wait]
@@ -26,8 +26,7 @@ def crash_and_resume(job: StreamJob, checkpoint: str) -> None:
     """Fail after a batch's writes and a compaction but before Spark records it, so that it is run again."""
 
     def compact_and_crash():
-        if job.compact:
-            job.compact()
+        job.compact()
         raise RuntimeError("lost before the commit")
 
     with pytest.raises(StreamingQueryException, match="lost before the commit"):
@@ -56,7 +55,7 @@ def test_a_bad_response_is_quarantined_once(spark, lake, tmp_path):
     rows = [effort_answer(1), effort_answer(2, status=429)]
     Landing(spark, str(tmp_path)).table(EFFORT).append(frame(spark, EFFORT.response_schema, rows * 2))
     quarantine = Table(spark, str(tmp_path / "quarantine"))
-    job = ingest_details(response_streams(spark, str(tmp_path))(EFFORT), lake.details, quarantine)
+    job = ingest_details(Inbox(spark, str(tmp_path)), lake.details, quarantine)
     crash_and_resume(job, str(tmp_path / "checkpoint"))
     assert rows_of(lake.details.read(), "returned_segment") == [(1,)]
     assert rows_of(quarantine.read(), "request_key", "reason", "body") == [(2, "rate_limited", rows[1]["body"])]
@@ -71,7 +70,7 @@ def test_a_running_stream_moves_an_edited_activity_to_its_new_sport(spark, tmp_p
         pages.append(frame(spark, LISTING.response_schema, [page]))
 
     land("Run", 1)
-    running = totals.job(response_streams(spark, str(tmp_path))).start(str(tmp_path / "checkpoint"), "100 milliseconds")
+    running = totals.job(Inbox(spark, str(tmp_path))).start(str(tmp_path / "checkpoint"), "100 milliseconds")
     try:
         for sport, minute, current in [("Run", 1, "Run"), ("Ride", 3, "Ride"), ("Walk", 2, "Ride")]:
             land(sport, minute)
@@ -90,3 +89,36 @@ def test_compacting_an_upsert_table_keeps_its_rows_now_and_before_the_last_batch
     assert table.log.read().count() == 3
     assert rows_of(table.read()) == [(1, "e"), (2, "d")]
     assert rows_of(table.before_batch(2, table.read())) == [(1, "c"), (2, "d")]
+
+
+def test_a_lookup_reads_only_the_range_of_keys_that_the_batch_spans(spark, configure, tmp_path):
+    configure({"spark.sql.maxMetadataStringLength": "10000"})
+    table = UpsertTable(Table(spark, str(tmp_path)), ["id"])
+    table.upsert(spark.range(1_000), 0)
+    assert "GreaterThanOrEqual(id,990), LessThanOrEqual(id,994)" in plan_of(table.before_batch(1, spark.range(990, 995)))
+
+
+def test_an_unfinished_batch_waits_for_its_marker_and_small_writes_are_merged(spark, lake, tmp_path):
+    landing = Landing(spark, str(tmp_path)).table(EFFORT)
+    for key in (1, 2):
+        landing.append(frame(spark, EFFORT.response_schema, [effort_answer(key)]))
+    marker = tmp_path / EFFORT.table / "generation=0" / "batch=2" / "_SUCCESS"
+    marker.unlink()
+    job = ingest_details(Inbox(spark, str(tmp_path)), lake.details, Table(spark, str(tmp_path / "quarantine")))
+
+    def stored_after_catching_up() -> list[tuple]:
+        replace(job, compact_every=1).catch_up(str(tmp_path / "checkpoint"))
+        return rows_of(lake.details.read(), "returned_segment")
+
+    assert stored_after_catching_up() == stored_after_catching_up() == [(1,)]
+    marker.touch()
+    assert stored_after_catching_up() == [(1,), (2,)]
+    assert len(lake.details.read().inputFiles()) == 1
+
+
+def test_taking_a_distance_back_leaves_no_rounding_error(spark, tmp_path):
+    totals = WeeklyTotals(Table(spark, str(tmp_path / "totals")), Table(spark, str(tmp_path / "sightings")))
+    for batch_id, distances in enumerate([{1: 0.1, 2: 0.2, 3: 1e300}, {2: None, 3: 0}]):
+        page = [{"id": key, "start_date": "2024-06-04T10:00:00Z", "distance": metres} for key, metres in distances.items()]
+        totals.job(Inbox(spark, str(tmp_path))).handle_batch(landed(spark, listing=[listing(page)]), batch_id)
+    assert rows_of(totals.read(), "activity_count", "total_distance") == [(3, 0.1)]

@@ -5,11 +5,12 @@ from pathlib import Path
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from lapledger.limits import Quota
 from lapledger.monitoring.failures import park
-from lapledger.plans import backfill, rebuild
+from lapledger.plans import backfill, rebuild, store
 from lapledger.plans.queries import RunStopped, stop_after
-from lapledger.plans.sync import run_sync
-from lapledger.schemas import EFFORTS, ENDPOINTS, LISTING, STORED_TABLES
+from lapledger.plans.sync import run_sync, run_within_quota
+from lapledger.schemas import ACTIVITY, EFFORT, EFFORTS, ENDPOINTS, LISTING, STORED_TABLES
 from lapledger.sources.lake import Lake
 from lapledger.sources.responses import usable
 from lapledger.sources.tables import Table
@@ -107,6 +108,29 @@ def test_an_answer_about_other_keys_adds_only_what_is_not_stored(spark, lake):
     assert keys(lake)[2:] == [[(None, 1), (21, 2), (22, 2), (23, 2)], [(21,), (24,)]]
 
 
+def test_storing_the_same_answers_twice_adds_them_once(spark, lake, api):
+    requests = frame(spark, "account_id long, request_key long", [(1, 1), (1, 2), (1, 21)])
+    for _ in range(2):
+        store.insert_new_efforts(lake.efforts, api.answer(ACTIVITY, requests).chosen)
+        store.insert_new_details(lake.details, api.answer(EFFORT, requests).chosen)
+    assert keys(lake)[2:] == [[(None, 1), (21, 2)], [(21,)]]
+
+
+def test_each_account_gets_what_is_left_of_its_window_and_its_day(spark, lake):
+    minutes = {1: [30, 31, 32, 44], 2: [0, 1, 2, 15, 16, 17], 3: [-1], 4: [0, 15, 16, 31]}
+    calls = [listing([1, 2], account_id=no, fetched_at=at(minute)) for no, own in minutes.items() for minute in own]
+    answers = [activity_answer(2, [21, 22], account_id=no, fetched_at=at(-1)) for no in minutes]
+    fill(lake, ledger_row(7), ledger_row(7, account_id=5))
+    report = run_within_quota(lake, landed(spark, listing=calls * 2, activity=answers), quota=Quota(4, 6), now=at(44))
+    assert rows_of(report, "account_id", "allowance", "ledger_added", "activity_calls", "effort_calls", "deferred") == [
+        (1, 0, 0, 0, 0, 1),
+        (2, 0, 0, 0, 0, 0),
+        (3, 4, 2, 2, 1, 1),
+        (4, 2, 2, 1, 0, 3),
+        (5, 4, 0, 1, 0, 0),
+    ]
+
+
 def test_parked_keys_stop_using_the_budget(spark, lake, api, tmp_path):
     parked = Table(spark, str(tmp_path / "parked"))
     failures = [activity_answer(key, status=status) for key, status in [(3, 404), (2, 429)] * 3]

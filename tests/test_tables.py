@@ -90,6 +90,37 @@ def test_a_batch_counts_only_once_it_is_marked_finished(spark, table, tmp_path):
     assert reopened(table) == [(1, "a")]
 
 
+def test_after_expiry_a_plain_reader_sees_just_the_current_rows(spark, table):
+    table.overwrite(frame(spark, "id long", [(2,)]))
+    table.append(frame(spark, "id long", [(2,), (3,)]))
+    assert spark.read.parquet(table.location).count() == 4
+    for _ in range(2):
+        assert Table(spark, table.location).expire() == []
+        assert rows_of(spark.read.parquet(table.location), "id") == reopened(table) == [(2,), (2,), (3,)]
+
+
+def test_expiry_only_lists_what_another_run_wrote(spark, tmp_path):
+    foreign = tmp_path / "generation=0" / "batch=1"
+    spark.range(3).write.parquet(str(foreign))
+    Table(spark, str(tmp_path)).overwrite(spark.range(1))
+    assert Table(spark, str(tmp_path)).expire() == [str(foreign)]
+    assert foreign.exists()
+
+
+def test_merging_small_batches_leaves_large_ones_alone_and_counts_only_when_finished(spark, tmp_path):
+    merged = Table(spark, str(tmp_path))
+    large = set(merged.append(spark.range(100, 20_000)).inputFiles())
+    for start in range(3):
+        merged.append(spark.range(start, start + 1, 1, 1))
+    before = reopened(merged)
+    merged.merge_small_batches(lambda rows: rows.coalesce(1), small_bytes=10_000)
+    assert reopened(merged) == before
+    assert len(set(merged.read().inputFiles()) - large) == 1
+    assert len(merged.unused_folders()) == 3
+    (tmp_path / "generation=0" / "batch=5" / "_SUCCESS").unlink()
+    assert reopened(merged) == before
+
+
 def test_ordinary_parquet_files_are_taken_over_in_place(spark, tmp_path):
     frame(spark, "id long, year int", [(1, 2023)]).write.partitionBy("year").parquet(str(tmp_path / "old"))
     old = Table(spark, str(tmp_path / "old"))
