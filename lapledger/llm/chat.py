@@ -12,6 +12,7 @@ from operator import itemgetter
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from lapledger.llm.texts import readable
 from lapledger.operators.joins import lookup
@@ -58,7 +59,8 @@ def _transcript_parts(conversations: DataFrame, reply_role: str, turns_per_part:
     )
     written = F.concat("head", "body", F.lit(CLOSE))
     end = F.sum(F.length(written)).over(Window.partitionBy("conversation", "part").orderBy("position")).cast("int")
-    marked = placed.withColumn("mark", F.struct("position", "is_reply", end.alias("end"), F.length("body").alias("size")))
+    mark = F.struct("position", "is_reply", end.alias("end"), F.length("body").alias("size"))
+    marked = placed.withColumn("mark", mark)
     in_order = F.sort_array(F.collect_list(F.struct("position", written.alias("written"))))
     return marked.groupBy("conversation", "part").agg(
         F.array_join(in_order["written"], "").alias("transcript"), F.collect_list("mark").alias("marks")
@@ -164,5 +166,5 @@ def audit_examples(examples: DataFrame) -> DataFrame:
         F.col("loss").cast("binary"),
         "formatted_chars",
     )
-    schema = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
-    return pieces.repartition("conv_id").sortWithinPartitions("conv_id", "place").mapInArrow(_digest_sorted, schema)
+    in_sequence = pieces.repartition("conv_id").sortWithinPartitions("conv_id", "place")
+    return in_sequence.mapInArrow(_digest_sorted, from_arrow_schema(_DIGESTS))

@@ -159,7 +159,8 @@ class _Block:
         starts = np.maximum(positions - reach, offsets[documents])[dense]
         stops = np.minimum(positions + reach, offsets[documents + 1])[dense]
         opens = changes(pairs[dense]) | (starts > np.roll(stops, 1))
-        columns = [items[dense][opens], documents[dense][opens], starts[opens], stops[np.roll(opens, -1)] - starts[opens]]
+        sizes = stops[np.roll(opens, -1)] - starts[opens]
+        columns = [items[dense][opens], documents[dense][opens], starts[opens], sizes]
         return np.column_stack(columns)[np.argsort(-self.lengths[columns[0]], kind="stable")]
 
     def _aligned(self, passages: np.ndarray, doc_ids: pa.Array, hashes: np.ndarray, offsets: np.ndarray):
@@ -218,7 +219,9 @@ def benchmark_copies(
     return reduce(DataFrame.unionByName, map(search, _benchmark_blocks(benchmark, block_bytes)))
 
 
-def contamination_report(documents: DataFrame, benchmark: DataFrame, strictness: Strictness = Strictness()) -> DataFrame:
+def contamination_report(
+    documents: DataFrame, benchmark: DataFrame, strictness: Strictness = Strictness()
+) -> DataFrame:
     """For each row's ``doc_id``: whether it is ``contaminated``, and its most similar copy, with nulls if none.
 
     Ties go to the smaller item id. Rows that share an id, null included, share their verdict.
@@ -233,6 +236,7 @@ def contamination_report(documents: DataFrame, benchmark: DataFrame, strictness:
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, strictness: Strictness = Strictness()) -> DataFrame:
-    """The rows, with all their columns, whose id has no copy. Rows without an id can't be cleared, so they go too."""
-    tainted = benchmark_copies(documents, benchmark, strictness).select("doc_id").distinct()
-    return join_by_id(documents.where(F.col("doc_id").isNotNull()), tainted, "left_anti")
+    """The rows, with all their columns, whose id has no copy. A row without an id is judged by its text alone."""
+    identity = F.coalesce(documents["doc_id"].cast("long"), F.xxhash64(documents["text"]))
+    copies = benchmark_copies(documents.select(identity.alias("doc_id"), "text"), benchmark, strictness)
+    return join_by_id(documents, copies.select("doc_id").distinct(), "left_anti", identity)

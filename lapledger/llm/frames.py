@@ -14,15 +14,16 @@ def in_fold(folds: int, remainder: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(remainder)
 
 
-def join_by_id(documents: DataFrame, per_id: DataFrame, how: str) -> DataFrame:
-    """Join documents to a narrow frame with one row per ``doc_id``.
+def join_by_id(documents: DataFrame, per_id: DataFrame, how: str, own_id: Column | None = None) -> DataFrame:
+    """Join documents, by their ``doc_id`` or else by ``own_id``, to a narrow frame with one row per ``doc_id``.
 
     The frame is counted first. Up to ``MAX_BROADCAST_IDS`` rows it is broadcast, so that the texts stay
     where they are; beyond that both sides are shuffled. The rows are the same either way.
     """
     per_id = materialize(per_id)
     partner = F.broadcast(per_id) if per_id.count() <= MAX_BROADCAST_IDS else per_id
-    return documents.join(partner, documents["doc_id"] == partner["doc_id"], how).drop(partner["doc_id"])
+    own_id = documents["doc_id"] if own_id is None else own_id
+    return documents.join(partner, own_id == partner["doc_id"], how).drop(partner["doc_id"])
 
 
 def usable_labels(documents: DataFrame, labels: DataFrame) -> DataFrame:

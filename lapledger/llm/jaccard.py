@@ -96,7 +96,8 @@ def _catalog(texts: DataFrame, words_each: int, threshold: Fraction) -> DataFram
         .groupBy("doc_id")
         .agg(F.count("*").alias("own"))
     )
-    per_id = probed.groupBy("doc_id").agg(F.max(F.struct("size", "fingerprint")).alias("set"), F.count("*").alias("rows"))
+    largest = F.max(F.struct("size", "fingerprint"))
+    per_id = probed.groupBy("doc_id").agg(largest.alias("set"), F.count("*").alias("rows"))
     counted = per_id.join(own_shingles, "doc_id", "left").select("doc_id", "set.*", "rows", "own")
     may_overlap = (F.col("rows") > 1) | (F.col("size") - F.zeroifnull("own") >= _least_overlap(threshold))
     linkable = may_overlap & (F.col("size") > 0)

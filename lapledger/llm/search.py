@@ -17,6 +17,7 @@ from lapledger.llm.ragged import from_lists
 from lapledger.operators.ranking import first_per_key, top_per_group
 from lapledger.scratch import materialize
 
+_CELL = ("shard", "block")
 _HITS = "query_id long, vec_id long, score long"
 
 
@@ -60,6 +61,12 @@ def _search_cell(k: int, leaf_size: int, exclude_self: bool, shard: pa.Table, qu
     return pa.table({"query_id": query_ids[np.nonzero(found)[0]], "vec_id": top.ids[found], "score": top.scores[found]})
 
 
+def _size(rows: DataFrame) -> tuple[int, int]:
+    """The number of vectors, and of the values in a matrix of them. Even the shortest counts as 16."""
+    width = F.greatest(F.max(F.array_size("vector")), F.lit(16))
+    return rows.agg(F.count("*"), F.count("*") * width).first()
+
+
 def _each_of(count: int) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
 
@@ -86,8 +93,7 @@ def top_inner_products(
     if k < 1:
         raise ValueError("k must be at least 1")
     vectors, queries = _usable(vectors, "vec_id"), _usable(queries, "query_id")
-    sizes = [side.agg(F.count("*"), F.count("*") * F.greatest(F.max(F.array_size("vector")), F.lit(16))) for side in (vectors, queries)]
-    (_, vector_values), (query_count, query_values) = (size.first() for size in sizes)
+    (_, vector_values), (query_count, query_values) = _size(vectors), _size(queries)
     shards = vector_values // shard_values + 1
     blocks = max(query_count // block_queries, query_values // shard_values) + 1
 
@@ -97,7 +103,7 @@ def top_inner_products(
     sharded = vectors.withColumn("shard", F.pmod(F.xxhash64("vec_id"), shards)).withColumn("block", _each_of(blocks))
 
     def search(visits: DataFrame) -> DataFrame:
-        left, right = (side.repartition(tasks, "shard", "block").groupBy("shard", "block") for side in (sharded, visits))
+        left, right = (side.repartition(tasks, *_CELL).groupBy(*_CELL) for side in (sharded, visits))
         return left.cogroup(right).applyInArrow(lambda shard, block: search_cell(shard, block), _HITS)
 
     placed = queries.withColumn("block", F.pmod(F.hash("query_id").cast("long"), blocks))

@@ -9,6 +9,7 @@ scores all windows of a few documents and corrects the network on each one's hig
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,6 +28,7 @@ from lapledger.scratch import materialize
 # Lengths in bytes of the n-grams taken from the start and from the end of a word.
 _LEADING = (3, 4, 5, 6, 7, 8)
 _TRAILING = (4, 6)
+_NGRAM_SCALE = len(_LEADING + _TRAILING) ** -0.5
 
 _WINDOWS_AT_ONCE = 256
 
@@ -94,7 +96,8 @@ class ToxicityModel:
     def _score(self, strings: pa.Array) -> pa.Array:
         passages = _Passages(strings, self.settings)
         vectors = self._word_vectors(self._entries(passages))
-        logits = self._window_logits(passages, np.arange(passages.window_offsets[-1]), lambda words: vectors.take(words, 0))
+        all_windows = np.arange(passages.window_offsets[-1])
+        logits = self._window_logits(passages, all_windows, lambda words: vectors.take(words, 0))
         highest = np.full(len(strings), -np.inf)
         np.maximum.at(highest, owners_of(passages.window_offsets), logits)
         return pa.array(sigmoid(highest))
@@ -105,12 +108,12 @@ class ToxicityModel:
 
     def _word_vectors(self, entries: np.ndarray) -> np.ndarray:
         parts = [self.embeddings.take(entries[..., slot], axis=0) for slot in range(entries.shape[-1])]
-        return np.concatenate([parts[0], sum(parts[1:]) / np.float32(np.sqrt(len(parts) - 1))], axis=-1)
+        return np.concatenate([parts[0], sum(parts[1:]) * _NGRAM_SCALE], axis=-1)
 
     def _run(self, vectors: np.ndarray, present: np.ndarray, for_training: bool = False) -> Pass:
         return Pass(self.weights, np.ascontiguousarray(vectors.mT) * present[:, None], present, for_training)
 
-    def _window_logits(self, passages: _Passages, chosen: np.ndarray, vectors_of) -> np.ndarray:
+    def _window_logits(self, passages: _Passages, chosen: np.ndarray, vectors_of: Callable) -> np.ndarray:
         logits = np.empty(len(chosen))
         for at in range(0, len(chosen), _WINDOWS_AT_ONCE):
             words, present = passages.windows(chosen[at : at + _WINDOWS_AT_ONCE])
@@ -140,7 +143,9 @@ def _vocabulary(passages: _Passages, labels: np.ndarray, size: int) -> tuple[np.
     return hashes[kept], evidence[kept]
 
 
-def train_network(strings: pa.Array, labels: np.ndarray, settings: NetworkSettings = NetworkSettings()) -> ToxicityModel:
+def train_network(
+    strings: pa.Array, labels: np.ndarray, settings: NetworkSettings = NetworkSettings()
+) -> ToxicityModel:
     """Fit the network on texts in memory. With one kind of label it always gives that one, and without any, 0."""
     random = np.random.default_rng(settings.seed)
     passages = _Passages(strings, settings)
@@ -175,7 +180,7 @@ def train_network(strings: pa.Array, labels: np.ndarray, settings: NetworkSettin
         # Plain gradient steps leave rare features near zero, where an adaptive optimiser would memorise them.
         for_word, for_characters = np.split(d_inputs.mT[present] * (pace * settings.embedding_rate), 2, axis=1)
         np.subtract.at(embeddings, used[present][:, 0], for_word)
-        np.subtract.at(embeddings, used[present][:, 1:], for_characters[:, None] / np.float32(np.sqrt(used.shape[2] - 1)))
+        np.subtract.at(embeddings, used[present][:, 1:], for_characters[:, None] * _NGRAM_SCALE)
         embeddings[-1] = 0
     return model
 

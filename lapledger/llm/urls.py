@@ -147,7 +147,8 @@ def _merged(routes: DataFrame, settings: TreeSettings) -> DataFrame:
 
 def _purities(routes: DataFrame, settings: TreeSettings) -> DataFrame:
     def smoothed(bad: Column, labelled: Column, towards: Column | float) -> Column:
-        return F.coalesce(F.try_divide(bad + settings.smoothing * towards, labelled + settings.smoothing), F.lit(towards))
+        share = F.try_divide(bad + settings.smoothing * towards, labelled + settings.smoothing)
+        return F.coalesce(share, F.lit(towards))
 
     templates = routes.groupBy("host", "template").agg(*_totals("labelled", "bad"))
     hosts = routes.groupBy("host").agg(smoothed(F.sum("bad"), F.sum("labelled"), settings.prior).alias("host_share"))

@@ -19,15 +19,25 @@ def conversations(spark, rows):
 def plain_digests(rows) -> dict:
     digests = {}
     for conv_id in {row[0] for row in rows}:
-        ordered = sorted((turn is None, turn or 0, role or "", text or "") for own, turn, role, text in rows if own == conv_id)
+        ordered = sorted(
+            (turn is None, turn or 0, role or "", text or "") for own, turn, role, text in rows if own == conv_id
+        )
         turns = "".join(f"{role}\n{text}\n" for *_, role, text in ordered)
         loss = "".join(text for *_, role, text in ordered if role == "assistant")
-        digests[conv_id] = (len(ordered), sha256(turns.encode()).hexdigest(), len(loss), sha256(loss.encode()).hexdigest())
+        digests[conv_id] = (
+            len(ordered), sha256(turns.encode()).hexdigest(), len(loss), sha256(loss.encode()).hexdigest()
+        )
     return digests
 
 
 def test_each_reply_is_an_example_with_only_itself_trainable(spark):
-    rows = [(1, 3, "assistant", "</turn>"), (1, 0, "user", "🙂"), (1, 1, "assistant", "A"), (1, 2, "user", "\\"), (1, 4, "user", "x")]
+    rows = [
+        (1, 3, "assistant", "</turn>"),
+        (1, 0, "user", "🙂"),
+        (1, 1, "assistant", "A"),
+        (1, 2, "user", "\\"),
+        (1, 4, "user", "x"),
+    ]
     first = "<turn>user<text>🙂</turn>\n<turn>assistant<text>A</turn>\n"
     second = first + "<turn>user<text>\\\\</turn>\n<turn>assistant<text><\\/turn></turn>\n"
     examples = expand_prefix_targets(conversations(spark, [*rows, (2, 0, "user", "never answered")]))

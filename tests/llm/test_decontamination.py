@@ -5,7 +5,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lapledger.llm import queries
-from lapledger.llm.decontamination import Strictness, benchmark_copies, contamination_report, drop_contaminated, smith_waterman
+from lapledger.llm.decontamination import (
+    Strictness,
+    benchmark_copies,
+    contamination_report,
+    drop_contaminated,
+    smith_waterman,
+)
 from lapledger.llm.ragged import offsets_of
 from tests.builders import frame
 from tests.comparing import rows_of
@@ -33,7 +39,9 @@ def plain_score(item: list, passage: list) -> int:
 def test_aligning_side_by_side_equals_aligning_one_by_one(pairs):
     items, passages = zip(*sorted(pairs, key=lambda pair: -len(pair[0])))
     lengths, sizes = (np.array([len(each) for each in side]) for side in (items, passages))
-    found = smith_waterman(np.concatenate(items), offsets_of(lengths), lengths, np.concatenate(passages), offsets_of(sizes))
+    found = smith_waterman(
+        np.concatenate(items), offsets_of(lengths), lengths, np.concatenate(passages), offsets_of(sizes)
+    )
     for item, passage, score, first, last in zip(items, passages, *found):
         assert score == plain_score(item, passage) == plain_score(item, passage[first : last + 1])
 

@@ -14,7 +14,9 @@ LETTERS = {"aa": "abcdefgh", "bb": "efghijkl", "cc": "aeéñßkyz"}
 
 
 def corpus(spark, rows):
-    return with_clashes(frame(spark, "doc_id long, lang string, text string", [(no, *row) for no, row in enumerate(rows)]))
+    return with_clashes(
+        frame(spark, "doc_id long, lang string, text string", [(no, *row) for no, row in enumerate(rows)])
+    )
 
 
 def predictions(docs, model) -> list[tuple]:

@@ -15,7 +15,9 @@ ITEM = text_of(500, 25)
 def folder(spark, tmp_path) -> str:
     good = [(no, 1) for no in (*range(30), 60, 61)]
     junk = [(no, 0) for no in (*range(30, 50), 62)]
-    frame(spark, "doc_id long, quality int", [*good, *junk, (None, 0), (70, None)]).write.parquet(f"{tmp_path}/labels.parquet")
+    frame(
+        spark, "doc_id long, quality int", [*good, *junk, (None, 0), (70, None)]
+    ).write.parquet(f"{tmp_path}/labels.parquet")
     frame(spark, "item_id long, text string", [(1, ITEM), (None, None)]).write.parquet(f"{tmp_path}/benchmark.parquet")
     return str(tmp_path)
 

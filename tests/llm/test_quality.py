@@ -50,7 +50,13 @@ def test_trees_learn_an_interaction_and_the_flat_walk_equals_a_plain_one():
 
 def test_odd_rows_are_learned_from_and_scored(spark):
     rows = [(no, text_of(no, 30 + no) if no % 2 else "BUY!! " * (30 + no)) for no in range(80)]
-    rows += [*enumerate(ODD_TEXTS, 100), rows[1], (None, rows[1][1]), (200, text_of(0, 400_000)), (201, "BUY!! " * 400_000)]
+    rows += [
+        *enumerate(ODD_TEXTS, 100),
+        rows[1],
+        (None, rows[1][1]),
+        (200, text_of(0, 400_000)),
+        (201, "BUY!! " * 400_000),
+    ]
     known = labels(spark, [*((no, no % 2) for no in range(80)), (1, 0), (None, 1), (100, 0), (101, None), (999, 1)])
     docs = documents(spark, rows)
     scored = rows_of(docs.select("doc_id", fit_quality_model(docs, known, max_rows=60).score("text")))

@@ -10,7 +10,10 @@ from tests.llm.corpus import run_library_sql, with_clashes
 
 
 def search(spark, vectors, asked, k, **options) -> list[tuple]:
-    sides = [frame(spark, f"{name} long, vector array<long>", rows) for name, rows in [("vec_id", vectors), ("query_id", asked)]]
+    sides = [
+        frame(spark, f"{name} long, vector array<long>", rows)
+        for name, rows in [("vec_id", vectors), ("query_id", asked)]
+    ]
     return rows_of(top_inner_products(*map(with_clashes, sides), k, **options))
 
 
@@ -32,7 +35,16 @@ def test_shards_and_blocks_give_what_scoring_everything_gives(spark, spread):
 
 
 def test_unusable_rows_take_no_part_and_few_candidates_are_all_returned(spark):
-    vectors = [(1, [1, 2]), (1, [1, 2]), (1, [9, 9]), (2, [-3, 0]), (3, None), (4, [1, None]), (None, [5, 5]), (5, [2**40])]
+    vectors = [
+        (1, [1, 2]),
+        (1, [1, 2]),
+        (1, [9, 9]),
+        (2, [-3, 0]),
+        (3, None),
+        (4, [1, None]),
+        (None, [5, 5]),
+        (5, [2**40]),
+    ]
     assert search(spark, vectors, [(1, [1, 1, 7]), (3, None), (None, [1, 1])], 5) == [(1, 1, 1, 3), (1, 2, 2, -3)]
 
 

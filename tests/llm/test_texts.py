@@ -52,7 +52,10 @@ def test_empty_lists_sum_to_zero_wherever_they_stand():
 def test_tasks_see_null_as_empty_and_broken_bytes_as_replacement_characters(spark):
     # Deliberately corrupted, made up for the test.
     texts = spark.range(2).select(F.when(F.col("id") == 1, F.unhex(F.lit("61ff")).cast("string")).alias("text"))
-    assert rows_of(texts.select(text_column("text", lambda seen: seen, "string", slice_bytes=1))) == [("",), ("a\ufffd",)]
+    assert rows_of(texts.select(text_column("text", lambda seen: seen, "string", slice_bytes=1))) == [
+        ("",),
+        ("a\ufffd",),
+    ]
 
 
 def test_ids_are_broadcast_only_while_they_are_few(spark, like_a_cluster, monkeypatch):

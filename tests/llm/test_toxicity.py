@@ -35,7 +35,9 @@ def test_gradients_equal_finite_differences():
 
 
 def test_unseen_inflections_are_found_anywhere_in_a_text_and_odd_rows_are_scored(spark):
-    train = [(no, insulting(no, prose(no, 3, "aeiou")) if no % 3 == 0 else text_of(no, 20 + no % 60)) for no in range(240)]
+    train = [
+        (no, insulting(no, prose(no, 3, "aeiou")) if no % 3 == 0 else text_of(no, 20 + no % 60)) for no in range(240)
+    ]
     known = labels(spark, [*((no, int(no % 3 == 0)) for no in range(240)), (None, 1), (1, None), (999, 1), (500, 1)])
     model = fit_toxicity_model(documents(spark, [*train, train[0], (500, None)]), known, settings=SMALL)
 

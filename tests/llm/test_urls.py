@@ -31,7 +31,14 @@ def pages(spark, rows):
 def test_parsing_and_the_longest_rule(spark, scalable_plans):
     rows = [(no, url, None) for no, url in enumerate(PARSED)]
     rules = [Rule(ALLOW, "net", "/"), *queries.URL_RULES]
-    found = rows_of(judge_urls(pages(spark, [*rows, *[(None, None, None)] * 2]), rules), "page_id", "host", "path", "rule", "verdict")
+    found = rows_of(
+        judge_urls(pages(spark, [*rows, *[(None, None, None)] * 2]), rules),
+        "page_id",
+        "host",
+        "path",
+        "rule",
+        "verdict",
+    )
     verdicts = {rule.name: rule.verdict for rule in queries.URL_RULES}
     assert found[:2] == [(None, "", "", None, ALLOW)] * 2
     assert found[2:] == [(no, *parts, verdicts.get(parts[2], ALLOW)) for no, parts in enumerate(PARSED.values())]
@@ -55,7 +62,9 @@ def test_the_tree_generalises_merges_and_rejects(spark, like_a_cluster, scalable
         "d.invalid/777": ("/{n}", BLOCK),
         "e.invalid/tag/unseen": ("/*/*", ALLOW),
     }
-    rows = [(-1, f"http://{url}", bad) for url, bad in labelled] + [(no, f"http://{url}", None) for no, url in enumerate(probes)]
+    rows = [(-1, f"http://{url}", bad) for url, bad in labelled] + [
+        (no, f"http://{url}", None) for no, url in enumerate(probes)
+    ]
     judged = judge_urls(pages(spark, rows), [Rule(ALLOW, "a.invalid", "/tag/pardoned")]).where(F.col("page_id") >= 0)
     found = rows_of(judged, "page_id", "template", "verdict", "purity")
     assert [row[1:3] for row in found] == list(probes.values())
@@ -70,5 +79,7 @@ def test_the_query_applies_the_rules_as_their_sql_does(spark, data_dir, scalable
     folder = data_dir / "sf0.01"
     judged = queries.url_verdicts(spark, str(folder))
     by_rule = F.when(F.col("rule").isNotNull(), F.col("verdict")).alias("verdict")
-    assert_same_rows(judged.select("page_id", "host", "path", "rule", by_rule), run_library_sql(folder, "url_rules", "pages"))
+    assert_same_rows(
+        judged.select("page_id", "host", "path", "rule", by_rule), run_library_sql(folder, "url_rules", "pages")
+    )
     assert rows_of(judged.select("verdict").distinct()) == [(ALLOW,), (BLOCK,)]
