@@ -54,7 +54,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold an exact or edited copy of a benchmark item, and those without an id."""
+    """Drop documents that hold an exact or edited copy of a benchmark item."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
