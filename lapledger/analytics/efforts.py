@@ -80,16 +80,18 @@ def top_speed_evidence(details: DataFrame, likely_share: float = 0.8) -> DataFra
         .withColumn("share_of_max", F.when(top_speed > 0, F.col("record_speed") / top_speed))
     )
     activity = ["account_id", "returned_activity"]
+    near_the_top = F.when(on_the_day & share.between(likely_share, 1), share)
     closest = (
         efforts.groupBy(*activity, "segment")
-        .agg(F.max(F.when(on_the_day & share.between(likely_share, 1), share)).alias("best"), F.count("*").alias("laps"))
+        .agg(F.max(near_the_top).alias("best"), F.count("*").alias("laps"))
         .where(F.col("best").isNotNull())
         .groupBy(*activity)
         .agg(F.max(F.struct("best", "segment", "laps")).alias("closest"))
     )
+    by_laps = F.when(F.col("closest.laps") > 1, "ambiguous").otherwise("likely")
     verdict = (
         F.when(on_the_day & (share > 1), "inconsistent")
-        .when(F.col("segment") == F.col("closest.segment"), F.when(F.col("closest.laps") > 1, "ambiguous").otherwise("likely"))
+        .when(F.col("segment") == F.col("closest.segment"), by_laps)
         .when(share.isNotNull() & (F.col("record_speed") < F.col("activity_avg_speed")), "unlikely")
         .otherwise("unknown")
     )

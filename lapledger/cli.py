@@ -15,7 +15,7 @@ from lapledger.maintenance import deletions, edits, repairs, retention
 from lapledger.monitoring import consistency, failures
 from lapledger.plans import backfill, rebuild
 from lapledger.plans.sync import run_sync
-from lapledger.schemas import ACTIVITY, EFFORT, LISTING, STORED_TABLES
+from lapledger.schemas import EFFORT, STORED_TABLES
 from lapledger.session import build_session
 from lapledger.sources.api import Api
 from lapledger.sources.dataset import Dataset
@@ -126,7 +126,7 @@ def _parser() -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=purpose, description=purpose)
         added.add_argument("--root", required=True, help="the folder that holds the tables")
         if run:
-            added.add_argument("--output", help="write the whole result to this new Parquet folder instead of showing it")
+            added.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
         added.set_defaults(run=run, api_url=None)
         return added
 
@@ -138,7 +138,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("stage", choices=["activities", "efforts", "details"])
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, as in '1 minute'; else stop when caught up")
 
-    reconcile = command("reconcile", _reconcile, "reset the ledger to the latest landed listing, and complete the history")
+    reconcile = command("reconcile", _reconcile, "reset the ledger to the latest listing, and fill the history")
     backfiller = command("backfill", _backfill, "fetch the efforts of the history's unexpanded activities")
     backfiller.add_argument("--budget", type=int, help="calls per account; all that are needed by default")
     rebuilder = command("rebuild", _rebuild, "replace the detail table by the details that can be fetched now")
@@ -168,7 +168,7 @@ def _parser() -> argparse.ArgumentParser:
     for reader in readers:
         reader.add_argument("--responses", help="the folder with the landed responses, if not the root")
     for keeper in [*readers, rollback, unused, importer]:
-        keeper.add_argument("--table-format", choices=TABLE_FORMATS, default="parquet", help="of the four stored tables")
+        keeper.add_argument("--table-format", choices=TABLE_FORMATS, default="parquet", help="of the stored tables")
     return parser
 
 

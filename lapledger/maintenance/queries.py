@@ -100,5 +100,7 @@ def expire_replaced_data(spark: SparkSession, folder: str) -> DataFrame:
     counts = materialize(tally(group, rows_replaced=first_load, rows_current=current))
     retention.expire(lake)
     plain = Snapshot(*[spark.read.parquet(table.location) for table in lake]).stacked_keys()
-    found = plain.groupBy(*group).agg(F.count("*").alias("rows_plain"), F.max("ingested_at").alias("newest_ingested_at"))
+    found = plain.groupBy(*group).agg(
+        F.count("*").alias("rows_plain"), F.max("ingested_at").alias("newest_ingested_at")
+    )
     return counts.join(found, group, "left").fillna(0, ["rows_plain"])

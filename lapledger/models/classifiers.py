@@ -74,8 +74,10 @@ def _leader(name: str, score: str) -> Column:
 
 def _in_cells(rows: DataFrame, carried: str) -> DataFrame:
     """A row per activity and grid. Zero and missing measurements have cells of their own."""
-    values = measurements()
-    scaled = [F.coalesce(F.log(value) / _WIDER.get(name, 1), value - 1_000).alias(name) for name, value in values.items()]
+    scaled = [
+        F.coalesce(F.log(value) / _WIDER.get(name, 1), value - 1_000).alias(name)
+        for name, value in measurements().items()
+    ]
     per_width = rows.select(carried, *scaled).select("*", F.posexplode(F.lit(_CELL_WIDTHS)).alias("level", "width"))
 
     def cell(number: int, view: Sequence[str]) -> Column:

@@ -62,9 +62,8 @@ def _with_usual_pace(rows: DataFrame, weight: Column) -> DataFrame:
     terms = _terms()
     values = [*terms, _pace()]
     products = {f"sum_{i}_{j}": values[i] * values[j] for i, j in combinations_with_replacement(range(len(values)), 2)}
-    sums = materialize(
-        training_rows(rows).groupBy("sport").agg(*[F.sum(weight * value).alias(name) for name, value in products.items()])
-    )
+    weighted = [F.sum(weight * value).alias(name) for name, value in products.items()]
+    sums = materialize(training_rows(rows).groupBy("sport").agg(*weighted))
     overall = sums.agg(*[F.sum(name).alias(name) for name in products])
     common = overall.select(_factors([-math.log(_DEFAULT_METRES_PER_SECOND), 0.0, 0.0])).first()[0]
     # Faster sports go further, so the common effect of length says nothing about that within one sport.

@@ -49,8 +49,11 @@ def expand_from_history(
 def land_pending(stored: Snapshot, api: Api, landing: Table, base_url: str) -> DataFrame:
     """Request every pending activity and effort once and land the raw answer, whatever it is."""
 
+    def newest_raw(responses: DataFrame, endpoint: Endpoint) -> DataFrame:
+        return last_per_key(responses, REQUEST, CALL_ORDER)
+
     def answers(endpoint: Endpoint, pending: DataFrame) -> DataFrame:
-        newest, requests = api.answer(endpoint, materialize(pending), lambda raw, _: last_per_key(raw, REQUEST, CALL_ORDER))
+        newest, requests = api.answer(endpoint, materialize(pending), newest_raw)
         attempted = F.col("called") | F.col("response_id").isNotNull()
         return requests.join(newest, list(REQUEST), "left").where(attempted).select(
             "account_id",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,8 +52,8 @@ class Lake(NamedTuple):
     @classmethod
     def at(cls, spark: SparkSession, locations: Mapping[str, str], table_format: str = "parquet") -> Lake:
         """Tables in one of the ``TABLE_FORMATS``, at a location each, given by table name."""
-        kind = TABLE_FORMATS[table_format]
-        return cls(*[kind(spark, locations[spec.name], spec.schema, file_format=table_format) for spec in STORED_TABLES])
+        open_table = partial(TABLE_FORMATS[table_format], spark, file_format=table_format)
+        return cls(*[open_table(locations[spec.name], spec.schema) for spec in STORED_TABLES])
 
     @classmethod
     def under(cls, spark: SparkSession, root: str, table_format: str = "parquet") -> Lake:

@@ -100,7 +100,8 @@ class LiveApi:
     def listings(self) -> DataFrame:
         now, bookmarks = self._now(), self._landing.bookmarks.read()
         first_page = F.coalesce("next_page", F.lit(1))
-        last_page = F.least(first_page + F.ceil(calls_left(self._quota) * self._listing_share) - 1, F.lit(self._max_pages))
+        allowed = F.ceil(calls_left(self._quota) * self._listing_share)
+        last_page = F.least(first_page + allowed - 1, F.lit(self._max_pages))
         accounts = (
             self._accounts.join(self.quota_used(self._quota, now), "account_id", "left")
             .join(bookmarks.where(self._within_max_pages()), "account_id", "left")

@@ -43,11 +43,11 @@ class Inbox:
             limit = {} if self.max_files is None else {"maxFilesPerTrigger": self.max_files}
             return self.spark.readStream.load(folder, file_format, schema, recursiveFileLookup=True, **limit)
 
-        landed = [
-            watch(f"{self.root}/{each.table}", "binaryFile", _FILE_SCHEMA).select(F.lit(each.name).alias("endpoint"), "path")
-            for each in endpoints
-        ]
-        return stack([*landed, watch(waiting, "json", _ARRIVAL_SCHEMA)])
+        def landed(endpoint: Endpoint) -> DataFrame:
+            files = watch(f"{self.root}/{endpoint.table}", "binaryFile", _FILE_SCHEMA)
+            return files.select(F.lit(endpoint.name).alias("endpoint"), "path")
+
+        return stack([*map(landed, endpoints), watch(waiting, "json", _ARRIVAL_SCHEMA)])
 
     def open(self, arrivals: DataFrame, note: str) -> Responses | None:
         """The responses in a micro-batch's ready files, if it has any. The other files are written to ``note``.

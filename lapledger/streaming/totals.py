@@ -90,9 +90,8 @@ class WeeklyTotals:
             )
         )
         before = self._sightings.before_batch(batch_id, arrived).toDF(*key, "old_seen", "old_share")
-        newer = materialize(
-            arrived.join(before, list(key), "left").where(F.col("old_seen").isNull() | (F.col("seen") > F.col("old_seen")))
-        )
+        is_newer = F.col("old_seen").isNull() | (F.col("seen") > F.col("old_seen"))
+        newer = materialize(arrived.join(before, list(key), "left").where(is_newer))
         self.totals.upsert(_added_up(self.totals, self._differences(newer), batch_id), batch_id)
         self._sightings.upsert(newer.select(*arrived.columns), batch_id)
 

@@ -89,7 +89,9 @@ def test_a_live_sync_lands_every_call_once_and_no_token(live, lake, landing):
 
 def test_a_long_listing_is_continued_by_later_runs_while_keyed_calls_go_on(live, lake, landing):
     runs = [run_sync(lake, live(upstream(20_500), at(15 * run).timestamp())) for run in range(3)]
-    assert [rows_of(report, "ledger_added", "activity_calls") for report in runs] == [[(10_000, 50)]] * 2 + [[(500, 97)]]
+    assert [
+        rows_of(report, "ledger_added", "activity_calls") for report in runs
+    ] == [[(10_000, 50)]] * 2 + [[(500, 97)]]
     assert rows_of(window_counts(call_log(landing.responses)), "calls") == [(100,)] * 3
     assert landing.bookmarks.read().isEmpty()
 
@@ -114,7 +116,15 @@ def test_a_throttled_fetch_does_not_retry_and_defers_what_it_cannot_call(spark,
 
 def test_an_attempt_is_charged_to_the_window_and_day_in_which_it_is_made():
     meter = Meter(((10, 2), (100, 4)), 5, {"window_used": 1, "day_used": 1})
-    assert [meter.charge(second) for second in (6, 9, 10, 11, 12, 20, 100)] == [True, False, True, True, False, False, True]
+    assert [meter.charge(second) for second in (6, 9, 10, 11, 12, 20, 100)] == [
+        True,
+        False,
+        True,
+        True,
+        False,
+        False,
+        True,
+    ]
 
 
 def test_more_tasks_than_response_ids_can_tell_apart_are_refused(spark, landing):

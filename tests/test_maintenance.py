@@ -59,7 +59,13 @@ def test_a_body_that_only_looks_like_an_empty_listing_deletes_nothing(spark, lak
 
 def test_a_rollback_that_stops_anywhere_is_finished_by_the_next(spark, lake, tmp_path, monkeypatch):
     late = {"ingested_at": at(1)}
-    fill(lake, ledger_row(1, ingested_at=at(0)), ledger_row(1, **late), *[ledger_row(2, **late)] * 2, effort_row(None, 1, **late))
+    fill(
+        lake,
+        ledger_row(1, ingested_at=at(0)),
+        ledger_row(1, **late),
+        *[ledger_row(2, **late)] * 2,
+        effort_row(None, 1, **late),
+    )
     aside = Lake.under(spark, str(tmp_path / "aside"))
     with monkeypatch.context() as patch, pytest.raises(RunStopped):
         patch.setattr(Table, "overwrite", lambda table, rows: stop_after(EFFORTS)(EFFORTS))

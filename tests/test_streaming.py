@@ -95,7 +95,9 @@ def test_a_lookup_reads_only_the_range_of_keys_that_the_batch_spans(spark, confi
     configure({"spark.sql.maxMetadataStringLength": "10000"})
     table = UpsertTable(Table(spark, str(tmp_path)), ["id"])
     table.upsert(spark.range(1_000), 0)
-    assert "GreaterThanOrEqual(id,990), LessThanOrEqual(id,994)" in plan_of(table.before_batch(1, spark.range(990, 995)))
+    assert "GreaterThanOrEqual(id,990), LessThanOrEqual(id,994)" in plan_of(
+        table.before_batch(1, spark.range(990, 995))
+    )
 
 
 def test_an_unfinished_batch_waits_for_its_marker_and_small_writes_are_merged(spark, lake, tmp_path):
@@ -119,6 +121,8 @@ def test_an_unfinished_batch_waits_for_its_marker_and_small_writes_are_merged(sp
 def test_taking_a_distance_back_leaves_no_rounding_error(spark, tmp_path):
     totals = WeeklyTotals(Table(spark, str(tmp_path / "totals")), Table(spark, str(tmp_path / "sightings")))
     for batch_id, distances in enumerate([{1: 0.1, 2: 0.2, 3: 1e300}, {2: None, 3: 0}]):
-        page = [{"id": key, "start_date": "2024-06-04T10:00:00Z", "distance": metres} for key, metres in distances.items()]
+        page = [
+            {"id": key, "start_date": "2024-06-04T10:00:00Z", "distance": metres} for key, metres in distances.items()
+        ]
         totals.job(Inbox(spark, str(tmp_path))).handle_batch(landed(spark, listing=[listing(page)]), batch_id)
     assert rows_of(totals.read(), "activity_count", "total_distance") == [(3, 0.1)]

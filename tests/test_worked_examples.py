@@ -46,7 +46,11 @@ def outing(activity_id: int, day: int, **columns) -> dict:
 
 def test_budget_cascade(run):
     ledger = [ledger_row(key) for key in (*range(1, 100), 99)]
-    efforts = [effort_row(None, 1), *[effort_row(key, 2) for key in (21, 22, 23, 23, 24)], effort_row(None, 5, account_id=2)]
+    efforts = [
+        effort_row(None, 1),
+        *[effort_row(key, 2) for key in (21, 22, 23, 23, 24)],
+        effort_row(None, 5, account_id=2),
+    ]
     assert rows_of(run("budget_cascade", *ledger, *efforts, detail_row(24), detail_row(23, account_id=3))) == [
         (1, "details", 3, 2, 1, 22),
         (1, "efforts", 97, 97, 0, 3),
@@ -57,7 +61,12 @@ def test_budget_cascade(run):
 
 def test_expand_history_efforts(run):
     stored = [*map(history_row, (1, 2, 2, 3, 4)), effort_row(11, 1), effort_row(11, 1), effort_row(51, 5, account_id=2)]
-    answers = [activity_answer(1, [12]), activity_answer(2, [21, 21, 22]), activity_answer(3), activity_answer(4, status=500)]
+    answers = [
+        activity_answer(1, [12]),
+        activity_answer(2, [21, 21, 22]),
+        activity_answer(3),
+        activity_answer(4, status=500),
+    ]
     assert rows_of(run("expand_history_efforts", *stored, activity=answers)) == [(1, 5, 3, 2, 1, 2, 5)]
 
 
@@ -72,7 +81,12 @@ def test_fetch_by_key(run):
 
 
 def test_activity_versions(run):
-    looks = [{"distance": 5}, {"distance": 5.0, "name": None, "kudos": 3}, {"distance": 5, "name": "a"}, {"distance": 5}]
+    looks = [
+        {"distance": 5},
+        {"distance": 5.0, "name": None, "kudos": 3},
+        {"distance": 5, "name": "a"},
+        {"distance": 5},
+    ]
     pages = [listing([{"id": 1, **look}], fetched_at=at(minute)) for minute, look in enumerate(looks)]
     versions = run("activity_versions", listing=[*pages, pages[2]])
     assert rows_of(versions, "version_no", "activity_name", "sightings", "valid_from", "valid_to") == [
@@ -95,7 +109,9 @@ def test_payload_field_drift_in_a_session_with_default_settings(spark, run):
     plain.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
     page = response('[{"id":1},{"id":"2","m":{"a":1,"a":2}},{"id":3.5,"m":null},7,"{}"]', page_no=1)
     others = [response('{"a\\"":[],"":true,"s":"{"}', fetched_at=at(1)), response('[{"id":1}]'), response('{"id":1')]
-    assert rows_of(run("payload_field_drift", session=plain, listing=[page, page], effort=others).drop("last_seen")) == [
+    assert rows_of(
+        run("payload_field_drift", session=plain, listing=[page, page], effort=others).drop("last_seen")
+    ) == [
         ("effort", "", "boolean", 1, at(1)),
         ("effort", 'a"', "array", 1, at(1)),
         ("effort", "s", "string", 1, at(1)),
@@ -115,7 +131,14 @@ def test_latest_activities(run):
 
 def test_integrity_audit(run):
     rows = [ledger_row(1), history_row(1), ledger_row(2), ledger_row(2), history_row(2, account_id=2, **LATER)]
-    rows += [effort_row(11, 1), effort_row(12, 1), effort_row(None, 1), effort_row(None, 3), detail_row(11, 1), detail_row(12)]
+    rows += [
+        effort_row(11, 1),
+        effort_row(12, 1),
+        effort_row(None, 1),
+        effort_row(None, 3),
+        detail_row(11, 1),
+        detail_row(12),
+    ]
     assert rows_of(run("integrity_audit", *rows)) == [
         ("detail_without_effort", 1, 12, 1),
         ("efforts_without_ledger", 1, 3, 1),
@@ -126,12 +149,27 @@ def test_integrity_audit(run):
 
 
 def test_joint_key_collisions(run):
-    rows = [effort_row(1, 23), effort_row(1, 23), effort_row(12, 3, account_id=2), effort_row(None, 123), *[effort_row(4, 5)] * 2]
-    assert rows_of(run("joint_key_collisions", *rows)) == [("123", None, 123, 3, 1), ("123", 1, 23, 3, 2), ("123", 12, 3, 3, 1)]
+    rows = [
+        effort_row(1, 23),
+        effort_row(1, 23),
+        effort_row(12, 3, account_id=2),
+        effort_row(None, 123),
+        *[effort_row(4, 5)] * 2,
+    ]
+    assert rows_of(run("joint_key_collisions", *rows)) == [
+        ("123", None, 123, 3, 1),
+        ("123", 1, 23, 3, 2),
+        ("123", 12, 3, 3, 1),
+    ]
 
 
 def test_sync_backlog(run):
-    rows = [ledger_row(1, ingested_at=at(-99)), ledger_row(2), effort_row(11, 1, ingested_at=at(-70)), effort_row(12, 1)]
+    rows = [
+        ledger_row(1, ingested_at=at(-99)),
+        ledger_row(2),
+        effort_row(11, 1, ingested_at=at(-70)),
+        effort_row(12, 1),
+    ]
     pages = [listing(range(1, 101)), listing([1], account_id=2, status=500)]
     assert rows_of(run("sync_backlog", *rows, detail_row(12), listing=pages)) == [
         (1, 98, 99, 1, at(-70), 2, 1),
@@ -140,7 +178,12 @@ def test_sync_backlog(run):
 
 
 def test_table_growth(run):
-    rows = [effort_row(None, 1), effort_row(None, 1), effort_row(None, 1, account_id=2, **LATER), effort_row(11, 1, **LATER)]
+    rows = [
+        effort_row(None, 1),
+        effort_row(None, 1),
+        effort_row(None, 1, account_id=2, **LATER),
+        effort_row(11, 1, **LATER),
+    ]
     assert rows_of(run("table_growth", *rows)) == [
         ("segment_efforts", june(9), 2, 1, 2, 1),
         ("segment_efforts", june(11), 2, 1, 4, 2),
@@ -151,13 +194,23 @@ def test_ingest_lag(run):
     start = datetime(2024, 6, 1, 10, tzinfo=timezone.utc)
     rows = [outing(key, 1, ingested_at=start + timedelta(seconds=lag)) for key, lag in enumerate([-0.5, 10.9, 20, 30])]
     rows += [outing(1, 1, **LATER), history_row(9, start_date="soon"), effort_row(None, 9, ingested_at=at(-60.01))]
-    assert rows_of(run("ingest_lag", *rows)) == [("expanded", june(1), 1, -1, -1, -1), ("listed", june(1), 4, 10, 30, 30)]
+    assert rows_of(run("ingest_lag", *rows)) == [
+        ("expanded", june(1), 1, -1, -1, -1),
+        ("listed", june(1), 4, 10, 30, 30),
+    ]
 
 
 def test_weekly_totals(run):
     sunday_in_utc = history_row(2, start_date="2024-06-10T01:00:00+05:30", distance=2.0)
-    rows = [outing(1, 3, distance=1.0, moving_time=5), outing(1, 3, distance=9.0, **LATER), sunday_in_utc, outing(3, 10)]
-    assert rows_of(run("weekly_totals", *rows, outing(4, 24, distance=4.0), history_row(5, start_date="2024-06-03"))) == [
+    rows = [
+        outing(1, 3, distance=1.0, moving_time=5),
+        outing(1, 3, distance=9.0, **LATER),
+        sunday_in_utc,
+        outing(3, 10),
+    ]
+    assert rows_of(
+        run("weekly_totals", *rows, outing(4, 24, distance=4.0), history_row(5, start_date="2024-06-03"))
+    ) == [
         (1, june(3), "unknown", 2, 3.0, 5, 0.0, 0.0),
         (1, june(10), "unknown", 1, 0.0, 0, 0.0, 3.0),
         (1, june(24), "unknown", 1, 4.0, 0, 0.0, 0.0),
@@ -165,7 +218,10 @@ def test_weekly_totals(run):
 
 
 def test_sport_rollup(run):
-    runs = [outing(1, 1, sport_type="Run", distance=6.0, moving_time=2), outing(2, 1, sport_type="Run", distance=4.0, account_id=2)]
+    runs = [
+        outing(1, 1, sport_type="Run", distance=6.0, moving_time=2),
+        outing(2, 1, sport_type="Run", distance=4.0, account_id=2),
+    ]
     assert rows_of(run("sport_rollup", *runs, runs[0], history_row(3, start_date="2024-01-01T00:00:00+01:00"))) == [
         ("all", -1, "all", 3, 2, 10.0, 2, 3.0),
         ("sport", -1, "Run", 2, 2, 10.0, 2, 3.0),
@@ -204,8 +260,17 @@ def test_personal_bests(run):
 
 
 def test_effort_facts(run):
-    rows = [outing(1, 1, sport_type="Run"), outing(1, 1, sport_type="Ride", **LATER), effort_row(None, 2), effort_row(12, 1)]
-    rows += [effort_row(11, 1), effort_row(11, 1), detail_row(11, segment_elevation_high=3.0, segment_elevation_low=-1.0)]
+    rows = [
+        outing(1, 1, sport_type="Run"),
+        outing(1, 1, sport_type="Ride", **LATER),
+        effort_row(None, 2),
+        effort_row(12, 1),
+    ]
+    rows += [
+        effort_row(11, 1),
+        effort_row(11, 1),
+        detail_row(11, segment_elevation_high=3.0, segment_elevation_low=-1.0),
+    ]
     facts = run("effort_facts", *rows, detail_row(11, **LATER), detail_row(12, account_id=2))
     assert rows_of(facts, "segment_id", "state", "sport_type", "segment_name", "segment_rise") == [
         (None, "no_efforts", None, None, None),
@@ -215,9 +280,15 @@ def test_effort_facts(run):
 
 
 def test_pr_on_activity_date(run):
-    dates = [("2024-06-01T23:00:00-08:00", "2024-06-02"), ("2024-06-01T23:00:00-08:00", "2024-06-01"), ("", "2024-02-30")]
+    dates = [
+        ("2024-06-01T23:00:00-08:00", "2024-06-02"),
+        ("2024-06-01T23:00:00-08:00", "2024-06-01"),
+        ("", "2024-02-30"),
+    ]
     rows = [detail_row(key, activity_start_date=start, segment_pr_date=day) for key, (start, day) in enumerate(dates)]
-    assert rows_of(run("pr_on_activity_date", *rows, detail_row(0, **LATER)), "activity_day", "pr_day", "pr_on_date") == [
+    assert rows_of(
+        run("pr_on_activity_date", *rows, detail_row(0, **LATER)), "activity_day", "pr_day", "pr_on_date"
+    ) == [
         (None, None, False),
         (june(2), june(1), False),
         (june(2), june(2), True),
@@ -232,7 +303,9 @@ def test_max_speed_in_segment(run):
         detail_row(key, activity, segment_name=name, segment_pr_time=time, **day)
         for key, (activity, name, time) in enumerate(efforts)
     ]
-    verdicts = [verdict for _, verdict in rows_of(run("max_speed_in_segment", *rows, rows[0]), "returned_segment", "verdict")]
+    verdicts = [
+        verdict for _, verdict in rows_of(run("max_speed_in_segment", *rows, rows[0]), "returned_segment", "verdict")
+    ]
     assert verdicts == ["likely", "unknown", "unlikely", "inconsistent", "ambiguous", "ambiguous", "unknown"]
 
 
@@ -241,7 +314,14 @@ def test_effort_performance(run):
         body = {"id": key, "name": "Hill", "segment": {"distance": 600}, "elapsed_time": seconds}
         return response({**body, "athlete_segment_stats": {"pr_elapsed_time": record}}, request_key=key, **columns)
 
-    answers = [timed(1, 60, 70), timed(2, 60), timed(3, 100, 60), timed(4, 50, account_id=2), timed(5, 60.0), timed(6, "60")]
+    answers = [
+        timed(1, 60, 70),
+        timed(2, 60),
+        timed(3, 100, 60),
+        timed(4, 50, account_id=2),
+        timed(5, 60.0),
+        timed(6, "60"),
+    ]
     answers += [timed(7, 10), timed(7, None, fetched_at=at(1)), answers[0]]
     found = run("effort_performance", effort=answers)
     assert rows_of(found, "effort_id", "speed", "seconds_behind_pr", "personal_rank", "field_size", "share_slower") == [
@@ -289,7 +369,10 @@ def test_pr_progression(run):
 def test_repeated_routes(run):
     routes = {1: "AB", 2: "BAB", 3: "ABC", 4: "Ab", 5: "A", 6: "A", None: "AB"}
     passes = [(activity, name, 1) for activity, names in routes.items() for name in names] + [(7, "A", 2), (7, "B", 2)]
-    rows = [detail_row(no, activity, segment_name=name, account_id=owner) for no, (activity, name, owner) in enumerate(passes)]
+    rows = [
+        detail_row(no, activity, segment_name=name, account_id=owner)
+        for no, (activity, name, owner) in enumerate(passes)
+    ]
     assert rows_of(run("repeated_routes", *rows)) == [(1, 1, 2, 2, 2, 1_000.0)]
 
 
