@@ -18,6 +18,7 @@ Shingles are compared by 64-bit hashes, and sets by 128-bit ones.
 from fractions import Fraction
 from functools import partial
 from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -158,21 +159,25 @@ def _likely_pairs(records: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, records: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs (``a``, ``b``) whose sets really link."""
+    """The pairs (``a``, ``b``) whose sets really link, with their ``similarity``."""
     for side in "ab":
         sets = records.select(F.col("doc_id").alias(side), F.struct("size", "shared").alias(f"set_{side}"))
         pairs = lookup(pairs, sets, [side])
     overlap = F.array_size(F.array_intersect("set_a.shared", "set_b.shared")).cast("long")
     sizes = F.col("set_a.size") + F.col("set_b.size")
-    return pairs.where(_suffices(overlap, sizes, threshold)).drop("set_a", "set_b")
+    linked = pairs.where(_suffices(overlap, sizes, threshold))
+    return linked.withColumn("similarity", overlap / (sizes - overlap)).drop("set_a", "set_b")
 
 
 def _first_components(records: DataFrame, threshold: Fraction) -> DataFrame:
     """Each set's ``group``, and as its ``component`` the set that two steps along likely links lead to."""
     links = _verified(_likely_pairs(records, threshold), records, threshold)
     steps = materialize(links.groupBy(F.col("a").alias("component")).agg(F.max_by("b", "leader").alias("next")))
-    members = records.select("doc_id", "group", F.col("doc_id").alias("component"))
-    return materialize(_renamed(_renamed(members, steps), steps))
+    return materialize(_renamed(_renamed(_unconnected(records), steps), steps))
+
+
+def _unconnected(records: DataFrame) -> DataFrame:
+    return records.select("doc_id", "group", F.col("doc_id").alias("component"))
 
 
 def _renamed(members: DataFrame, steps: DataFrame) -> DataFrame:
@@ -213,7 +218,7 @@ def _every_block(rows: str) -> Column:
 
 
 def _group_pairs(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """The ``own`` and ``other`` halves of groups that pass the filters and aren't settled in one component."""
+    """Pairs of halves that pass the filters and aren't settled in one component. ``own`` has more ``members``."""
     described = ("half", "settled", "members")
     postings = _postings(members.select(*described, "size", "n_shared", "prefix").distinct(), *described)
     contested = _largest_component(postings, "shingle", "own.settled").where(F.col("in_largest") < F.col("rows"))
@@ -223,12 +228,14 @@ def _group_pairs(members: DataFrame, threshold: Fraction) -> DataFrame:
     in_largest = F.coalesce(F.col("own.settled") == F.col("largest"), F.lit(False))
     indexed = postings.select("shingle", "own", "largest", F.pmod("own.half.group", _blocks("rows")).alias("block"))
     probing = postings.where(~in_largest).select("shingle", F.col("own").alias("other"), _every_block("rows"))
-    once = in_largest | (F.struct("own.members", "own.half") >= F.struct("other.members", "other.half"))
+    own, other = F.struct("own.members", "own.half"), F.struct("other.members", "other.half")
+    once, larger = in_largest | (own >= other), F.greatest(own, other)
     apart = F.coalesce(F.col("own.settled") != F.col("other.settled"), F.lit(True))
     return (
         indexed.join(probing, ["shingle", "block"])
         .where(_may_link(threshold) & apart & once)
-        .select(F.col("own.half").alias("own"), "own.members", F.col("other.half").alias("other"))
+        .select(larger["half"], larger["members"], F.least(own, other)["half"])
+        .toDF("own", "members", "other")
         .distinct()
     )
 
@@ -279,6 +286,27 @@ def _components(records: DataFrame, threshold: Fraction) -> DataFrame:
     return lookup(members, smallest, ["component"]).select("doc_id", "component_id")
 
 
+def _exact(threshold: float) -> Fraction:
+    if not 0 < threshold <= 1:
+        raise ValueError("the threshold must be above 0 and at most 1")
+    return Fraction(threshold).limit_denominator(10**6)
+
+
+def _prepared(documents: DataFrame, words_each: int, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
+    """Each document's ``n_shingles`` and ``original_id``, the smallest id with its set; and the originals' records."""
+    if words_each < 1:
+        raise ValueError("a shingle needs at least one word")
+    texts = documents.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id")
+    catalog = _catalog(texts, words_each, threshold)
+    originals = materialize(catalog.where("linkable").groupBy("fingerprint").agg(F.min("doc_id").alias("original_id")))
+    sets = _shingled(join_by_id(texts, originals.select("original_id").toDF("doc_id"), "left_semi"), words_each)
+    sets = materialize(last_per_key(sets, ["doc_id"], ["size", "fingerprint"]))
+    copies = lookup(catalog, originals, ["fingerprint"], "left").select(
+        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("original_id", "doc_id").alias("original_id")
+    )
+    return copies, _records(sets, threshold)
+
+
 def jaccard_components(documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Per ``doc_id``: ``n_shingles``, and as ``component_id`` the smallest id that links lead to, its own included.
 
@@ -289,22 +317,36 @@ def jaccard_components(documents: DataFrame, shingle_words: int = 5, threshold:
     A null text, like one without words, has an empty set and links with nothing. Rows without an id are
     left out. Rows that share an id are one document, with the largest of their sets.
     """
-    if not 0 < threshold <= 1 or shingle_words < 1:
-        raise ValueError("threshold must be above 0 and at most 1, and a shingle needs a word")
-    exact = Fraction(threshold).limit_denominator(10**6)
-    texts = documents.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id")
+    exact = _exact(threshold)
     with shuffle_files_released(documents.sparkSession):
-        catalog = _catalog(texts, shingle_words, exact)
-        originals = materialize(catalog.where("linkable").groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")))
-        sets = _shingled(join_by_id(texts, originals.select("doc_id"), "left_semi"), shingle_words)
-        sets = materialize(last_per_key(sets, ["doc_id"], ["size", "fingerprint"]))
-        linked = originals.join(_components(_records(sets, exact), exact), "doc_id", "left")
-    classes = linked.select("fingerprint", F.coalesce("component_id", "doc_id").alias("component_id"))
-    return lookup(catalog, classes, ["fingerprint"], "left").select(
-        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
+        copies, records = _prepared(documents, shingle_words, exact)
+        components = _components(records, exact).withColumnRenamed("doc_id", "original_id")
+    return lookup(copies, components, ["original_id"], "left").select(
+        "doc_id", "n_shingles", F.coalesce("component_id", "original_id").alias("component_id")
     )
 
 
+class Links(NamedTuple):
+    """``pairs`` of ids ``a`` < ``b`` with their ``similarity``, and each ``doc_id``'s ``original_id`` among them."""
+
+    pairs: DataFrame
+    copies: DataFrame
+
+
+def jaccard_links(documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> Links:
+    """Every link between different sets, as ``jaccard_components`` defines them. Equal sets go by their smallest id.
+
+    A family of n near copies can have n * n / 2 links, so ask for components unless the links themselves matter.
+    """
+    exact = _exact(threshold)
+    with shuffle_files_released(documents.sparkSession):
+        copies, records = _prepared(documents, shingle_words, exact)
+        halves = materialize(_halved(_unconnected(records))).join(records, "doc_id")
+        candidates = _expanded(materialize(_group_pairs(halves, exact)), halves, exact, limit=2**62)
+    ordered = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+    return Links(_verified(candidates, records, exact).select(*ordered, "similarity"), copies)
+
+
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Keep, with all columns, the rows of each class's smallest id. Rows without an id or without words stay."""
     classes = jaccard_components(documents, shingle_words, threshold)

@@ -6,22 +6,27 @@ from random import Random
 import pytest
 
 from lapledger.llm import jaccard, queries
-from lapledger.llm.jaccard import drop_near_duplicates, jaccard_components
+from lapledger.llm.jaccard import drop_near_duplicates, jaccard_components, jaccard_links
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, run_library_sql, text_of
 
 
+def plain_sets(texts: list[str | None], size: int) -> list[set]:
+    all_words = [re.findall(rb"[^\x20\x09-\x0d]+", (text or "").encode().lower()) for text in texts]
+    return [{tuple(own[at : at + size]) for at in range(max(len(own) - size + 1, bool(own)))} for own in all_words]
+
+
+def plain_links(sets: list[set], threshold: Fraction) -> list[tuple]:
+    pairs = ((a, b, len(sets[a] & sets[b])) for a, b in combinations(range(len(sets)), 2))
+    shares = ((a, b, Fraction(shared, len(sets[a]) + len(sets[b]) - shared)) for a, b, shared in pairs if shared)
+    return [(a, b, float(share)) for a, b, share in shares if share >= threshold]
+
+
 def plain_components(texts: list[str | None], size: int, threshold: Fraction) -> list[tuple]:
-    sets = []
-    for text in texts:
-        words = re.findall(rb"[^\x20\x09-\x0d]+", (text or "").encode().lower())
-        sets.append({tuple(words[at : at + size]) for at in range(max(len(words) - size + 1, bool(words)))})
-    component = list(range(len(texts)))
-    for (a, one), (b, other) in combinations(enumerate(sets), 2):
-        shared = len(one & other)
-        if shared and shared >= threshold * (len(one) + len(other) - shared):
-            low, high = sorted((component[a], component[b]))
-            component = [low if label == high else label for label in component]
+    sets, component = plain_sets(texts, size), list(range(len(texts)))
+    for a, b, _ in plain_links(sets, threshold):
+        low, high = sorted((component[a], component[b]))
+        component = [low if label == high else label for label in component]
     return list(zip(range(len(texts)), map(len, sets), component))
 
 
@@ -52,6 +57,15 @@ def test_components_equal_comparing_all_pairs(spark, monkeypatch, size, threshol
     assert rows_of(found) == plain_components(texts, size, Fraction(threshold))
 
 
+def test_links_equal_comparing_all_different_sets(spark):
+    texts = [*families(0), None, ""]
+    sets = plain_sets(texts, 3)
+    originals = [sets.index(own) if own else no for no, own in enumerate(sets)]
+    pairs, copies = jaccard_links(documents(spark, enumerate(texts)), 3, 0.7)
+    assert rows_of(copies, "doc_id", "original_id") == list(enumerate(originals))
+    assert rows_of(pairs) == [link for link in plain_links(sets, Fraction(7, 10)) if set(link[:2]) <= set(originals)]
+
+
 def test_exactly_the_threshold_links_and_repeated_or_missing_ids_are_defined(spark):
     words = [f"w{no}" for no in range(40)]
     other = [f"x{no}" for no in range(40)]
