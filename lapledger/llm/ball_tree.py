@@ -56,8 +56,23 @@ class TopScores:
         return (bounds >= self.floors[queries]) & (wins_ties | (bounds >= self.scores[queries, -1] + 1.0))
 
 
+def inner_products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """The exact product of every query with every vector, or the nearest 64-bit score if it is beyond those.
+
+    Floating point is much faster than integers, and exact below 2**53. Only the other pairs are done again.
+    """
+    left, right = queries.astype(np.float64), vectors.astype(np.float64)
+    doubtful = np.outer(np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1)) >= 2**52
+    scores = np.where(doubtful, 0, left @ right.T).astype(np.int64)
+    if doubtful.any():
+        rows, columns = np.nonzero(doubtful)
+        exact = (queries[rows].astype(object) * vectors[columns].astype(object)).sum(axis=1)
+        scores[rows, columns] = np.clip(exact, NO_SCORE + 1, -NO_SCORE - 1)
+    return scores
+
+
 class BallTree:
-    """Integer vectors whose squared lengths are below 2**63, halved again and again along their widest spread."""
+    """Integer vectors, halved again and again along their widest spread."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, leaf_size: int) -> None:
         order = np.argsort(ids)
@@ -89,9 +104,6 @@ class BallTree:
         """
         top, points = TopScores(floors, k), queries.astype(np.float64)
         norms = np.linalg.norm(points, axis=1)
-        # Floating-point products are much faster than integer ones, and exact below 2**53.
-        largest = norms.max() * (np.linalg.norm(self._root.centre) + self._root.radius)
-        factors = points if largest < 2**53 else queries
         waiting = [(0.0, 0, self._root, np.arange(len(queries)), np.full(len(queries), np.inf))]
         while waiting:
             _, _, ball, active, bounds = heappop(waiting)
@@ -99,10 +111,10 @@ class BallTree:
             if not len(active):
                 continue
             for child in ball.children:
-                bounds = points[active] @ child.centre + child.radius * norms[active]
+                bounds = np.maximum(points[active] @ child.centre + child.radius * norms[active], NO_SCORE)
                 heappush(waiting, (-bounds.max(), child.rows.start, child, active, bounds))
             if not ball.children:
-                scores = (factors[active] @ self._vectors[ball.rows].T.astype(factors.dtype)).astype(np.int64)
+                scores = inner_products(queries[active], self._vectors[ball.rows])
                 if barred is not None:
                     scores[barred[active, None] == self._ids[ball.rows]] = NO_SCORE
                 top.offer(active, self._ids[ball.rows], scores)

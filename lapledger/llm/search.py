@@ -33,8 +33,7 @@ def quantized(vector: Column | str, scale: int) -> Column:
 
 def _usable(rows: DataFrame, id_column: str) -> DataFrame:
     typed = rows.select(F.col(id_column).cast("long"), F.col("vector").cast("array<long>"))
-    squared_length = F.aggregate("vector", F.lit(0.0), lambda so_far, value: so_far + value.cast("double") * value)
-    complete = typed.where(F.col(id_column).isNotNull() & (squared_length < 2.0**63))
+    complete = typed.where(F.col(id_column).isNotNull() & F.forall("vector", F.isnotnull))
     return materialize(first_per_key(complete, [id_column], ["vector"]))
 
 
@@ -86,9 +85,9 @@ def top_inner_products(
     and ``score``. Ties go to the smaller id, a query with fewer candidates gets them all, and ``exclude_self``
     bars the vector with the query's own id.
 
-    On either side, a row takes no part if its id, its vector or a component is null, or if its squared length
-    doesn't fit in 64 bits. Of rows that share an id, the smallest vector counts. Shorter vectors are filled up
-    with zeros. A shard holds about ``shard_values`` components, and a block of queries no more.
+    On either side, a row takes no part if its id, its vector or a component is null. Of rows that share an id,
+    the smallest vector counts. Shorter vectors are filled up with zeros, and a score beyond 64 bits becomes the
+    nearest one within. A shard holds about ``shard_values`` components, and a block of queries no more.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

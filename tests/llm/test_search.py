@@ -35,19 +35,15 @@ def test_shards_and_blocks_give_what_scoring_everything_gives(spark, spread):
 
 
 def test_unusable_rows_take_no_part_and_few_candidates_are_all_returned(spark):
-    vectors = [
-        (1, [1, 2]),
-        (1, [1, 2]),
-        (1, [9, 9]),
-        (2, [-3, 0]),
-        (3, None),
-        (4, [1, None]),
-        (None, [5, 5]),
-        (5, [2**40]),
-    ]
+    vectors = [(1, [1, 2]), (1, [1, 2]), (1, [9, 9]), (2, [-3, 0]), (3, None), (4, [1, None]), (None, [5, 5])]
     assert search(spark, vectors, [(1, [1, 1, 7]), (3, None), (None, [1, 1])], 5) == [(1, 1, 1, 3), (1, 2, 2, -3)]
 
 
+def test_huge_components_cancel_exactly_or_give_the_most_extreme_score():
+    tree = BallTree(np.arange(3), np.array([[2**62, 1 - 2**62], [2**62, 0], [-(2**62), 0]]), leaf_size=1)
+    assert tree.search(np.array([[9, 9]]), np.full(1, NO_SCORE), 3).scores.tolist() == [[2**63 - 1, 9, 1 - 2**63]]
+
+
 def test_no_vectors_or_no_queries(spark):
     assert search(spark, [], [(1, [1])], 5) == search(spark, [(1, [1])], [], 5) == []
 
