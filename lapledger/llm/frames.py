@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapledger.operators.joins import lookup
 from lapledger.scratch import materialize
 
 MAX_BROADCAST_IDS = 1_000_000
@@ -30,12 +29,16 @@ def usable_labels(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """One ``label``, 0 or 1, for each labelled ``doc_id`` of the documents. Of conflicting labels, 1 wins."""
     known = labels.select("doc_id", F.col("label").cast("int").alias("label")).where(F.col("label").isin(0, 1))
     per_id = known.groupBy("doc_id").agg(F.max("label").alias("label"))
-    return lookup(per_id, documents.select("doc_id").distinct(), ["doc_id"], "left_semi")
+    return materialize(per_id.join(documents.select("doc_id").distinct(), "doc_id"))
 
 
 def draw(labels: DataFrame, max_rows: int) -> DataFrame:
-    """At most ``max_rows`` rows, chosen by a hash of ``doc_id`` and so the same in every run."""
-    return labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    """The ``max_rows`` materialized rows with the lowest hashes of ``doc_id``: the same sample in every run.
+
+    Hashes that are far too high to be among them are dropped first, so that few rows meet in the final sort.
+    """
+    lot, share = F.xxhash64("doc_id"), min(1, (2 * max_rows + 100) / max(labels.count(), 1))
+    return labels.where(lot <= (2 * share - 1) * 2.0**63).orderBy(lot, "doc_id").limit(max_rows)
 
 
 def with_texts(sample: DataFrame, documents: DataFrame) -> DataFrame:
