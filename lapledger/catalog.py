@@ -35,8 +35,8 @@ def expected_sql(query: Query) -> str | None:
 
     It is the file ``sql/<name>.sql`` beside the query, preceded by the definitions that all share.
     """
-    statement = resources.files(inspect.getmodule(query).__package__) / "sql" / f"{query.__name__}.sql"
-    if not statement.is_file():
+    package = inspect.getmodule(query).__package__
+    if not package or not (statement := resources.files(package) / "sql" / f"{query.__name__}.sql").is_file():
         return None
     shared = resources.files("lapledger.sources") / "sql" / "shared_definitions.sql"
     return f"{shared.read_text('utf-8')}\nSELECT * FROM (\n{statement.read_text('utf-8')})"

@@ -52,18 +52,20 @@ class Inbox:
     def open(self, arrivals: DataFrame, note: str) -> Responses | None:
         """The responses in a micro-batch's ready files, if it has any. The other files are written to ``note``.
 
-        Spark has listed these names on the driver already. A batch that is run again keeps its first decision.
+        Only file names are collected, which the stream itself keeps in one place anyway. A micro-batch that
+        is run again leaves the same files waiting.
         """
 
         @cache
-        def is_ready(folder: str) -> bool:
-            return not BATCH_FOLDER.search(folder) or filesystem.exists(self.spark, f"{folder}/{FINISHED}")
+        def is_unfinished(folder: str) -> bool:
+            return bool(BATCH_FOLDER.search(folder)) and not filesystem.exists(self.spark, f"{folder}/{FINISHED}")
 
-        files = {file for file in arrivals.collect() if filesystem.exists(self.spark, file.path)}
+        files = set(arrivals.collect())
+        unready = {file for file in files if is_unfinished(file.path.rsplit("/", 1)[0])}
         if filesystem.exists(self.spark, f"{note}/{FINISHED}"):
-            unready = set(self.spark.read.json(note, _ARRIVAL_SCHEMA).collect())
-        elif unready := {file for file in files if not is_ready(file.path.rsplit("/", 1)[0])}:
-            arrivals.where(F.col("path").isin([file.path for file in unready])).coalesce(1).write.json(note, "append")
+            unready |= set(self.spark.read.json(note, _ARRIVAL_SCHEMA).collect())
+        elif awaited := [file.path for file in unready if filesystem.exists(self.spark, file.path)]:
+            arrivals.where(F.col("path").isin(awaited)).coalesce(1).write.json(note, "append")
         ready = sorted(files - unready)
 
         def responses(endpoint: Endpoint) -> DataFrame:
