@@ -29,12 +29,12 @@ def rate_limited() -> Column:
 
 
 def _has_ids(endpoint: Endpoint, payload: Column) -> Column:
-    if endpoint == ACTIVITY:
+    if endpoint.name == ACTIVITY.name:
         return F.forall(
             payload["segment_efforts"],
             lambda effort: effort["id"].isNotNull() & effort["activity"]["id"].isNotNull(),
         )
-    return payload["id"].isNotNull() if endpoint == EFFORT else F.lit(True)
+    return payload["id"].isNotNull() if endpoint.name == EFFORT.name else F.lit(True)
 
 
 def with_payload(responses: DataFrame, endpoint: Endpoint) -> DataFrame:

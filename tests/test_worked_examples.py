@@ -322,7 +322,7 @@ def test_effort_performance(run):
         timed(5, 60.0),
         timed(6, "60"),
     ]
-    answers += [timed(7, 10), timed(7, None, fetched_at=at(1)), answers[0]]
+    answers += [timed(7, 10), timed(7, None, fetched_at=at(1)), answers[0], timed(None, 5)]
     found = run("effort_performance", effort=answers)
     assert rows_of(found, "effort_id", "speed", "seconds_behind_pr", "personal_rank", "field_size", "share_slower") == [
         (1, 10.0, -10, 1, 4, 0.25),
