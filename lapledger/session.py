@@ -16,6 +16,10 @@ SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # One run or micro-batch generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # One application has one set of code, and a class loader per session only slows down compiling it.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Plans are described anew after every stage, for a web page that is off.
+    "spark.sql.ui.explainMode": "simple",
     # Recording a Python call site for every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

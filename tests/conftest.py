@@ -27,8 +27,6 @@ def session(tmp_path_factory) -> SparkSession:
         "spark.sql.streaming.checkpointFileManagerClass": (
             "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
         ),
-        "spark.sql.artifact.isolation.enabled": "false",
-        "spark.sql.ui.explainMode": "simple",
         "spark.buffer.pageSize": "1m",
     }
     made = build_session("local[4,2]", settings)
