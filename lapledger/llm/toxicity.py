@@ -4,7 +4,8 @@ A word enters the network as two embeddings side by side. One belongs to the wor
 sum over its leading and trailing character n-grams, which carries over to inflections never seen in training.
 
 Labels say only that a document is toxic, not where. So training is multiple-instance learning: each step
-scores all windows of a few documents and corrects the network on each one's highest.
+scores the windows of a few documents and corrects the network on each one's highest. Of a very long
+document a step takes a random stretch, and the window that was highest the last time.
 """
 
 from __future__ import annotations
@@ -44,8 +45,10 @@ class NetworkSettings:
     hidden: int = 12
     steps: int = 250
     documents_per_step: int = 24
+    windows_per_step: int = 96
     learning_rate: float = 0.02
     embedding_rate: float = 1.0
+    dropout: float = 0.15
     seed: int = 0
 
 
@@ -79,6 +82,13 @@ class _Passages:
         positions = self._starts[chosen] + np.arange(self._window)[:, None]
         return self.words.take(positions, mode="clip"), positions < self._ends[chosen]
 
+    def stretches(self, texts: np.ndarray, most: int, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+        """Up to ``most`` windows of each of these texts, cyclically from a random one on, and whose they are."""
+        counts = np.diff(self.window_offsets)[texts]
+        taken = np.minimum(counts, most)
+        owners = owners_of(offsets_of(taken))
+        return self.window_offsets[texts][owners] + ranges(random.integers(counts), taken) % counts[owners], owners
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -120,6 +130,37 @@ class ToxicityModel:
             logits[at : at + _WINDOWS_AT_ONCE] = self._run(vectors_of(words), present).logits
         return logits
 
+    def _train(self, passages: _Passages, classes: list[np.ndarray], random: np.random.Generator) -> None:
+        """Fit the weights and embeddings, in place, to equally many of the clean and the toxic documents."""
+        settings, entries = self.settings, self._entries(passages)
+        optimisers = {name: Adam(values) for name, values in self.weights.items()}
+        labels, highest = np.repeat([0, 1], settings.documents_per_step // 2), passages.window_offsets[:-1].copy()
+        for step in range(settings.steps):
+            documents = np.concatenate([random.choice(own, len(labels) // 2) for own in classes])
+            stretch, owners = passages.stretches(documents, settings.windows_per_step, random)
+            offered, owners = np.append(stretch, highest[documents]), np.append(owners, np.arange(len(documents)))
+            logits = self._window_logits(passages, offered, lambda words: self._word_vectors(entries.take(words, 0)))
+            best_first = np.lexsort((-logits, owners))
+            highest[documents] = offered[best_first][changes(owners[best_first])]
+
+            words, present = passages.windows(highest[documents])
+            # Hiding features of toxic windows at random teaches it to know a word by only some of them.
+            seen = entries[words]
+            seen[random.random(seen.shape) < settings.dropout * labels[:, None]] = len(self.vocabulary)
+            run = self._run(self._word_vectors(seen), present, for_training=True)
+            gradients, d_inputs = run.gradients(((sigmoid(run.logits) - labels) / len(labels)).astype(np.float32))
+            pace = min(1, 2 * (1 - step / settings.steps))
+            for name, optimiser in optimisers.items():
+                optimiser.step(gradients[name], pace * settings.learning_rate)
+            self._move_embeddings(seen[present], d_inputs.mT[present] * (pace * settings.embedding_rate))
+
+    def _move_embeddings(self, entries: np.ndarray, steps: np.ndarray) -> None:
+        """Plain gradient steps leave rare features near zero, where an adaptive optimiser would memorise them."""
+        for_word, for_characters = np.split(steps, 2, axis=1)
+        np.subtract.at(self.embeddings, entries[:, 0], for_word)
+        np.subtract.at(self.embeddings, entries[:, 1:], for_characters[:, None] * _NGRAM_SCALE)
+        self.embeddings[-1] = 0
+
 
 def _vocabulary(passages: _Passages, labels: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The features worth an embedding, and how surely each is commoner in toxic documents.
@@ -158,30 +199,10 @@ def train_network(
 
     windows = np.diff(passages.window_offsets)
     classes = [np.flatnonzero((labels == label) & (windows > 0)) for label in (0, 1)]
-    if not all(map(len, classes)):
+    if all(map(len, classes)):
+        model._train(passages, classes, random)
+    else:
         weights["bias"] += 5 if len(classes[1]) else -5
-        return model
-
-    entries, optimisers = model._entries(passages), {name: Adam(values) for name, values in weights.items()}
-    for step in range(settings.steps):
-        documents = np.concatenate([random.choice(own, settings.documents_per_step // 2) for own in classes])
-        offered = ranges(passages.window_offsets[documents], windows[documents])
-        logits = model._window_logits(passages, offered, lambda words: model._word_vectors(entries.take(words, 0)))
-        bounds = offsets_of(windows[documents])
-        words, present = passages.windows(offered[np.lexsort((-logits, owners_of(bounds)))[bounds[:-1]]])
-
-        used = entries[words]
-        run = model._run(model._word_vectors(used), present, for_training=True)
-        errors = (sigmoid(run.logits) - labels[documents]) / len(documents)
-        gradients, d_inputs = run.gradients(errors.astype(np.float32))
-        pace = min(1, 2 * (1 - step / settings.steps))
-        for name, optimiser in optimisers.items():
-            optimiser.step(gradients[name], pace * settings.learning_rate)
-        # Plain gradient steps leave rare features near zero, where an adaptive optimiser would memorise them.
-        for_word, for_characters = np.split(d_inputs.mT[present] * (pace * settings.embedding_rate), 2, axis=1)
-        np.subtract.at(embeddings, used[present][:, 0], for_word)
-        np.subtract.at(embeddings, used[present][:, 1:], for_characters[:, None] * _NGRAM_SCALE)
-        embeddings[-1] = 0
     return model
 
 

@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Iterable
+from functools import cache
 from importlib import resources
 from pathlib import Path
 from random import Random
@@ -26,7 +27,7 @@ ODD_TEXTS = [
     "two  spaces   and\n\nlines \n trailing  ",
     "no\u00a0break \u00a0 \u2003em \u3000wide \u0085next \u1680x \x1c\x1d \x1funit \u200bzero \u180emark",
     "e\u0301 \u0301loose İstanbul ΟΔΟΣ ǅ ß ﬁ a.\u0301",
-    "12 345 ½ ² ٣ 3.14, a.b,c;d:e!f?g ... ?!",
+    "12 345 ½ ² ٣ 3.14, a.b,c;d:e!f?g ... ?! ^",
     "<|endoftext|> x<|endoftext|>y <|endoftext| <|startoftext|>  <|endoftext|>\n\n<|endoftext|>",
     "汉字と かな 한글 🙂👩‍👩‍👧 \U0010ffff \ufffd",
     "aaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaa ----------------- abababababab",
@@ -36,11 +37,15 @@ ODD_TEXTS = [
 CLASHING = ("score", "label", "size", "set", "group", "count", "key", "position", "part", "host", "route", "_slice")
 
 
+@cache
+def _vocabulary(letters: str, size: int) -> list[str]:
+    spelling = Random(letters)
+    return ["".join(spelling.choices(letters, k=spelling.randint(2, 11))) for _ in range(size)]
+
+
 def prose(seed: int, words: int, letters: str = "abcdefghijklmnop", vocabulary: int = 3_000) -> list[str]:
     """Words drawn evenly from a vocabulary that depends only on the letters."""
-    spelling = Random(letters)
-    known = ["".join(spelling.choices(letters, k=spelling.randint(2, 11))) for _ in range(vocabulary)]
-    return Random(seed).choices(known, k=words)
+    return Random(seed).choices(_vocabulary(letters, vocabulary), k=words)
 
 
 def text_of(seed: int, words: int, **options) -> str:

@@ -5,9 +5,9 @@ import pytest
 
 from lapledger.llm import queries
 from lapledger.llm.gru import Pass, initial_weights
-from lapledger.llm.toxicity import NetworkSettings, fit_toxicity_model
+from lapledger.llm.toxicity import NetworkSettings, fit_toxicity_model, train_network
 from tests.comparing import rows_of
-from tests.llm.corpus import ODD_TEXTS, documents, labels, prose, text_of
+from tests.llm.corpus import ODD_TEXTS, documents, labels, prose, strings, text_of
 
 SMALL = NetworkSettings(window=16, stride=12, steps=120)
 
@@ -51,6 +51,13 @@ def test_unseen_inflections_are_found_anywhere_in_a_text_and_odd_rows_are_scored
     assert scores[len(toxic) + 3 :][:3] == [0, 0, 0]
 
 
+def test_a_very_long_labelled_text_does_not_stall_training(spark):
+    texts = [text_of(0, 1_000_000), insulting(1, ["a", "e"]), insulting(2, ["i", "o"]), insulting(3, ["u", "y"])]
+    model = train_network(strings(texts), np.array([0, 1, 1, 1]), SMALL)
+    found = rows_of(documents(spark, enumerate(texts)).select("doc_id", model.score("text") >= 0.5))
+    assert found == [(0, False), (1, True), (2, True), (3, True)]
+
+
 @pytest.mark.parametrize(("known", "toxic"), [([], False), ([(1, 0)], False), ([(1, 1)], True)])
 def test_with_one_kind_of_label_or_none(spark, known, toxic):
     docs = documents(spark, [(1, "some words")])
