@@ -12,7 +12,7 @@ from lapledger.llm.ragged import to_lists
 from lapledger.llm.texts import WHITESPACE, Texts, byte_class
 
 # Rebuilding the cache's hash table is a fixed cost per slice, so tokenisers take larger slices than other operators.
-TOKENIZER_SLICE_BYTES = 6 * 2**20
+TOKENIZER_SLICE_BYTES = 3 * 2**20
 
 _STOPS = ".,;:!?"
 _IS_STOP = byte_class(_STOPS)

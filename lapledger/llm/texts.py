@@ -52,6 +52,8 @@ def text_column(
         for batch in batches:
             for run in slices_of(batch, slice_bytes):
                 yield compute(batch[run])
+        # The worker stays alive for later tasks, and shouldn't hold this one's memory while it waits.
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(over_slices, returns)(readable(text))
 
