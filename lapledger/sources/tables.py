@@ -125,9 +125,11 @@ class Table:
             self._write_batch(rewrite(rows), small[0].generation, [f"{_MERGED_FROM}{small[-1].number}", FINISHED])
 
     def unused_folders(self) -> list[str]:
-        """Batches that were replaced or never finished. The table doesn't need them."""
+        """Batches that were replaced or never finished, and replaced starting files. The table doesn't need them."""
+        current = self._current_batches()
         present = map(_Batch.at, filesystem.glob(self.spark, f"{self.location}/generation=*/batch=*"))
-        return [self._folder(batch) for batch in sorted(set(present) - set(self._current_batches()))]
+        replaced_files = self._plain_entries() if current and current[-1].generation > 0 else []
+        return replaced_files + [self._folder(batch) for batch in sorted(set(present) - set(current))]
 
     def expire(self) -> list[str]:
         """Remove the replaced batches that this process wrote, and return the other unused folders.
@@ -207,10 +209,11 @@ class Table:
     def _starting_rows(self) -> DataFrame | None:
         if self._seed is not None:
             return self._seed
+        plain = self._plain_entries()
+        return self.spark.read.load(plain, self._format, mergeSchema=True, basePath=self.location) if plain else None
+
+    def _plain_entries(self) -> list[str]:
         names = filesystem.child_names(self.spark, self.location)
         if "_delta_log" in names:
             raise ValueError(f"{self.location} holds a Delta table; open it as a DeltaTable or import it")
-        plain = [f"{self.location}/{name}" for name in names if not name.startswith(("_", ".", "generation="))]
-        if not plain:
-            return None
-        return self.spark.read.load(plain, self._format, mergeSchema=True, basePath=self.location)
+        return [f"{self.location}/{name}" for name in names if not name.startswith(("_", ".", "generation="))]

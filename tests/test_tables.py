@@ -128,6 +128,7 @@ def test_ordinary_parquet_files_are_taken_over_in_place(spark, tmp_path):
     assert reopened(old) == [(1, 2023), (2, 2024)]
     old.overwrite(old.read().where("id = 2"))
     assert reopened(old) == [(2, 2024)]
+    assert old.expire() == [f"{old.location}/year=2023"]
 
 
 def test_tables_can_be_kept_as_orc(spark, tmp_path):
