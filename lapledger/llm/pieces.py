@@ -1,4 +1,4 @@
-"""Tokenising each different word of a corpus once per task, however often it occurs."""
+"""Tokenising each different word of a corpus once, however often it occurs."""
 
 import os
 import string
@@ -7,9 +7,10 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from lapledger.llm.ragged import to_lists
-from lapledger.llm.texts import WHITESPACE, Texts, byte_class
+from lapledger.llm.texts import WHITESPACE, Texts, byte_class, hash_spans
 
 # Rebuilding the cache's hash table is a fixed cost per slice, so tokenisers take larger slices than other operators.
 TOKENIZER_SLICE_BYTES = 3 * 2**20
@@ -53,24 +54,39 @@ class PieceCache:
 
     A piece begins at the last white space before a word, or at punctuation that follows a letter. This is
     exact for tokenizers that split there themselves, as all that split words by letter class do. The cache
-    keeps its oldest entries, which are mostly the commonest, up to ``max_bytes`` of text.
+    stops growing once it has ``max_bytes`` of text. By then it holds the commonest pieces.
     """
 
-    def __init__(self, encode_pieces: Callable[[list[str]], pa.ListArray], max_bytes: int = 8 * 2**20) -> None:
+    def __init__(self, encode_pieces: Callable[[list[str]], pa.ListArray], max_bytes: int = 12 * 2**20) -> None:
         self._encode_pieces = encode_pieces
         self._max_bytes = max_bytes
-        self._pieces = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        # An entry for the empty piece, which never occurs, gives every lookup something to compare with.
+        self._pieces, self._ids = pa.array([""]), pa.array([[]], pa.list_(pa.int32()))
+        self._hashes, self._rows = np.zeros(1, np.uint64), np.zeros(1, np.int32)
 
     def encode(self, strings: pa.Array) -> pa.ListArray:
         pieces, offsets = _cut(Texts.of(strings))
-        known = len(self._pieces)
-        numbered = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
-        fresh = numbered.dictionary[known:]
-        learned = [self._encode_pieces(fresh[at : at + 2048].to_pylist()) for at in range(0, len(fresh), 2048)]
-        ids = pa.concat_arrays([self._ids, *learned])
-
-        room = int(np.searchsorted(Texts.of(numbered.dictionary).offsets, self._max_bytes, "right")) - 1
-        self._pieces, self._ids = numbered.dictionary[:room], ids[:room]
-        per_piece = ids.take(numbered.indices[known:])
+        numbered = pieces.dictionary_encode()
+        per_piece = self._ids_of(numbered.dictionary).take(numbered.indices)
         return to_lists(per_piece.values, per_piece.offsets.to_numpy()[offsets])
+
+    def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
+        """A piece is looked up by its hash and confirmed by its text, so a collision only costs a miss."""
+        texts = Texts.of(distinct)
+        hashes = hash_spans(texts.raw, texts.offsets[:-1], np.diff(texts.offsets))
+        order = np.argsort(hashes)
+        places = np.searchsorted(self._hashes, hashes[order])
+        rows = np.empty(len(order), np.int64)
+        rows[order] = self._rows.take(places, mode="clip")
+        fresh = pc.not_equal(self._pieces.take(rows), distinct).to_numpy(zero_copy_only=False)
+        new = distinct.filter(fresh)
+        rows[fresh] = len(self._pieces) + np.arange(len(new))
+
+        words = new.to_numpy(zero_copy_only=False).tolist()
+        learned = [self._encode_pieces(words[at : at + 2048]) for at in range(0, len(words), 2048)]
+        ids = pa.concat_arrays([self._ids, *learned])
+        if self._pieces.nbytes < self._max_bytes:
+            self._pieces, self._ids = pa.concat_arrays([self._pieces, new]), ids
+            self._hashes = np.insert(self._hashes, places[fresh[order]], hashes[order[fresh[order]]])
+            self._rows = np.insert(self._rows, places[fresh[order]], rows[order[fresh[order]]])
+        return ids.take(rows)

@@ -24,7 +24,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -50,6 +50,9 @@ _SPLIT_BY_CLASS = {
     "invert": True,
 }
 
+# A rare word of one token, put between pieces to find their ends among the ids.
+_DIVIDER = " ^ "
+
 # Normalizer steps that treat a word the same whatever stands around it.
 _WORDWISE_NORMALIZERS = (
     {"type": "NFC"},
@@ -67,16 +70,22 @@ def library_encoder(tokenizer_json: str) -> Callable[[pa.Array], pa.ListArray]:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode_texts(strings: pa.Array) -> pa.ListArray:
-        ids = [tokenizer.encode(text, add_special_tokens=False).ids for text in strings.to_pylist()]
-        return pa.array(ids, pa.list_(pa.int32()))
+    def one_by_one(texts: list[str]) -> pa.ListArray:
+        return pa.array([tokenizer.encode(text, add_special_tokens=False).ids for text in texts], pa.list_(pa.int32()))
 
-    def encode_pieces(pieces: list[str]) -> pa.ListArray:
-        encoding = tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(np.array(encoding.word_ids, np.intp), minlength=len(pieces))
-        return to_lists(np.array(encoding.ids, np.int32), offsets_of(lengths))
+    def together(pieces: list[str]) -> pa.ListArray:
+        """A call costs more than a word, so pieces are joined, unless one of them has the divider's id in it."""
+        joined = [_DIVIDER.join(pieces[at : at + 128]) + _DIVIDER for at in range(0, len(pieces), 128)]
+        ids, _ = from_lists(one_by_one(joined))
+        ends = np.flatnonzero(ids == divider[0])
+        if len(ends) != len(pieces):
+            return one_by_one(pieces)
+        return to_lists(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
 
-    return PieceCache(encode_pieces).encode if _is_wordwise(json.loads(tokenizer_json)) else encode_texts
+    divider = tokenizer.encode(_DIVIDER, add_special_tokens=False).ids
+    if len(divider) == 1 and _is_wordwise(json.loads(tokenizer_json)):
+        return PieceCache(together).encode
+    return lambda strings: one_by_one(strings.to_pylist())
 
 
 def _is_wordwise(spec: dict) -> bool:
@@ -172,9 +181,12 @@ def _full_shards(encoded: Iterator[tuple[pa.Array, pa.ListArray]], end_id: int,
 
 
 def _write_shards(
-    folder: str, tokenizer_json: str, end_id: int, shard_tokens: int, batches: Iterator[pa.RecordBatch]
+    folder: str, tokenizer: Broadcast, end_id: int, shard_tokens: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encode = library_encoder(tokenizer_json)
+    # A worker keeps its copy of a broadcast from task to task, and with it the encoder and the words it has met.
+    if "encoder" not in tokenizer.value:
+        tokenizer.value["encoder"] = library_encoder(tokenizer.value["json"])
+    encode = tokenizer.value["encoder"]
     encoded = (
         (batch["doc_id"][run], encode(batch["text"][run]))
         for batch in batches
@@ -226,7 +238,8 @@ class TokenStore:
         # Sorting comes first, because it samples its input and would run the tokenizer twice.
         texts = documents.select(F.col("doc_id").cast("long"), readable("text").alias("text"))
         ordered = texts.orderBy("doc_id", F.xxhash64("text"))
-        write = partial(_write_shards, self._shards, tokenizer_json, end_id, shard_tokens)
+        tokenizer = self.spark.sparkContext.broadcast({"json": tokenizer_json})
+        write = partial(_write_shards, self._shards, tokenizer, end_id, shard_tokens)
         shards = materialize(ordered.mapInArrow(write, "file string, documents long, tokens long"))
         one_sequence = in_order(shards.withColumn("store", F.lit(0)), ["store"], ["file"])
         one_sequence.with_earlier(start=total("tokens")).rows.drop("store").write.parquet(f"{self.folder}/index")
@@ -248,7 +261,7 @@ class TokenStore:
 
     def shard_at(self, position: int) -> tuple[Shard, int]:
         """The shard that holds a position of the corpus, and that position within it."""
-        entry = self.index().where(F.lit(position).between(F.col("start"), F.col("start") + F.col("tokens") - 1)).first()
+        entry = self.index().where((position - F.col("start")).between(0, F.col("tokens") - 1)).first()
         if entry is None:
             raise IndexError(f"the store has no token at {position}")
         return Shard.open(f"{self._shards}/{entry['file']}"), position - entry["start"]

@@ -1,6 +1,7 @@
 import sys
 import zlib
 from itertools import accumulate
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,9 @@ def tokenizer_json() -> str:
 
 
 def library_ids(tokenizer_json: str, texts) -> list[list[int]]:
-    encodings = Tokenizer.from_str(tokenizer_json).encode_batch([text or "" for text in texts], add_special_tokens=False)
+    encodings = Tokenizer.from_str(tokenizer_json).encode_batch(
+        [text or "" for text in texts], add_special_tokens=False
+    )
     return [encoding.ids for encoding in encodings]
 
 
@@ -64,7 +67,17 @@ def test_encoding_by_pieces_equals_encoding_whole_texts(name):
     alphabet = list("".join(filter(None, ODD_TEXTS))) + ["<|endoftext|>"] * 5
     texts = [*ODD_TEXTS, *("".join(alphabet[at] for at in random.integers(0, len(alphabet), 30)) for _ in range(3_000))]
     encode = library_encoder(read_tokenizer(name))
-    assert encode(strings(texts)).to_pylist() == encode(strings(texts)).to_pylist() == library_ids(read_tokenizer(name), texts)
+    singly = [encode(strings([text])).to_pylist()[0] for text in texts[:500]]
+    assert singly + encode(strings(texts[500:])).to_pylist() == library_ids(read_tokenizer(name), texts)
+
+
+def test_the_library_sees_a_repeated_word_once(tokenizer_json, monkeypatch):
+    watched = Mock(wraps=Tokenizer.from_str(tokenizer_json))
+    monkeypatch.setattr(token_store, "Tokenizer", Mock(from_str=lambda text: watched))
+    encode = library_encoder(tokenizer_json)
+    for seed in range(3):
+        encode(strings([text_of(seed, 50) + " again" * 1_000]))
+    assert str(watched.encode.call_args_list).count("again") == 1
 
 
 def test_odd_rows_are_stored_in_order_and_any_token_can_be_addressed(spark, like_a_cluster, tmp_path, tokenizer_json):
@@ -120,5 +133,7 @@ def test_a_shard_is_smaller_than_plain_ids_and_damage_is_noticed(tmp_path):
 def test_the_query_lists_the_sample_as_the_library_encodes_it(spark, data_dir, tokenizer_json):
     table = pq.read_table(data_dir / "sf0.01" / "documents.parquet").sort_by("doc_id")
     ids = [np.array([*own, 2], "<u4") for own in library_ids(tokenizer_json, table["text"].to_pylist())]
-    expected = zip(table["doc_id"].to_pylist(), accumulate(map(len, ids), initial=0), map(len, ids), map(zlib.crc32, ids))
+    expected = zip(
+        table["doc_id"].to_pylist(), accumulate(map(len, ids), initial=0), map(len, ids), map(zlib.crc32, ids)
+    )
     assert rows_of(queries.token_files(spark, str(data_dir / "sf0.01"))) == list(expected)
