@@ -10,11 +10,13 @@ from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from lapledger.functions.arithmetic import floor_div
 from lapledger.llm.texts import readable
+from lapledger.operators.columns import stack
 from lapledger.operators.joins import lookup
 from lapledger.operators.ordered import numbered
 from lapledger.scratch import materialize
@@ -41,30 +43,49 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"\\(.)", "$1")
 
 
-def _transcript_parts(conversations: DataFrame, reply_role: str, turns_per_part: int) -> DataFrame:
-    """Each conversation formatted once, in parts, with where each turn's ``text`` starts and where the turn ends."""
-    turns = conversations.select(
-        F.array(F.col("conv_id").cast("long")).alias("conversation"),
-        "turn",
-        readable("role").alias("role"),
-        readable("text").alias("text"),
-    )
-    placed = numbered(turns, ["conversation"], [F.asc_nulls_last("turn"), "role", "text"], "position").select(
+def _formatted_parts(turns: DataFrame, reply_role: str) -> DataFrame:
+    """Per conversation and ``part``: its turns as ``written``, and the size of each one's text if it is a reply."""
+    turn = F.struct(F.col("turn").isNull(), "turn", "role", "text")
+
+    def written(turn: Column) -> Column:
+        return F.concat(F.lit(OPEN), escape(turn["role"]), F.lit(TEXT), escape(turn["text"]), F.lit(CLOSE))
+
+    def reply_size(turn: Column) -> Column:
+        return F.when(turn["role"] == reply_role, F.length(escape(turn["text"])))
+
+    parts = turns.groupBy("conversation", "length", "part").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    return parts.select(
         "conversation",
-        "position",
-        F.floor((F.col("position") - 1) / turns_per_part).alias("part"),
-        (F.col("role") == reply_role).alias("is_reply"),
-        F.concat(F.lit(OPEN), escape(F.col("role")), F.lit(TEXT)).alias("head"),
-        escape(F.col("text")).alias("body"),
+        F.coalesce("length", F.array_size("turns")).alias("length"),
+        "part",
+        F.transform("turns", written).alias("written"),
+        F.transform("turns", reply_size).alias("reply_sizes"),
     )
-    written = F.concat("head", "body", F.lit(CLOSE))
-    end = F.sum(F.length(written)).over(Window.partitionBy("conversation", "part").orderBy("position")).cast("int")
-    mark = F.struct("position", "is_reply", end.alias("end"), F.length("body").alias("size"))
-    marked = placed.withColumn("mark", mark)
-    in_order = F.sort_array(F.collect_list(F.struct("position", written.alias("written"))))
-    return marked.groupBy("conversation", "part").agg(
-        F.array_join(in_order["written"], "").alias("transcript"), F.collect_list("mark").alias("marks")
+
+
+def _targets(parts: DataFrame, keep_unanswered: bool, turns_per_part: int) -> DataFrame:
+    """A row for each turn that ends an example, with its ``place`` in the part."""
+    turns = parts.select("*", F.posexplode("reply_sizes").alias("place", "reply_size"))
+    position = F.col("part") * turns_per_part + F.col("place") + 1
+    placed = turns.withColumns({"n_turns": position, "is_complete": position == F.col("length")})
+    return placed.where(F.col("reply_size").isNotNull() | (F.col("is_complete") & keep_unanswered))
+
+
+def _earlier_parts(parts: DataFrame, targets: DataFrame, turns_per_part: int) -> DataFrame:
+    """For each target, the whole ``text`` of every part before its own.
+
+    A part is offered to each later part under a key of its own, so the copying is spread over many tasks.
+    """
+    wanted = targets.where(F.col("part") > 0).select(
+        "conversation",
+        "n_turns",
+        "is_complete",
+        F.col("part").alias("later_part"),
+        F.explode(F.sequence(F.lit(0), F.col("part") - 1)).alias("part"),
     )
+    later_parts = F.explode(F.sequence("part", F.floor((F.col("length") - 1) / turns_per_part)))
+    offered = parts.select("conversation", "length", "part", F.array_join("written", "").alias("text"))
+    return wanted.join(offered.withColumn("later_part", later_parts), ["conversation", "part", "later_part"])
 
 
 def expand_prefix_targets(
@@ -83,28 +104,31 @@ def expand_prefix_targets(
     Null texts and roles are empty. Turns are ordered by ``turn``, nulls last, then by role and text.
     Repeated rows are separate turns, and rows with a null ``conv_id`` form one conversation.
     """
-    parts = materialize(_transcript_parts(conversations, reply_role, turns_per_part))
-    marks = parts.select("conversation", F.col("part").alias("last_part"), F.inline("marks"))
-    lengths = marks.groupBy("conversation").agg(F.max("position").alias("length"))
-    is_complete = F.col("position") == F.col("length")
-    targets = lookup(marks, lengths, ["conversation"]).where(F.col("is_reply") | (is_complete & keep_unanswered))
-
-    # A part goes once to each later part that needs it as context, so the copying is spread over many keys.
-    wanted = targets.withColumn("part", F.explode(F.sequence(F.lit(0), "last_part")))
-    later_parts = F.explode(F.sequence("part", F.floor((F.col("length") - 1) / turns_per_part)))
-    offered = lookup(parts, lengths, ["conversation"]).select(
-        "conversation", "part", later_parts.alias("last_part"), "transcript"
+    turns = conversations.select(
+        F.array(F.col("conv_id").cast("long")).alias("conversation"),
+        "turn",
+        readable("role").alias("role"),
+        readable("text").alias("text"),
     )
-    closing = F.col("part") == F.col("last_part")
-    trainable = closing & F.col("is_reply")
-    return wanted.join(offered, ["conversation", "part", "last_part"]).select(
+    lengths = turns.groupBy("conversation").agg(F.count("*").alias("length"))
+    oversized = materialize(lengths.where(F.col("length") > turns_per_part))
+    ordinary = lookup(turns, oversized, ["conversation"], "left").where(F.col("length").isNull())
+    order = [F.asc_nulls_last("turn"), "role", "text"]
+    divided = numbered(lookup(turns, oversized, ["conversation"]), ["conversation"], order, "position")
+    whole = _formatted_parts(ordinary.withColumn("part", F.lit(0).cast("long")), reply_role)
+    parts = _formatted_parts(divided.withColumn("part", floor_div(F.col("position") - 1, turns_per_part)), reply_role)
+
+    endings = _targets(whole.unionByName(parts), keep_unanswered, turns_per_part)
+    endings = endings.withColumn("text", F.array_join(F.slice("written", 1, F.col("place") + 1), ""))
+    contexts = _earlier_parts(parts, _targets(parts, keep_unanswered, turns_per_part), turns_per_part)
+    return stack([endings, contexts]).select(
         F.col("conversation")[0].alias("conv_id"),
-        F.col("position").alias("n_turns"),
+        "n_turns",
         "part",
-        F.when(closing, F.left("transcript", "end")).otherwise(F.col("transcript")).alias("text"),
-        F.when(trainable, F.col("end") - len(CLOSE) - F.col("size")).otherwise(0).alias("loss_start"),
-        F.when(trainable, F.col("size")).otherwise(0).alias("loss_length"),
-        is_complete.alias("is_complete"),
+        "text",
+        F.zeroifnull(F.length("text") - len(CLOSE) - F.col("reply_size")).alias("loss_start"),
+        F.zeroifnull("reply_size").alias("loss_length"),
+        "is_complete",
     )
 
 
@@ -130,7 +154,8 @@ def _digest(conv_id: int | None, rows: Iterator[dict]) -> dict:
         turns.update(row["turns"])
         loss.update(row["loss"])
         totals = {name: total + row[name] for name, total in totals.items()}
-    return {"conv_id": conv_id, "turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest(), **totals}
+    digests = {"turns_sha256": row["turns_sha256"] or turns.hexdigest(), "loss_sha256": loss.hexdigest()}
+    return {"conv_id": conv_id, **digests, **totals}
 
 
 def _digest_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,7 +171,8 @@ def audit_examples(examples: DataFrame) -> DataFrame:
     ``n_turns`` and ``turns_sha256`` (of role, line break, text, line break per turn) come from the complete
     example, so make the examples with ``keep_unanswered``. ``loss_chars`` and ``loss_sha256`` cover the masked
     text of all examples in order, and ``formatted_chars`` is their total length. A hash has to see its input in
-    sequence, so a conversation streams through one task, in constant memory.
+    sequence, so a conversation's replies stream through one task, in constant memory. Its turns do so only if
+    they come in several parts.
     """
     turns = F.when(F.col("is_complete"), parse_turns("text"))
     parsed = examples.select(
@@ -157,11 +183,14 @@ def audit_examples(examples: DataFrame) -> DataFrame:
         F.length("text").alias("formatted_chars"),
     )
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    spelled = F.concat_ws("", lines).cast("binary")
+    in_one_part = F.array_size("turns") == F.col("place.n_turns")
     pieces = parsed.select(
         "conv_id",
         "place",
         F.zeroifnull(F.array_size("turns")).alias("n_turns"),
-        F.concat_ws("", lines).cast("binary").alias("turns"),
+        F.when(in_one_part, F.sha2(spelled, 256)).alias("turns_sha256"),
+        F.when(in_one_part, b"").otherwise(spelled).alias("turns"),
         F.length("loss").alias("loss_chars"),
         F.col("loss").cast("binary"),
         "formatted_chars",
