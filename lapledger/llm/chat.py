@@ -16,13 +16,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from lapledger.functions.arithmetic import floor_div
 from lapledger.llm.texts import readable
-from lapledger.operators.columns import stack
+from lapledger.operators.columns import stack, stack_labelled
 from lapledger.operators.joins import lookup
 from lapledger.operators.ordered import numbered
 from lapledger.scratch import materialize
 
 OPEN, TEXT, CLOSE = "<turn>", "<text>", "</turn>\n"
 
+_TOTALS = ("n_turns", "loss_chars", "formatted_chars")
 _DIGESTS = pa.schema(
     {
         "conv_id": pa.int64(),
@@ -43,8 +44,8 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"\\(.)", "$1")
 
 
-def _formatted_parts(turns: DataFrame, reply_role: str) -> DataFrame:
-    """Per conversation and ``part``: its turns as ``written``, and the size of each one's text if it is a reply."""
+def _formatted(turns: DataFrame, keys: list[str], reply_role: str) -> DataFrame:
+    """Per key: its turns in order as ``written``, and the size of each one's text if it is a reply."""
     turn = F.struct(F.col("turn").isNull(), "turn", "role", "text")
 
     def written(turn: Column) -> Column:
@@ -53,13 +54,9 @@ def _formatted_parts(turns: DataFrame, reply_role: str) -> DataFrame:
     def reply_size(turn: Column) -> Column:
         return F.when(turn["role"] == reply_role, F.length(escape(turn["text"])))
 
-    parts = turns.groupBy("conversation", "length", "part").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    return parts.select(
-        "conversation",
-        F.coalesce("length", F.array_size("turns")).alias("length"),
-        "part",
-        F.transform("turns", written).alias("written"),
-        F.transform("turns", reply_size).alias("reply_sizes"),
+    gathered = turns.groupBy(*keys).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    return gathered.select(
+        *keys, F.transform("turns", written).alias("written"), F.transform("turns", reply_size).alias("reply_sizes")
     )
 
 
@@ -71,12 +68,18 @@ def _targets(parts: DataFrame, keep_unanswered: bool, turns_per_part: int) -> Da
     return placed.where(F.col("reply_size").isNotNull() | (F.col("is_complete") & keep_unanswered))
 
 
+def _last_parts(targets: DataFrame) -> DataFrame:
+    """For each target, the ``text`` of its own part as far as the target itself."""
+    return targets.withColumn("text", F.array_join(F.slice("written", 1, F.col("place") + 1), ""))
+
+
 def _earlier_parts(parts: DataFrame, targets: DataFrame, turns_per_part: int) -> DataFrame:
     """For each target, the whole ``text`` of every part before its own.
 
     A part is offered to each later part under a key of its own, so the copying is spread over many tasks.
     """
     wanted = targets.where(F.col("part") > 0).select(
+        "conv_id",
         "conversation",
         "n_turns",
         "is_complete",
@@ -99,12 +102,14 @@ def expand_prefix_targets(
 
     An example is one row, with ``part`` 0, unless it has more than ``turns_per_part`` turns. Then it is the
     rows' texts in order of ``part``, and only the last has a mask; so no task gathers a huge conversation.
+    ``is_divided`` marks all rows of a conversation that long.
     Turns after the last reply teach nothing. ``keep_unanswered`` keeps them in one more example with an empty mask.
 
     Null texts and roles are empty. Turns are ordered by ``turn``, nulls last, then by role and text.
     Repeated rows are separate turns, and rows with a null ``conv_id`` form one conversation.
     """
     turns = conversations.select(
+        F.col("conv_id").cast("long"),
         F.array(F.col("conv_id").cast("long")).alias("conversation"),
         "turn",
         readable("role").alias("role"),
@@ -115,20 +120,26 @@ def expand_prefix_targets(
     ordinary = lookup(turns, oversized, ["conversation"], "left").where(F.col("length").isNull())
     order = [F.asc_nulls_last("turn"), "role", "text"]
     divided = numbered(lookup(turns, oversized, ["conversation"]), ["conversation"], order, "position")
-    whole = _formatted_parts(ordinary.withColumn("part", F.lit(0).cast("long")), reply_role)
-    parts = _formatted_parts(divided.withColumn("part", floor_div(F.col("position") - 1, turns_per_part)), reply_role)
-
-    endings = _targets(whole.unionByName(parts), keep_unanswered, turns_per_part)
-    endings = endings.withColumn("text", F.array_join(F.slice("written", 1, F.col("place") + 1), ""))
-    contexts = _earlier_parts(parts, _targets(parts, keep_unanswered, turns_per_part), turns_per_part)
-    return stack([endings, contexts]).select(
-        F.col("conversation")[0].alias("conv_id"),
+    divided = divided.withColumn("part", floor_div(F.col("position") - 1, turns_per_part))
+    parts = _formatted(divided, ["conv_id", "conversation", "length", "part"], reply_role)
+    whole = _formatted(ordinary, ["conv_id"], reply_role).withColumns(
+        {"length": F.array_size("written"), "part": F.lit(0).cast("long")}
+    )
+
+    targets = _targets(parts, keep_unanswered, turns_per_part)
+    examples = {
+        False: _last_parts(_targets(whole, keep_unanswered, turns_per_part)),
+        True: stack([_last_parts(targets), _earlier_parts(parts, targets, turns_per_part)]),
+    }
+    return stack_labelled("is_divided", examples).select(
+        "conv_id",
         "n_turns",
         "part",
         "text",
         F.zeroifnull(F.length("text") - len(CLOSE) - F.col("reply_size")).alias("loss_start"),
         F.zeroifnull("reply_size").alias("loss_length"),
         "is_complete",
+        "is_divided",
     )
 
 
@@ -149,13 +160,12 @@ def masked_text() -> Column:
 
 def _digest(conv_id: int | None, rows: Iterator[dict]) -> dict:
     turns, loss = hashlib.sha256(), hashlib.sha256()
-    totals = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars"), 0)
+    totals = dict.fromkeys(_TOTALS, 0)
     for row in rows:
         turns.update(row["turns"])
         loss.update(row["loss"])
         totals = {name: total + row[name] for name, total in totals.items()}
-    digests = {"turns_sha256": row["turns_sha256"] or turns.hexdigest(), "loss_sha256": loss.hexdigest()}
-    return {"conv_id": conv_id, **digests, **totals}
+    return {"conv_id": conv_id, "turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest(), **totals}
 
 
 def _digest_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,35 +175,46 @@ def _digest_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_pylist(finished, _DIGESTS)
 
 
+def _streamed_digests(pieces: DataFrame) -> DataFrame:
+    """A hash has to see its input in sequence, so a conversation streams through one task, in constant memory."""
+    in_sequence = pieces.repartition("conv_id").sortWithinPartitions("conv_id", "place")
+    return in_sequence.mapInArrow(_digest_sorted, from_arrow_schema(_DIGESTS))
+
+
+def _gathered_digests(pieces: DataFrame) -> DataFrame:
+    """For conversations of one part. Straight after the expansion their rows lie together, and aren't shuffled."""
+
+    def digest(name: str) -> Column:
+        in_sequence = F.sort_array(F.collect_list(F.struct("place", name)))[name]
+        return F.sha2(F.array_join(in_sequence.cast("array<string>"), ""), 256).alias(f"{name}_sha256")
+
+    totals = [F.sum(name).alias(name) for name in _TOTALS]
+    return pieces.groupBy("conv_id").agg(digest("turns"), digest("loss"), *totals).select(*_DIGESTS.names)
+
+
 def audit_examples(examples: DataFrame) -> DataFrame:
     """Read examples back, and give each conversation digests that can be compared with its source.
 
     ``n_turns`` and ``turns_sha256`` (of role, line break, text, line break per turn) come from the complete
     example, so make the examples with ``keep_unanswered``. ``loss_chars`` and ``loss_sha256`` cover the masked
-    text of all examples in order, and ``formatted_chars`` is their total length. A hash has to see its input in
-    sequence, so a conversation's replies stream through one task, in constant memory. Its turns do so only if
-    they come in several parts.
+    text of all examples in order, and ``formatted_chars`` is their total length.
     """
-    turns = F.when(F.col("is_complete"), parse_turns("text"))
     parsed = examples.select(
         "conv_id",
+        "is_divided",
         F.struct("n_turns", "part").alias("place"),
-        turns.alias("turns"),
+        F.when(F.col("is_complete"), parse_turns("text")).alias("turns"),
         masked_text().alias("loss"),
         F.length("text").alias("formatted_chars"),
     )
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    spelled = F.concat_ws("", lines).cast("binary")
-    in_one_part = F.array_size("turns") == F.col("place.n_turns")
-    pieces = parsed.select(
-        "conv_id",
-        "place",
-        F.zeroifnull(F.array_size("turns")).alias("n_turns"),
-        F.when(in_one_part, F.sha2(spelled, 256)).alias("turns_sha256"),
-        F.when(in_one_part, b"").otherwise(spelled).alias("turns"),
-        F.length("loss").alias("loss_chars"),
-        F.col("loss").cast("binary"),
-        "formatted_chars",
+    pieces = parsed.withColumns(
+        {
+            "n_turns": F.zeroifnull(F.array_size("turns")),
+            "turns": F.concat_ws("", lines).cast("binary"),
+            "loss_chars": F.length("loss"),
+            "loss": F.col("loss").cast("binary"),
+        }
     )
-    in_sequence = pieces.repartition("conv_id").sortWithinPartitions("conv_id", "place")
-    return in_sequence.mapInArrow(_digest_sorted, from_arrow_schema(_DIGESTS))
+    divided = F.col("is_divided")
+    return _gathered_digests(pieces.where(~divided)).unionByName(_streamed_digests(pieces.where(divided)))

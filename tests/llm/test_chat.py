@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lapledger.llm.chat import audit_examples, expand_prefix_targets, masked_text, parse_turns
 from tests.builders import frame
-from tests.comparing import rows_of
+from tests.comparing import plan_of, rows_of
 from tests.llm.corpus import with_clashes
 
 
@@ -42,8 +42,8 @@ def test_each_reply_is_an_example_with_only_itself_trainable(spark):
     second = first + "<turn>user<text>\\\\</turn>\n<turn>assistant<text><\\/turn></turn>\n"
     examples = expand_prefix_targets(conversations(spark, [*rows, (2, 0, "user", "never answered")]))
     assert rows_of(examples.withColumn("reply", masked_text())) == [
-        (1, 2, 0, first, first.index("A<"), 1, False, "A"),
-        (1, 4, 0, second, second.index("<\\/"), 8, False, "</turn>"),
+        (1, 2, 0, first, first.index("A<"), 1, False, False, "A"),
+        (1, 4, 0, second, second.index("<\\/"), 8, False, False, "</turn>"),
     ]
 
 
@@ -78,5 +78,19 @@ def test_any_turns_read_back_unchanged(spark, turns_per_part):
     assert sum(row[5] for row in found) == examples.agg(F.sum(F.length("text"))).first()[0]
 
 
+def test_ordinary_conversations_are_expanded_and_summed_up_in_one_shuffle(spark):
+    examples = expand_prefix_targets(conversations(spark, [(1, 0, "user", "a"), (1, 1, "assistant", "b")]))
+    per_conversation = examples.where(~F.col("is_divided")).groupBy("conv_id").count()
+    assert plan_of(per_conversation).count("hashpartitioning") == 1
+
+
+def test_stored_examples_give_the_same_digests_in_any_order(spark, tmp_path):
+    rows = [(size, turn, ("user", "assistant")[turn % 2], f"t{turn}") for size in (5, 6, 7) for turn in range(size)]
+    examples = expand_prefix_targets(conversations(spark, rows), keep_unanswered=True, turns_per_part=6)
+    examples.repartition(4).write.parquet(str(tmp_path / "examples"))
+    found = rows_of(audit_examples(spark.read.parquet(str(tmp_path / "examples"))))
+    assert {row[0]: row[1:5] for row in found} == plain_digests(rows)
+
+
 def test_no_conversations(spark):
     assert rows_of(audit_examples(expand_prefix_targets(conversations(spark, [])))) == []
