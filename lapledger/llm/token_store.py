@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lapledger.filesystem import hadoop_path
+from lapledger.functions.arithmetic import floor_div
 from lapledger.llm.dac import Codes, Level, best_widths
 from lapledger.llm.pieces import TOKENIZER_SLICE_BYTES, PieceCache, stay_whole
 from lapledger.llm.ragged import bounded_runs, from_lists, offsets_of, to_lists
@@ -215,6 +216,12 @@ def _read_shards(folder: str, columns: list[str], batches: Iterator[pa.RecordBat
             yield pa.record_batch(found).select(columns)
 
 
+def _look_up(folder: str, wanted: pa.Table) -> pa.Table:
+    shard, within = Shard.open(f"{folder}/{wanted['file'][0]}"), wanted["within"].to_numpy()
+    doc_ids = shard.doc_ids.take(np.searchsorted(shard.offsets, within, "right") - 1)
+    return pa.table({"position": wanted["position"], "doc_id": doc_ids, "id": shard.tokens_at(within).view(np.int32)})
+
+
 class TokenStore:
     """A store in a folder that all executors reach, on a file system that both Spark and Arrow know."""
 
@@ -259,6 +266,27 @@ class TokenStore:
         schema = ", ".join(f"{name} {kind}" for name, kind in types.items())
         return spread.mapInArrow(partial(_read_shards, self._shards, list(types)), schema)
 
+    def tokens_at(self, positions: DataFrame) -> DataFrame:
+        """For each different ``position`` in the corpus, the ``doc_id`` and token ``id`` that stand there.
+
+        Only the shards that are asked for are opened, and only the wanted tokens are decoded. Positions that
+        are null or lie outside the corpus give no row.
+        """
+        folder, index, start = self._shards, self.index(), F.col("start")
+        # Positions meet their shards in stretches of an average shard's length, so the join has a key.
+        stretch = index.agg(F.ceil(F.avg("tokens"))).first()[0] or 1
+        touched = F.sequence(floor_div(start, stretch), floor_div(start + F.col("tokens") - 1, stretch))
+        wanted = positions.select(F.col("position").cast("long")).where(F.col("position") >= 0).distinct()
+        return (
+            wanted.withColumn("stretch", floor_div(F.col("position"), stretch))
+            .join(index.withColumn("stretch", F.explode(touched)), "stretch")
+            .withColumn("within", F.col("position") - start)
+            .where(F.col("within").between(0, F.col("tokens") - 1))
+            .select("file", "position", "within")
+            .groupBy("file")
+            .applyInArrow(lambda own: _look_up(folder, own), "position long, doc_id long, id int")
+        )
+
     def shard_at(self, position: int) -> tuple[Shard, int]:
         """The shard that holds a position of the corpus, and that position within it."""
         entry = self.index().where((position - F.col("start")).between(0, F.col("tokens") - 1)).first()

@@ -16,6 +16,7 @@ from lapledger.llm import queries, token_store
 from lapledger.llm.dac import CHUNK_WIDTHS, Codes, best_widths
 from lapledger.llm.pieces import read_tokenizer
 from lapledger.llm.token_store import Shard, TokenStore, library_encoder
+from tests.builders import frame
 from tests.comparing import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, strings, text_of
 
@@ -100,6 +101,19 @@ def test_odd_rows_are_stored_in_order_and_any_token_can_be_addressed(spark, like
         store.write(documents(spark, rows), tokenizer_json, end_id=2)
 
 
+def test_a_table_of_positions_is_looked_up_across_shards(spark, like_a_cluster, tmp_path, tokenizer_json):
+    rows = [(None, "no id"), *enumerate([*ODD_TEXTS, text_of(0, 900), *(text_of(seed, 9) for seed in range(20))])]
+    store = TokenStore(spark, str(tmp_path))
+    store.write(documents(spark, rows), tokenizer_json, end_id=2, shard_tokens=100)
+
+    ids = library_ids(tokenizer_json, [text for _, text in rows])
+    tokens = [(doc_id, token) for (doc_id, _), own in zip(rows, ids) for token in (*own, 2)]
+    asked = [*range(-2, len(tokens) + 2), *[7] * 2_000, None, 2**63 - 1, -(2**63)]
+    positions = frame(spark, "position long, start long, file string", [(position, 1, "clash") for position in asked])
+    found = store.tokens_at(positions)
+    assert rows_of(found) == [(position, *token) for position, token in enumerate(tokens)]
+
+
 def test_files_of_a_lost_task_are_not_part_of_the_store(spark, tmp_path, tokenizer_json, monkeypatch):
     write = token_store._write_shards
 
@@ -118,7 +132,7 @@ def test_files_of_a_lost_task_are_not_part_of_the_store(spark, tmp_path, tokeniz
 def test_no_documents_make_an_empty_store(spark, tmp_path, tokenizer_json):
     store = TokenStore(spark, str(tmp_path))
     store.write(documents(spark, []), tokenizer_json, end_id=2)
-    assert store.read().count() == 0
+    assert store.read().count() == store.tokens_at(spark.range(3).toDF("position")).count() == 0
 
 
 def test_a_shard_is_smaller_than_plain_ids_and_damage_is_noticed(tmp_path):
