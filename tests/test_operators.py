@@ -191,7 +191,9 @@ def test_similar_sets_misses_no_pair_among_near_copies_or_in_crowded_buckets(spa
     assert rows_of(similar_sets(members_of(spark, sets), threshold, bucket_size)) == expected
 
 
-def test_nearly_equal_sets_leave_no_join_key_above_the_bucket_size(spark, monkeypatch):
+@pytest.fixture
+def loads(monkeypatch) -> list[int]:
+    """The rows under the fullest key, for each side of each similarity join that the test plans."""
     join_side, loads = similarity._join_side, []
 
     def measured(*arguments):
@@ -200,6 +202,18 @@ def test_nearly_equal_sets_leave_no_join_key_above_the_bucket_size(spark, monkey
         return side
 
     monkeypatch.setattr(similarity, "_join_side", measured)
-    sets = {number: {*range(12), 100 + number} for number in range(200)}
-    assert similar_sets(members_of(spark, sets), Fraction(4, 5), bucket_size=40).count() == 200 * 199 // 2
+    return loads
+
+
+def nearly_equal_sets(spark, how_many: int):
+    return members_of(spark, {number: {*range(12), 100 + number} for number in range(how_many)})
+
+
+def test_nearly_equal_sets_leave_no_join_key_above_the_bucket_size(spark, loads):
+    assert similar_sets(nearly_equal_sets(spark, 200), Fraction(4, 5), bucket_size=40).count() == 200 * 199 // 2
     assert 0 < max(loads) <= 40
+
+
+def test_thousands_of_nearly_equal_sets_stay_within_the_default_bucket_size(spark, loads):
+    similar_sets(nearly_equal_sets(spark, 5_000), Fraction(4, 5))
+    assert 0 < max(loads) <= 1_000
