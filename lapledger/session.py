@@ -1,4 +1,8 @@
-"""A Spark session with the settings that suit these jobs. Any other session works too."""
+"""A Spark session with the settings that suit these jobs.
+
+Any other session works too. Unless it allows duplicate keys in variants, though, a job that reads an optional
+field such as ``commute`` rejects a response in which that field is an object with a repeated key.
+"""
 
 from collections.abc import Mapping
 
