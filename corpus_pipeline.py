@@ -42,10 +42,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     A document's own ``lang`` only trains the model, and may be null. If none has one, all stay.
     """
     model = fit_language_model(docs)
-    if not model.trees:
+    if not model.languages:
         return docs
-    found = model.predict("text")
-    return docs.where((found["score"] >= MIN_LANGUAGE_SCORE) & (found["bits_per_byte"] < MAX_BITS_PER_BYTE))
+    known = (F.col("found.score") >= MIN_LANGUAGE_SCORE) & (F.col("found.bits_per_byte") < MAX_BITS_PER_BYTE)
+    return model.identify(docs).where(known).select("row.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

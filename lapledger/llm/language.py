@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapledger.llm.ragged import changes, sums
+from lapledger.llm.ragged import changes, owners_of, sums
 from lapledger.llm.texts import Texts, readable, slices_of, text_column
 from lapledger.operators.joins import lookup
 from lapledger.scratch import materialize
@@ -108,11 +108,25 @@ class ContextTree:
         return -np.log2(chance)
 
 
+def _has_letter(strings: pa.Array) -> np.ndarray:
+    return pc.match_substring_regex(strings, r"\pL").to_numpy(zero_copy_only=False)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
+    """All counts as trees that travel to every task, so that no text is shuffled."""
+
     order: int
     trees: dict[str, ContextTree]
 
+    @property
+    def languages(self) -> list[str]:
+        return list(self.trees)
+
+    def identify(self, documents: DataFrame) -> DataFrame:
+        """Each document as the struct ``row``, beside what ``predict`` has ``found`` for its ``text``."""
+        return documents.select(F.struct("*").alias("row"), self.predict("text").alias("found"))
+
     def predict(self, text: Column | str) -> Column:
         """A struct of the whole text's ``lang``, its posterior ``score`` and the ``bits_per_byte`` it needs.
 
@@ -130,7 +144,7 @@ class LanguageModel:
 
     def _predict(self, strings: pa.Array) -> pa.Array:
         bits = self.code_lengths(strings) if self.trees else np.zeros((len(strings), 1))
-        decided = pc.match_substring_regex(strings, r"\pL").to_numpy(zero_copy_only=False) & bool(self.trees)
+        decided = _has_letter(strings) & bool(self.trees)
         fewest = bits.min(axis=1)
         fields = {
             "lang": pa.array([*self.trees, UNDETERMINED]).take(np.where(decided, bits.argmin(axis=1), len(self.trees))),
@@ -140,6 +154,84 @@ class LanguageModel:
         return pa.StructArray.from_arrays(fields.values(), fields.keys())
 
 
+def _grams_per_row(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each gram occurs in each text that has a letter."""
+    for batch in batches:
+        lettered = batch.filter(_has_letter(batch["text"]))
+        for run in slices_of(lettered["text"]):
+            grams, offsets = _grams(lettered["text"][run], order)
+            pairs = pa.table({"number": lettered["number"][run].take(owners_of(offsets)), "gram": grams.astype("i8")})
+            counted = pairs.group_by(["number", "gram"], use_threads=False).aggregate([([], "count_all")])
+            yield from counted.rename_columns({"count_all": "times"}).select(["number", "gram", "times"]).to_batches()
+
+
+@dataclass(frozen=True)
+class JoinedLanguageModel:
+    """All counts as a table (``lang``, ``order``, ``gram``, ``seen``), for a model too large to travel.
+
+    The texts' grams are joined to it. That gives the code lengths of ``ContextTree``, at the cost of a shuffle.
+    """
+
+    order: int
+    languages: list[str]
+    counts: DataFrame
+
+    def identify(self, documents: DataFrame) -> DataFrame:
+        """The same rows as ``LanguageModel.identify``."""
+        number = F.monotonically_increasing_id().alias("number")
+        rows = materialize(documents.select(F.struct("*").alias("row"), number))
+        texts = rows.select("number", readable("row.text").alias("text"))
+        grams = texts.mapInArrow(partial(_grams_per_row, self.order), "number long, gram long, times long")
+        priced = lookup(grams, self._code_lengths(grams.select("gram").distinct()), ["gram"])
+        bits = F.array(*[F.sum(F.col("times") * F.col("bits")[place]) for place in range(len(self.languages))])
+        coded = priced.groupBy("number").agg(bits.alias("bits"), F.sum("times").alias("bytes"))
+
+        fewest = F.array_min("bits")
+        winner = F.element_at(F.lit(self.languages), F.array_position("bits", fewest).cast("int"))
+        odds = F.aggregate("bits", F.lit(0.0), lambda so_far, own: so_far + F.pow(2.0, fewest - own))
+        found = F.struct(
+            F.when(F.col("bits").isNull(), UNDETERMINED).otherwise(winner).alias("lang"),
+            F.coalesce(1 / odds, F.lit(0.0)).alias("score"),
+            (fewest / F.col("bytes")).alias("bits_per_byte"),
+        )
+        return rows.join(coded, "number", "left").select("row", found.alias("found"))
+
+    def _level(self, order: int) -> DataFrame:
+        return self.counts.where(F.col("order") == order).select("lang", F.col("gram").alias("ending"), "seen")
+
+    def _contexts(self, order: int) -> DataFrame:
+        """The ``total``, ``kinds`` and ``excluded`` of each context of one length, as in ``_Level``."""
+        own = self._level(order).withColumn("context", F.shiftright("ending", 8))
+        shorter = max(order - 1, 0)
+        own = own.withColumn("ending", F.col("ending").bitwiseAND(_gram_mask(shorter)))
+        both = own.join(self._level(shorter).withColumnRenamed("seen", "below"), ["lang", "ending"])
+        figures = F.sum("seen").alias("total"), F.count("*").alias("kinds"), F.sum("below").alias("excluded")
+        return materialize(both.groupBy("lang", "context").agg(*figures))
+
+    def _code_lengths(self, grams: DataFrame) -> DataFrame:
+        """The ``bits`` that the last byte of each different ``gram`` takes, listed by language."""
+        state = grams.withColumn("lang", F.explode(F.lit(self.languages))).withColumns(
+            {"chance": F.lit(1.0), "escaping": F.lit(True), "excluded_count": F.lit(0), "excluded_kinds": F.lit(0)}
+        )
+        kinds = F.col("kinds") - F.col("excluded_kinds")
+        share = F.coalesce("seen", kinds) / (F.col("total") - F.col("excluded_count") + kinds)
+        for order in range(self.order, -1, -1):
+            ending = F.col("gram").bitwiseAND(_gram_mask(order))
+            state = state.withColumns({"ending": ending, "context": F.shiftright(ending, 8)})
+            state = lookup(state, self._contexts(order), ["lang", "context"], "left")
+            state = lookup(state, self._level(order), ["lang", "ending"], "left").select(
+                "gram",
+                "lang",
+                (F.col("chance") * F.when(F.col("escaping") & (kinds > 0), share).otherwise(1)).alias("chance"),
+                (F.col("escaping") & F.col("seen").isNull()).alias("escaping"),
+                F.coalesce("excluded", "excluded_count").alias("excluded_count"),
+                F.coalesce("kinds", "excluded_kinds").alias("excluded_kinds"),
+            )
+        bits = -F.log2(F.col("chance") / F.when(F.col("escaping"), 256 - F.col("excluded_kinds")).otherwise(1))
+        by_language = F.sort_array(F.collect_list(F.struct("lang", bits.alias("bits"))))
+        return materialize(state.groupBy("gram").agg(by_language["bits"].alias("bits")))
+
+
 def _count_grams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for language in batch["lang"].unique():
@@ -150,26 +242,28 @@ def _count_grams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
                 yield pa.record_batch(columns, names=["lang", "gram", "seen"])
 
 
-def fit_language_model(documents: DataFrame, order: int = 3, max_entries: int = 4_000_000) -> LanguageModel:
+def fit_language_model(
+    documents: DataFrame, order: int = 3, max_entries: int = 4_000_000
+) -> LanguageModel | JoinedLanguageModel:
     """Count contexts of up to ``order`` bytes in the whole ``text`` of all documents that have a ``lang``.
 
-    Null and empty texts add nothing, and repeated rows count each time. The trees travel to every task, so
-    they are pruned to ``max_entries`` counts in all: each language and context length gets an equal number
-    ``k`` of them and keeps the grams that make up at least ``1 / k`` of its bytes.
+    Null and empty texts add nothing, and repeated rows count each time. Every count is kept. Up to
+    ``max_entries`` of them travel to the tasks as trees; more stay in a table that texts are joined to.
+    ``identify`` gives the same rows either way.
     """
     if not 0 <= order <= 6:
         raise ValueError("order must be between 0 and 6")
     labelled = documents.select(F.col("lang").cast("string"), readable("text").alias("text")).dropna(subset="lang")
     counted = labelled.mapInArrow(partial(_count_grams, order), "lang string, gram long, seen long")
-    longest = materialize(counted.groupBy("lang", "gram").agg(F.sum("seen").alias("seen")))
-    sizes = longest.groupBy("lang").agg(F.sum("seen").alias("bytes"))
-    per_level = max_entries / (max(sizes.count(), 1) * (order + 1))
+    longest = counted.groupBy("lang", "gram").agg(F.sum("seen").alias("seen"))
 
     endings = F.array(*[F.col("gram").bitwiseAND(_gram_mask(length)) for length in range(order + 1)])
     all_lengths = longest.select("lang", "seen", F.posexplode(endings).alias("order", "gram"))
-    counts = all_lengths.groupBy("lang", "order", "gram").agg(F.sum("seen").alias("seen"))
-    kept = lookup(counts, sizes, ["lang"]).where(F.col("seen") * per_level >= F.col("bytes")).drop("bytes")
-    table = kept.toArrow().sort_by("gram")
+    counts = materialize(all_lengths.groupBy("lang", "order", "gram").agg(F.sum("seen").alias("seen")))
+    if counts.count() > max_entries:
+        languages = counts.select("lang").distinct().toArrow()["lang"].to_pylist()
+        return JoinedLanguageModel(order, sorted(languages), counts)
+    table = counts.toArrow().sort_by("gram")
 
     trees = {}
     for language in sorted(table["lang"].unique().to_pylist()):

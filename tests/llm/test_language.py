@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from lapledger.llm import queries
-from lapledger.llm.language import fit_language_model
+from lapledger.llm.language import JoinedLanguageModel, fit_language_model
 from tests.builders import frame
 from tests.comparing import rows_of
 from tests.llm.corpus import ODD_TEXTS, strings, text_of, with_clashes
@@ -20,7 +20,7 @@ def corpus(spark, rows):
 
 
 def predictions(docs, model) -> list[tuple]:
-    return [row[1:] for row in rows_of(docs.select("doc_id", model.predict("text").alias("p")).select("doc_id", "p.*"))]
+    return [row[1:] for row in rows_of(model.identify(docs).select("row.doc_id", "found.*"))]
 
 
 def plain_code_length(training: list[str], text: str, order: int) -> float:
@@ -56,21 +56,25 @@ def test_code_lengths_equal_a_plain_coders(spark, order):
         assert list(found) == pytest.approx([plain_code_length(training[lang], text, order) for lang in LETTERS])
 
 
-def test_pruned_trees_stay_within_their_bound_and_whole_texts_decide(spark):
+def test_counts_over_the_bound_stay_in_a_table_and_whole_texts_decide(spark):
     rows = [(lang, text_of(1, 3_000, letters=letters)) for lang, letters in LETTERS.items()]
     model = fit_language_model(corpus(spark, rows), max_entries=2_400)
-    assert 0 < sum(len(level.grams) for tree in model.trees.values() for level in tree.levels) <= 2_400
+    whole = fit_language_model(corpus(spark, rows))
+    assert isinstance(model, JoinedLanguageModel)
+    assert model.counts.count() == sum(len(level.grams) for tree in whole.trees.values() for level in tree.levels)
 
     mostly_later = f"{text_of(2, 100_000, letters=LETTERS['aa'])} {text_of(3, 700_000, letters=LETTERS['bb'])}"
     texts = [text_of(4, 9, letters=LETTERS["cc"]), mostly_later, None, "", "12 ?! 🙂"]
-    found = predictions(corpus(spark, [("aa", text) for text in texts]), model)
-    assert [row[:2] for row in found[:2]] == [("cc", pytest.approx(1)), ("bb", 1)]
-    assert found[2:] == [("und", 0, None)] * 3
+    for either in (model, whole):
+        found = predictions(corpus(spark, [("aa", text) for text in texts]), either)
+        assert [row[:2] for row in found[:2]] == [("cc", pytest.approx(1)), ("bb", 1)]
+        assert found[2:] == [("und", 0, None)] * 3
 
 
-def test_a_tie_goes_to_the_first_language(spark):
+@pytest.mark.parametrize("options", [{}, {"max_entries": 1}])
+def test_a_tie_goes_to_the_first_language(spark, options):
     docs = corpus(spark, [("yy", "same"), ("xx", "same")])
-    assert [row[:2] for row in predictions(docs, fit_language_model(docs))] == [("xx", 0.5)] * 2
+    assert [row[:2] for row in predictions(docs, fit_language_model(docs, **options))] == [("xx", 0.5)] * 2
 
 
 @pytest.mark.parametrize("rows", [[], [(None, "words"), ("aa", None)]])
