@@ -77,8 +77,8 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predict every document's language. A quarter of the documents are held out of training."""
     documents, held_out = read_table(spark, folder, "documents"), in_fold(4, 2)
     model = fit_language_model(documents.where(~held_out))
-    predicted = documents.select("doc_id", held_out.alias("held_out"), model.predict("text").alias("found"))
-    return predicted.select("doc_id", "held_out", "found.*").withColumnRenamed("lang", "lang_pred")
+    predicted = model.identify(documents.select("doc_id", held_out.alias("held_out"), "text"))
+    return predicted.select("row.doc_id", "row.held_out", "found.*").withColumnRenamed("lang", "lang_pred")
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:

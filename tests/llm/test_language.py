@@ -71,6 +71,24 @@ def test_counts_over_the_bound_stay_in_a_table_and_whole_texts_decide(spark):
         assert found[2:] == [("und", 0, None)] * 3
 
 
+@pytest.mark.parametrize("order, max_entries", [(3, 5_000), (3, 100), (0, 10)])
+def test_rare_grams_count_on_both_sides_of_the_bound(spark, order, max_entries):
+    training = {
+        lang: [text_of(1, 3_000, letters=letters, vocabulary=20), text_of(2, 5, letters=letters) + " 0x7f"]
+        for lang, letters in LETTERS.items()
+    }
+    rows = [(lang, text) for lang, texts in training.items() for text in texts]
+    model = fit_language_model(corpus(spark, rows), order, max_entries)
+    assert isinstance(model, JoinedLanguageModel) == (max_entries < 5_000)
+
+    texts = [rare for _, rare in training.values()] + ["e", "e", "fe 0x7 🙂\x00", text_of(3, 30)]
+    for found, text in zip(predictions(corpus(spark, [(None, text) for text in texts]), model), texts, strict=True):
+        bits = {lang: plain_code_length(training[lang], text, order) for lang in LETTERS}
+        best = min(bits, key=bits.get)
+        score = 1 / sum(2 ** (bits[best] - own) for own in bits.values())
+        assert found == (best, pytest.approx(score), pytest.approx(bits[best] / len(text.encode())))
+
+
 @pytest.mark.parametrize("options", [{}, {"max_entries": 1}])
 def test_a_tie_goes_to_the_first_language(spark, options):
     docs = corpus(spark, [("yy", "same"), ("xx", "same")])
