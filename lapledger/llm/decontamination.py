@@ -7,12 +7,15 @@ Aligning is costly, so seeds decide where. An alignment that scores ``s`` leaves
 n-grams intact (``s - 1`` for word pairs). Up to half that many of its n-grams, the commonest in the corpus,
 are given up; the other, rare ones are its seeds. Only passages with enough seeds close together are aligned.
 With seeds of two words this provably misses nothing. Longer seeds are rarer but can miss dense edits.
+
+Short items are searched apart, as whole phrases with single words for seeds.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 import numpy as np
@@ -28,6 +31,8 @@ from lapledger.operators.joins import lookup
 from lapledger.operators.ordered import in_order, total
 from lapledger.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 _MATCH_COLUMNS = "item_id long, score long, similarity double, first_word long, last_word long"
 
 # An alignment cell holds its score above these bits and the column where it began in them.
@@ -41,7 +46,8 @@ _MAX_COLUMNS = 2**18
 class Strictness:
     """A copy must score ``share`` of the item's words, but never under ``least`` and never over ``enough``.
 
-    So an item of fewer than ``least`` words matches nothing: so short a phrase occurs by chance.
+    Two rules come first. An item of ``least`` words or more may always have one word replaced, and a shorter
+    one must occur whole and unedited.
     """
 
     share: float = 0.4
@@ -50,7 +56,8 @@ class Strictness:
     seed_words: int = 2
 
     def needed_scores(self, lengths: np.ndarray) -> np.ndarray:
-        return np.clip(np.ceil(self.share * lengths - 1e-9).astype(np.int64), self.least, self.enough)
+        usual = np.clip(np.ceil(self.share * lengths - 1e-9).astype(np.int64), self.least, self.enough)
+        return np.maximum(np.where(lengths < self.least, lengths, np.minimum(usual, lengths - 2)), 1)
 
     def intact_grams(self, lengths: np.ndarray) -> np.ndarray:
         """The fewest n-grams that a copy shares with its item: all words match, between as many edits as may be."""
@@ -109,6 +116,20 @@ class _Block:
         self.seeds, counts = np.unique(grams, return_counts=True)
         self.seed_items, self.seed_offsets = items[np.argsort(grams, kind="stable")], offsets_of(counts)
 
+    def set_aside_chance_phrases(self, word_counts: np.ndarray, corpus_words: int) -> None:
+        """Report the items that the corpus's words, in random order, would be expected to spell more than once.
+
+        Meeting such a phrase is no evidence of a copy, so it gets a score to reach that no passage has.
+        """
+        shares = word_counts[owners_of(self.seed_offsets)] / max(corpus_words, 1)
+        expected = np.full(len(self.lengths), float(corpus_words))
+        np.multiply.at(expected, self.seed_items, shares)
+        by_chance = expected > 1 + 1e-9
+        self.needed_scores = self.needed_scores + by_chance
+        if by_chance.any():
+            ids = self.item_ids.filter(by_chance).to_pylist()
+            logger.warning("%d short benchmark items occur by chance and mark no document: %s", len(ids), ids)
+
     def keep_rare_seeds(self, corpus_counts: np.ndarray) -> None:
         """Give up each item's n-grams that would cause the most hits, and ask for that many hits fewer."""
         seeds = owners_of(self.seed_offsets)
@@ -116,17 +137,20 @@ class _Block:
         seeds, items = seeds[order], self.seed_items[order]
         given_up = self.needed_seeds // 2
         kept = ranges(0, np.bincount(items, minlength=len(self.lengths))) >= given_up[items]
+        kept &= (self.lengths >= self.needed_scores)[items]
         pairs = np.unique(np.column_stack([seeds[kept], items[kept]]), axis=0)
         self.needed_seeds = self.needed_seeds - given_up
         self._set_seeds(self.seeds[pairs[:, 0]], pairs[:, 1])
 
     def count_seeds(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(self.seeds), np.int64)
+        """How often each seed occurs. The number after the last seed's counts all n-grams, seeds or not."""
+        counts = np.zeros(len(self.seeds) + 1, np.int64)
         for batch in batches:
             for run in slices_of(batch["text"]):
                 words = plain_words(batch["text"][run])
                 grams, _ = gram_hashes(words.hashes(), words.offsets, self.seed_words)
                 counts += np.bincount(_occurrences(grams, self.seeds)[1], minlength=len(counts))
+                counts[-1] += len(grams)
         yield pa.record_batch({"seed": np.flatnonzero(counts), "seen": counts[counts > 0]})
 
     def find_copies(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,10 +218,21 @@ def _benchmark_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Tab
 
 
 def _search_block(texts: DataFrame, strictness: Strictness, items: pa.Table) -> DataFrame:
-    block = _Block(items, strictness)
+    lengths = plain_words(items["text"].combine_chunks()).counts
+    short = (lengths > 0) & (lengths < strictness.least)
+    if not short.any():
+        return _search(texts, _Block(items, strictness))
+    phrases = _search(texts, _Block(items.filter(short), replace(strictness, seed_words=1)), phrases=True)
+    return phrases.unionByName(_search(texts, _Block(items.filter(~short), strictness)))
+
+
+def _search(texts: DataFrame, block: _Block, phrases: bool = False) -> DataFrame:
     counted = texts.select("text").mapInArrow(block.count_seeds, "seed long, seen long")
     totals = counted.groupBy("seed").agg(F.sum("seen").alias("seen")).toArrow()
-    block.keep_rare_seeds(np.bincount(totals["seed"].to_numpy(), totals["seen"].to_numpy(), len(block.seeds)))
+    counts = np.bincount(totals["seed"].to_numpy(), totals["seen"].to_numpy(), len(block.seeds) + 1)
+    if phrases:
+        block.set_aside_chance_phrases(counts[:-1], int(counts[-1]))
+    block.keep_rare_seeds(counts[:-1])
     return materialize(texts.mapInArrow(block.find_copies, f"doc_id long, {_MATCH_COLUMNS}"))
 
 
@@ -211,8 +246,12 @@ def benchmark_copies(
     together give one row, for the best and then earliest. Null and empty texts match nothing, null ids are
     passed on, a repeated item counts once and a repeated document each time.
 
+    A short item of words so common that chance alone would repeat it in this corpus, such as "of the", marks
+    no document, and a warning lists it. Any other short item is found wherever it occurs, however often.
+
     No document is shuffled. The benchmark goes to the tasks in blocks of ``block_bytes``, and each block
-    takes two scans: one counts its n-grams in the whole corpus, the other seeds and aligns.
+    takes two scans: one counts its n-grams in the whole corpus, the other seeds and aligns. Its short items,
+    if it has any, take two more.
     """
     texts = documents.select(F.col("doc_id").cast("long"), readable("text").alias("text"))
     search = partial(_search_block, texts, strictness)

@@ -71,8 +71,8 @@ def test_odd_rows_and_a_copy_that_a_third_of_the_corpus_holds(spark):
     item = text_of(1, 20)
     restyled = "“" + item.upper().replace(" ", ",\n") + "”"
     tainted = [(1, f"{text_of(2, 400_000)} {item}"), (2, restyled), (2, restyled), (None, item)]
-    tainted += [(no, f"{text_of(no, 5)} {item}") for no in range(10, 30)]
-    clean = [*enumerate(ODD_TEXTS, 100), (3, " ".join(reversed(item.split()))), (4, "too short an item")]
+    tainted += [(no, f"{text_of(no, 5)} {item}") for no in range(10, 30)] + [(4, "too short an item")]
+    clean = [*enumerate(ODD_TEXTS, 100), (3, " ".join(reversed(item.split()))), (5, "too short an answer")]
     tests = benchmark(spark, [(7, item), (7, item), (8, item), (9, None), (None, ""), (10, "too short an item")])
     docs = documents(spark, tainted + clean)
 
@@ -85,6 +85,25 @@ def test_odd_rows_and_a_copy_that_a_third_of_the_corpus_holds(spark):
     assert rows_of(kept, "doc_id", "text") == sorted(clean)
 
 
+def test_short_items_are_found_whole_and_chance_phrases_are_reported(spark, caplog):
+    items = {size: " ".join(f"w{size}x{at}" for at in range(size)) for size in range(1, 8)}
+    tainted = [(size, f"{text_of(size, 9)} {item.upper()}, {text_of(0, size - 1)}") for size, item in items.items()]
+    tainted += [(no, items[5]) for no in range(10, 40)]
+    clean = [(100, items[7].replace("w7x3", "other")), (101, f"{text_of(1, 500)} {'of the ' * 100}")]
+    copies = benchmark_copies(documents(spark, tainted + clean), benchmark(spark, [*items.items(), (50, "of the")]))
+    expected = [(size, size, 1.0, 9) for size in items] + [(no, 5, 1.0, 0) for no in range(10, 40)]
+    assert rows_of(copies, "doc_id", "item_id", "similarity", "first_word") == expected
+    assert "1 short benchmark items occur by chance and mark no document: [50]" in caplog.text
+
+
+def test_items_of_eight_or_nine_words_are_found_with_any_word_replaced(spark):
+    items = {size: prose(size, size) for size in (8, 9)}
+    edited = [(size, [*item[:at], "other", *item[at + 1 :]]) for size, item in items.items() for at in range(size)]
+    docs = documents(spark, [(no, " ".join(words)) for no, (_, words) in enumerate(edited)])
+    copies = benchmark_copies(docs, benchmark(spark, [(size, " ".join(item)) for size, item in items.items()]))
+    assert rows_of(copies, "doc_id", "item_id") == [(no, size) for no, (size, _) in enumerate(edited)]
+
+
 def test_an_empty_corpus_or_benchmark(spark):
     one = [(1, text_of(1, 20))]
     assert rows_of(contamination_report(documents(spark, []), benchmark(spark, one))) == []
