@@ -141,7 +141,7 @@ def _parser() -> argparse.ArgumentParser:
     reconcile = command("reconcile", _reconcile, "reset the ledger to the latest listing, and fill the history")
     backfiller = command("backfill", _backfill, "fetch the efforts of the history's unexpanded activities")
     backfiller.add_argument("--budget", type=int, help="calls per account; all that are needed by default")
-    rebuilder = command("rebuild", _rebuild, "replace the detail table by the details that can be fetched now")
+    rebuilder = command("rebuild", _rebuild, "fetch the detail table anew; efforts that must wait keep their rows")
     rebuilder.add_argument("--sample", type=int, help="only this many of each account's newest efforts")
 
     maintain = command("maintain", _maintain, "change the stored tables with a maintenance job")

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from lapledger.functions.dates import utc_now
 from lapledger.operators.columns import align, stack, stamp, tally
-from lapledger.operators.joins import lookup, not_matching
+from lapledger.operators.joins import lookup, matching, not_matching, unstored
 from lapledger.operators.ranking import last_per_key, top_per_group
 from lapledger.plans.budget import requests_for, within_budget
-from lapledger.schemas import ACTIVITY, CALL_ORDER, DETAILS, EFFORT, EFFORTS, HISTORY, LEDGER, TableSpec
+from lapledger.schemas import ACTIVITY, CALL_ORDER, DETAILS, EFFORT, EFFORTS, HISTORY, LEDGER, REQUEST, TableSpec
 from lapledger.scratch import materialize
 from lapledger.sources.api import Api
 from lapledger.sources.flatten import effort_rows, first_sightings, latest_details, ledger_rows, with_joint_id
@@ -78,12 +78,24 @@ def refetch_detail_sample(
 ) -> DataFrame:
     """Replace the detail table by the details of each account's newest efforts, or for None of all.
 
+    An effort whose call the source has to defer, as for its quota, keeps its stored rows and their stamps.
+    One that is called without a usable answer gives no row.
+
     For answers that are really new, give a live source a ``reuse_for`` of zero.
     """
     efforts = requests_for(lake.efforts.read(), "segment_id").distinct()
     calls = materialize(within_budget(efforts, sample_size))
-    details = latest_details(api.answer(EFFORT, calls).chosen)
-    return lake.details.overwrite(stamp(details, DETAILS, run_at))
+    answers = api.answer(EFFORT, calls)
+    details = stamp(latest_details(answers.chosen), DETAILS, run_at)
+    uncalled = answers.requests.where(~F.col("called"))
+    if uncalled.isEmpty():
+        return lake.details.overwrite(details)
+
+    # A recent response answers without a call, and a body may describe another effort than the one asked for.
+    answered = stack([answers.chosen.select(*REQUEST), requests_for(details, "returned_segment")])
+    deferred = unstored(uncalled, answered, REQUEST).withColumnRenamed("request_key", "returned_segment")
+    kept = matching(align(lake.details.read(), DETAILS.schema), deferred, DETAILS.account_key)
+    return lake.details.overwrite(stack([details, kept]))
 
 
 def efforts_from_responses(responses: DataFrame, target: Table, *, run_at: datetime | None = None) -> DataFrame:

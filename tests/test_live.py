@@ -15,6 +15,7 @@ from pyspark import TaskContext, cloudpickle
 from lapledger.limits import Quota
 from lapledger.monitoring.quota import window_counts
 from lapledger.plans.backfill import fetch_all_details
+from lapledger.plans.rebuild import refetch_detail_sample
 from lapledger.plans.sync import run_sync
 from lapledger.schemas import ACTIVITY, EFFORT, ENDPOINTS, LISTING
 from lapledger.sources.flatten import sightings
@@ -23,7 +24,7 @@ from lapledger.sources.live import Landing, LiveApi
 from lapledger.sources.pacing import schedule
 from lapledger.sources.responses import call_log, usable
 from lapledger.sources.tables import Table
-from tests.builders import activity_body, at, effort_row, fill, frame
+from tests.builders import activity_body, at, detail_row, effort_row, fill, frame
 from tests.comparing import rows_of
 
 for module in (__name__, "tests.builders"):
@@ -114,6 +115,23 @@ def test_a_throttled_fetch_does_not_retry_and_defers_what_it_cannot_call(spark,
     assert rows_of(report.where("deferred"), "segment_id") == [(key,) for key in range(153)]
 
 
+def test_a_rebuild_keeps_the_stored_details_of_efforts_that_the_quota_defers(live, lake):
+    fill(lake, *[effort_row(key, 1) for key in range(250)], *[detail_row(key) for key in (*range(250), 999)])
+    for minute, deferred in [(5, 150), (20, 50)]:
+        api = live(upstream(0), at(minute).timestamp())
+        rebuilt = refetch_detail_sample(lake, api, sample_size=None, run_at=at(minute))
+        assert rebuilt.count() == 250
+        assert rows_of(rebuilt, "returned_segment", "segment_name", "ingested_at") == [
+            (key, "Hill", at(-60)) if key < deferred else (key, None, at(minute)) for key in range(250)
+        ]
+
+
+def test_a_deferred_effort_that_another_answer_describes_is_stored_once(live, lake):
+    fill(lake, *[effort_row(key, 1) for key in range(102)], detail_row(0), detail_row(1))
+    rebuilt = refetch_detail_sample(lake, live(lambda *request: (200, '{"id": 1}')), sample_size=None, run_at=at(5))
+    assert rows_of(rebuilt, "returned_segment", "ingested_at") == [(0, at(-60)), (1, at(5))]
+
+
 def test_an_attempt_is_charged_to_the_window_and_day_in_which_it_is_made():
     meter = Meter(((10, 2), (100, 4)), 5, {"window_used": 1, "day_used": 1})
     assert [meter.charge(second) for second in (6, 9, 10, 11, 12, 20, 100)] == [
