@@ -32,12 +32,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(handle)
 
 
-def size_of(spark: SparkSession, path: str) -> int:
-    """The bytes in a file, or in all files below a folder."""
-    system, handle = hadoop_path(spark, path)
-    return system.getContentSummary(handle).getLength()
-
-
 def create_file(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small new file. One that exists is an error."""
     system, handle = hadoop_path(spark, path)

@@ -3,8 +3,7 @@
 Plain ``mode("overwrite")`` empties the folder before it writes, so it loses the table if the job
 fails or reads that same table. Plain ``mode("append")`` accepts conflicting types that break every
 later read. Here each write goes to a new folder, ``<location>/generation=G/batch=B``, and counts once it
-has a ``_SUCCESS`` marker. The table is the batches of the newest generation, less those that a later
-batch has merged.
+has a ``_SUCCESS`` marker. The table is the batches of the newest generation.
 
 Replaced batches stay where they are, so a DataFrame keeps showing the table as it was when it was read.
 A reader that knows only the location sees them too, until they are expired. A table has one writer at a time.
@@ -13,7 +12,6 @@ A reader that knows only the location sees them too, until they are expired. A t
 import logging
 import re
 from collections.abc import Callable, Sequence
-from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,9 +26,6 @@ logger = logging.getLogger(__name__)
 FINISHED = "_SUCCESS"
 BATCH_FOLDER = re.compile(r"/generation=(\d+)/batch=(\d+)$")
 
-# A marker of this name, followed by a number, says that its batch holds the rows of all batches from that one on.
-_MERGED_FROM = "_MERGED_FROM_"
-
 # The batch folders that this process has written. No other folder is ever removed.
 _written_here: set[str] = set()
 
@@ -113,16 +108,10 @@ class Table:
         """Replace rows and schema, and return the new table. ``rows`` may come from this table."""
         return self._write(rows, replace=True)
 
-    def merge_small_batches(self, rewrite: Callable[[DataFrame], DataFrame], small_bytes: int = 128 * 2**20) -> None:
-        """Replace the batches since the last large one by a single one, made from their rows by ``rewrite``."""
-
-        def is_small(batch: _Batch) -> bool:
-            return filesystem.size_of(self.spark, self._folder(batch)) < small_bytes
-
-        small = list(takewhile(is_small, reversed(self._current_batches())))
-        if len(small) > 1:
-            rows = self.spark.read.load([*map(self._folder, small)], self._format, self.read().schema)
-            self._write_batch(rewrite(rows), small[0].generation, [f"{_MERGED_FROM}{small[-1].number}", FINISHED])
+    def compact(self, rewrite: Callable[[DataFrame], DataFrame]) -> None:
+        """Overwrite a table of several batches with what ``rewrite`` makes of all its rows."""
+        if len(self._current_batches()) > 1:
+            self.overwrite(rewrite(self.read()))
 
     def unused_folders(self) -> list[str]:
         """Batches that were replaced or never finished, and replaced starting files. The table doesn't need them."""
@@ -153,21 +142,10 @@ class Table:
         return f"{self.location}/generation={batch.generation}/batch={batch.number}"
 
     def _current_batches(self) -> list[_Batch]:
-        finished, merged_from = [], {}
-        for marker in filesystem.glob(self.spark, f"{self.location}/generation=*/batch=*/_*"):
-            folder, name = marker.rsplit("/", 1)
-            if name == FINISHED:
-                finished.append(_Batch.at(folder))
-            elif name.startswith(_MERGED_FROM):
-                merged_from[_Batch.at(folder)] = int(name.removeprefix(_MERGED_FROM))
-        current: list[_Batch] = []
-        for batch in sorted(finished):
-            first = merged_from.get(batch, batch.number)
-            while current and (current[-1].generation < batch.generation or current[-1].number >= first):
-                current.pop()
-            current.append(batch)
-        self._listed = current
-        return current
+        markers = filesystem.glob(self.spark, f"{self.location}/generation=*/batch=*/{FINISHED}")
+        finished = sorted(_Batch.at(marker.removesuffix(f"/{FINISHED}")) for marker in markers)
+        self._listed = [batch for batch in finished if batch.generation == finished[-1].generation]
+        return self._listed
 
     def _append(self, rows: DataFrame, stored: DataFrame | None, if_any: bool) -> DataFrame:
         if stored is None:
@@ -178,10 +156,7 @@ class Table:
         # An append has only just listed the batches, to learn their schema.
         current = self._current_batches() if replace else self._listed
         generation = (current[-1].generation if current else 0) + int(replace)
-        return self._write_batch(rows, generation, [FINISHED], if_any)
-
-    def _write_batch(self, rows: DataFrame, generation: int, markers: list[str], if_any: bool = False) -> DataFrame:
-        batch = _Batch(generation, self._listed[-1].number + 1 if self._listed else 1)
+        batch = _Batch(generation, current[-1].number + 1 if current else 1)
         while filesystem.exists(self.spark, folder := self._folder(batch)):
             batch = _Batch(generation, batch.number + 1)
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").save(folder, self._format)
@@ -190,8 +165,7 @@ class Table:
         if if_any and written.isEmpty():
             self._remove_own(folder)
             return no_rows(self.spark, written.schema)
-        for marker in markers:
-            filesystem.create_file(self.spark, f"{folder}/{marker}")
+        filesystem.create_file(self.spark, f"{folder}/{FINISHED}")
         logger.info("wrote %s", folder)
         self._known_schema = (batch, written.schema)
         return written

@@ -12,12 +12,12 @@ from lapledger.sources.tables import Table
 
 
 def tidy(table: Table, sorted_by: str, reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
-    """Merge a table's recent small batches into a sorted one. The rest of the table isn't read.
+    """Rewrite a table of several batches as a single sorted one, in a new generation.
 
     What this process replaced the time before is expired first, which gave its readers time to finish.
     """
     table.expire()
-    table.merge_small_batches(lambda rows: reduce(rows).orderBy(sorted_by))
+    table.compact(lambda rows: reduce(rows).orderBy(sorted_by))
 
 
 def touched_rows(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -57,7 +57,7 @@ class UpsertTable:
         return last_per_key(earlier, self.key, ["batch_id"]).drop("batch_id")
 
     def compact(self) -> None:
-        """Merge recent batches without their superseded rows, except what the last batch needs to be run again."""
+        """Rewrite the log without its superseded rows, except what the last batch needs to be run again."""
 
         def current(log: DataFrame) -> DataFrame:
             in_last_batch = F.col("batch_id") == log.agg(F.max("batch_id")).first()[0]

@@ -13,6 +13,7 @@ from lapledger.scratch import materialize, scratch_scope, shared_folder
 from lapledger.sources.dataset import Dataset
 from lapledger.sources.delta import DeltaTable
 from lapledger.sources.tables import Table
+from lapledger.streaming.upserts import tidy
 from tests.builders import frame
 from tests.comparing import rows_of
 
@@ -107,18 +108,31 @@ def test_expiry_only_lists_what_another_run_wrote(spark, tmp_path):
     assert foreign.exists()
 
 
-def test_merging_small_batches_leaves_large_ones_alone_and_counts_only_when_finished(spark, tmp_path):
-    merged = Table(spark, str(tmp_path))
-    large = set(merged.append(spark.range(100, 20_000)).inputFiles())
+def test_compacting_writes_a_new_generation_that_counts_only_when_finished(spark, tmp_path):
+    merged = Table(spark, str(tmp_path), seed=spark.range(-5, 1))
+    merged.append(spark.range(100, 20_000))
     for start in range(3):
         merged.append(spark.range(start, start + 1, 1, 1))
     before = reopened(merged)
-    merged.merge_small_batches(lambda rows: rows.coalesce(1), small_bytes=10_000)
-    assert reopened(merged) == before
-    assert len(set(merged.read().inputFiles()) - large) == 1
-    assert len(merged.unused_folders()) == 3
-    (tmp_path / "generation=0" / "batch=5" / "_SUCCESS").unlink()
+    with_seed = rows_of(merged.read())
+    tidy(merged, "id")
+    rewritten = tmp_path / "generation=1" / "batch=5"
+    assert [marker.name for marker in rewritten.glob("_*")] == ["_SUCCESS"]
+    assert rows_of(merged.read()) == rows_of(spark.read.parquet(str(rewritten))) == with_seed
+    assert len(merged.read().inputFiles()) == 1
+    assert len(merged.unused_folders()) == 4
+    (rewritten / "_SUCCESS").unlink()
     assert reopened(merged) == before
+    assert rows_of(merged.read()) == with_seed
+
+
+def test_compacting_leaves_a_missing_table_or_a_single_batch_alone(spark, tmp_path):
+    single = Table(spark, str(tmp_path))
+    tidy(single, "id")
+    single.append(spark.range(3))
+    before = files_in(tmp_path)
+    tidy(single, "id")
+    assert files_in(tmp_path) == before
 
 
 def test_ordinary_parquet_files_are_taken_over_in_place(spark, tmp_path):
